@@ -1,0 +1,69 @@
+"""JSON objects read strictly.
+
+Left to itself, ``from_json`` ignores whatever follows the first value and turns any value into text for a
+string column. Either would let a damaged message pass as sound.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wakeline.schemas import Columns, ddl
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+_TEXT_TYPES = ("string", "array<string>")
+
+
+class StrictObject:
+    """The declared keys of a JSON object and their types. A nested key is written ``outer.inner``.
+
+    ``parse`` gives one column; ``is_sound`` and ``value`` are SQL expressions over that column's name.
+    """
+
+    def __init__(self, keys: Columns) -> None:
+        self._keys = keys
+
+    def parse(self, body: Column) -> Column:
+        """Parse the body in a list with an end mark, which is only reached if the body is a single value."""
+        end_mark = F.concat(F.lit(',{"end mark":'), F.crc32(body.cast("binary")).cast("string"), F.lit("}]}"))
+        schema = f"`enclosed values` array<struct<{ddl(self._read_types())}, `end mark` bigint>>, unparsed string"
+        return F.from_json(F.concat(F.lit('{"enclosed values":['), body, end_mark), schema, _OPTIONS)
+
+    def is_sound(self, parsed: str, body: str) -> str:
+        """Whether the body is exactly one object, whose declared keys are absent, null or of their type."""
+        values = f"{parsed}.`enclosed values`"
+        checks = [
+            f"{parsed}.unparsed IS NULL AND size({values}) = 2 AND get({values}, 0) IS NOT NULL",
+            f"get({values}, 1).`end mark` = crc32(CAST({body} AS BINARY))",
+        ]
+        for key, kind in self._keys.items():
+            found = f"coalesce(schema_of_variant({self._member(parsed, key)}), 'VOID')"
+            if kind == "string":
+                checks.append(f"{found} IN ('VOID', 'STRING')")
+            elif kind == "array<string>":
+                texts = self.value(parsed, key)
+                checks.append(f"{found} IN ('VOID', 'ARRAY<VOID>', 'ARRAY<STRING>')")
+                checks.append(f"(coalesce(array_size({texts}), 0) = 0 OR get(sort_array({texts}), 0) IS NOT NULL)")
+        return f"coalesce({' AND '.join(checks)}, false)"
+
+    def value(self, parsed: str, key: str) -> str:
+        """The value of a key in a sound object."""
+        kind, member = self._keys[key], self._member(parsed, key)
+        return f"try_variant_get({member}, '$', '{kind}')" if kind in _TEXT_TYPES else member
+
+    def _read_types(self) -> Columns:
+        """Texts are read as variants, which remember what kind of value the JSON held."""
+        flat: Columns = {}
+        nested: dict[str, Columns] = {}
+        for key, kind in self._keys.items():
+            outer, _, name = key.rpartition(".")
+            level = nested.setdefault(outer, {}) if outer else flat
+            level[name] = "variant" if kind in _TEXT_TYPES else kind
+        return flat | {outer: f"struct<{ddl(members)}>" for outer, members in nested.items()}
+
+    @staticmethod
+    def _member(parsed: str, key: str) -> str:
+        return f"get({parsed}.`enclosed values`, 0)." + ".".join(f"`{name}`" for name in key.split("."))

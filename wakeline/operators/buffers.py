@@ -1,0 +1,236 @@
+"""Keyed buffers that fill in arrival order: the common core of fragment assembly and type 24 pairing.
+
+A row joins the buffer of its key. The buffer is first discarded if it has been idle for the time limit, or if
+its last row is of the same non-zero ``side``. It completes once it holds the new row's ``quota`` of rows.
+
+Each row's fate depends on all earlier rows of its key, and a busy key is never idle, so no window function
+expresses this and no gap splits the work. Stored rows are therefore range-partitioned into slices of equal
+size, whatever the keys. All that a slice needs from the past is how many rows are waiting as it starts:
+one pass finds what each slice leaves waiting for each such number, the answers (one row per slice) are
+chained, and a second pass labels the rows. Streams keep their waiting rows in Spark's state store instead.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from wakeline.functions.clock import MICROS
+from wakeline.runtime import checkpoint
+
+# How far the partitions of a live source may drift apart; waiting rows are kept this long past their limit.
+LATENESS_SECONDS = 600
+
+# Keys share state entries, because the cost of a stateful step is per entry rather than per row.
+STATE_SHARDS = 64
+
+# A sound sentence states its total in one digit. Larger numbers of waiting rows are worked out on demand.
+_USUAL_WAITING = 10
+
+_STEERING = ["key", "micros", "side", "quota"]
+_STATE = {"key": "string", "micros": "bigint", "side": "int", "quota": "int", "seq": "bigint", "row": "string"}
+
+
+@dataclass(frozen=True)
+class BufferRule:
+    """How rows are buffered: under which non-null key, how many make a set, and how long a set may idle."""
+
+    key: Column
+    quota: Column
+    limit_seconds: int
+    side: Column | None = None
+
+
+def fill_buffers(rows: DataFrame, rule: BufferRule, slices: int | None = None) -> DataFrame:
+    """One row per buffer, with its ``rows`` in (``ingest_ts``, ``seq``) order and whether it is ``complete``.
+
+    For a table, each buffer also has its ``key`` and a ``position``: the rank of its first row by key and
+    arrival. The input is read twice, to sample the ranges and to fill them; Spark picks the number of
+    ``slices`` unless it is given. A stream gives only complete buffers, each in the batch that completes it.
+    """
+    steered = rows.select(
+        rule.key.cast("string").alias("key"),
+        F.unix_micros("ingest_ts").alias("micros"),
+        (F.lit(0) if rule.side is None else rule.side).alias("side"),
+        rule.quota.alias("quota"),
+        "seq",
+        F.struct("ingest_ts", "seq", *rows.drop("ingest_ts", "seq").columns).alias("row"),
+    )
+    limit = rule.limit_seconds * MICROS
+    return _fill_stream(steered, limit) if rows.isStreaming else _fill_table(steered, limit, slices)
+
+
+def last_row() -> Column:
+    """The row that came last into a buffer."""
+    return F.element_at("rows", -1)
+
+
+def idle_for(seconds: int, now: Column) -> Column:
+    """Whether a buffer's last row arrived ``seconds`` or more before ``now``."""
+    return F.unix_micros(now) - F.unix_micros(last_row()["ingest_ts"]) >= seconds * MICROS
+
+
+def waiting_rows(buffers: DataFrame, limit_seconds: int, now: Column) -> DataFrame:
+    """The rows that later input may still complete: those of each key's last buffer, if open and recent."""
+    recent = buffers.where(~idle_for(limit_seconds + LATENESS_SECONDS, now))
+    latest = recent.groupBy("key").agg(F.max_by(F.struct("rows", "complete"), "position").alias("buffer"))
+    return latest.where("NOT buffer.complete").select(F.inline("buffer.rows"))
+
+
+def _continues(before, after, limit: int):
+    """Whether ``after`` may join the buffer that ``before`` left; both are single rows or aligned arrays."""
+    alternates = (after["side"] == 0) | (after["side"] != before["side"])
+    return (after["key"] == before["key"]) & (after["micros"] - before["micros"] < limit) & alternates
+
+
+def _links(columns: dict[str, np.ndarray], limit: int, first_continues: bool) -> list[bool]:
+    """For each of some sorted rows, whether it may join the buffer of the row before it."""
+    before = {name: values[:-1] for name, values in columns.items()}
+    after = {name: values[1:] for name, values in columns.items()}
+    return [first_continues, *_continues(before, after, limit).tolist()]
+
+
+def _fill_levels(quotas: np.ndarray, links: list[bool], waiting: int) -> tuple[np.ndarray, int]:
+    """How full each row makes its buffer, and how many rows wait after the last."""
+    levels = []
+    for quota, linked in zip(quotas.tolist(), links):
+        level = waiting + 1 if linked else 1
+        waiting = level if level < quota else 0
+        levels.append(level)
+    return np.array(levels, dtype=np.int64), waiting
+
+
+def _row_at(columns: dict[str, np.ndarray], place: int) -> dict:
+    return {name: columns[name].item(place) for name in ("key", "micros", "side")}
+
+
+def _linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, dict, list]]:
+    """A slice's batches with their steering columns and links; the slice's first row counts as linked."""
+    tail = None
+    for batch in batches:
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in _STEERING}
+        yield batch, columns, _links(columns, limit, tail is None or _continues(tail, _row_at(columns, 0), limit))
+        tail = _row_at(columns, -1)
+
+
+def _summarise_slice(
+    batches: Iterable[pa.RecordBatch], limit: int, unusual: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """A slice's size and end rows, and what it leaves waiting for each number that may wait before it."""
+    summary, leaves = None, {}
+    for batch, columns, links in _linked_batches(batches, limit):
+        if summary is None:
+            number = batch["slice"][0].as_py()
+            # With this many rows waiting, or more, the first row completes their buffer.
+            enough = max(int(columns["quota"][0]) - 1, 0)
+            summary = {"slice": number, "size": 0, "enough": enough, "head": _row_at(columns, 0)}
+            leaves = {count: count for count in {*range(min(enough + 1, _USUAL_WAITING)), unusual.get(number, 0)}}
+        outcome = {count: _fill_levels(columns["quota"], links, count)[1] for count in set(leaves.values())}
+        leaves = {start: outcome[count] for start, count in leaves.items()}
+        summary |= {"size": summary["size"] + batch.num_rows, "tail": _row_at(columns, -1)}
+    if summary is not None:
+        yield pa.RecordBatch.from_pylist([summary | {"starts": list(leaves), "leaves": list(leaves.values())}])
+
+
+def _slice_starts(sliced: DataFrame, limit: int) -> dict[int, tuple[int, int]]:
+    """For each slice, the number of rows before it and how many of them wait for its first row."""
+    end_row = "struct<key: string, micros: bigint, side: bigint>"
+    schema = (
+        f"slice bigint, size bigint, enough bigint, head {end_row}, tail {end_row}, "
+        "starts array<bigint>, leaves array<bigint>"
+    )
+
+    def summarise(rows: DataFrame, unusual: dict[int, int]) -> list:
+        task = partial(_summarise_slice, limit=limit, unusual=unusual)
+        return rows.select("slice", *_STEERING).mapInArrow(task, schema).collect()
+
+    starts, position, waiting, tail = {}, 0, 0, None
+    for summary in sorted(summarise(sliced, {}), key=lambda row: row.slice):
+        if waiting and not _continues(tail, summary.head, limit):
+            waiting = 0
+        starts[summary.slice] = (position, waiting)
+        waiting = min(waiting, summary.enough)
+        if waiting not in summary.starts:
+            (summary,) = summarise(sliced.where(F.col("slice") == summary.slice), {summary.slice: waiting})
+        position, waiting, tail = position + summary.size, summary.leaves[summary.starts.index(waiting)], summary.tail
+    return starts
+
+
+def _label_slice(
+    batches: Iterable[pa.RecordBatch], limit: int, starts: dict[int, tuple[int, int]]
+) -> Iterator[pa.RecordBatch]:
+    """Give each row the position of its buffer, and say whether the row completes it."""
+    progress = None
+    for batch, columns, links in _linked_batches(batches, limit):
+        position, waiting = progress or starts[batch["slice"][0].as_py()]
+        levels, waiting = _fill_levels(columns["quota"], links, waiting)
+        progress = (position + batch.num_rows, waiting)
+        labels = {"position": np.arange(position, progress[0]) - levels + 1, "completes": levels >= columns["quota"]}
+        yield pa.record_batch({"key": batch["key"], "row": batch["row"]} | labels)
+
+
+def _fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame:
+    order = ["key", "micros", "seq"]
+    ranged = steered.repartitionByRange(slices, *order) if slices else steered.repartitionByRange(*order)
+    # The ranges come from a sample, so they are stored for both passes to see the same slices.
+    sliced = checkpoint(ranged.sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()))
+    starts = _slice_starts(sliced, limit) if sliced.rdd.getNumPartitions() > 1 else {0: (0, 0)}
+    labels = [StructField("position", LongType()), StructField("completes", BooleanType())]
+    schema = StructType([sliced.schema["key"], sliced.schema["row"], *labels])
+    return (
+        sliced.mapInArrow(partial(_label_slice, limit=limit, starts=starts), schema)
+        .groupBy("position", "key")
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"), F.bool_or("completes").alias("complete"))
+    )
+
+
+def _fill_shard(limit: int, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add one micro-batch's rows of a shard to its waiting rows, emit what completes and keep what waits."""
+    held = [pd.DataFrame(dict(zip(_STATE, state.get)))] if state.exists else []
+    arrived = [batch[list(_STATE)] for batch in batches if len(batch)]
+    rows = pd.concat(held + arrived).sort_values(["key", "micros", "seq"], ignore_index=True)
+    columns = {name: rows[name].to_numpy() for name in _STEERING}
+    levels, _ = _fill_levels(columns["quota"], _links(columns, limit, False), 0)
+    completes = levels >= columns["quota"]
+
+    last_of_key = np.append(columns["key"][1:] != columns["key"][:-1], True)
+    in_time = columns["micros"] + limit > state.getCurrentWatermarkMs() * 1000
+    positions = np.arange(len(rows)) - levels + 1
+    waiting = rows[np.isin(positions, positions[last_of_key & in_time & ~completes])]
+    if len(waiting):
+        state.update(tuple(waiting[name].tolist() for name in _STATE))
+        state.setTimeoutTimestamp((int(waiting["micros"].max()) + limit) // 1000 + 1)
+    else:
+        state.remove()
+
+    if completes.any():
+        texts = rows["row"].tolist()
+        yield pd.DataFrame({"rows": [texts[positions[end] : end + 1] for end in np.flatnonzero(completes)]})
+
+
+def _fill_stream(steered: DataFrame, limit: int) -> DataFrame:
+    """A task holds one shard of one micro-batch, so the source's cap on a batch also bounds a hot key."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+    row_type = steered.schema["row"].dataType
+    completed = (
+        steered.withColumns({"row": F.to_json("row", exact_times), "arrived": F.timestamp_micros("micros")})
+        .withWatermark("arrived", f"{LATENESS_SECONDS} seconds")
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(STATE_SHARDS)))
+        .groupBy("shard")
+        .applyInPandasWithState(
+            lambda _, batches, state: _fill_shard(limit, batches, state),
+            outputStructType="rows array<string>",
+            stateStructType=", ".join(f"`{name}` array<{kind}>" for name, kind in _STATE.items()),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    rows = F.transform("rows", lambda text: F.from_json(text, row_type, exact_times))
+    return completed.select(rows.alias("rows"), F.lit(True).alias("complete"))

@@ -1,0 +1,104 @@
+"""Small metadata operations on whatever file system Spark reads and writes."""
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The files under one root, addressed by paths relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = root.rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made_here: set[str] = set()
+
+    def url(self, name: str) -> str:
+        """The full path, for Spark's readers and writers."""
+        return f"{self.root}/{name}" if name else self.root
+
+    def qualified_root(self) -> str:
+        """The root as an absolute path with its file system's scheme."""
+        return self._system.makeQualified(self._path("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(name))
+
+    def names(self, folder: str = "") -> list[str]:
+        """The sorted entries of a folder that Spark would not hide; none if the folder is missing."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def modified(self, name: str) -> int:
+        """When a file was last changed, in epoch milliseconds."""
+        return self._system.getFileStatus(self._path(name)).getModificationTime()
+
+    def set_modified(self, name: str, millis: int) -> None:
+        """Set a file's time of last change. Object stores ignore this."""
+        self._system.setTimes(self._path(name), millis, -1)
+
+    def make_folder(self, name: str = "") -> None:
+        """Create a folder and its parents where they are missing."""
+        self._system.mkdirs(self._path(name))
+
+    def read_text(self, name: str = "") -> str:
+        """The content of a small UTF-8 file."""
+        try:
+            stream = self._system.open(self._path(name))
+            try:
+                return bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+        except Py4JJavaError as error:
+            raise OSError(f"cannot read {self.url(name)}") from error
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; it must not exist yet."""
+        if self.exists(name):
+            raise FileExistsError(self.url(name))
+        folder, separator, _ = name.rpartition("/")
+        draft = f"{folder}{separator}_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str, target: "Files | None" = None) -> None:
+        """Rename a file or folder, optionally into another root on the same file system."""
+        destination = (target or self)._path(new_name)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path(name), destination):
+            raise OSError(f"cannot move {self.url(name)} to {destination.toString()}")
+
+    def merge(self, folder: str, into: str, target: "Files | None" = None) -> None:
+        """Move a folder's data into another: whole subfolders where they are new there, else file by file."""
+        for name in self.names(folder):
+            source, destination = f"{folder}/{name}", f"{into}/{name}".lstrip("/")
+            if "=" in name and (target or self).exists(destination):
+                self.merge(source, destination, target)
+            else:
+                self.move(source, destination, target)
+
+    def scratch_name(self, prefix: str) -> str:
+        """A name that nothing has yet, for a folder that this object may later ``discard``."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made_here.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete a folder if this object named it through ``scratch_name``. Nothing else is ever deleted."""
+        if name in self._made_here:
+            self._made_here.remove(name)
+            self._system.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._new_path(self.url(name))
