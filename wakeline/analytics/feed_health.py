@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY, HOUR, has_event_time, period_number, period_start
 from wakeline.functions.sentences import strip_line
 from wakeline.operators.assembly import assemble
-from wakeline.operators.lines import normalize, with_headers
 from wakeline.operators.screening import screen
 
 LATE_MILLIS = 600_000
@@ -26,7 +25,7 @@ def reconcile(raw: DataFrame) -> DataFrame:
     blank = F.coalesce(strip_line(F.col("raw_text")), F.lit("")) == ""
     arrivals = raw.select("topic", "ingest_ts", blank.alias("blank"))
     outcomes = (
-        screen(assemble(with_headers(normalize(raw))))
+        screen(assemble(raw))
         .select("topic", "seq", "drop_reason", F.inline(F.arrays_zip("line_seqs", "line_times")))
         .selectExpr("topic", "line_times AS ingest_ts", "drop_reason IS NULL AS accepted", "line_seqs = seq AS completes")
     )

@@ -142,13 +142,13 @@ def legs(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
 
 
 def passage_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
-    """The fixes strictly inside a leg, each with its step, the leg's times and harbours, and their centres.
+    """The fixes strictly inside a leg, each with its step, the leg's times, length and harbours, and their centres.
 
     The centres are the points ``origin`` and ``goal``.
     """
     stint_fixes = checkpoint(_with_stints(fixes, harbours))
     trips = checkpoint(_with_trips(stint_fixes))
-    leg = ["departure", "arrival", "from_harbour_id", "to_harbour_id"]
+    leg = ["departure", "arrival", "from_harbour_id", "to_harbour_id", "sailed_km"]
     centres = lookup_table(harbours.select("harbour_id", F.struct(*POSITION).alias("centre")))
     under_way = (
         trips.where("NOT is_call")

@@ -14,6 +14,8 @@ FIELD_PADDING = "".join(map(chr, range(0x21)))
 LINE_END = "\r\n"
 
 WELL_FORMED = r"\A![A-Z]{2}VD[MO],[0-9],[0-9],[^,*]*+,[^,*]*+,[^,*]*+,[0-5](?:\*[0-9A-Fa-f]{2})?\z"
+# The start of a line that no cleaning alters and that says it is a whole message; most lines look like this.
+PLAIN_SINGLE = r"\A(?:\\(?!r:)[^\\!\x00]++\\)?![A-Z]{5},1,"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 # The reception time and station tags; neither counts in the middle of a word.

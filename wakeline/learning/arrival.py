@@ -16,7 +16,7 @@ from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, here
 from wakeline.learning.evaluation import SEED, data_split, save_report
 from wakeline.runtime import checkpoint
 
-FEATURES = ["km_to_go", "km_gone", "elapsed", "sog", "cruising_knots", "closing_knots", "guess"]
+FEATURES = ["km_to_go", "km_gone", "elapsed", "sog", "cruising_knots", "closing_knots", "aim", "detour", "guess"]
 
 _USUAL_KNOTS = 10.0
 _RECENT_FIXES = 20
@@ -24,24 +24,29 @@ _RECENT_FIXES = 20
 # Passages that a wrong clock stretches over years must not drag the mean of a leaf along.
 _MOST_LOG_FACTOR = 3.0
 
+# Weighting rows by the inverse of their error, down to this, turns that mean into nearly a median.
+_CLOSE_LOG_FACTOR = 0.1
+
 
 def with_features(under_way: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` to fixes with their step, ``departure``, ``origin`` and ``goal``. None looks ahead."""
     same_day = Window.partitionBy("mmsi", period_number(F.col("second"), DAY)).orderBy("second")
     recent = F.avg(F.when(F.col("sog") >= STILL_SPEED, F.col("sog"))).over(same_day.rowsBetween(-_RECENT_FIXES, 0))
-    to_go = distance_km(here(), F.col("goal"))
+    gone, to_go = distance_km(F.col("origin"), here()), distance_km(here(), F.col("goal"))
     closed = distance_km(F.col("previous"), F.col("goal")) - to_go
     measured = under_way.withColumns(
         {
             "km_to_go": to_go,
-            "km_gone": distance_km(F.col("origin"), here()),
+            "km_gone": gone,
             "elapsed": F.col("second") - F.col("departure"),
             "cruising_knots": F.coalesce(recent, F.lit(_USUAL_KNOTS)),
             "closing_knots": closed / KM_PER_NAUTICAL_MILE * HOUR / F.col("step_seconds"),
+            "aim": F.try_divide(closed, "step_km"),
+            "detour": F.try_divide(gone + to_go, distance_km(F.col("origin"), F.col("goal"))),
         }
     )
     guess = F.col("km_to_go") / KM_PER_NAUTICAL_MILE / F.col("cruising_knots") * HOUR + MINUTE
-    return measured.withColumn("guess", guess).fillna({"sog": -1.0, "closing_knots": 0.0})
+    return measured.withColumn("guess", guess).fillna({"sog": -1.0, "closing_knots": 0.0, "aim": 0.0, "detour": 1.0})
 
 
 def train(examples: DataFrame) -> PipelineModel:
@@ -50,9 +55,10 @@ def train(examples: DataFrame) -> PipelineModel:
     label = F.greatest(F.least(factor, F.lit(_MOST_LOG_FACTOR)), F.lit(-_MOST_LOG_FACTOR))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        RandomForestRegressor(numTrees=20, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=SEED),
+        RandomForestRegressor(numTrees=20, maxDepth=6, featureSubsetStrategy="0.6", weightCol="weight", seed=SEED),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", label))
+    weight = 1 / F.greatest(F.abs(label), F.lit(_CLOSE_LOG_FACTOR))
+    return Pipeline(stages=stages).fit(examples.withColumns({"label": label, "weight": weight}))
 
 
 def _predict(model: PipelineModel, featured: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, here, unit_vector
-from wakeline.runtime import with_column_once
+from wakeline.runtime import checkpoint, lookup_table, with_column_once
 
 GATES = 19
 LEAST_PASSAGES = 3
+DETOUR_FACTOR = 1.3
 
 # The lane is as wide as the middle 80 % of its passages.
 _EDGE_SHARES = [0.1, 0.5, 0.9]
 
-_LANE = ["from_harbour_id", "to_harbour_id", "origin", "goal"]
+_ENDS = ["from_harbour_id", "to_harbour_id"]
+_LANE = [*_ENDS, "origin", "goal"]
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -60,18 +62,24 @@ def _crossings(passage_fixes: DataFrame, gates: int) -> DataFrame:
         steps.selectExpr("*", "greatest(floor(a.along) + 1, 1) AS first_gate", f"least(floor(b.along), {gates}) AS last_gate")
         .where("first_gate <= last_gate AND a.along < b.along")
         .withColumn("gate", F.explode(F.sequence("first_gate", "last_gate")))
-        .groupBy(*_LANE, "gate", "mmsi", "departure")
+        .groupBy(*_LANE, "gate", "mmsi", "departure", "sailed_km")
         .agg(F.expr("avg(a.port + (b.port - a.port) * (gate - a.along) / (b.along - a.along)) AS km"))
     )
 
 
+def _without_detours(crossings: DataFrame) -> DataFrame:
+    """Leave out passages far longer than their lane's shorter ones: those fished, or called somewhere unseen."""
+    usual = crossings.groupBy(*_ENDS).agg(F.percentile_approx("sailed_km", 0.25).alias("usual_km"))
+    return crossings.join(lookup_table(usual), _ENDS).where(F.col("sailed_km") <= DETOUR_FACTOR * F.col("usual_km"))
+
+
 def extract_lanes(passage_fixes: DataFrame, gates: int = GATES, least_passages: int = LEAST_PASSAGES) -> DataFrame:
     """The centre line of each directed lane: one point per gate that ``least_passages`` or more crossed.
 
     Each point has the lane's ``width_km`` and its ``offset_km`` to port of the direct route.
     """
     spreads = (
-        _crossings(passage_fixes, gates)
+        _without_detours(checkpoint(_crossings(passage_fixes, gates)))
         .groupBy(*_LANE, "gate")
         .agg(F.percentile_approx("km", _EDGE_SHARES).alias("km"), F.count("*").alias("passage_count"))
         .where(F.col("passage_count") >= least_passages)

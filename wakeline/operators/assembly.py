@@ -10,19 +10,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.sentences import PLAIN_SINGLE
 from wakeline.operators.buffers import BufferRule, fill_buffers, idle_for, last_row
-from wakeline.operators.lines import with_tags
+from wakeline.operators.lines import normalize, with_headers, with_tags
 from wakeline.runtime import checkpoint
 
 FRAGMENT_LIMIT_SECONDS = 30
 
 
+def sorted_out(raw: DataFrame) -> DataFrame:
+    """Clean lines that say whether they need assembly, with the fragment header of those that might."""
+    lines = with_headers(normalize(raw), only=~F.col("line").rlike(PLAIN_SINGLE))
+    return lines.drop("sentence", "sequence_id", "channel")
+
+
 def fragments_of(lines: DataFrame) -> DataFrame:
-    """The lines, with headers, that need assembly."""
+    """The sorted-out lines that need assembly."""
     columns = ["seq", "ingest_ts", "topic", "line", "assembly_key", "fragment_total", "fragment_number"]
     return lines.where("needs_assembly").select(*columns)
 
 
+def _raw_fragments(raw: DataFrame) -> DataFrame:
+    """The fragments among raw lines; plain single lines are passed over without being cleaned."""
+    return fragments_of(sorted_out(raw.where(~F.col("raw_text").rlike(PLAIN_SINGLE))))
+
+
 def fragment_buffers(
     fragments: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS, also_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,7 +44,7 @@ def fragment_buffers(
 
 
 def single_line_messages(lines: DataFrame) -> DataFrame:
-    """The lines, with headers, that are messages by themselves."""
+    """The sorted-out lines that are messages by themselves."""
     return lines.where("NOT needs_assembly").select(
         "seq",
         "ingest_ts",
@@ -63,21 +75,20 @@ def all_messages(lines: DataFrame, buffers: DataFrame) -> DataFrame:
     return single_line_messages(lines).unionByName(completed_messages(buffers))
 
 
-def assemble(lines: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
-    """All messages in a table or stream of lines with headers."""
-    fragments = fragments_of(lines)
-    if not lines.isStreaming:
-        fragments = checkpoint(fragments)
-    return all_messages(lines, fragment_buffers(fragments, limit_seconds))
+def assemble(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
+    """All messages in a table or stream of raw lines."""
+    fragments = _raw_fragments(raw)
+    buffers = fragment_buffers(fragments if raw.isStreaming else checkpoint(fragments), limit_seconds)
+    return all_messages(sorted_out(raw), buffers)
 
 
-def assemble_by_station(lines: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
+def assemble_by_station(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """Multi-line messages with a buffer per receiving station.
 
     The default key lets two vessels that use one sequence id at once mix their fragments;
     ``same_as_default`` shows which messages survive that.
     """
-    fragments = checkpoint(with_tags(fragments_of(lines), F.col("line")).drop("received_timestamp"))
+    fragments = checkpoint(with_tags(_raw_fragments(raw), F.col("line")).drop("received_timestamp"))
     station = ["source_station"]
     separate = completed_messages(fragment_buffers(fragments, limit_seconds, station), station)
     shared = completed_messages(fragment_buffers(fragments, limit_seconds))
@@ -86,9 +97,9 @@ def assemble_by_station(lines: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SE
     return separate.join(shared, "seq", "left").withColumn("same_as_default", same).drop("default_seqs")
 
 
-def unfinished_messages(lines: DataFrame, now: Column, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
+def unfinished_messages(raw: DataFrame, now: Column, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """The buffers that never became a message: EXPIRED by ``now``, or still PENDING."""
-    buffers = fragment_buffers(checkpoint(fragments_of(lines)), limit_seconds)
+    buffers = fragment_buffers(checkpoint(_raw_fragments(raw)), limit_seconds)
     first, last = F.element_at("rows", 1), last_row()
     return buffers.where("NOT complete").select(
         first["seq"].alias("first_seq"),

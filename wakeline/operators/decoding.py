@@ -144,30 +144,36 @@ def standard_layouts(beacon_units: int = FINE) -> list[Layout]:
     ]
 
 
+LAYOUTS = standard_layouts()
+
+
 def decode(
-    screened: DataFrame, types: Collection[int] | None = None, layouts: Sequence[Layout] | None = None
+    screened: DataFrame, types: Collection[int] | None = None, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """One record per accepted message, optionally only of some ``types``. Works on tables and streams.
 
     Values are kept as sent, including those that mean "unavailable"; judging them is left to validation.
     """
     accepted = screened.where("drop_reason IS NULL")
-    layouts = standard_layouts() if layouts is None else layouts
     if types is not None:
         accepted = accepted.where(F.substring("payload", 1, 1).isin(*(bits.ARMOUR[number] for number in types)))
         layouts = [layout for layout in layouts if set(layout.types) & set(types)]
+    return read_fields(accepted, ["seq", "ingest_ts"], layouts)
+
 
+def read_fields(screened: DataFrame, kept: Sequence[str], layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The ``kept`` columns of each message and its record fields; a rejected message has no payload fields."""
     fields = [*HEADER.values(), *(field for layout in layouts for field in layout.fields.values())]
     last_bit = max(field.last for field in fields if isinstance(field, Field))
-    provenance = {"received_timestamp": "received_timestamp", "source_station": "source_station", "source_topic": "topic"}
-    values = {name: field.value() for name, field in HEADER.items()} | _values_by_type(layouts) | provenance
-    record = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in (RECORD_FIELDS | EXTRA_FIELDS).items()]
+    values = {name: field.sql() for name, field in HEADER.items()} | _values_by_type(layouts)
+    values |= {"received_timestamp": "received_timestamp", "source_station": "source_station", "source_topic": "topic"}
+    columns = (RECORD_FIELDS | EXTRA_FIELDS).items()
     return (
-        with_tags(accepted, F.get("lines", 0))
+        with_tags(screened, F.get("lines", 0))
         .selectExpr("*", f"{bits.unarmour('payload')} AS digits")
         .selectExpr("*", *bits.word_columns("digits", 4, last_bit))
         .selectExpr("*", f"{HEADER['message_id'].value()} AS message_type")
-        .selectExpr("seq", "ingest_ts", *record)
+        .selectExpr(*kept, *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns))
     )
 
 

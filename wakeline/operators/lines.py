@@ -14,9 +14,13 @@ def normalize(raw: DataFrame) -> DataFrame:
     return repaired.select("seq", "ingest_ts", "topic", "line")
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Add each line's ``sentence``, its fragment header (null if unreadable) and whether it needs assembly."""
-    split = lines.withColumn("sentence", sentences.sentence_of(F.col("line")))
+def with_headers(lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """Add each line's ``sentence``, its fragment header (null if unreadable) and whether it needs assembly.
+
+    Lines that fail the optional condition ``only`` are not examined and count as having no header.
+    """
+    sentence = sentences.sentence_of(F.col("line"))
+    split = lines.withColumn("sentence", sentence if only is None else F.when(only, sentence))
     split = split.withColumn("fields", F.split("sentence", ",", 6))
     total, number, sequence_id, channel = (sentences.trim_field(F.get("fields", place)) for place in range(1, 5))
     header = F.struct(

@@ -10,7 +10,6 @@ from wakeline import jobs
 from wakeline.operators import dead_letters, routing
 from wakeline.operators.assembly import assemble
 from wakeline.operators.code_lists import CodeLists
-from wakeline.operators.lines import normalize, with_headers
 from wakeline.operators.registry import VESSEL_DETAILS, RegistryLookup
 from wakeline.operators.screening import screen
 from wakeline.plans.shapes import joined, stored_code_lists
@@ -21,7 +20,7 @@ from wakeline.sinks.hourly import HourlyTable, hour_path
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.archive import read_archive, write_archive
 from wakeline.sources.replay import lay_out
-from wakeline.sources.tables import read_table, stream_table
+from wakeline.sources.tables import read_for_parsing, read_table, stream_table
 from wakeline.streaming import parser
 from wakeline.streaming.gold import position_table
 from wakeline.streaming.router import RouteFolders, RouterJob
@@ -120,7 +119,7 @@ def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the messages that cannot be parsed as JSON letters, and read them back."""
-    screened = screen(assemble(with_headers(normalize(read_table(spark, folder, "raw_lines")))))
+    screened = screen(assemble(read_for_parsing(spark, folder, "raw_lines")))
     topic = FolderTopic(spark, work_folder(spark, "dead-letters"))
     topic.append(dead_letters.to_letters(screened))
     lines = [F.size("lines").alias("line_count"), F.concat_ws("", "lines").alias("message_text")]

@@ -12,24 +12,24 @@ from wakeline.plans.shapes import joined, latest_arrival
 from wakeline.runtime import work_folder
 from wakeline.schemas import DIMENSIONS
 from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_for_parsing, read_table
 from wakeline.streaming.runner import run_to_parquet
 
 _MOTION = ("sog", "position_accuracy", "longitude", "latitude", "cog", "true_heading", "utc_second")
 
 
-def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines without their feeds' quirks; blank ones are dropped."""
-    return lines.normalize(read_table(spark, folder, "raw_lines"))
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_for_parsing(spark, folder, "raw_lines")
 
 
-def _headed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return lines.with_headers(normalize_lines(spark, folder))
+def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines without their feeds' quirks; blank ones are dropped."""
+    return lines.normalize(_raw_lines(spark, folder))
 
 
 def parse_sentence_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's fragment header, and whether and under which key it needs assembly."""
-    return _headed_lines(spark, folder).drop("ingest_ts", "topic", "line")
+    return lines.with_headers(normalize_lines(spark, folder)).drop("ingest_ts", "topic", "line")
 
 
 def extract_tag_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,44 +49,44 @@ def _flat_messages(messages: DataFrame, *more: str) -> DataFrame:
 
 def assemble_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of the stored log, with multi-line ones glued together."""
-    return _flat_messages(assembly.assemble(_headed_lines(spark, folder)))
+    return _flat_messages(assembly.assemble(_raw_lines(spark, folder)))
 
 
 def assemble_fragments_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same messages from a stream, whose fragments wait between batches in the state store."""
     work = work_folder(spark, "assembly")
     raw = replay(read_table(spark, folder, "raw_lines"), f"{work}/feed", most_batch_rows=STATE_STORE_BATCH_ROWS)
-    messages = assembly.assemble(lines.with_headers(lines.normalize(raw)))
+    messages = assembly.assemble(raw)
     return run_to_parquet(_flat_messages(messages), f"{work}/messages", f"{work}/checkpoint")
 
 
 def assemble_fragments_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-line messages assembled per station, and whether the default key gives the same."""
-    messages = assembly.assemble_by_station(_headed_lines(spark, folder))
+    messages = assembly.assemble_by_station(_raw_lines(spark, folder))
     return _flat_messages(messages, "source_station", "same_as_default")
 
 
 def expired_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """The incomplete messages that assembly drops without a trace."""
     now = latest_arrival(read_table(spark, folder, "raw_lines"))
-    return assembly.unfinished_messages(_headed_lines(spark, folder), now).withColumn("line_seqs", joined("line_seqs"))
+    return assembly.unfinished_messages(_raw_lines(spark, folder), now).withColumn("line_seqs", joined("line_seqs"))
 
 
 def screen_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's payload bits, or the reason why it is rejected."""
-    screened = screen(assembly.assemble(_headed_lines(spark, folder)))
+    screened = screen(assembly.assemble(_raw_lines(spark, folder)))
     return screened.select("seq", "topic", "drop_reason", payload_bits().alias("payload_bits"))
 
 
 def decode_message_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Type, transmitter and provenance of every accepted message."""
-    records = decode(screen(assembly.assemble(_headed_lines(spark, folder))), layouts=[])
+    records = decode(screen(assembly.assemble(_raw_lines(spark, folder))), layouts=[])
     provenance = ["received_timestamp", "source_station", "source_topic"]
     return records.select("seq", "ingest_ts", "message_id", "repeat_indicator", "mmsi", *provenance)
 
 
 def _decoded(spark: SparkSession, folder: str, types: Collection[int], *fields: str) -> DataFrame:
-    messages = assembly.assemble(_headed_lines(spark, folder)).where(may_be_of_type(types))
+    messages = assembly.assemble(_raw_lines(spark, folder)).where(may_be_of_type(types))
     return decode(screen(messages), types).select("seq", "message_id", "mmsi", *fields)
 
 

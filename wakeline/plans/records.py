@@ -12,7 +12,7 @@ from wakeline.schemas import DIMENSIONS, columns_of
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_for_parsing, read_table
 from wakeline.streaming.gold import RepeatFilterJob
 from wakeline.streaming.runner import run_batches, run_to_parquet
 
@@ -100,14 +100,14 @@ def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_ingest_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a quarantine."""
-    parsed = json_records.from_messages(read_table(spark, folder, "ingest_feed"))
+    parsed = json_records.from_messages(read_for_parsing(spark, folder, "ingest_feed"))
     FolderTopic(spark, work_folder(spark, "quarantine")).append(parsed.where("corrupt"))
     return parsed.drop("message_key", "body").withColumn("violations", joined("violations"))
 
 
 def gold_quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each JSON position record is, and whether it is fit for the gold table."""
-    reports = json_records.from_messages(read_table(spark, folder, "ingest_feed")).where(is_position_report())
+    reports = json_records.from_messages(read_for_parsing(spark, folder, "ingest_feed")).where(is_position_report())
     return gold.judge_positions(reports).select("seq", "mmsi", "completeness", "verdict")
 
 

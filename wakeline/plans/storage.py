@@ -10,7 +10,7 @@ from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import ARRIVAL, RECORD_FIELDS
 from wakeline.sinks.hourly import RETENTION, HourlyTable, hour_path, in_time_range
 from wakeline.sources.replay import replay
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_for_parsing, read_table
 from wakeline.streaming import gold
 from wakeline.streaming.runner import run_batches
 
@@ -121,7 +121,7 @@ def gold_time_travel(
 ) -> DataFrame:
     """Commit the messages before ``cut`` and then the rest, and list what each version inserted or updated."""
     job = _position_job(spark, folder, work_folder(spark, "gold"))
-    messages, is_early = read_table(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
+    messages, is_early = read_for_parsing(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
     job.load(messages.where(is_early))
     job.load(messages.where(~is_early))
     first, second = (job.table.changes(number).withColumn("table_version", F.lit(number)) for number in (1, 2))
@@ -134,5 +134,5 @@ def gold_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Widen the gold position table without rewriting it, upsert the JSON topic, and return the table."""
     job = _position_job(spark, folder, work_folder(spark, "gold"))
     job.table.add_columns({"processed_timestamp": "bigint", "completeness": "double"})
-    job.load(read_table(spark, folder, "ingest_feed"))
+    job.load(read_for_parsing(spark, folder, "ingest_feed"))
     return job.table.read()

@@ -100,15 +100,20 @@ class KeyedTable:
         if version.number < 0:
             self._commit(replace(version, layers=self._write_layer(self._stored_form(rows, version))))
 
+    def has_taken(self, batch: tuple[str, int]) -> bool:
+        """Whether a micro-batch, given by its stream's id and its number, has been committed."""
+        stream, number = batch
+        return self.version().last_batches.get(stream, -1) >= number
+
     def upsert(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
         """Insert or replace whole rows; a row whose optional column ``deleted`` is true removes its key.
 
-        Without ``newest_by`` the keys of ``rows`` must be distinct. A ``batch`` (a stream's id and batch
-        number) that the table has already taken is skipped, which makes a replayed micro-batch harmless.
+        Without ``newest_by`` the keys of ``rows`` must be distinct. A ``batch`` that the table has
+        already taken is skipped, which makes a replayed micro-batch harmless.
         """
-        version = self.version()
-        if batch and version.last_batches.get(batch[0], -1) >= batch[1]:
+        if batch and self.has_taken(batch):
             return
+        version = self.version()
         stored = self._stored_form(rows, version)
         if self._newest_by:
             stored = last_per_key(stored, self.keys, self._newest_by)

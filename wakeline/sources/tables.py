@@ -3,15 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import TABLES, ddl
+from wakeline.sinks.files import Files
 
 MOST_BYTES_PER_BATCH = 256 * 1024**3
 
+_BYTES_WORTH_A_TASK = 512 * 1024
+_UNSPLIT_BYTES = 8 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of texts, which take far longer to parse than to scan.
+
+    One that is too small for Spark to split is dealt out over the cores; a larger one is left as it lies.
+    """
+    rows, size = read_table(spark, folder, name), Files(spark, folder).size(f"{name}.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < _UNSPLIT_BYTES else rows
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream a table where it lies, file by file, for jobs to which the order of rows does not matter."""
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", MOST_BYTES_PER_BATCH)

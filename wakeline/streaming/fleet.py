@@ -7,6 +7,7 @@ from wakeline.analytics.fixes import is_usable_position, known_course, known_spe
 from wakeline.functions.clock import HOUR, period_number
 from wakeline.functions.geo import distance_km
 from wakeline.functions.identifiers import has_valid_mmsi
+from wakeline.runtime import checkpoint
 from wakeline.schemas import columns_of
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
@@ -50,17 +51,20 @@ def vessel_states(records: DataFrame) -> DataFrame:
     )
 
 
-def track_vessel_states(records: DataFrame, path: str, checkpoint: str, schedule: Schedule = Schedule()) -> KeyedTable:
+def track_vessel_states(
+    records: DataFrame, path: str, checkpoint_folder: str, schedule: Schedule = Schedule()
+) -> KeyedTable:
     """Keep a table of ``vessel_states`` up to date from a stream; each batch writes only the vessels it heard."""
     states = vessel_states(records)
     table = KeyedTable(records.sparkSession, path, columns_of(states), ["mmsi"])
-    run_batches(states, lambda batch: _store_states(batch, table), checkpoint, schedule, output_mode="update")
+    run_batches(states, lambda batch: _store_states(batch, table), checkpoint_folder, schedule, output_mode="update")
     return table
 
 
 def _store_states(batch: MicroBatch, table: KeyedTable) -> None:
     # The state store only advances if the whole batch is computed, also when the table has it already.
-    batch.cache(batch.rows).count()
+    if table.has_taken(batch.identity):
+        batch.rows.write.format("noop").mode("append").save()
     table.upsert(batch.rows, batch.identity)
 
 
@@ -78,7 +82,7 @@ class DarkGapJob:
         self._dark_seconds = dark_seconds
 
     def __call__(self, batch: MicroBatch) -> None:
-        heard = batch.cache(
+        heard = checkpoint(
             batch.rows.where(is_usable_position())
             .groupBy("mmsi", period_number(F.col("received_timestamp"), self._dark_seconds))
             .agg(F.min(_fix()).alias("first"), F.min(_newest_first(_fix()))["fix"].alias("last"))

@@ -14,7 +14,7 @@ from wakeline.runtime import checkpoint
 from wakeline.schemas import ARRIVAL, DIMENSIONS, GOLD_POSITION, RECORD_FIELDS
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.streaming.runner import MicroBatch
+from wakeline.streaming.runner import MicroBatch, stream_time
 
 MMSI_GROUPS = 8
 
@@ -61,12 +61,12 @@ class PositionJob:
 
     def __call__(self, batch: MicroBatch) -> None:
         """Handle a micro-batch. Reports of recent windows are remembered, to drop their copies in later ones."""
-        reports = _position_reports(batch.cache(batch.rows))
+        reports = _position_reports(batch.rows)
         remembered = [*ARRIVAL, *dedup.REPORT]
         seen = batch.restore("reports", like=reports.select(*remembered)).withColumn("is_new", F.lit(False))
         together = reports.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
-        firsts = batch.cache(dedup.first_per_key(together, dedup.copy_group(), ["is_new", *dedup.ARRIVAL_ORDER]))
-        age = F.unix_micros(batch.now) - F.unix_micros("ingest_ts")
+        firsts = checkpoint(dedup.first_per_key(together, dedup.copy_group(), ["is_new", *dedup.ARRIVAL_ORDER]))
+        age = F.unix_micros(stream_time(firsts)) - F.unix_micros("ingest_ts")
         recent = firsts.where(age < (dedup.COPY_WINDOW_SECONDS + LATENESS_SECONDS) * MICROS)
         batch.carry("reports", recent.select(*remembered))
         self._store(firsts.where("is_new"), batch)
@@ -97,8 +97,7 @@ class RepeatFilterJob:
     memory_seconds: int = dedup.MEMORY_SECONDS
 
     def __call__(self, batch: MicroBatch) -> None:
-        reports = batch.cache(batch.rows)
-        arrival = F.unix_micros("ingest_ts")
+        reports, arrival = batch.rows, F.unix_micros("ingest_ts")
 
         def memories(passed: DataFrame) -> DataFrame:
             quiet_until = arrival + self.memory_seconds * MICROS
@@ -107,9 +106,9 @@ class RepeatFilterJob:
         remembered = batch.restore("reports", like=memories(reports))
         unheard = reports.join(remembered, dedup.REPORT, "left")
         unheard = unheard.where(F.isnull("quiet_until") | (arrival >= F.col("quiet_until"))).select(*reports.columns)
-        passed = batch.cache(dedup.suppress_repeats(unheard, self.memory_seconds))
+        passed = checkpoint(dedup.suppress_repeats(checkpoint(unheard), self.memory_seconds))
         self.output.append(passed, batch.commit)
 
-        horizon = F.unix_micros(batch.now) - LATENESS_SECONDS * MICROS
+        horizon = F.unix_micros(stream_time(passed)) - LATENESS_SECONDS * MICROS
         live = remembered.unionByName(memories(passed)).where(F.col("quiet_until") > horizon)
         batch.carry("reports", live.groupBy(*dedup.REPORT).agg(F.max("quiet_until").alias("quiet_until")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, MINUTE, period_number, period_start
 from wakeline.operators.screening import DROP_REASONS, screen
+from wakeline.runtime import checkpoint
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.parser import assemble_batch
 from wakeline.streaming.runner import MicroBatch
@@ -23,7 +24,7 @@ HEAVY_SHARE = 0.01
 
 def _add_counts(table: KeyedTable, counts: DataFrame, batch: MicroBatch) -> None:
     """Add to a table whose columns are all keys or counts."""
-    stored = table.read().join(batch.cache(counts), table.keys, "left_semi")
+    stored = table.read().join(counts, table.keys, "left_semi")
     sums = (F.sum(name).alias(name) for name in counts.drop(*table.keys).columns)
     table.upsert(counts.unionByName(stored).groupBy(*table.keys).agg(*sums), batch.identity)
 
@@ -36,9 +37,10 @@ class DeadLetterMonitor:
         self._table = KeyedTable(spark, path, keys | dict.fromkeys(["message_count", *DROP_REASONS], "bigint"), keys)
 
     def __call__(self, batch: MicroBatch) -> None:
-        hours = screen(assemble_batch(batch)).groupBy("topic", period_start("ingest_ts", HOUR).alias("hour_start"))
+        messages, _ = assemble_batch(batch)
+        hours = screen(messages).groupBy("topic", period_start("ingest_ts", HOUR).alias("hour_start"))
         rejections = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
-        _add_counts(self._table, hours.agg(F.count("*").alias("message_count"), *rejections), batch)
+        _add_counts(self._table, checkpoint(hours.agg(F.count("*").alias("message_count"), *rejections)), batch)
 
     def figures(self, alarm_percent: float = ALARM_PERCENT) -> DataFrame:
         """The hourly figures so far, with an ``alarm`` where more than ``alarm_percent`` were dead letters."""
@@ -77,7 +79,7 @@ class ThroughputMonitor:
 
     def __call__(self, batch: MicroBatch) -> None:
         seconds = batch.rows.groupBy(F.unix_seconds("ingest_ts").alias("second"), "topic")
-        counts = seconds.agg(F.count("*").alias("line_count"), F.sum("bytes").alias("byte_count"))
+        counts = checkpoint(seconds.agg(F.count("*").alias("line_count"), F.sum("bytes").alias("byte_count")))
         _add_counts(self._seconds, counts, batch)
         minute = period_number(F.col("second"), MINUTE) * MINUTE
         first_start, last_start = counts.agg(F.min(minute) - (WINDOW_SECONDS - MINUTE), F.max(minute)).first()
@@ -113,7 +115,7 @@ class FloodMonitor:
 
     def __call__(self, batch: MicroBatch) -> None:
         stored = self.summaries.read()
-        counts = batch.cache(batch.rows.dropna(subset=["source_topic", "mmsi"]).groupBy("source_topic", "mmsi").count())
+        counts = checkpoint(batch.rows.dropna(subset=["source_topic", "mmsi"]).groupBy("source_topic", "mmsi").count())
         totals = (
             counts.selectExpr("source_topic", "count AS topic_count")
             .unionByName(stored.drop("counters"))

@@ -3,20 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wakeline.operators import assembly, dead_letters, json_records, pairing
 from wakeline.operators.buffers import waiting_rows
 from wakeline.operators.code_lists import CodeLists
-from wakeline.operators.decoding import decode
-from wakeline.operators.lines import normalize, with_headers
+from wakeline.operators.decoding import decode, read_fields
 from wakeline.operators.payloads import with_application_data
 from wakeline.operators.screening import screen
 from wakeline.operators.validation import validate
 from wakeline.runtime import checkpoint
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, Topic
-from wakeline.streaming.runner import MicroBatch
+from wakeline.streaming.runner import MicroBatch, stream_time
 
 
 @dataclass(frozen=True)
@@ -30,28 +29,32 @@ class ParserRules:
 
 
 def _buffers_across_batches(
-    batch: MicroBatch, name: str, rows: DataFrame, fill: Callable[[DataFrame, int], DataFrame], limit_seconds: int
+    batch: MicroBatch,
+    name: str,
+    rows: DataFrame,
+    fill: Callable[[DataFrame, int], DataFrame],
+    limit_seconds: int,
+    now: Column,
 ) -> DataFrame:
     """Buffer a batch's rows behind those still waiting, and carry over the ones that wait afterwards."""
-    buffers = batch.cache(fill(rows.unionByName(batch.restore(name, like=rows)), limit_seconds))
-    batch.carry(name, waiting_rows(buffers, limit_seconds, batch.now))
+    buffers = checkpoint(fill(rows.unionByName(batch.restore(name, like=rows)), limit_seconds))
+    batch.carry(name, waiting_rows(buffers, limit_seconds, now))
     return buffers
 
 
-def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> DataFrame:
-    """The messages that a batch of raw lines completes. The source is read once."""
-    lines = batch.cache(with_headers(normalize(batch.cache(batch.rows))).drop("sentence", "sequence_id", "channel"))
-    fragments = assembly.fragments_of(lines)
-    buffers = _buffers_across_batches(batch, "fragments", fragments, assembly.fragment_buffers, limit_seconds)
-    return assembly.all_messages(lines, buffers)
+def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> tuple[DataFrame, Column]:
+    """The messages that a batch of raw lines completes, and the stream's time. The source is read once."""
+    lines = checkpoint(assembly.sorted_out(batch.rows))
+    fragments, now = assembly.fragments_of(lines), stream_time(lines)
+    buffers = _buffers_across_batches(batch, "fragments", fragments, assembly.fragment_buffers, limit_seconds, now)
+    return assembly.all_messages(lines, buffers), now
 
 
-def _halves(screened: DataFrame) -> DataFrame:
-    return pairing.halves_of(decode(screened, types=[24]))
-
-
-def _records(screened: DataFrame, half_buffers: DataFrame, code_lists: CodeLists) -> DataFrame:
-    return validate(pairing.with_merged(with_application_data(decode(screened)), half_buffers), code_lists)
+def _parse(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
+    """Decode messages once, and give the records and the dead letters among them."""
+    kept = ["seq", "ingest_ts", "topic", "drop_reason", "IF(drop_reason IS NULL, NULL, lines) AS lines"]
+    parsed = checkpoint(with_application_data(read_fields(screen(messages, rules.verify_checksums), kept)))
+    return parsed.where("drop_reason IS NULL").drop("topic", "drop_reason", "lines"), dead_letters.to_letters(parsed)
 
 
 @dataclass(frozen=True)
@@ -67,23 +70,22 @@ class ParserJob:
     dead_letter_output: Topic | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
-        rules = self.rules
-        screened = batch.cache(screen(assemble_batch(batch, rules.fragment_limit_seconds), rules.verify_checksums))
-        halves = _buffers_across_batches(batch, "halves", _halves(screened), pairing.half_buffers, rules.pair_limit_seconds)
-        records = _records(screened, halves, rules.code_lists)
+        messages, now = assemble_batch(batch, self.rules.fragment_limit_seconds)
+        decoded, letters = _parse(messages, self.rules)
+        halves, limit_seconds = pairing.halves_of(decoded), self.rules.pair_limit_seconds
+        buffers = _buffers_across_batches(batch, "halves", halves, pairing.half_buffers, limit_seconds, now)
+        records = validate(pairing.with_merged(decoded, buffers), self.rules.code_lists)
         if self.json_output:
-            self.json_output.append(json_records.to_messages(batch.cache(records)), batch.commit)
+            self.json_output.append(json_records.to_messages(records), batch.commit)
         if self.dead_letter_output:
-            self.dead_letter_output.append(dead_letters.to_letters(screened), batch.commit)
+            self.dead_letter_output.append(letters, batch.commit)
         self.table.append(records, batch.commit)
 
 
 def parse_lines(raw: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
     """The records and the dead letters that the job makes of a stored log of raw lines."""
-    messages = assembly.assemble(with_headers(normalize(raw)), rules.fragment_limit_seconds)
-    screened = checkpoint(screen(messages.drop("line_seqs", "line_times"), rules.verify_checksums))
-    halves = pairing.half_buffers(_halves(screened), rules.pair_limit_seconds)
-    return _records(screened, halves, rules.code_lists), dead_letters.to_letters(screened)
+    decoded, letters = _parse(assembly.assemble(raw, rules.fragment_limit_seconds), rules)
+    return validate(pairing.pair(decoded, rules.pair_limit_seconds), rules.code_lists), letters
 
 
 def backfill(raw: DataFrame, rules: ParserRules, table: HourlyTable, dead_letter_output: FolderTopic) -> None:

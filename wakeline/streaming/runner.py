@@ -37,7 +37,6 @@ class MicroBatch:
         self.rows = rows
         self.number = number
         self._checkpoint = checkpoint
-        self._cached: list[DataFrame] = []
 
     @cached_property
     def identity(self) -> tuple[str, int]:
@@ -49,16 +48,6 @@ class MicroBatch:
         """A name under which outputs can recognise this batch."""
         return "{}-{}".format(*self.identity)
 
-    @cached_property
-    def now(self) -> Column:
-        """The stream's clock: the latest arrival in this batch. An empty batch makes nothing expire."""
-        return F.timestamp_micros(F.lit(self.rows.agg(F.max(F.unix_micros("ingest_ts"))).first()[0] or 0))
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that are used more than once, until the batch ends."""
-        self._cached.append(rows.persist())
-        return rows
-
     def restore(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the batch before carried over under ``name``; none in a stream's first batch."""
         if self.number == 0:
@@ -76,11 +65,6 @@ class MicroBatch:
         for outdated in self._attempts(name, self.number - 2):
             self._checkpoint.discard(outdated)
 
-    def release(self) -> None:
-        """Free what ``cache`` kept."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
     def _attempts(self, name: str, number: int) -> list[str]:
         folder = f"carried/{name}"
         return [f"{folder}/{entry}" for entry in self._checkpoint.names(folder) if entry.startswith(f"{number}-")]
@@ -90,6 +74,11 @@ class MicroBatch:
         return next(complete, None)
 
 
+def stream_time(rows: DataFrame) -> Column:
+    """A stream's clock: the latest arrival among a batch's rows. Without rows, nothing expires by it."""
+    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros("ingest_ts"))).first()[0] or 0))
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
@@ -99,15 +88,8 @@ def run_batches(
 ) -> None:
     """Call ``handle`` for each micro-batch, resuming from ``checkpoint``, which is kept when the job ends."""
     files = Files(stream.sparkSession, checkpoint)
-
-    def run_one(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, number, files)
-        try:
-            handle(batch)
-        finally:
-            batch.release()
-
-    run_query(stream.writeStream.outputMode(output_mode).foreachBatch(run_one), checkpoint, schedule)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(MicroBatch(rows, number, files)))
+    run_query(writer.outputMode(output_mode), checkpoint, schedule)
 
 
 def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
