@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, FIRST_SECOND, HOUR, LAST_SECOND, period_number, utc_date
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import lookup_table
 from wakeline.schemas import STORED_RECORD, Columns, ddl
 from wakeline.sinks.append_table import AppendTable
 
@@ -91,23 +93,26 @@ class HourlyTable(AppendTable):
             pass
 
     def _compact_once(self, target_bytes: int) -> bool:
-        """Compact every hour that needs it, and say whether any was left with several files."""
-        crowded = checkpoint(
+        """Compact every hour that needs it, with a task per new file; say whether any hour got several."""
+        hours = (
             self.data_files()
             .groupBy("hour_path")
             .agg(F.collect_list("name").alias("names"), F.ceil(F.sum("length") / target_bytes).alias("files"))
             .where("size(names) > files")
+            .collect()
         )
-        hours = crowded.collect()
         if not hours:
             return False
         names = [name for hour in hours for name in hour.names]
+        *first_tasks, tasks = accumulate((hour.files for hour in hours), initial=0)
+        plan = {"hour_path": [hour.hour_path for hour in hours], "files": [hour.files for hour in hours]}
+        plan = lookup_table(self.spark.createDataFrame(pa.table(plan | {"first_task": first_tasks})))
+
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.files.root)
-        rows = reader.parquet(*map(self.files.url, names)).withColumn("hour_path", hour_path())
-        dealt = rows.join(lookup_table(crowded.drop("names")), "hour_path")
-        dealt = dealt.repartition("hour_path", F.pmod(F.xxhash64("seq"), "files"))
-        self.write(dealt.select(*self.columns), replacing=names)
-        return any(hour.files > 1 for hour in hours)
+        rows = reader.parquet(*map(self.files.url, names)).withColumn("hour_path", hour_path()).join(plan, "hour_path")
+        task = (F.col("first_task") + F.pmod(F.xxhash64("seq"), "files")).cast("int")
+        self.write(rows.repartitionById(tasks, task).select(*self.columns), replacing=names)
+        return tasks > len(hours)
 
     def archive(self, archive: "HourlyTable", now: datetime, retention: timedelta = RETENTION) -> None:
         """Move the hours that ended ``retention`` or more before ``now`` to a table on the same file system.
