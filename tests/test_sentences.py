@@ -78,6 +78,8 @@ def test_first_fault_names_the_drop_reason(spark):
     cases = [
         ([POSITION], None),
         ([plain.with_checksum("AIVDM,2,1,0,A,,0"), plain.with_checksum(f"AIVDM,2,2,0,A,{payload},0")], None),
+        ([], "MALFORMED"),
+        (None, "MALFORMED"),
         (["$" + POSITION[1:]], "MALFORMED"),
         ([POSITION[:-3]], "BAD_CHECKSUM"),
         ([POSITION, POSITION], "BAD_FRAGMENTS"),
@@ -87,7 +89,7 @@ def test_first_fault_names_the_drop_reason(spark):
     ]
     messages = frame(spark, {"seq": "bigint", "lines": "array<string>"}, log([{"lines": texts} for texts, _ in cases]))
     assert column(screen(messages), "drop_reason") == [reason for _, reason in cases]
-    assert column(screen(messages, verify_checksums=False), "drop_reason")[3] is None
+    assert column(screen(messages, verify_checksums=False), "drop_reason")[5] is None
     assert column(messages.where(may_be_of_type([1])), "seq")[:2] == [1, 2]
 
 

@@ -32,8 +32,8 @@ def test_runs_and_previous_rows_reach_across_days(spark):
             rows.append({"mmsi": mmsi, "second": second, "state": state, "previous": before, "run": run})
             before = {"second": second, "state": state}
     table = frame(spark, {"mmsi": "bigint", "second": "bigint", "state": "string"}, rows)
-    assert_rows(with_previous(table, ["state"]), rows)
-    numbered = number_runs(table, ["state"], lambda a, b: ~a["state"].eqNullSafe(b["state"]), "run")
+    assert_rows(with_previous(table), rows)
+    numbered = number_runs(table, lambda a, b: ~a["state"].eqNullSafe(b["state"]), "run")
     assert_rows(numbered.drop("starts_run"), rows)
 
 

@@ -16,6 +16,7 @@ TOP_SPEED = 102.2
 STILL_SPEED = 0.5
 
 POSITION = ["latitude", "longitude"]
+TRACK = ["mmsi", "second", *POSITION]
 
 
 def is_usable_position() -> Column:

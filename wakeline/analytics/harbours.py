@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.fixes import POSITION
+from wakeline.analytics.fixes import POSITION, TRACK
 from wakeline.analytics.tracks import measure_steps
 from wakeline.operators.graphs import page_rank
 from wakeline.operators.timeline import number_runs
@@ -11,8 +11,9 @@ from wakeline.runtime import checkpoint, lookup_table
 
 LEAST_STAY_SECONDS = 600
 
-# Outlines are filed in cells one degree wide and this flat, so that few edges cross any one of them.
-_BANDS_PER_DEGREE = 128
+# Outlines are filed in flat cells, so that few edges cross the latitudes of any one of them.
+_BANDS_PER_DEGREE = 256
+_COLUMNS_PER_DEGREE = 8
 
 
 def _each_cell(low: Column, high: Column, limit: int, per_degree: int) -> Column:
@@ -37,8 +38,8 @@ def _outline_cells(harbours: DataFrame) -> DataFrame:
             F.max(F.greatest("a.longitude", "b.longitude")).alias("east"),
             F.collect_list(F.struct("a", "b")).alias("edges"),
         )
-        .withColumn("degree", _each_cell(F.col("west"), F.col("east"), 180, 1))
-        .groupBy("band", "degree")
+        .withColumn("column", _each_cell(F.col("west"), F.col("east"), 180, _COLUMNS_PER_DEGREE))
+        .groupBy("band", "column")
         .agg(F.collect_list(F.struct("harbour_id", "west", "east", "edges")).alias("nearby"))
     )
 
@@ -57,9 +58,9 @@ def with_harbour(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
         crossings = F.size(F.filter(harbour["edges"], crosses_to_the_east))
         return longitude.between(harbour["west"], harbour["east"]) & (crossings % 2 == 1)
 
-    cells = fixes.withColumns({"band": F.floor(latitude * _BANDS_PER_DEGREE), "degree": F.floor(longitude)})
+    cell = {"band": F.floor(latitude * _BANDS_PER_DEGREE), "column": F.floor(longitude * _COLUMNS_PER_DEGREE)}
     found = F.array_min(F.filter("nearby", contains)["harbour_id"])
-    joined = cells.join(lookup_table(_outline_cells(harbours)), ["band", "degree"], "left")
+    joined = fixes.withColumns(cell).join(lookup_table(_outline_cells(harbours)), ["band", "column"], "left")
     return joined.select(*fixes.columns, found.alias("harbour_id"))
 
 
@@ -69,7 +70,7 @@ def _with_stints(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
     def moved(before: Column, now: Column) -> Column:
         return ~before["harbour_id"].eqNullSafe(now["harbour_id"])
 
-    return measure_steps(number_runs(with_harbour(fixes, harbours), [*POSITION, "harbour_id"], moved, "stint"))
+    return measure_steps(number_runs(with_harbour(fixes, harbours), moved, "stint"))
 
 
 def _summarise_stints(stint_fixes: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _summarise_stints(stint_fixes: DataFrame) -> DataFrame:
 def calls(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
     """Each stay of ten minutes or more in a harbour. A fix elsewhere ends a stay; silence does not."""
     return (
-        _summarise_stints(_with_stints(fixes, harbours))
+        _summarise_stints(_with_stints(fixes.select(*TRACK), harbours))
         .where("is_call")
         .selectExpr(
             "mmsi",
@@ -106,7 +107,7 @@ def calls(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
 def _with_trips(stint_fixes: DataFrame) -> DataFrame:
     """Number stints by trip: everything after one call, up to and including the next."""
     stints = checkpoint(_summarise_stints(stint_fixes))
-    return number_runs(stints, ["until", "harbour_id", "is_call"], lambda before, now: before["is_call"], "trip")
+    return number_runs(stints, lambda before, now: before["is_call"], "trip")
 
 
 def _summarise_legs(trip_stints: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def _summarise_legs(trip_stints: DataFrame) -> DataFrame:
 
 def legs(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
     """Each passage between consecutive calls at different harbours. Jumps add nothing to ``sailed_km``."""
-    return _summarise_legs(_with_trips(_with_stints(fixes, harbours))).selectExpr(
+    return _summarise_legs(_with_trips(_with_stints(fixes.select(*TRACK), harbours))).selectExpr(
         "mmsi",
         "timestamp_seconds(departure) AS departure_ts",
         "timestamp_seconds(arrival) AS arrival_ts",
@@ -146,7 +147,7 @@ def passage_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
 
     The centres are the points ``origin`` and ``goal``.
     """
-    stint_fixes = checkpoint(_with_stints(fixes, harbours))
+    stint_fixes = checkpoint(_with_stints(fixes.select(*TRACK, "sog"), harbours))
     trips = checkpoint(_with_trips(stint_fixes))
     leg = ["departure", "arrival", "from_harbour_id", "to_harbour_id", "sailed_km"]
     centres = lookup_table(harbours.select("harbour_id", F.struct(*POSITION).alias("centre")))
@@ -158,7 +159,7 @@ def passage_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
         .join(centres.toDF("to_harbour_id", "goal"), "to_harbour_id")
     )
     step = ["previous", "step_km", "step_seconds", "is_jump"]
-    return stint_fixes.join(under_way, ["mmsi", "stint"]).select(*fixes.columns, *step, *leg, "origin", "goal")
+    return stint_fixes.join(under_way, ["mmsi", "stint"]).select(*TRACK, "sog", *step, *leg, "origin", "goal")
 
 
 def rank(passages: DataFrame, harbours: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def static_history(records: DataFrame) -> DataFrame:
     reports = records.where((F.col("message_id") == 5) & has_valid_mmsi() & has_event_time())
     reports = reports.withColumns({"second": F.col("received_timestamp"), "details": F.struct(*VERSIONED_FIELDS)})
     latest = last_per_key(reports, ["mmsi", "second"], ARRIVAL_ORDER).select("mmsi", "second", "details")
-    numbered = number_runs(latest, ["details"], lambda before, now: before["details"] != now["details"], "own_version")
+    numbered = number_runs(latest, lambda before, now: before["details"] != now["details"], "own_version")
     # A report that starts a version also goes to the version before, to close it.
     versions = "IF(starts_run AND own_version > 1, array(own_version - 1, own_version), array(own_version))"
     return (

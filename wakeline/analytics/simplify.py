@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.fixes import POSITION, event_time
+from wakeline.analytics.fixes import POSITION, TRACK, event_time
 from wakeline.analytics.tracks import with_segments
 from wakeline.functions.geo import array_distance_km, array_wrap_degrees, distance_km, here, interpolate
 from wakeline.operators.groups import map_sorted_groups
@@ -73,7 +73,8 @@ def _split_at_worst(spans: DataFrame, tolerance_km: float) -> DataFrame:
 def simplify(fixes: DataFrame, tolerance_km: float = TOLERANCE_KM, fixes_per_task: int = FIXES_PER_TASK) -> DataFrame:
     """The fixes that each segment keeps, with their ``segment_no``."""
     ready = []
-    pending = with_segments(fixes).withColumns({"span": F.lit(0).cast("bigint"), "borrowed": F.lit(False)})
+    pending = with_segments(fixes.select(*TRACK))
+    pending = pending.withColumns({"span": F.lit(0).cast("bigint"), "borrowed": F.lit(False)})
     while True:
         pending = checkpoint(pending.select(*_SPAN, "second", *POSITION, "borrowed"))
         too_long = pending.groupBy(*_SPAN).count().where(F.col("count") > max(fixes_per_task, 2))

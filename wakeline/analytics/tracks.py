@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.fixes import POSITION, TOP_SPEED, event_time
+from wakeline.analytics.fixes import POSITION, TOP_SPEED, TRACK, event_time
 from wakeline.functions.clock import HOUR
 from wakeline.functions.geo import KM_PER_NAUTICAL_MILE, distance_km, here, interpolate
 from wakeline.operators.timeline import number_runs, with_previous
@@ -31,9 +31,9 @@ def measure_steps(linked: DataFrame) -> DataFrame:
     return linked.withColumns(step).withColumn("is_jump", is_jump(F.col("step_km"), F.col("step_seconds")))
 
 
-def steps(fixes: DataFrame) -> DataFrame:
-    """Each fix with the step that led to it."""
-    return measure_steps(with_previous(fixes, POSITION))
+def steps(fixes: DataFrame, *more: str) -> DataFrame:
+    """Each fix, reduced to its position and ``more`` columns, with the step that led to it."""
+    return measure_steps(with_previous(fixes.select(*TRACK, *more)))
 
 
 def with_segments(fixes: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
@@ -42,13 +42,13 @@ def with_segments(fixes: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> D
     def after_silence(before: Column, now: Column) -> Column:
         return now["second"] - before["second"] >= gap_seconds
 
-    return number_runs(fixes, POSITION, after_silence, "segment_no")
+    return number_runs(fixes, after_silence, "segment_no")
 
 
 def summarise_segments(fixes: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
     """One row per continuous segment, with its times, length and speeds."""
     return (
-        measure_steps(with_segments(fixes, gap_seconds))
+        measure_steps(with_segments(fixes.select(*TRACK, "sog"), gap_seconds))
         .groupBy("mmsi", "segment_no")
         .agg(
             F.timestamp_seconds(F.min("second")).alias("start_ts"),
@@ -86,7 +86,7 @@ def resample(fixes: DataFrame, grid_seconds: int = GRID_SECONDS, gap_seconds: in
     between = F.col("tick") != F.col("second")
     on_the_way = interpolate(F.col("previous"), F.struct("second", *POSITION), F.col("tick"))
     return (
-        with_previous(fixes, POSITION)
+        with_previous(fixes.select(*TRACK))
         .withColumn("first_tick", covered_from + F.pmod(-covered_from, F.lit(grid_seconds)))
         .where("first_tick <= second")
         .withColumn("tick", F.explode(F.sequence("first_tick", "second", F.lit(grid_seconds))))

@@ -89,7 +89,7 @@ def fleet_days(fixes: DataFrame, registry: DataFrame) -> DataFrame:
     lookup = RegistryLookup(registry, {"fleet_name": "fleet_name", "ship_class": "ship_class"})
     counted = f"step_seconds < {SEGMENT_GAP_SECONDS} AND NOT is_jump"
     return (
-        lookup.enrich(steps(fixes), F.col("second") * MICROS)
+        lookup.enrich(steps(fixes, "sog"), F.col("second") * MICROS)
         .groupBy(utc_date(F.col("second")).alias("event_date"), "fleet_name", "ship_class")
         .agg(
             F.count_distinct("mmsi").alias("vessel_count"),

@@ -112,7 +112,7 @@ def _number_tracks(pieces: DataFrame) -> DataFrame:
     tracks = chained.groupBy("mmsi", "component").agg(
         F.min("first.second").alias("second"), F.sum("fixes").alias("track_fix_count")
     )
-    numbered = number_runs(tracks, [], lambda before, now: F.lit(True), "track_no")
+    numbered = number_runs(tracks, lambda before, now: F.lit(True), "track_no")
     return chained.join(numbered, ["mmsi", "component"]).select(*_PIECE, "track_no", "track_fix_count")
 
 

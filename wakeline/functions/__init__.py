@@ -1 +1 @@
-"""Column expressions: sentence syntax, bit fields, strict JSON, identifiers, time and geometry."""
+"""Column expressions: sentence syntax, bit fields, identifiers, time and geometry."""

@@ -23,7 +23,8 @@ def has_valid_mmsi() -> Column:
 
 def imo_check_digit(number: Column) -> Column:
     """The last digit that a positive IMO number should have; null if it is longer than seven digits."""
-    weighted = sum(F.floor(number / 10 ** (weight - 1)) % 10 * weight for weight in range(2, 8))
+    # Each quotient ends in the digit to be weighted; the digits before it only add multiples of ten.
+    weighted = sum(F.call_function("div", number, F.lit(10 ** (weight - 1))) * weight for weight in range(2, 8))
     return F.when(number <= LARGEST_IMO_NUMBER, (weighted % 10).cast("int"))
 
 

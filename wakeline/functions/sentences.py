@@ -67,8 +67,8 @@ def received_timestamp(line: Column, arrival: Column) -> Column:
 
 def source_station(line: Column) -> Column:
     """The receiving station that the tag block names, else null."""
-    name = F.regexp_extract(line, STATION_TAG, 1)
-    return F.when(line.startswith("\\") & line.rlike(STATION_TAG), trim_field(name))
+    name = F.regexp_extract(F.when(line.startswith("\\"), line), STATION_TAG, 1)
+    return trim_field(F.nullif(name, F.lit("")))
 
 
 def is_well_formed(sentence: Column) -> Column:

@@ -20,7 +20,7 @@ FEATURES = ["mean_sog", "max_sog", "stopped_share"]
 def segment_speeds(fixes: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each segment that has enough known speeds."""
     return (
-        with_segments(fixes)
+        with_segments(fixes.select("mmsi", "second", "sog"))
         .groupBy("mmsi", "segment_no")
         .agg(
             F.count("sog").alias("speeds"),

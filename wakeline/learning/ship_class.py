@@ -6,12 +6,11 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.fixes import POSITION, STILL_SPEED
-from wakeline.analytics.tracks import SEGMENT_GAP_SECONDS, measure_steps
+from wakeline.analytics.fixes import STILL_SPEED
+from wakeline.analytics.tracks import SEGMENT_GAP_SECONDS, steps
 from wakeline.functions.geo import EARTH_RADIUS_KM, here, unit_vector, wrap_degrees
 from wakeline.learning.evaluation import SEED, data_split, save_report
 from wakeline.operators.dedup import last_per_key
-from wakeline.operators.timeline import with_previous
 from wakeline.runtime import checkpoint
 
 LEAST_FIXES = 20
@@ -45,7 +44,7 @@ def movement_profiles(fixes: DataFrame) -> DataFrame:
         "radius_km": F.sqrt(spread) * EARTH_RADIUS_KM,
     } | {f"share_above_{knots}": F.avg((speed > knots).cast("int")) for knots in _SPEED_BANDS}
     return (
-        measure_steps(with_previous(fixes, [*POSITION, "sog", "cog"]))
+        steps(fixes, "sog", "cog")
         .groupBy("mmsi")
         .agg(F.count("*").alias("fixes"), *(value.alias(name) for name, value in features.items()))
         .where(F.col("fixes") >= LEAST_FIXES)

@@ -1,7 +1,7 @@
 """The code lists of the rule file: which values a coded field may take, and what each is called."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from importlib import resources
 
 import pyarrow as pa
@@ -92,6 +92,27 @@ class CodeLists:
             labelled = labelled.join(codes.selectExpr(f"code AS {field}", f"code_label AS {field}_label"), field, "left")
         return labelled.select(*records.columns, *(f"{field}_label" for field in lists))
 
+    def with_membership(self, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add ``<field>_is_listed``: whether the list named like the field has its value; null for no value."""
+        if self._codes is None:
+            tests = {field: self._is_listed(field) for field in fields}
+            source = records
+        else:
+            tests = {field: f"{field}_label IS NOT NULL" for field in fields}
+            source = self.with_labels(records, {field: field for field in fields})
+        listed = (f"IF({field} IS NULL, NULL, {test}) AS {field}_is_listed" for field, test in tests.items())
+        return source.selectExpr(*records.columns, *listed)
+
+    def _is_listed(self, field: str) -> str:
+        """A test against the list's ranges; those that touch are joined, so that mostly one is left."""
+        spans: list[list[int]] = []
+        for low, high in sorted((entry.low, entry.high) for entry in self._ranges if entry.enum_key == field):
+            if spans and low <= spans[-1][1] + 1:
+                spans[-1][1] = max(spans[-1][1], high)
+            else:
+                spans.append([low, high])
+        return " OR ".join(f"({field} >= {low} AND {field} <= {high})" for low, high in spans) or "false"
+
     def _label(self, field: str, key: str) -> Column:
         label = F.when(F.isnull(field), F.lit(None).cast("string"))
         for entry in self._ranges:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import sentences
-from wakeline.functions.strict_json import StrictObject
 from wakeline.operators.screening import screen
-from wakeline.runtime import with_column_once
+from wakeline.operators.strict_json import StrictObject
 
 _LETTER = StrictObject({"topic": "string", "lines": "array<string>"})
 
@@ -37,15 +36,13 @@ def rescreen(letters: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("ingest_ts", "seq")).alias("first"))
         .selectExpr("first.seq", "true AS original")
     )
-    parsed = letters.join(originals, "seq", "left").withColumn("parsed", _LETTER.parse(F.col("body")))
-    topic, lines = _LETTER.value("parsed", "topic"), _LETTER.value("parsed", "lines")
-    readable = f"{_LETTER.is_sound('parsed', 'body')} AND {topic} IS NOT NULL AND coalesce(array_size({lines}), 0) > 0"
-    cleaned = F.transform(
-        F.expr(f"IF(readable, {lines}, array(''))"),
-        lambda line: sentences.repair_line(sentences.strip_line(line), tag_checksum_digits=2),
-    )
-    messages = with_column_once(parsed, "readable", F.expr(readable)).withColumns(
-        {"topic": F.expr(f"IF(readable, {topic}, NULL)"), "lines": cleaned}
+    topic, lines = (F.when(F.col("readable"), F.expr(_LETTER.value(key))) for key in ("topic", "lines"))
+    cleaned = F.transform(lines, lambda line: sentences.repair_line(sentences.strip_line(line), tag_checksum_digits=2))
+    readable = f"{_LETTER.value('topic')} IS NOT NULL AND coalesce(array_size({_LETTER.value('lines')}), 0) > 0"
+    messages = (
+        _LETTER.parse(letters.join(originals, "seq", "left"))
+        .withColumn("readable", F.expr(readable))
+        .withColumns({"topic": topic, "lines": cleaned})
     )
     outcome = (
         F.when(~F.col("readable"), "UNREADABLE")

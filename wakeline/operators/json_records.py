@@ -1,10 +1,8 @@
 """Records as JSON messages keyed by vessel: the form in which the jobs hand them to each other."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wakeline.functions.strict_json import StrictObject
-from wakeline.runtime import with_column_once
+from wakeline.operators.strict_json import StrictObject
 from wakeline.schemas import DERIVED_FIELDS, EXTRA_FIELDS, RECORD_FIELDS, Columns
 
 # The JSON keys that are not simply the column name in camel case.
@@ -51,7 +49,5 @@ def to_messages(records: DataFrame) -> DataFrame:
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Add the typed record of each message's ``body``. If it is ``corrupt``, all record columns are null."""
-    parsed = messages.withColumn("parsed", _RECORD.parse(F.col("body")))
-    judged = with_column_once(parsed, "corrupt", ~F.expr(_RECORD.is_sound("parsed", "body")))
-    fields = (f"IF(corrupt, NULL, {_RECORD.value('parsed', json_key(name))}) AS {name}" for name in PARSED_FIELDS)
-    return judged.selectExpr(*messages.columns, "corrupt", *fields)
+    fields = (f"{_RECORD.value(json_key(name))} AS {name}" for name in PARSED_FIELDS)
+    return _RECORD.parse(messages).selectExpr(*messages.columns, "parsed IS NULL AS corrupt", *fields)

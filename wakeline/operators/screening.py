@@ -30,7 +30,7 @@ def screen(messages: DataFrame, verify_checksums: bool = True) -> DataFrame:
         return sentences.numbering_of(sentence) != F.concat_ws(",", F.size(parts), place + 1)
 
     line_fault = (
-        F.when(~F.forall(parts, sentences.is_well_formed), "MALFORMED")
+        F.when(F.get(parts, 0).isNull() | ~F.forall(parts, sentences.is_well_formed), "MALFORMED")
         .when(F.exists(parts, checksum_fails) if verify_checksums else F.lit(False), "BAD_CHECKSUM")
         .when(F.size(F.filter(parts, misnumbered)) > 0, "BAD_FRAGMENTS")
     )

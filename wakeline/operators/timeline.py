@@ -5,9 +5,9 @@ day, which therefore holds at most 86,400 rows however busy the transmitter. Wha
 ones comes from a second window over one summary row per vessel and day.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, period_number
@@ -15,50 +15,61 @@ from wakeline.functions.clock import DAY, period_number
 _BLOCK = ["mmsi", "block"]
 
 
-def _in_blocks(rows: DataFrame, carried: Sequence[str], block_length: int) -> DataFrame:
-    block = period_number(F.col("second"), block_length)
-    return rows.withColumns({"block": block, "current": F.struct("second", *carried)})
+def _windows() -> tuple[WindowSpec, WindowSpec]:
+    """The window over a block's rows, and the one over a vessel's blocks."""
+    return Window.partitionBy(*_BLOCK).orderBy("current.second"), Window.partitionBy("mmsi").orderBy("block")
 
 
-def with_previous(rows: DataFrame, carried: Sequence[str] = (), block_length: int = DAY) -> DataFrame:
-    """Add the struct ``previous``: the ``second`` and ``carried`` columns of the vessel's row before, if any."""
-    blocked = _in_blocks(rows, carried, block_length)
+def _in_blocks(rows: DataFrame, block_length: int) -> DataFrame:
+    """Rows shuffled by block, each packed into the struct ``current``.
+
+    Spark reuses this shuffle for the windows and the summaries only if both plan it alike. The packing keeps
+    them from pruning different columns, and a block that cannot be null from inferring different filters.
+    """
+    block = F.coalesce(period_number(F.col("second"), block_length), F.lit(0))
+    current = F.struct("second", *rows.drop("mmsi", "second").columns)
+    return rows.select("mmsi", block.alias("block"), current.alias("current")).repartition(*_BLOCK)
+
+
+def with_previous(rows: DataFrame, block_length: int = DAY) -> DataFrame:
+    """Add the struct ``previous``: the vessel's row before, if any. Pass only the columns that are needed."""
+    blocked = _in_blocks(rows, block_length)
+    in_block, over_blocks = _windows()
     tails = blocked.groupBy(*_BLOCK).agg(F.max("current").alias("tail"))
-    seams = tails.select(*_BLOCK, F.lag("tail").over(Window.partitionBy("mmsi").orderBy("block")).alias("before"))
-    inside = blocked.withColumn("previous", F.lag("current").over(Window.partitionBy(*_BLOCK).orderBy("second")))
-    return inside.join(seams, _BLOCK).select(*rows.columns, F.coalesce("previous", "before").alias("previous"))
+    seams = tails.select(*_BLOCK, F.lag("tail").over(over_blocks).alias("before"))
+    inside = blocked.withColumn("previous", F.lag("current").over(in_block))
+    return inside.join(seams.hint("merge"), _BLOCK).select("mmsi", "current.*", F.coalesce("previous", "before").alias("previous"))
 
 
-def number_runs(
-    rows: DataFrame, carried: Sequence[str], breaks: Callable[[Column, Column], Column], name: str
-) -> DataFrame:
+def number_runs(rows: DataFrame, breaks: Callable[[Column, Column], Column], name: str) -> DataFrame:
     """Cut each vessel's rows into runs, numbered from 1 in the column ``name``.
 
-    ``breaks(previous, current)`` says whether a new run starts between two rows, given their ``second`` and
-    ``carried`` columns. Rows also get ``previous``, as from ``with_previous``, and the flag ``starts_run``.
+    ``breaks(previous, current)`` says whether a new run starts between two rows. Rows also get ``previous``,
+    as from ``with_previous``, and the flag ``starts_run``.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("second")
-    over_blocks = Window.partitionBy("mmsi").orderBy("block")
+    in_block, over_blocks = _windows()
     previous, before = F.col("previous"), F.col("before")
     inside = (
-        _in_blocks(rows, carried, DAY)
+        _in_blocks(rows, DAY)
         .withColumn("previous", F.lag("current").over(in_block))
         .withColumn("inner_break", previous.isNotNull() & breaks(previous, F.col("current")))
     )
+    summaries = inside.groupBy(*_BLOCK).agg(
+        F.min("current").alias("head"), F.max("current").alias("tail"), F.count_if("inner_break").alias("inner_breaks")
+    )
     runs_so_far = F.sum(F.col("inner_breaks") + F.col("opens").cast("int")).over(over_blocks)
     seams = (
-        inside.groupBy(*_BLOCK)
-        .agg(F.min("current").alias("head"), F.max("current").alias("tail"), F.count_if("inner_break").alias("inner_breaks"))
-        .withColumn("before", F.lag("tail").over(over_blocks))
+        summaries.withColumn("before", F.lag("tail").over(over_blocks))
         .withColumn("opens", before.isNull() | breaks(before, F.col("head")))
         .select(*_BLOCK, "before", "opens", (runs_so_far - F.col("inner_breaks")).alias("first_run"))
     )
     breaks_so_far = F.count_if("inner_break").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         inside.withColumn("breaks_so_far", breaks_so_far)
-        .join(seams, _BLOCK)
+        .join(seams.hint("merge"), _BLOCK)
         .select(
-            *rows.columns,
+            "mmsi",
+            "current.*",
             F.coalesce(previous, before).alias("previous"),
             F.when(previous.isNull(), F.col("opens")).otherwise(F.col("inner_break")).alias("starts_run"),
             (F.col("first_run") + F.col("breaks_so_far")).cast("int").alias(name),

@@ -16,8 +16,8 @@ from wakeline.runtime import lookup_table, with_column_once
 class Check:
     """A violation that records of some ``types`` (default: all) have if the SQL condition ``fails`` is true.
 
-    Besides the record's fields, the condition can use ``imo_is_valid`` and the ``<field>_label`` of the
-    listed fields. A condition that comes out null, as most do for a null field, passes.
+    Besides the record's fields, the condition can use ``imo_is_valid`` and the ``<field>_is_listed`` of the
+    coded fields. A condition that comes out null, as most do for a null field, passes.
     """
 
     violation: str
@@ -26,9 +26,9 @@ class Check:
     is_error: bool = False
 
     def sql(self) -> str:
-        """The violation's name if the record has it, else an empty text."""
+        """The violation's name if the record has it, else null."""
         applies = f"message_id IN ({', '.join(map(str, self.types))})" if self.types else "true"
-        return f"IF({applies} AND ({self.fails}), '{self.violation}', '')"
+        return f"IF({applies} AND ({self.fails}), '{self.violation}', NULL)"
 
 
 def outside(field: str, low: float, high: float, unavailable: float | None = None) -> str:
@@ -38,7 +38,7 @@ def outside(field: str, low: float, high: float, unavailable: float | None = Non
 
 def unlisted(field: str) -> str:
     """A condition: the field holds a code that its list lacks."""
-    return f"{field} IS NOT NULL AND {field}_label IS NULL"
+    return f"NOT {field}_is_listed"
 
 
 _LISTED_FIELDS = ("nav_status", "maneuver_indicator", "ship_type")
@@ -66,13 +66,13 @@ STANDARD_CHECKS = (
 
 def validate(records: DataFrame, code_lists: CodeLists, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Add the array ``violations`` and a ``record_quality`` of GOOD, WARN or ERROR, to a table or a stream."""
-    prepared = code_lists.with_labels(records, {field: field for field in _LISTED_FIELDS})
+    prepared = code_lists.with_membership(records, _LISTED_FIELDS)
     prepared = prepared.withColumn("imo_is_valid", is_valid_imo(F.col("imo_number")))
-    violations = f"array_remove(array({', '.join(check.sql() for check in checks)}), '') AS violations"
-    errors = [f"array_contains(violations, '{check.violation}')" for check in checks if check.is_error]
-    is_error = " OR ".join(errors) or "false"
-    quality = f"CASE WHEN size(violations) = 0 THEN 'GOOD' WHEN {is_error} THEN 'ERROR' ELSE 'WARN' END"
-    return prepared.selectExpr(*records.columns, violations).withColumn("record_quality", F.expr(quality))
+    listed = prepared.selectExpr(*records.columns, f"concat_ws(',', {', '.join(map(Check.sql, checks))}) AS violations")
+    errors = ", ".join(f"'{check.violation}'" for check in checks if check.is_error)
+    quality = f"IF(size(violations) = 0, 'GOOD', IF(arrays_overlap(violations, array({errors})), 'ERROR', 'WARN'))"
+    as_array = F.expr("IF(violations = '', array(), split(violations, ','))")
+    return listed.withColumn("violations", as_array).withColumn("record_quality", F.expr(quality))
 
 
 def retagged_records(records: DataFrame, old: CodeLists, new: CodeLists) -> DataFrame:

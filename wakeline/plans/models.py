@@ -17,7 +17,7 @@ def _fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _passages(spark: SparkSession, folder: str) -> DataFrame:
-    return passage_fixes(_fixes(spark, folder).drop("seq", "cog"), read_table(spark, folder, "harbours"))
+    return passage_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
 def ship_class_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,18 @@
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# The JVM only interprets methods of over 8,000 bytes, and whole-stage code for wide records is longer. With
+# this limit Spark splits such code into small methods instead, which then run several times faster.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -21,7 +27,7 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
-    builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(name).config(*_METHOD_LIMIT).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -43,10 +49,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wakeline/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_methods(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods short enough to be compiled while an action runs, in a session built elsewhere."""
+    setting, limit = _METHOD_LIMIT
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with short_methods(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

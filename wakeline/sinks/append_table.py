@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.runtime import short_methods
 from wakeline.schemas import Columns, conform, ddl
 from wakeline.sinks.files import Files
 
@@ -53,7 +54,8 @@ class AppendTable:
         if self.files.exists(f"{_DONE}/{commit}"):
             return
         staging = self.files.scratch_name(f"{_STAGING}/")
-        arranged.write.partitionBy(*self.partition_by).parquet(self.files.url(staging), compression="snappy")
+        with short_methods(arranged.sparkSession):
+            arranged.write.partitionBy(*self.partition_by).parquet(self.files.url(staging), compression="snappy")
         self.files.create_text(f"{_PENDING}/{commit}", json.dumps({"staging": staging, "replacing": list(replacing)}))
         self._publish(commit, staging, replacing)
         self.files.discard(staging)
