@@ -1,6 +1,7 @@
 """Buffers give the same result however a busy key is cut into slices, Arrow batches or micro-batches."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +55,12 @@ def actual_buffers(buffers):
 )
 def test_slices_agree_with_one_pass(spark, configure, rows, slices):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
-    assert actual_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), slices)) == expected_buffers(rows)
+    buffers = fill_buffers(frame(spark, COLUMNS, rows), rule(), slices)
+    assert actual_buffers(buffers) == expected_buffers(rows)
+    ordered = sorted(rows, key=lambda row: (row["channel"], *arrival(row)))
+    following = {a["seq"]: b["seq"] for a, b in pairwise(ordered) if a["channel"] == b["channel"]}
+    for buffer in rows_of(buffers.selectExpr("rows.seq", "successor.seq AS successor")):
+        assert buffer["successor"] == following.get(buffer["seq"][-1])
 
 
 def test_more_slices_than_rows(spark):
@@ -68,7 +74,7 @@ def test_only_the_last_open_buffer_of_a_key_waits(spark):
         {"seq": seq, "ingest_ts": at(second), "channel": key, "total": 2, "half": half}
         for seq, (key, half, second) in enumerate(halves)
     ]
-    waiting = waiting_rows(fill_buffers(frame(spark, COLUMNS, rows), rule()), 30, F.lit(at(1002)))
+    waiting = waiting_rows(fill_buffers(frame(spark, COLUMNS, rows), rule()), 30)
     assert [row["seq"] for row in rows_of(waiting)] == [5]
 
 

@@ -28,6 +28,10 @@ def test_parser_stream(spark, folder, plain):
     assert_rows(ingest.bronze_ingest_stream(spark, folder), plain.bronze)
 
 
+def test_parser_batch(spark, folder, plain):
+    assert_rows(ingest.parse_raw_lines(spark, folder), plain.bronze)
+
+
 def test_interrupted_parser_stores_each_record_once(spark, folder, plain):
     assert_rows(ingest.bronze_restart_recovery(spark, folder), [record | {"copies": 1} for record in plain.bronze])
 

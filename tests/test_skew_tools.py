@@ -60,7 +60,8 @@ def test_entry_in_force(spark, long_history):
     assert_rows(lookup.enrich(frame(spark, "ais_records", records), reception_time()), records)
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("values_per_task", [1000, 2])
+def test_exact_quantiles(spark, values_per_task):
     chance = random.Random(3)
     groups = {
         "spread": [chance.randint(-(10**12), 10**12) for _ in range(501)],
@@ -75,7 +76,7 @@ def test_exact_quantiles(spark):
         for name, values in groups.items()
     ]
     table = frame(spark, {"name": "string", "value": "bigint"}, rows)
-    assert_rows(exact_quantiles(table, ["name"], "value", percents), expected)
+    assert_rows(exact_quantiles(table, ["name"], "value", percents, values_per_task), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 200])

@@ -9,6 +9,7 @@ from wakeline.operators.dedup import ARRIVAL_ORDER, last_per_key
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.registry import RegistryLookup, reception_time
 from wakeline.operators.timeline import number_runs
+from wakeline.runtime import lookup_table
 
 VERSIONED_FIELDS = ("imo_number", "call_sign", "vessel_name", "ship_type", "destination", "draught")
 
@@ -97,4 +98,4 @@ def identity_clusters(records: DataFrame, registry: DataFrame) -> DataFrame:
     edges = sightings.select(F.col("mmsi").alias("source"), F.explode(F.array_compact(targets)).alias("target"))
     members = connected_components(edges).where(F.col("node") < _FIRST_IMO_NODE).toDF("mmsi", "cluster_mmsi")
     sizes = members.groupBy("cluster_mmsi").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_mmsi").select("mmsi", "cluster_mmsi", "cluster_size")
+    return members.join(lookup_table(sizes), "cluster_mmsi").select("mmsi", "cluster_mmsi", "cluster_size")

@@ -26,12 +26,12 @@ def unarmour(payload: str) -> str:
     return f"hex(unbase64(concat({as_base64}, repeat('A', pmod(-length({payload}), 4)))))"
 
 
-def word_columns(digits: str, bits_per_digit: int, last_bit: int) -> list[str]:
-    """The word columns that cover bits 0..``last_bit`` of a text of binary (1) or hexadecimal (4) digits."""
-    size = WORD_BITS // bits_per_digit
+def word_columns(hex_digits: str, last_bit: int) -> list[str]:
+    """The word columns that cover bits 0..``last_bit``."""
+    size = WORD_BITS // 4
     return [
-        f"IF(bit_count > {index * WORD_BITS}, CAST(conv(rpad(substr({digits}, {index * size + 1}, {size}), "
-        f"{size}, '0'), {2**bits_per_digit}, 10) AS BIGINT), 0L) AS word{index}"
+        f"IF(bit_count > {index * WORD_BITS}, CAST(conv(rpad(substr({hex_digits}, {index * size + 1}, {size}), "
+        f"{size}, '0'), 16, 10) AS BIGINT), 0L) AS word{index}"
         for index in range(last_bit // WORD_BITS + 1)
     ]
 
@@ -77,7 +77,14 @@ class Number(Field):
     missing: int | None = None
 
     def value(self) -> str:
-        raw = super().value()
+        return self._from_unsigned(super().value())
+
+    def value_in(self, bit_text: str) -> str:
+        """The field's value in a text of 0 and 1 that is long enough; no word columns are needed."""
+        digits = f"substr({bit_text}, {self.first + 1}, {self.last - self.first + 1})"
+        return self._from_unsigned(f"CAST(conv({digits}, 2, 10) AS BIGINT)")
+
+    def _from_unsigned(self, raw: str) -> str:
         if self.signed:
             unused = 63 - (self.last - self.first)
             raw = f"shiftright(shiftleft({raw}, {unused}), {unused})"

@@ -1,6 +1,6 @@
 """UTC time arithmetic on epoch numbers, so that no result depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
@@ -31,3 +31,8 @@ def period_start(time: Column | str, length: int) -> Column:
 def utc_date(second: Column) -> Column:
     """The UTC date of an epoch second."""
     return F.date_from_unix_date(period_number(second, DAY).cast("int"))
+
+
+def latest_arrival(log: DataFrame) -> Column:
+    """The moment at which a log or a micro-batch ends. Time limits go by this, never by the wall clock."""
+    return log.agg(F.max("ingest_ts")).scalar()

@@ -72,6 +72,12 @@ def _json_records(spark: SparkSession, settings: Settings) -> DataFrame:
     return FolderTopic(spark, settings.output(settings.ingest_topic)).stream()
 
 
+def _routed_records(spark: SparkSession, settings: Settings, routes: Sequence[str]) -> DataFrame:
+    if settings.kafka_brokers:
+        return _kafka_messages(spark, settings, routes)
+    return RouteFolders(spark, settings.output("routes")).feed(routes).stream(spark)
+
+
 def parse(spark: SparkSession, settings: Settings) -> None:
     """Turn raw lines into hourly Parquet records, JSON records and dead letters."""
     topics = (settings.ingest_topic, settings.dead_letter_topic) if settings.message_outputs else ()
@@ -95,15 +101,20 @@ def enrich(spark: SparkSession, settings: Settings) -> None:
     run_batches(_json_records(spark, settings), job, settings.checkpoint("enrich"), settings.schedule)
 
 
-def upsert(spark: SparkSession, settings: Settings) -> None:
-    """Keep the gold table of positions up to date from the position routes."""
-    if settings.kafka_brokers:
-        messages = _kafka_messages(spark, settings, routing.POSITION_ROUTES)
-    else:
-        messages = RouteFolders(spark, settings.output("routes")).feed(routing.POSITION_ROUTES).stream(spark)
+def upsert_positions(spark: SparkSession, settings: Settings) -> None:
+    """Keep the gold table of positions up to date from their routes."""
     table = gold.position_table(spark, settings.output("gold_positions"))
     job = gold.PositionJob(table, gold.skip_log(spark, settings.output("skipped_positions")), settings.score_threshold)
-    run_batches(messages, job, settings.checkpoint("upsert"), settings.schedule)
+    messages = _routed_records(spark, settings, routing.POSITION_ROUTES)
+    run_batches(messages, job, settings.checkpoint("upsert_positions"), settings.schedule)
+
+
+def upsert_static(spark: SparkSession, settings: Settings) -> None:
+    """Keep the gold table of static and voyage reports up to date from their routes."""
+    table = gold.static_table(spark, settings.output("gold_static"))
+    job = gold.StaticJob(table, gold.skip_log(spark, settings.output("skipped_static")))
+    messages = _routed_records(spark, settings, routing.STATIC_ROUTES)
+    run_batches(messages, job, settings.checkpoint("upsert_static"), settings.schedule)
 
 
 def backfill(spark: SparkSession, settings: Settings) -> None:
@@ -131,7 +142,10 @@ def archive(spark: SparkSession, settings: Settings) -> None:
     record_table(spark, settings).archive(cold, datetime.now(timezone.utc), timedelta(days=settings.retention_days))
 
 
-JOBS = {job.__name__: job for job in (parse, route, enrich, upsert, backfill, replay, compact, archive)}
+JOBS = {
+    job.__name__: job
+    for job in (parse, route, enrich, upsert_positions, upsert_static, backfill, replay, compact, archive)
+}
 
 
 def main(
@@ -143,7 +157,7 @@ def main(
     command = argparse.ArgumentParser(
         "wakeline",
         description=__doc__,
-        epilog="jobs:\n" + "\n".join(f"  {name:<9} {job.__doc__}" for name, job in JOBS.items()),
+        epilog="jobs:\n" + "\n".join(f"  {name:<17} {job.__doc__}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.add_argument("job", choices=JOBS)

@@ -13,17 +13,20 @@ chained, and a second pass labels the rows. Streams keep their waiting rows in S
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from wakeline.functions.clock import MICROS
 from wakeline.runtime import checkpoint
+from wakeline.schemas import columns_of, ddl
 
 # How far the partitions of a live source may drift apart; waiting rows are kept this long past their limit.
 LATENESS_SECONDS = 600
@@ -34,7 +37,14 @@ STATE_SHARDS = 64
 # A sound sentence states its total in one digit. Larger numbers of waiting rows are worked out on demand.
 _USUAL_WAITING = 10
 
-_STEERING = ["key", "micros", "side", "quota"]
+_STEERING = ["key", "micros", "side", "quota", "seq"]
+_NO_ROW = {"key": None, "micros": 0, "side": 0, "seq": 0}
+_END_ROW = pa.struct({"key": pa.string(), "micros": pa.int64(), "side": pa.int64(), "seq": pa.int64()})
+_SUMMARY = pa.schema(
+    dict.fromkeys(["slice", "size", "enough"], pa.int64())
+    | dict.fromkeys(["head", "tail"], _END_ROW)
+    | dict.fromkeys(["starts", "leaves"], pa.list_(pa.int64()))
+)
 _STATE = {"key": "string", "micros": "bigint", "side": "int", "quota": "int", "seq": "bigint", "row": "string"}
 
 
@@ -48,11 +58,19 @@ class BufferRule:
     side: Column | None = None
 
 
+class _Seam(NamedTuple):
+    """The number of rows before a slice, how many of them wait for its first row, and the row after its last."""
+
+    position: int
+    waiting: int
+    beyond: dict | None
+
+
 def fill_buffers(rows: DataFrame, rule: BufferRule, slices: int | None = None) -> DataFrame:
     """One row per buffer, with its ``rows`` in (``ingest_ts``, ``seq``) order and whether it is ``complete``.
 
-    For a table, each buffer also has its ``key`` and a ``position``: the rank of its first row by key and
-    arrival. The input is read twice, to sample the ranges and to fill them; Spark picks the number of
+    For a table, each buffer also has a ``successor``: the ``seq`` and ``ingest_ts`` of its key's next row, if
+    any. The input is read twice, to sample the ranges and to fill them; Spark picks the number of
     ``slices`` unless it is given. A stream gives only complete buffers, each in the batch that completes it.
     """
     steered = rows.select(
@@ -77,11 +95,11 @@ def idle_for(seconds: int, now: Column) -> Column:
     return F.unix_micros(now) - F.unix_micros(last_row()["ingest_ts"]) >= seconds * MICROS
 
 
-def waiting_rows(buffers: DataFrame, limit_seconds: int, now: Column) -> DataFrame:
+def waiting_rows(buffers: DataFrame, limit_seconds: int) -> DataFrame:
     """The rows that later input may still complete: those of each key's last buffer, if open and recent."""
-    recent = buffers.where(~idle_for(limit_seconds + LATENESS_SECONDS, now))
-    latest = recent.groupBy("key").agg(F.max_by(F.struct("rows", "complete"), "position").alias("buffer"))
-    return latest.where("NOT buffer.complete").select(F.inline("buffer.rows"))
+    now = buffers.agg(F.max(last_row()["ingest_ts"])).scalar()
+    still_open = buffers.where("NOT complete AND successor IS NULL")
+    return still_open.where(~idle_for(limit_seconds + LATENESS_SECONDS, now)).select(F.inline("rows"))
 
 
 def _continues(before, after, limit: int):
@@ -108,7 +126,7 @@ def _fill_levels(quotas: np.ndarray, links: list[bool], waiting: int) -> tuple[n
 
 
 def _row_at(columns: dict[str, np.ndarray], place: int) -> dict:
-    return {name: columns[name].item(place) for name in ("key", "micros", "side")}
+    return {name: columns[name].item(place) for name in _NO_ROW}
 
 
 def _linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, dict, list]]:
@@ -136,44 +154,45 @@ def _summarise_slice(
         leaves = {start: outcome[count] for start, count in leaves.items()}
         summary |= {"size": summary["size"] + batch.num_rows, "tail": _row_at(columns, -1)}
     if summary is not None:
-        yield pa.RecordBatch.from_pylist([summary | {"starts": list(leaves), "leaves": list(leaves.values())}])
+        summary |= {"starts": list(leaves), "leaves": list(leaves.values())}
+        yield pa.RecordBatch.from_pylist([summary], _SUMMARY)
 
 
-def _slice_starts(sliced: DataFrame, limit: int) -> dict[int, tuple[int, int]]:
-    """For each slice, the number of rows before it and how many of them wait for its first row."""
-    end_row = "struct<key: string, micros: bigint, side: bigint>"
-    schema = (
-        f"slice bigint, size bigint, enough bigint, head {end_row}, tail {end_row}, "
-        "starts array<bigint>, leaves array<bigint>"
-    )
+def _find_seams(sliced: DataFrame, limit: int) -> dict[int, _Seam]:
+    """Chain the slices' summaries, one row each, to learn how every slice meets its neighbours."""
 
     def summarise(rows: DataFrame, unusual: dict[int, int]) -> list:
         task = partial(_summarise_slice, limit=limit, unusual=unusual)
-        return rows.select("slice", *_STEERING).mapInArrow(task, schema).collect()
+        return rows.select("slice", *_STEERING).mapInArrow(task, from_arrow_schema(_SUMMARY)).collect()
 
-    starts, position, waiting, tail = {}, 0, 0, None
-    for summary in sorted(summarise(sliced, {}), key=lambda row: row.slice):
-        if waiting and not _continues(tail, summary.head, limit):
-            waiting = 0
-        starts[summary.slice] = (position, waiting)
+    summaries = sorted(summarise(sliced, {}), key=lambda row: row.slice)
+    seams, position, waiting = {}, 0, 0
+    for summary, following in pairwise([*summaries, None]):
+        beyond = following.head.asDict() if following else None
+        seams[summary.slice] = _Seam(position, waiting, beyond)
         waiting = min(waiting, summary.enough)
         if waiting not in summary.starts:
             (summary,) = summarise(sliced.where(F.col("slice") == summary.slice), {summary.slice: waiting})
-        position, waiting, tail = position + summary.size, summary.leaves[summary.starts.index(waiting)], summary.tail
-    return starts
+        carries_on = beyond is not None and _continues(summary.tail, beyond, limit)
+        position += summary.size
+        waiting = summary.leaves[summary.starts.index(waiting)] if carries_on else 0
+    return seams
 
 
-def _label_slice(
-    batches: Iterable[pa.RecordBatch], limit: int, starts: dict[int, tuple[int, int]]
-) -> Iterator[pa.RecordBatch]:
-    """Give each row the position of its buffer, and say whether the row completes it."""
-    progress = None
-    for batch, columns, links in _linked_batches(batches, limit):
-        position, waiting = progress or starts[batch["slice"][0].as_py()]
+def _label_slice(batches: Iterable[pa.RecordBatch], limit: int, seams: dict[int, _Seam]) -> Iterator[pa.RecordBatch]:
+    """Give each row its buffer, by the position of the buffer's first row; a buffer's last row also its outcome."""
+    seam = None
+    for (batch, columns, links), following in pairwise(chain(_linked_batches(batches, limit), [None])):
+        position, waiting, beyond = seam or seams[batch["slice"][0].as_py()]
         levels, waiting = _fill_levels(columns["quota"], links, waiting)
-        progress = (position + batch.num_rows, waiting)
-        labels = {"position": np.arange(position, progress[0]) - levels + 1, "completes": levels >= columns["quota"]}
-        yield pa.record_batch({"key": batch["key"], "row": batch["row"]} | labels)
+        seam = _Seam(position + batch.num_rows, waiting, beyond)
+
+        ahead = _row_at(following[1], 0) if following else beyond or _NO_ROW
+        after = {name: np.append(columns[name][1:], np.array([ahead[name]], columns[name].dtype)) for name in ahead}
+        completes = levels >= columns["quota"]
+        succeeded = (after["key"] == columns["key"]) & (completes | ~_continues(columns, after, limit))
+        labels = {"row": batch["row"], "buffer": np.arange(position, seam.position) - levels + 1, "completes": completes}
+        yield pa.record_batch(labels | {f"next_{name}": pa.array(after[name], mask=~succeeded) for name in ("seq", "micros")})
 
 
 def _fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame:
@@ -181,13 +200,18 @@ def _fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame
     ranged = steered.repartitionByRange(slices, *order) if slices else steered.repartitionByRange(*order)
     # The ranges come from a sample, so they are stored for both passes to see the same slices.
     sliced = checkpoint(ranged.sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()))
-    starts = _slice_starts(sliced, limit) if sliced.rdd.getNumPartitions() > 1 else {0: (0, 0)}
-    labels = [StructField("position", LongType()), StructField("completes", BooleanType())]
-    schema = StructType([sliced.schema["key"], sliced.schema["row"], *labels])
+    seams = _find_seams(sliced, limit) if sliced.rdd.getNumPartitions() > 1 else {0: _Seam(0, 0, None)}
+    labels = {"buffer": "bigint", "completes": "boolean", "next_seq": "bigint", "next_micros": "bigint"}
+    successor = F.struct(F.max("next_seq").alias("seq"), F.timestamp_micros(F.max("next_micros")).alias("ingest_ts"))
     return (
-        sliced.mapInArrow(partial(_label_slice, limit=limit, starts=starts), schema)
-        .groupBy("position", "key")
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"), F.bool_or("completes").alias("complete"))
+        sliced.mapInArrow(partial(_label_slice, limit=limit, seams=seams), ddl({"row": columns_of(sliced)["row"]} | labels))
+        .groupBy("buffer")
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("rows"),
+            F.bool_or("completes").alias("complete"),
+            F.when(F.count("next_seq") > 0, successor).alias("successor"),
+        )
+        .drop("buffer")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import bits
 from wakeline.functions.bits import Field, Flag, Number, Text
 from wakeline.operators.lines import with_tags
-from wakeline.schemas import EXTRA_FIELDS, RECORD_FIELDS
+from wakeline.schemas import EXTRA_FIELDS, RECORD_FIELDS, typed
 
 # Raw coordinate units in a degree: ten-thousandths and tenths of a minute.
 FINE = 600_000
@@ -167,13 +167,12 @@ def read_fields(screened: DataFrame, kept: Sequence[str], layouts: Sequence[Layo
     last_bit = max(field.last for field in fields if isinstance(field, Field))
     values = {name: field.sql() for name, field in HEADER.items()} | _values_by_type(layouts)
     values |= {"received_timestamp": "received_timestamp", "source_station": "source_station", "source_topic": "topic"}
-    columns = (RECORD_FIELDS | EXTRA_FIELDS).items()
     return (
         with_tags(screened, F.get("lines", 0))
         .selectExpr("*", f"{bits.unarmour('payload')} AS digits")
-        .selectExpr("*", *bits.word_columns("digits", 4, last_bit))
+        .selectExpr("*", *bits.word_columns("digits", last_bit))
         .selectExpr("*", f"{HEADER['message_id'].value()} AS message_type")
-        .selectExpr(*kept, *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns))
+        .selectExpr(*kept, *typed(RECORD_FIELDS | EXTRA_FIELDS, values))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS, period_number
+from wakeline.runtime import lookup_table
 
 COPY_WINDOW_SECONDS = 30
 MEMORY_SECONDS = 600
@@ -74,9 +75,9 @@ def suppress_repeats(reports: DataFrame, memory_seconds: int = MEMORY_SECONDS) -
         .agg((F.min(arrival) + memory).alias("forgotten"), F.max(arrival).alias("latest"))
         .where("latest >= forgotten")
     )
-    stragglers = identified.join(lingering, REPORT).where(arrival >= F.col("forgotten")).select(*reports.columns)
+    stragglers = identified.join(lookup_table(lingering), REPORT).where(arrival >= F.col("forgotten"))
     passing_again = (
-        first_per_key(stragglers, [*REPORT, "ingest_ts"], ["seq"])
+        first_per_key(stragglers.select(*reports.columns), [*REPORT, "ingest_ts"], ["seq"])
         .repartition(*REPORT)
         .sortWithinPartitions(*REPORT, "ingest_ts")
         .mapInArrow(partial(_spaced_arrivals, memory=memory), reports.schema)

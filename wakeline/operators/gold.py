@@ -67,3 +67,8 @@ def kept_rows(judged: DataFrame) -> DataFrame:
     """The records to keep, with the ``event_ts`` that keys them and the ``updated_ts`` that ranks corrections."""
     times = {"event_ts": F.timestamp_seconds("received_timestamp"), "updated_ts": F.col("ingest_ts")}
     return judged.where("verdict = 'KEEP'").withColumns(times)
+
+
+def skipped_rows(judged: DataFrame) -> DataFrame:
+    """The records that stay out."""
+    return judged.where("verdict != 'KEEP'")

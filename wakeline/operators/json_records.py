@@ -31,6 +31,11 @@ def json_key(column: str) -> str:
 _RECORD = StrictObject({json_key(name): kind for name, kind in PARSED_FIELDS.items()})
 
 
+def with_camel_case_names(records: DataFrame) -> DataFrame:
+    """Stored records with their fields under the JSON keys, for SQL that was written against those names."""
+    return records.withColumnsRenamed({name: json_key(name) for name in RECORD_FIELDS | DERIVED_FIELDS})
+
+
 def to_messages(records: DataFrame) -> DataFrame:
     """One topic message per paired and validated record.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.buffers import BufferRule, fill_buffers, idle_for, last_row
-from wakeline.schemas import DIMENSIONS
+from wakeline.schemas import DIMENSIONS, RECORD_FIELDS, typed
 
 PAIR_LIMIT_SECONDS = 300
 
@@ -26,42 +26,39 @@ def half_buffers(halves: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) ->
     return fill_buffers(halves, BufferRule(vessel, F.lit(2), limit_seconds, side))
 
 
-def with_merged(records: DataFrame, buffers: DataFrame) -> DataFrame:
-    """All ``records`` plus one merged record per completed buffer, told apart by ``type24_joined``."""
+def merged_records(buffers: DataFrame) -> DataFrame:
+    """One whole record per completed buffer, arriving with the later half; fields that neither has are null."""
     pairs = buffers.where("complete").selectExpr(
         "rows[1] AS later",
         "IF(rows[0].part_number = 0, rows[0], rows[1]) AS a",
         "IF(rows[0].part_number = 0, rows[1], rows[0]) AS b",
     )
-    merged = pairs.selectExpr(
-        "later.seq",
-        "later.ingest_ts",
-        "24 AS message_id",
-        "true AS type24_joined",
-        *(f"a.{name}" for name in _FROM_A),
-        *(f"b.{name}" for name in _FROM_B),
-        *(f"coalesce(a.{name}, b.{name}) AS {name}" for name in _FROM_EITHER),
+    values = (
+        {"message_id": "24"}
+        | {name: f"a.{name}" for name in _FROM_A}
+        | {name: f"b.{name}" for name in _FROM_B}
+        | {name: f"coalesce(a.{name}, b.{name})" for name in _FROM_EITHER}
     )
+    return pairs.selectExpr("later.seq", "later.ingest_ts", "true AS type24_joined", *typed(RECORD_FIELDS, values))
+
+
+def with_merged(records: DataFrame, merged: DataFrame) -> DataFrame:
+    """All ``records`` and the ``merged`` ones, told apart by ``type24_joined``."""
     return records.withColumn("type24_joined", F.lit(False)).unionByName(merged, allowMissingColumns=True)
 
 
 def pair(records: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
     """Add merged records to a table or stream of records. Only the halves are shuffled."""
-    return with_merged(records, half_buffers(halves_of(records), limit_seconds))
+    return with_merged(records, merged_records(half_buffers(halves_of(records), limit_seconds)))
 
 
 def unpaired_halves(records: DataFrame, now: Column, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
     """The halves that never merged: REPLACED by the next one, EXPIRED by ``now``, or still PENDING."""
     buffers = half_buffers(halves_of(records).select("seq", "ingest_ts", "mmsi", "part_number"), limit_seconds)
-    successors = buffers.selectExpr("position - 1 AS position", "key", "rows[0] AS successor")
     replaced = ~idle_for(limit_seconds, F.col("successor.ingest_ts"))
     fate = F.when(replaced, "REPLACED").when(idle_for(limit_seconds, now), "EXPIRED").otherwise("PENDING")
-    return (
-        buffers.where("NOT complete")
-        .join(successors, ["position", "key"], "left")
-        .select(
-            *(last_row()[name].alias(name) for name in ("seq", "ingest_ts", "mmsi", "part_number")),
-            fate.alias("fate"),
-            F.when(replaced, F.col("successor.seq")).alias("replaced_by"),
-        )
+    return buffers.where("NOT complete").select(
+        *(last_row()[name].alias(name) for name in ("seq", "ingest_ts", "mmsi", "part_number")),
+        fate.alias("fate"),
+        F.when(replaced, F.col("successor.seq")).alias("replaced_by"),
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions import bits
 from wakeline.functions.bits import Number
 
 # The measurements of the weather application (area code 1, function 11), with the raw values for "unknown".
@@ -31,45 +30,35 @@ WEATHER = {
 # The one field read from a route suggestion (area code 1, function 28).
 ROUTE_TYPE = Number(0, 9)
 
-_LAST_WEATHER_BIT = max(field.last for field in WEATHER.values())
-
 
 def _carries(function: int, last_bit: int) -> str:
     return f"dac = 1 AND fid = {function} AND length(data_bits) > {last_bit} AND data_bits NOT RLIKE '[^01]'"
 
 
-_IS_WEATHER = _carries(11, _LAST_WEATHER_BIT)
+_IS_WEATHER = _carries(11, max(field.last for field in WEATHER.values()))
 _IS_ROUTE = _carries(28, ROUTE_TYPE.last)
 
 
-def _with_words(records: DataFrame, bit_count: str) -> DataFrame:
-    counted = records.selectExpr("*", f"{bit_count} AS bit_count")
-    return counted.selectExpr("*", *bits.word_columns("data_bits", 1, _LAST_WEATHER_BIT))
+def _as_json(kind: str, fields: dict[str, Number]) -> str:
+    members = ", ".join(f"'{name}', {field.value_in('data_bits')}" for name, field in fields.items())
+    return f"to_json(named_struct('asm_type', '{kind}', {members}), map('ignoreNullFields', 'false'))"
 
 
 def weather_reports(records: DataFrame) -> DataFrame:
     """The records that carry a whole weather payload, each with its measurements."""
-    reports = _with_words(records.where(_IS_WEATHER), "length(data_bits)")
-    return reports.selectExpr(*records.columns, *(f"{field.value()} AS {name}" for name, field in WEATHER.items()))
+    measurements = (f"{field.value_in('data_bits')} AS {name}" for name, field in WEATHER.items())
+    return records.where(_IS_WEATHER).selectExpr("*", *measurements)
 
 
 def with_application_data(records: DataFrame) -> DataFrame:
     """Add application ids and, where the application is known, its content as JSON. No record is dropped."""
-
-    def as_json(fields: dict[str, Number]) -> str:
-        members = ", ".join(f"'{name}', {field.value()}" for name, field in fields.items())
-        return f"to_json(named_struct('asm_type', asm_type, {members}), map('ignoreNullFields', 'false'))"
-
-    typed = records.selectExpr(
-        "*", f"CASE WHEN {_IS_WEATHER} THEN 'meteo' WHEN {_IS_ROUTE} THEN 'route_suggestion' END AS asm_type"
-    )
     addressed = "dac IS NOT NULL AND fid IS NOT NULL AND data_bits IS NOT NULL"
-    return _with_words(typed, "IF(asm_type IS NULL, 0, length(data_bits))").selectExpr(
-        *records.columns,
+    weather, route = _as_json("meteo", WEATHER), _as_json("route_suggestion", {"route_type": ROUTE_TYPE})
+    return records.selectExpr(
+        "*",
         f"IF({addressed}, dac, NULL) AS asm_dac",
         f"IF({addressed}, fid, NULL) AS asm_fid",
-        "asm_type",
-        f"IF(asm_type = 'route_suggestion', {ROUTE_TYPE.value()}, NULL) AS route_type",
-        f"CASE asm_type WHEN 'meteo' THEN {as_json(WEATHER)} "
-        f"WHEN 'route_suggestion' THEN {as_json({'route_type': ROUTE_TYPE})} END AS asm_data_json",
+        f"CASE WHEN {_IS_WEATHER} THEN 'meteo' WHEN {_IS_ROUTE} THEN 'route_suggestion' END AS asm_type",
+        f"IF({_IS_ROUTE}, {ROUTE_TYPE.value_in('data_bits')}, NULL) AS route_type",
+        f"CASE WHEN {_IS_WEATHER} THEN {weather} WHEN {_IS_ROUTE} THEN {route} END AS asm_data_json",
     )

@@ -2,39 +2,62 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.runtime import lookup_table
 
-# Bins grow with the logarithm of the value: each spans a thousandth of it, and all 64-bit numbers need 90,000.
+VALUES_PER_TASK = 1_000_000
+
+# The first bins grow with the logarithm of the value: each spans a thousandth of it, and all 64-bit numbers
+# need 90,000. A bin that is still too full is cut into equal parts.
 _BINS_PER_LOG_UNIT = 1024
+_PARTS_PER_BIN = 4096
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], bin_number: Column) -> DataFrame:
+    """Each bin's ``count`` and its ``low`` and ``high`` value, with the numbers of values ``below`` it and in all."""
+    group = Window.partitionBy(*keys)
+    bins = rows.groupBy(*keys, bin_number).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    below = F.sum("count").over(group.orderBy("low")) - F.col("count")
+    return bins.withColumns({"below": below, "total": F.sum("count").over(group)})
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """One row per group of non-null ``keys``, with a column for each name in ``percents``.
+def _bins_holding(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bins in which the wanted ``place`` falls, and that place within them."""
+    holding = histogram.withColumn("place", F.col("place") - F.col("below")).where("place BETWEEN 1 AND count")
+    return lookup_table(holding.select(*keys, "percent", "place", "count", "low", "high"))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    percents: Mapping[str, int],
+    values_per_task: int = VALUES_PER_TASK,
+) -> DataFrame:
+    """One row per group of non-null ``keys``, with a quantile of ``column`` for each name in ``percents``.
 
     A quantile is the value at that percent of the group's non-null values, the position being rounded up.
-    ``rows`` is read twice: a histogram shows which bin holds each position, and then only the distinct
-    values of that bin are ranked.
+    Histograms narrow down where it lies, usually in one pass, and only the values left there are ranked.
     """
-    bin_of_value = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    binned = rows.where(F.isnotnull(value)).select(*keys, value, bin_of_value.alias("bin"))
-    group = Window.partitionBy(*keys)
-    wanted = (
-        binned.groupBy(*keys, "bin")
-        .count()
-        .withColumns({"through": F.sum("count").over(group.orderBy("bin")), "total": F.sum("count").over(group)})
+    value = F.col("value")
+    values = rows.select(*keys, F.col(column).alias("value")).where(value.isNotNull())
+    coarse = (
+        _histogram(values, keys, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("place", F.expr("(total * percent + 99) DIV 100 - (through - count)"))
-        .where("place BETWEEN 1 AND count")
-        .select(*keys, "bin", "percent", "place")
+        .withColumn("place", F.expr("(total * percent + 99) DIV 100"))
     )
-    in_bin = Window.partitionBy(*keys).orderBy(value)
-    tallies = binned.join(lookup_table(wanted), [*keys, "bin"]).groupBy(*keys, "percent", "place", value).count()
-    reached = {}
-    for name, percent in percents.items():
-        mine = F.col("percent") == percent
-        so_far = F.sum(F.when(mine, F.col("count"))).over(in_bin)
-        reached[name] = F.when(mine & (so_far >= F.col("place")), F.col(value))
-    return tallies.withColumns(reached).groupBy(*keys).agg(*(F.min(name).alias(name) for name in percents))
+    wanted, quantile = _bins_holding(coarse, keys), [*keys, "percent", "place"]
+    while True:
+        candidates = values.join(wanted, list(keys)).where("value >= low AND value <= high")
+        if wanted.where(f"count > {values_per_task} AND low < high").isEmpty():
+            break
+        part = F.floor(F.expr("try_divide(value - low, high - low)") * _PARTS_PER_BIN)
+        wanted = _bins_holding(_histogram(candidates, quantile, part), keys)
+
+    found = _histogram(candidates, quantile, value).where("place - below BETWEEN 1 AND count")
+    picks = (F.max(F.when(F.col("percent") == percent, F.col("low"))).alias(name) for name, percent in percents.items())
+    return found.groupBy(*keys).agg(*picks)

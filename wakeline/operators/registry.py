@@ -85,6 +85,7 @@ class RegistryLookup:
         if crowded.isEmpty():
             intervals = _short_histories(entries)
         else:
+            crowded = lookup_table(crowded)
             filed = checkpoint(_long_histories(entries, crowded))
             self._scales = lookup_table(filed.groupBy("mmsi").agg(F.collect_set("scale").alias("scales")))
             intervals = _short_histories(entries.join(crowded, "mmsi", "left_anti")).unionByName(filed)

@@ -24,6 +24,7 @@ BY_SUBJECT: Routes = {
 }
 DEAD_LETTER_ROUTE = "ais.router.dlq"
 POSITION_ROUTES = ("ais.type1", "ais.type18", "ais.type27")
+STATIC_ROUTES = ("ais.type5", "ais.type24")
 
 
 def with_route(parsed: DataFrame, routes: Routes) -> DataFrame:

@@ -70,9 +70,12 @@ def validate(records: DataFrame, code_lists: CodeLists, checks: Sequence[Check]
     prepared = prepared.withColumn("imo_is_valid", is_valid_imo(F.col("imo_number")))
     listed = prepared.selectExpr(*records.columns, f"concat_ws(',', {', '.join(map(Check.sql, checks))}) AS violations")
     errors = ", ".join(f"'{check.violation}'" for check in checks if check.is_error)
-    quality = f"IF(size(violations) = 0, 'GOOD', IF(arrays_overlap(violations, array({errors})), 'ERROR', 'WARN'))"
-    as_array = F.expr("IF(violations = '', array(), split(violations, ','))")
-    return listed.withColumn("violations", as_array).withColumn("record_quality", F.expr(quality))
+    names = "split(violations, ',')"
+    return listed.selectExpr(
+        *records.columns,
+        f"IF(violations = '', array(), {names}) AS violations",
+        f"IF(violations = '', 'GOOD', IF(arrays_overlap({names}, array({errors})), 'ERROR', 'WARN')) AS record_quality",
+    )
 
 
 def retagged_records(records: DataFrame, old: CodeLists, new: CodeLists) -> DataFrame:

@@ -16,11 +16,11 @@ from wakeline.plans.shapes import joined, stored_code_lists
 from wakeline.runtime import work_folder
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.settings import Settings
-from wakeline.sinks.hourly import HourlyTable, hour_path
+from wakeline.sinks.hourly import HourlyTable, hour_path, with_hour
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.archive import read_archive, write_archive
 from wakeline.sources.replay import lay_out
-from wakeline.sources.tables import read_for_parsing, read_table, stream_table
+from wakeline.sources.tables import read_spread, read_table, stream_table
 from wakeline.streaming import parser
 from wakeline.streaming.gold import position_table
 from wakeline.streaming.router import RouteFolders, RouterJob
@@ -41,13 +41,23 @@ def _replay_settings(spark: SparkSession, folder: str, purpose: str) -> Settings
     )
 
 
+def _flat_records(hourly: DataFrame) -> DataFrame:
+    derived = ["record_quality", joined("violations"), "asm_data_json", "asm_dac", "asm_fid"]
+    return hourly.select("seq", "type24_joined", "ingest_ts", hour_path(), *RECORD_FIELDS, *derived)
+
+
+def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the parser job would store, straight from the log, for trying rules or ad-hoc questions."""
+    rules = parser.ParserRules(stored_code_lists(spark, folder))
+    records, _ = parser.parse_lines(read_spread(spark, folder, "raw_lines"), rules)
+    return _flat_records(with_hour(records))
+
+
 def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the parser job with all three outputs, and return its record table."""
     settings = _replay_settings(spark, folder, "parser")
     jobs.parse(spark, settings)
-    derived = ["record_quality", joined("violations"), "asm_data_json", "asm_dac", "asm_fid"]
-    records = jobs.record_table(spark, settings).read()
-    return records.select("seq", "type24_joined", "ingest_ts", hour_path(), *RECORD_FIELDS, *derived)
+    return _flat_records(jobs.record_table(spark, settings).read())
 
 
 @dataclass
@@ -59,6 +69,7 @@ class _FailOnce:
 
     def __call__(self, batch: MicroBatch) -> None:
         self.job(batch)
+        batch.finish()
         if not self.has_failed:
             self.has_failed = True
             raise RuntimeError("Recovery drill: this failure is deliberate, and the job will restart.")
@@ -119,7 +130,7 @@ def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the messages that cannot be parsed as JSON letters, and read them back."""
-    screened = screen(assemble(read_for_parsing(spark, folder, "raw_lines")))
+    screened = screen(assemble(read_spread(spark, folder, "raw_lines")))
     topic = FolderTopic(spark, work_folder(spark, "dead-letters"))
     topic.append(dead_letters.to_letters(screened))
     lines = [F.size("lines").alias("line_count"), F.concat_ws("", "lines").alias("message_text")]
@@ -127,11 +138,13 @@ def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the stored dead letters, and return each one's outcome with the record that it became."""
-    work, letters = work_folder(spark, "replay"), read_table(spark, folder, "dead_letters")
+    """Replay the stored dead letters twice, and return each one's outcome with the record that it became."""
+    work, letters = work_folder(spark, "replay"), read_spread(spark, folder, "dead_letters")
     table = HourlyTable(spark, f"{work}/records")
     still_dead = FolderTopic(spark, f"{work}/still_dead", {"outcome": "string"})
-    judged = parser.replay_dead_letters(letters, CodeLists.standard(spark), table, still_dead)
+    code_lists = CodeLists.standard(spark)
+    judged = parser.replay_dead_letters(letters, code_lists, table, still_dead)
+    parser.replay_dead_letters(letters, code_lists, table, still_dead)
     recovered = table.read().select("seq", "message_id", "mmsi", "received_timestamp", "source_station")
     return judged.selectExpr("seq", "outcome", "topic AS source_topic").join(recovered, "seq", "left")
 
@@ -156,6 +169,6 @@ def silver_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_gold_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run parser, router and gold job, each on what the one before wrote, and return the gold positions."""
     settings = _replay_settings(spark, folder, "chain")
-    for job in (jobs.parse, jobs.route, jobs.upsert):
+    for job in (jobs.parse, jobs.route, jobs.upsert_positions):
         job(spark, settings)
     return position_table(spark, settings.output("gold_positions")).read()

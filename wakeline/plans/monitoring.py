@@ -7,7 +7,7 @@ from wakeline.operators.validation import validate
 from wakeline.plans.shapes import stored_code_lists
 from wakeline.runtime import work_folder
 from wakeline.sources.replay import replay
-from wakeline.sources.tables import read_for_parsing, read_table
+from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming.monitors import DeadLetterMonitor, FloodMonitor, ThroughputMonitor
 from wakeline.streaming.runner import run_batches
 
@@ -22,7 +22,7 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every raw line, by topic and hour."""
-    return feed_health.reconcile(read_for_parsing(spark, folder, "raw_lines"))
+    return feed_health.reconcile(read_spread(spark, folder, "raw_lines"))
 
 
 def dead_letter_rate_alarm_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,21 +5,22 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import latest_arrival
 from wakeline.operators import assembly, lines
 from wakeline.operators.decoding import decode
 from wakeline.operators.screening import may_be_of_type, payload_bits, screen
-from wakeline.plans.shapes import joined, latest_arrival
+from wakeline.plans.shapes import joined
 from wakeline.runtime import work_folder
 from wakeline.schemas import DIMENSIONS
 from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
-from wakeline.sources.tables import read_for_parsing, read_table
+from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming.runner import run_to_parquet
 
 _MOTION = ("sog", "position_accuracy", "longitude", "latitude", "cog", "true_heading", "utc_second")
 
 
 def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "raw_lines")
+    return read_spread(spark, folder, "raw_lines")
 
 
 def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:

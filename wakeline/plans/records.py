@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import latest_arrival
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import code_lists, dedup, gold, json_records, pairing, payloads, validation
 from wakeline.operators.registry import RegistryLookup, reception_time
-from wakeline.plans.shapes import joined, latest_arrival, stored_code_lists
-from wakeline.runtime import work_folder
+from wakeline.plans.shapes import joined, stored_code_lists
+from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import DIMENSIONS, columns_of
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
-from wakeline.sources.tables import read_for_parsing, read_table
+from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming.gold import RepeatFilterJob
 from wakeline.streaming.runner import run_batches, run_to_parquet
 
@@ -90,7 +91,7 @@ def label_enum_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish paired and validated records as JSON keyed by vessel, and read the messages back."""
-    records = pairing.pair(payloads.with_application_data(_records(spark, folder)))
+    records = pairing.pair(payloads.with_application_data(read_spread(spark, folder, "ais_records")))
     topic = FolderTopic(spark, work_folder(spark, "json-records"))
     topic.append(json_records.to_messages(validation.validate(records, stored_code_lists(spark, folder))))
     published = topic.read().withColumn("json_keys", F.sort_array(F.json_object_keys("body")))
@@ -100,14 +101,15 @@ def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_ingest_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a quarantine."""
-    parsed = json_records.from_messages(read_for_parsing(spark, folder, "ingest_feed"))
+    parsed = json_records.from_messages(read_spread(spark, folder, "ingest_feed"))
+    parsed = checkpoint(parsed.withColumn("body", F.when(F.col("corrupt"), F.col("body"))))
     FolderTopic(spark, work_folder(spark, "quarantine")).append(parsed.where("corrupt"))
     return parsed.drop("message_key", "body").withColumn("violations", joined("violations"))
 
 
 def gold_quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each JSON position record is, and whether it is fit for the gold table."""
-    reports = json_records.from_messages(read_for_parsing(spark, folder, "ingest_feed")).where(is_position_report())
+    reports = json_records.from_messages(read_spread(spark, folder, "ingest_feed")).where(is_position_report())
     return gold.judge_positions(reports).select("seq", "mmsi", "completeness", "verdict")
 
 

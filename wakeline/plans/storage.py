@@ -10,7 +10,7 @@ from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import ARRIVAL, RECORD_FIELDS
 from wakeline.sinks.hourly import RETENTION, HourlyTable, hour_path, in_time_range
 from wakeline.sources.replay import replay
-from wakeline.sources.tables import read_for_parsing, read_table
+from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming import gold
 from wakeline.streaming.runner import run_batches
 
@@ -84,9 +84,10 @@ def archive_old_partitions(
     now: datetime = datetime(2026, 3, 26, tzinfo=timezone.utc),
     retention: timedelta = RETENTION,
 ) -> DataFrame:
-    """Store the records, archive the hours past their retention, and return each hour's tier and size."""
+    """Store the records, apply the retention to them twice, and return each hour's tier and size."""
     live, archive = _stored_records(spark, folder), _hourly_table(spark, work_folder(spark, "archive"))
-    live.archive(archive, now, retention)
+    for _ in range(2):
+        live.archive(archive, now, retention)
     both = live.read().selectExpr("*", "'live' AS tier").unionByName(archive.read().selectExpr("*", "'archive' AS tier"))
     return both.groupBy(hour_path(), "tier").agg(F.count("*").alias("record_count"))
 
@@ -110,10 +111,10 @@ def gold_position_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 def gold_static_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load the JSON topic into the gold table of static reports in two commits, and return the table."""
     work = work_folder(spark, "gold-static")
-    table, skipped = gold.static_table(spark, f"{work}/reports"), gold.skip_log(spark, f"{work}/skipped")
+    job = gold.StaticJob(gold.static_table(spark, f"{work}/reports"), gold.skip_log(spark, f"{work}/skipped"))
     for load in _loads_by_arrival(read_table(spark, folder, "ingest_feed"), 2):
-        gold.load_static_reports(load, table, skipped)
-    return table.read()
+        job.load(load)
+    return job.table.read()
 
 
 def gold_time_travel(
@@ -121,7 +122,7 @@ def gold_time_travel(
 ) -> DataFrame:
     """Commit the messages before ``cut`` and then the rest, and list what each version inserted or updated."""
     job = _position_job(spark, folder, work_folder(spark, "gold"))
-    messages, is_early = read_for_parsing(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
+    messages, is_early = read_spread(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
     job.load(messages.where(is_early))
     job.load(messages.where(~is_early))
     first, second = (job.table.changes(number).withColumn("table_version", F.lit(number)) for number in (1, 2))
@@ -134,5 +135,5 @@ def gold_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Widen the gold position table without rewriting it, upsert the JSON topic, and return the table."""
     job = _position_job(spark, folder, work_folder(spark, "gold"))
     job.table.add_columns({"processed_timestamp": "bigint", "completeness": "double"})
-    job.load(read_for_parsing(spark, folder, "ingest_feed"))
+    job.load(read_spread(spark, folder, "ingest_feed"))
     return job.table.read()

@@ -156,9 +156,11 @@ def columns_of(rows: DataFrame) -> Columns:
     return dict(rows.dtypes)
 
 
+def typed(columns: Columns, values: dict[str, str]) -> list[str]:
+    """A select list of the declared columns, with the SQL in ``values``; those without a value are null."""
+    return [f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()]
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the declared columns, in order and type; those that ``rows`` lacks are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns.items())
-    )
+    return rows.selectExpr(*typed(columns, {name: f"`{name}`" for name in rows.columns}))

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, FIRST_SECOND, HOUR, LAST_SECOND, period_number, utc_date
@@ -17,6 +17,7 @@ LEVELS = ("year", "month", "day", "hour")
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 RETENTION = timedelta(days=90)
 
+_HOURS_PER_COMMIT = 168
 _RECORD_IDENTITY = ["seq", "ingest_ts", "type24_joined"]
 
 
@@ -28,11 +29,10 @@ def record_time() -> Column:
 
 def with_hour(records: DataFrame) -> DataFrame:
     """Add the four folder columns. They are texts, so that their zero padding survives."""
-    date = utc_date(F.col("filed_second"))
-    hour = period_number(F.pmod("filed_second", F.lit(DAY)), HOUR)
+    second = F.unix_seconds(record_time())
+    date, hour = utc_date(second), period_number(F.pmod(second, F.lit(DAY)), HOUR)
     parts = zip(LEVELS, (F.year(date), F.month(date), F.day(date), hour), (4, 2, 2, 2))
-    padded = {level: F.lpad(part.cast("string"), width, "0") for level, part, width in parts}
-    return records.withColumn("filed_second", F.unix_seconds(record_time())).withColumns(padded).drop("filed_second")
+    return records.withColumns({level: F.lpad(part.cast("string"), width, "0") for level, part, width in parts})
 
 
 def hour_path() -> Column:
@@ -89,30 +89,30 @@ class HourlyTable(AppendTable):
         Merged files are smaller than their parts, so an hour may turn out to need fewer still; hence the loop.
         """
         self.recover()
-        while self._compact_once(target_bytes):
-            pass
-
-    def _compact_once(self, target_bytes: int) -> bool:
-        """Compact every hour that needs it, with a task per new file; say whether any hour got several."""
-        hours = (
-            self.data_files()
-            .groupBy("hour_path")
-            .agg(F.collect_list("name").alias("names"), F.ceil(F.sum("length") / target_bytes).alias("files"))
-            .where("size(names) > files")
-            .collect()
-        )
-        if not hours:
-            return False
+        while crowded := self._crowded_hours(target_bytes):
+            for start in range(0, len(crowded), _HOURS_PER_COMMIT):
+                self._rewrite(crowded[start : start + _HOURS_PER_COMMIT])
+            if all(hour.files == 1 for hour in crowded):
+                return
+
+    def _crowded_hours(self, target_bytes: int) -> list[Row]:
+        """The hours with more file ``names`` than the number of ``files`` that their size needs."""
+        needed = F.ceil(F.sum("length") / target_bytes).alias("files")
+        hours = self.data_files().groupBy("hour_path").agg(F.collect_list("name").alias("names"), needed)
+        return sorted(hours.where("size(names) > files").collect())
+
+    def _rewrite(self, hours: list[Row]) -> None:
+        """Replace the files of some hours in one commit, with a task for each new file."""
         names = [name for hour in hours for name in hour.names]
         *first_tasks, tasks = accumulate((hour.files for hour in hours), initial=0)
-        plan = {"hour_path": [hour.hour_path for hour in hours], "files": [hour.files for hour in hours]}
-        plan = lookup_table(self.spark.createDataFrame(pa.table(plan | {"first_task": first_tasks})))
+        shares = {"hour_path": [hour.hour_path for hour in hours], "files": [hour.files for hour in hours]}
+        plan = self.spark.createDataFrame(pa.table(shares | {"first_task": first_tasks}))
 
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.files.root)
-        rows = reader.parquet(*map(self.files.url, names)).withColumn("hour_path", hour_path()).join(plan, "hour_path")
+        rows = reader.parquet(*map(self.files.url, names)).withColumn("hour_path", hour_path())
         task = (F.col("first_task") + F.pmod(F.xxhash64("seq"), "files")).cast("int")
-        self.write(rows.repartitionById(tasks, task).select(*self.columns), replacing=names)
-        return tasks > len(hours)
+        dealt = rows.join(lookup_table(plan), "hour_path").repartitionById(tasks, task)
+        self.write(dealt.select(*self.columns), replacing=names)
 
     def archive(self, archive: "HourlyTable", now: datetime, retention: timedelta = RETENTION) -> None:
         """Move the hours that ended ``retention`` or more before ``now`` to a table on the same file system.

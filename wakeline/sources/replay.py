@@ -63,6 +63,7 @@ def _date_in_order(files: Files, batches: int) -> None:
     for batch in range(batches):
         stamp += 1000
         folder = f"batch={batch}"
+        files.make_folder(folder)
         names = files.names(folder)
         for name in names:
             files.set_modified(f"{folder}/{name}", stamp)

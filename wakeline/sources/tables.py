@@ -16,8 +16,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of texts, which take far longer to parse than to scan.
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for work, such as parsing, that takes far longer than the scan.
 
     One that is too small for Spark to split is dealt out over the cores; a larger one is left as it lies.
     """

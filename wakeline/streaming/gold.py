@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MICROS
+from wakeline.functions.clock import MICROS, latest_arrival
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import dedup, gold
 from wakeline.operators.buffers import LATENESS_SECONDS
@@ -14,7 +14,7 @@ from wakeline.runtime import checkpoint
 from wakeline.schemas import ARRIVAL, DIMENSIONS, GOLD_POSITION, RECORD_FIELDS
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.streaming.runner import MicroBatch, stream_time
+from wakeline.streaming.runner import MicroBatch
 
 MMSI_GROUPS = 8
 
@@ -43,6 +43,12 @@ def skip_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, _SKIPPED)
 
 
+def _recent(rows: DataFrame, seconds: int) -> DataFrame:
+    """The rows that later ones may still be within ``seconds`` of."""
+    age = F.unix_micros(latest_arrival(rows)) - F.unix_micros("ingest_ts")
+    return rows.where(age < (seconds + LATENESS_SECONDS) * MICROS)
+
+
 def _position_reports(messages: DataFrame) -> DataFrame:
     columns = [*ARRIVAL, "message_id", *dedup.REPORT, *gold.SCORED_FIELDS, "record_quality", "processed_timestamp"]
     return from_messages(messages).where(is_position_report()).select(*columns)
@@ -66,27 +72,44 @@ class PositionJob:
         seen = batch.restore("reports", like=reports.select(*remembered)).withColumn("is_new", F.lit(False))
         together = reports.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
         firsts = checkpoint(dedup.first_per_key(together, dedup.copy_group(), ["is_new", *dedup.ARRIVAL_ORDER]))
-        age = F.unix_micros(stream_time(firsts)) - F.unix_micros("ingest_ts")
-        recent = firsts.where(age < (dedup.COPY_WINDOW_SECONDS + LATENESS_SECONDS) * MICROS)
-        batch.carry("reports", recent.select(*remembered))
-        self._store(firsts.where("is_new"), batch)
+        batch.carry("reports", _recent(firsts.select(*remembered), dedup.COPY_WINDOW_SECONDS))
+        judged = gold.judge_positions(firsts.where("is_new"), self.threshold)
+        batch.append(self.skipped, gold.skipped_rows(judged))
+        self.table.upsert(gold.kept_rows(judged), batch.identity)
 
     def load(self, messages: DataFrame) -> None:
         """Apply stored messages as one commit. Cut loads at multiples of 30 seconds, so that copies meet."""
         firsts = dedup.first_per_key(_position_reports(messages), dedup.copy_group(), dedup.ARRIVAL_ORDER)
-        self._store(checkpoint(firsts))
+        _store(gold.judge_positions(firsts, self.threshold), self.table, self.skipped)
+
+
+@dataclass(frozen=True)
+class StaticJob:
+    """Upserts the static and voyage reports among JSON records, creating the table with the first of them."""
+
+    table: KeyedTable
+    skipped: AppendTable
+
+    def __call__(self, batch: MicroBatch) -> None:
+        """Handle a micro-batch."""
+        judged = checkpoint(_static_reports(batch.rows))
+        batch.append(self.skipped, gold.skipped_rows(judged))
+        self.table.upsert(gold.kept_rows(judged), batch.identity)
+
+    def load(self, messages: DataFrame) -> None:
+        """Apply stored messages as one commit."""
+        _store(_static_reports(messages), self.table, self.skipped)
 
-    def _store(self, reports: DataFrame, batch: MicroBatch | None = None) -> None:
-        judged = gold.judge_positions(reports, self.threshold)
-        self.skipped.append(judged.where("verdict != 'KEEP'"), batch.commit if batch else None)
-        self.table.upsert(gold.kept_rows(judged), batch.identity if batch else None)
 
+def _static_reports(messages: DataFrame) -> DataFrame:
+    judged = gold.judge_static_reports(from_messages(messages))
+    return judged.select(*ARRIVAL, *dedup.REPORT, *_STATIC_FIELDS, "verdict")
 
-def load_static_reports(messages: DataFrame, table: KeyedTable, skipped: AppendTable) -> None:
-    """Upsert the static reports among stored JSON messages as one commit, creating the table if need be."""
-    judged = checkpoint(gold.judge_static_reports(from_messages(messages)).select(*(_SKIPPED.keys() | set(_STATIC_FIELDS))))
-    skipped.append(judged.where("verdict != 'KEEP'"))
-    table.upsert(gold.kept_rows(judged))
+
+def _store(judged: DataFrame, table: KeyedTable, skipped: AppendTable) -> None:
+    stored = checkpoint(judged)
+    skipped.append(gold.skipped_rows(stored))
+    table.upsert(gold.kept_rows(stored))
 
 
 @dataclass(frozen=True)
@@ -97,18 +120,15 @@ class RepeatFilterJob:
     memory_seconds: int = dedup.MEMORY_SECONDS
 
     def __call__(self, batch: MicroBatch) -> None:
-        reports, arrival = batch.rows, F.unix_micros("ingest_ts")
-
-        def memories(passed: DataFrame) -> DataFrame:
-            quiet_until = arrival + self.memory_seconds * MICROS
-            return passed.where(dedup.IDENTIFIED).select(*dedup.REPORT, quiet_until.alias("quiet_until"))
-
-        remembered = batch.restore("reports", like=memories(reports))
-        unheard = reports.join(remembered, dedup.REPORT, "left")
-        unheard = unheard.where(F.isnull("quiet_until") | (arrival >= F.col("quiet_until"))).select(*reports.columns)
+        memory = [*dedup.REPORT, "ingest_ts"]
+        remembered = batch.restore("reports", like=batch.rows.select(*memory))
+        since_passing = F.unix_micros("ingest_ts") - F.unix_micros("passed_ts")
+        unheard = (
+            batch.rows.join(remembered.withColumnRenamed("ingest_ts", "passed_ts"), dedup.REPORT, "left")
+            .where(F.isnull("passed_ts") | (since_passing >= self.memory_seconds * MICROS))
+            .select(*batch.rows.columns)
+        )
         passed = checkpoint(dedup.suppress_repeats(checkpoint(unheard), self.memory_seconds))
-        self.output.append(passed, batch.commit)
-
-        horizon = F.unix_micros(stream_time(passed)) - LATENESS_SECONDS * MICROS
-        live = remembered.unionByName(memories(passed)).where(F.col("quiet_until") > horizon)
-        batch.carry("reports", live.groupBy(*dedup.REPORT).agg(F.max("quiet_until").alias("quiet_until")))
+        batch.append(self.output, passed)
+        memories = remembered.unionByName(passed.where(dedup.IDENTIFIED).select(*memory))
+        batch.carry("reports", dedup.last_per_key(_recent(memories, self.memory_seconds), dedup.REPORT, ["ingest_ts"]))

@@ -22,11 +22,10 @@ COUNTERS = 800
 HEAVY_SHARE = 0.01
 
 
-def _add_counts(table: KeyedTable, counts: DataFrame, batch: MicroBatch) -> None:
-    """Add to a table whose columns are all keys or counts."""
-    stored = table.read().join(counts, table.keys, "left_semi")
-    sums = (F.sum(name).alias(name) for name in counts.drop(*table.keys).columns)
-    table.upsert(counts.unionByName(stored).groupBy(*table.keys).agg(*sums), batch.identity)
+def _with_stored(counts: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """A batch's counts plus the stored counts of the same keys; all other columns are counts."""
+    sums = (F.sum(name).alias(name) for name in counts.drop(*keys).columns)
+    return counts.unionByName(stored.join(counts, keys, "left_semi")).groupBy(*keys).agg(*sums)
 
 
 class DeadLetterMonitor:
@@ -37,10 +36,11 @@ class DeadLetterMonitor:
         self._table = KeyedTable(spark, path, keys | dict.fromkeys(["message_count", *DROP_REASONS], "bigint"), keys)
 
     def __call__(self, batch: MicroBatch) -> None:
-        messages, _ = assemble_batch(batch)
+        messages = assemble_batch(batch)
         hours = screen(messages).groupBy("topic", period_start("ingest_ts", HOUR).alias("hour_start"))
         rejections = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
-        _add_counts(self._table, checkpoint(hours.agg(F.count("*").alias("message_count"), *rejections)), batch)
+        counts = checkpoint(hours.agg(F.count("*").alias("message_count"), *rejections))
+        self._table.upsert(_with_stored(counts, self._table.read(), self._table.keys), batch.identity)
 
     def figures(self, alarm_percent: float = ALARM_PERCENT) -> DataFrame:
         """The hourly figures so far, with an ``alarm`` where more than ``alarm_percent`` were dead letters."""
@@ -80,14 +80,16 @@ class ThroughputMonitor:
     def __call__(self, batch: MicroBatch) -> None:
         seconds = batch.rows.groupBy(F.unix_seconds("ingest_ts").alias("second"), "topic")
         counts = checkpoint(seconds.agg(F.count("*").alias("line_count"), F.sum("bytes").alias("byte_count")))
-        _add_counts(self._seconds, counts, batch)
         minute = period_number(F.col("second"), MINUTE) * MINUTE
         first_start, last_start = counts.agg(F.min(minute) - (WINDOW_SECONDS - MINUTE), F.max(minute)).first()
         if last_start is None:
             return
+        in_reach = F.col("second").between(first_start, last_start + WINDOW_SECONDS)
+        stored = self._seconds.read().where(in_reach)
+        self._seconds.upsert(_with_stored(counts, stored, self._seconds.keys), batch.identity)
         touched = (
             self._seconds.read()
-            .where(F.col("second").between(first_start, last_start + WINDOW_SECONDS))
+            .where(in_reach)
             .withColumn("start", F.explode(F.sequence(minute - (WINDOW_SECONDS - MINUTE), minute, F.lit(MINUTE))))
             .where(F.col("start").between(first_start, last_start))
             .groupBy("topic", F.timestamp_seconds("start").alias("window_start"))

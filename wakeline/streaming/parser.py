@@ -15,7 +15,7 @@ from wakeline.operators.validation import validate
 from wakeline.runtime import checkpoint
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, Topic
-from wakeline.streaming.runner import MicroBatch, stream_time
+from wakeline.streaming.runner import MicroBatch
 
 
 @dataclass(frozen=True)
@@ -29,34 +29,34 @@ class ParserRules:
 
 
 def _buffers_across_batches(
-    batch: MicroBatch,
-    name: str,
-    rows: DataFrame,
-    fill: Callable[[DataFrame, int], DataFrame],
-    limit_seconds: int,
-    now: Column,
+    batch: MicroBatch, name: str, rows: DataFrame, fill: Callable[[DataFrame, int], DataFrame], limit_seconds: int
 ) -> DataFrame:
     """Buffer a batch's rows behind those still waiting, and carry over the ones that wait afterwards."""
     buffers = checkpoint(fill(rows.unionByName(batch.restore(name, like=rows)), limit_seconds))
-    batch.carry(name, waiting_rows(buffers, limit_seconds, now))
+    batch.carry(name, waiting_rows(buffers, limit_seconds))
     return buffers
 
 
-def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> tuple[DataFrame, Column]:
-    """The messages that a batch of raw lines completes, and the stream's time. The source is read once."""
+def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> DataFrame:
+    """The messages that a batch of raw lines completes. The source is read once."""
     lines = checkpoint(assembly.sorted_out(batch.rows))
-    fragments, now = assembly.fragments_of(lines), stream_time(lines)
-    buffers = _buffers_across_batches(batch, "fragments", fragments, assembly.fragment_buffers, limit_seconds, now)
-    return assembly.all_messages(lines, buffers), now
+    fragments = assembly.fragments_of(lines)
+    buffers = _buffers_across_batches(batch, "fragments", fragments, assembly.fragment_buffers, limit_seconds)
+    return assembly.all_messages(lines, buffers)
 
 
 def _parse(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
-    """Decode messages once, and give the records and the dead letters among them."""
+    """Decode and validate messages once, and give the records and the dead letters among them."""
     kept = ["seq", "ingest_ts", "topic", "drop_reason", "IF(drop_reason IS NULL, NULL, lines) AS lines"]
-    parsed = checkpoint(with_application_data(read_fields(screen(messages, rules.verify_checksums), kept)))
+    decoded = with_application_data(read_fields(screen(messages, rules.verify_checksums), kept))
+    parsed = checkpoint(validate(decoded, rules.code_lists))
     return parsed.where("drop_reason IS NULL").drop("topic", "drop_reason", "lines"), dead_letters.to_letters(parsed)
 
 
+def _with_merged(records: DataFrame, half_buffers: DataFrame, rules: ParserRules) -> DataFrame:
+    return pairing.with_merged(records, validate(pairing.merged_records(half_buffers), rules.code_lists))
+
+
 @dataclass(frozen=True)
 class ParserJob:
     """Handles micro-batches of raw lines. Every message becomes one record or one dead letter.
@@ -70,22 +70,23 @@ class ParserJob:
     dead_letter_output: Topic | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
-        messages, now = assemble_batch(batch, self.rules.fragment_limit_seconds)
-        decoded, letters = _parse(messages, self.rules)
-        halves, limit_seconds = pairing.halves_of(decoded), self.rules.pair_limit_seconds
-        buffers = _buffers_across_batches(batch, "halves", halves, pairing.half_buffers, limit_seconds, now)
-        records = validate(pairing.with_merged(decoded, buffers), self.rules.code_lists)
-        if self.json_output:
-            self.json_output.append(json_records.to_messages(records), batch.commit)
+        rules = self.rules
+        unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:
-            self.dead_letter_output.append(letters, batch.commit)
-        self.table.append(records, batch.commit)
+            batch.append(self.dead_letter_output, letters)
+        halves = pairing.halves_of(unmerged)
+        buffers = _buffers_across_batches(batch, "halves", halves, pairing.half_buffers, rules.pair_limit_seconds)
+        records = _with_merged(unmerged, buffers, rules)
+        batch.append(self.table, records)
+        if self.json_output:
+            batch.append(self.json_output, json_records.to_messages(records))
 
 
 def parse_lines(raw: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
     """The records and the dead letters that the job makes of a stored log of raw lines."""
-    decoded, letters = _parse(assembly.assemble(raw, rules.fragment_limit_seconds), rules)
-    return validate(pairing.pair(decoded, rules.pair_limit_seconds), rules.code_lists), letters
+    unmerged, letters = _parse(assembly.assemble(raw, rules.fragment_limit_seconds), rules)
+    buffers = pairing.half_buffers(pairing.halves_of(unmerged), rules.pair_limit_seconds)
+    return _with_merged(unmerged, buffers, rules), letters
 
 
 def backfill(raw: DataFrame, rules: ParserRules, table: HourlyTable, dead_letter_output: FolderTopic) -> None:

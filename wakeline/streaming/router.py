@@ -49,4 +49,4 @@ class RouterJob:
         routed = with_route(from_messages(batch.rows), self.routes)
         if self.registry:
             routed = self.registry.enrich(routed, F.when(F.isnull("reason"), F.unix_micros("ingest_ts")))
-        self.output.append(routed, batch.commit)
+        batch.append(self.output, routed)

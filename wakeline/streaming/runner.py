@@ -8,15 +8,18 @@ import json
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.runtime import short_methods
 from wakeline.sinks.files import Files
+from wakeline.sinks.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -33,20 +36,25 @@ class Schedule:
 class MicroBatch:
     """One batch of a stream, with the state that the batch before it left in the checkpoint folder."""
 
-    def __init__(self, rows: DataFrame, number: int, checkpoint: Files) -> None:
+    def __init__(self, rows: DataFrame, number: int, checkpoint: Files, writers: Executor) -> None:
         self.rows = rows
         self.number = number
         self._checkpoint = checkpoint
+        self._writers = writers
+        self._writes: list[Future] = []
 
     @cached_property
     def identity(self) -> tuple[str, int]:
         """The stream's id and the batch's number: the same on a retry, and different under a new checkpoint."""
         return json.loads(self._checkpoint.read_text("metadata"))["id"], self.number
 
-    @property
-    def commit(self) -> str:
-        """A name under which outputs can recognise this batch."""
-        return "{}-{}".format(*self.identity)
+    def append(self, output: Topic, rows: DataFrame) -> None:
+        """Start writing to an output, beside the batch's other work, under a commit name that a retry repeats."""
+        self._start(output.append, rows, "{}-{}".format(*self.identity))
+
+    def carry(self, name: str, rows: DataFrame) -> None:
+        """Start saving the whole state ``name`` for the next batch. A retry still finds the state before."""
+        self._start(self._save_state, name, rows)
 
     def restore(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the batch before carried over under ``name``; none in a stream's first batch."""
@@ -57,8 +65,16 @@ class MicroBatch:
             raise FileNotFoundError(f"{self._checkpoint.root} lacks the state '{name}' of batch {self.number - 1}")
         return like.sparkSession.read.schema(like.schema).parquet(self._checkpoint.url(folder))
 
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Save the whole state ``name`` for the next batch. A retry of this batch still finds the one before."""
+    def finish(self) -> None:
+        """Wait for all writes, and fail if one did. Only then may the stream save its progress."""
+        for write in self._writes:
+            write.result()
+
+    def _start(self, write: Callable[..., None], *arguments) -> None:
+        # The thread joins the stream's job group, so that stopping the stream cancels its jobs too.
+        self._writes.append(self._writers.submit(inheritable_thread_target(self.rows.sparkSession)(write), *arguments))
+
+    def _save_state(self, name: str, rows: DataFrame) -> None:
         if self._snapshot(name, self.number) is None:
             folder = self._checkpoint.url(self._checkpoint.scratch_name(f"carried/{name}/{self.number}-"))
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -74,11 +90,6 @@ class MicroBatch:
         return next(complete, None)
 
 
-def stream_time(rows: DataFrame) -> Column:
-    """A stream's clock: the latest arrival among a batch's rows. Without rows, nothing expires by it."""
-    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros("ingest_ts"))).first()[0] or 0))
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
@@ -88,8 +99,14 @@ def run_batches(
 ) -> None:
     """Call ``handle`` for each micro-batch, resuming from ``checkpoint``, which is kept when the job ends."""
     files = Files(stream.sparkSession, checkpoint)
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(MicroBatch(rows, number, files)))
-    run_query(writer.outputMode(output_mode), checkpoint, schedule)
+
+    def run_one(rows: DataFrame, number: int) -> None:
+        with short_methods(rows.sparkSession), ThreadPoolExecutor() as writers:
+            batch = MicroBatch(rows, number, files, writers)
+            handle(batch)
+            batch.finish()
+
+    run_query(stream.writeStream.outputMode(output_mode).foreachBatch(run_one), checkpoint, schedule)
 
 
 def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
