@@ -29,7 +29,8 @@ def application(record):
     content = None
     if (dac, fid) == (1, 11) and re.fullmatch("[01]{290,}", bits):
         values = zip(read_fields(bits, _WEATHER).items(), _UNKNOWN)
-        content = {"asm_type": "meteo"} | {name: None if value == unknown else value for (name, value), unknown in values}
+        content = {"asm_type": "meteo"}
+        content |= {name: None if value == unknown else value for (name, value), unknown in values}
         if content["air_pressure"] is not None:
             content["air_pressure"] += 799
     elif (dac, fid) == (1, 28) and re.fullmatch("[01]{10,}", bits):
@@ -148,7 +149,8 @@ def parse_record(body, columns):
 
 
 def judge(report):
-    scored = "latitude longitude sog cog true_heading nav_status rate_of_turn_raw position_accuracy utc_second source_station"
+    scored = """latitude longitude sog cog true_heading nav_status rate_of_turn_raw position_accuracy utc_second
+        source_station"""
     unavailable = {"sog": 102.3, "cog": 360, "true_heading": 511}
     filled = sum(report.get(name) not in (None, unavailable.get(name)) for name in scored.split())
     verdicts = {

@@ -7,7 +7,9 @@ from functools import reduce
 from operator import xor
 
 SPACES = "\t\n\v\f\r\x1c\x1d\x1e\x1f" + "".join(
-    chr(code) for code in range(0x10000) if unicodedata.category(chr(code))[0] == "Z" and code not in (0xA0, 0x2007, 0x202F)
+    chr(code)
+    for code in range(0x10000)
+    if unicodedata.category(chr(code))[0] == "Z" and code not in (0xA0, 0x2007, 0x202F)
 )
 CONTROLS = "".join(map(chr, range(33)))
 
@@ -25,7 +27,8 @@ FIELDS = {
     5: """imo_number 40 69 u; call_sign 70 111 text; vessel_name 112 231 text; ship_type 232 239 u;
         dimension_to_bow 240 248 u; dimension_to_stern 249 257 u; dimension_to_port 258 263 u;
         dimension_to_starboard 264 269 u; position_fix_type 270 273 u; eta_month 274 277 u; eta_day 278 282 u;
-        eta_hour 283 287 u; eta_minute 288 293 u; draught 294 301 u10; destination 302 421 text; dte_flag 422 422 unset""",
+        eta_hour 283 287 u; eta_minute 288 293 u; draught 294 301 u10; destination 302 421 text;
+        dte_flag 422 422 unset""",
     6: "dac 72 81 u; fid 82 87 u",
     8: "dac 40 49 u; fid 50 55 u",
     9: "sog 50 59 u1; longitude 61 88 s600000; latitude 89 115 s600000; cog 116 127 u10",
@@ -37,7 +40,8 @@ FIELDS = {
     21: """type_of_aids_to_nav 38 42 u; vessel_name 43 162 text; position_accuracy 163 163 u; longitude 164 191 s600000;
         latitude 192 218 s600000; off_position 259 259 flag""",
     24: "part_number 38 39 u",
-    27: """position_accuracy 38 38 u; raim_flag 39 39 flag; nav_status 40 43 u; longitude 44 61 s600; latitude 62 78 s600;
+    27: """position_accuracy 38 38 u; raim_flag 39 39 flag; nav_status 40 43 u;
+        longitude 44 61 s600; latitude 62 78 s600;
         sog 79 84 u1; cog 85 93 u1; gnss_position_status 94 94 flag""",
 }
 _HALF_B = """ship_type 40 47 u; vendor_id 48 89 padded; call_sign 90 131 text; dimension_to_bow 132 140 u;
@@ -90,7 +94,8 @@ def verdict(text):
     if not match:
         return {"well_formed": False, "checksum_ok": False}
     stated, computed = match[2] and int(match[2], 16), reduce(xor, match[1].encode())
-    return {"well_formed": True, "stated_checksum": stated, "computed_checksum": computed, "checksum_ok": stated == computed}
+    checksums = {"stated_checksum": stated, "computed_checksum": computed}
+    return checksums | {"well_formed": True, "checksum_ok": stated == computed}
 
 
 def examine(raw_rows):
@@ -130,7 +135,8 @@ def message(buffer):
 
 def assemble(lines, limit=30, key=lambda row: row["assembly_key"]):
     """The messages, and the buffers that never became one."""
-    complete, lost = fill([row for row in lines if row["needs_assembly"]], key, lambda row: row["fragment_total"], limit)
+    fragments = [row for row in lines if row["needs_assembly"]]
+    complete, lost = fill(fragments, key, lambda row: row["fragment_total"], limit)
     return [message(buffer) for buffer in complete + [[row] for row in lines if not row["needs_assembly"]]], lost
 
 
@@ -148,7 +154,9 @@ def screen(lines):
     if size < 38 or not all(48 <= code <= 87 or 96 <= code <= 119 for code in codes):
         return {"drop_reason": "BAD_PAYLOAD"}
     bits = "".join(f"{code - (56 if code > 87 else 48):06b}" for code in codes)[:size]
-    return {"drop_reason": None, "payload_bits": bits} if 1 <= int(bits[:6], 2) <= 27 else {"drop_reason": "UNKNOWN_TYPE"}
+    if not 1 <= int(bits[:6], 2) <= 27:
+        return {"drop_reason": "UNKNOWN_TYPE"}
+    return {"drop_reason": None, "payload_bits": bits}
 
 
 def _text(bits):

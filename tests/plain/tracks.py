@@ -52,7 +52,8 @@ def simplify(fixes):
 
 def split_tracks(fixes):
     def can_take(end, fix):
-        return seconds(end, fix) < 21600 and (km(end, fix) <= 2 or km(end, fix) / 1.852 / (seconds(end, fix) / 3600) <= 102.2)
+        knots = km(end, fix) / 1.852 / (seconds(end, fix) / 3600)
+        return seconds(end, fix) < 21600 and (km(end, fix) <= 2 or knots <= 102.2)
 
     labelled = []
     for own in by_vessel(fixes):
@@ -88,7 +89,8 @@ def contains(outline, fix):
     y, crossings = fix["latitude"], 0
     for a, b in zip(outline, [*outline[1:], outline[0]]):
         if (a["latitude"] > y) != (b["latitude"] > y):
-            x = a["longitude"] + (y - a["latitude"]) * (b["longitude"] - a["longitude"]) / (b["latitude"] - a["latitude"])
+            east, north = b["longitude"] - a["longitude"], b["latitude"] - a["latitude"]
+            x = a["longitude"] + (y - a["latitude"]) * east / north
             crossings += x > fix["longitude"]
     return crossings % 2 == 1
 

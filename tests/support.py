@@ -13,6 +13,9 @@ from wakeline.schemas import TABLES, Columns, ddl
 START = 1_767_225_600
 VESSEL = 211_000_001
 
+FIX = dict.fromkeys(["mmsi", "second", "seq"], "bigint")
+FIX |= dict.fromkeys(["latitude", "longitude", "sog", "cog"], "double")
+
 
 def instant(epoch_seconds: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=epoch_seconds)
@@ -34,6 +37,13 @@ def log(rows: list[dict]) -> list[dict]:
     return [{"seq": number, "ingest_ts": at(number)} | row for number, row in enumerate(rows, 1)]
 
 
+def square(harbour_id, latitude, longitude, half=0.01):
+    """A harbour with a square outline."""
+    corners = [(-half, -half), (-half, half), (half, half), (half, -half)]
+    outline = [{"latitude": latitude + north, "longitude": longitude + east} for north, east in corners]
+    return {"harbour_id": harbour_id, "latitude": latitude, "longitude": longitude, "outline": outline}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -60,7 +70,8 @@ def assert_rows(result: DataFrame, expected: list[dict]) -> None:
     names = result.columns
     exact = [name for name, kind in result.dtypes if kind != "double"]
     actual, expected = (
-        sorted(rows, key=lambda row: [_sortable(row.get(name)) for name in exact]) for rows in (rows_of(result), expected)
+        sorted(rows, key=lambda row: [_sortable(row.get(name)) for name in exact])
+        for rows in (rows_of(result), expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):

@@ -69,7 +69,8 @@ def test_more_slices_than_rows(spark):
 
 
 def test_only_the_last_open_buffer_of_a_key_waits(spark):
-    halves = [("merged", 1, 1000), ("merged", 1, 1001), ("merged", 2, 1002), ("stale", 1, 0), ("open", 1, 990), ("open", 1, 991)]
+    halves = [("merged", 1, 1000), ("merged", 1, 1001), ("merged", 2, 1002)]
+    halves += [("stale", 1, 0), ("open", 1, 990), ("open", 1, 991)]
     rows = [
         {"seq": seq, "ingest_ts": at(second), "channel": key, "total": 2, "half": half}
         for seq, (key, half, second) in enumerate(halves)

@@ -47,7 +47,8 @@ def test_backfill_replay_compact_and_archive_can_each_run_twice(spark, tmp_path,
 
 def test_static_reports_are_enriched_routed_and_upserted(spark, tmp_path, run):
     report = {"message_id": 5, "mmsi": VESSEL, "received_timestamp": 60}
-    records = frame(spark, STORED_RECORD | EXTRA_FIELDS, log([report | {"vessel_name": name} for name in ("OLD", "NEW")]))
+    rows = log([report | {"vessel_name": name} for name in ("OLD", "NEW")])
+    records = frame(spark, STORED_RECORD | EXTRA_FIELDS, rows)
     FolderTopic(spark, f"{tmp_path}/ais.ingest").append(to_messages(records))
     frame(spark, "vessel_registry", [{"entry_id": 9, "mmsi": VESSEL}]).write.parquet(f"{tmp_path}/registry")
     for job in ("enrich", "route", "upsert_static") * 2:

@@ -56,7 +56,8 @@ def test_chain_from_raw_lines_to_gold(spark, folder, plain):
 
 def test_published_dead_letters(spark, folder, plain):
     expected = {
-        row["seq"]: row | {"ts": (row["ingest_ts"] - instant(0)) // timedelta(milliseconds=1), "error": row["drop_reason"]}
+        row["seq"]: row
+        | {"ts": (row["ingest_ts"] - instant(0)) // timedelta(milliseconds=1), "error": row["drop_reason"]}
         for row in plain.messages
         if row["drop_reason"]
     }
@@ -95,7 +96,13 @@ def test_routes_by_type(spark, folder, plain):
 
 
 def test_routes_by_subject_with_registry_details(spark, folder, plain):
-    subjects = {"pos.class-a": (1, 2, 3, 27), "pos.class-b": (18, 19), "static": (24,), "voyage": (5,), "binary": (6, 8)}
+    subjects = {
+        "pos.class-a": (1, 2, 3, 27),
+        "pos.class-b": (18, 19),
+        "static": (24,),
+        "voyage": (5,),
+        "binary": (6, 8),
+    }
     always = datetime.min.replace(tzinfo=timezone.utc)
     registry = sorted(plain["vessel_registry"], key=lambda entry: (entry["valid_from"] or always, entry["entry_id"]))
     expected = []
@@ -103,7 +110,8 @@ def test_routes_by_subject_with_registry_details(spark, folder, plain):
         subject = next((name for name, types in subjects.items() if row.get("message_id") in types), None)
         own = [entry for entry in registry if subject and entry["mmsi"] is not None and entry["mmsi"] == row["mmsi"]]
         entry = [{}, *(entry for entry in own if (entry["valid_from"] or always) <= row["ingest_ts"])][-1]
-        expected.append(row | entry | {"route": f"ais.{subject or 'router.dlq'}", "registry_name": entry.get("vessel_name")})
+        route = f"ais.{subject or 'router.dlq'}"
+        expected.append(row | entry | {"route": route, "registry_name": entry.get("vessel_name")})
     assert_rows(ingest.silver_enrich_stream(spark, folder), expected)
 
 

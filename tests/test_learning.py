@@ -5,8 +5,7 @@ import math
 
 import pytest
 
-from tests.support import START, assert_rows, frame, rows_of
-from tests.test_tracks import FIX, square
+from tests.support import FIX, START, assert_rows, frame, rows_of, square
 from wakeline.analytics.harbours import passage_fixes
 from wakeline.learning import arrival, movement, ship_class
 
@@ -55,7 +54,8 @@ def test_saved_arrival_model_needs_no_future(spark, tmp_path):
     predicted = arrival.predict(first_hour, str(tmp_path))
     expected = [row | {"second": int(row["event_ts"].timestamp())} for row in learned]
     assert_rows(
-        predicted.select("mmsi", "second", "predicted_seconds"), [row for row in expected if row["second"] <= START + 3600]
+        predicted.select("mmsi", "second", "predicted_seconds"),
+        [row for row in expected if row["second"] <= START + 3600],
     )
 
 

@@ -37,7 +37,9 @@ def test_lines(spark, folder, plain, query):
     assert_rows(query(spark, folder), plain.lines)
 
 
-@pytest.mark.parametrize("query", [parsing.assemble_fragments, parsing.assemble_fragments_stream, parsing.screen_messages])
+@pytest.mark.parametrize(
+    "query", [parsing.assemble_fragments, parsing.assemble_fragments_stream, parsing.screen_messages]
+)
 def test_messages(spark, folder, plain, query):
     assert_rows(query(spark, folder), plain.messages)
 

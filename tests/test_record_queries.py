@@ -90,7 +90,8 @@ def test_vessel_estimates_are_within_five_percent(spark, folder, plain):
 def test_lag_quantiles_are_near_their_rank(spark, folder, plain):
     hours = defaultdict(list)
     for row in plain["ais_records"]:
-        if row["source_topic"] is not None and plain_records.within(row["received_timestamp"], 1, plain_records.LAST_SECOND):
+        has_time = plain_records.within(row["received_timestamp"], 1, plain_records.LAST_SECOND)
+        if row["source_topic"] is not None and has_time:
             lag = (row["ingest_ts"] - instant(row["received_timestamp"])) // timedelta(milliseconds=1)
             hours[row["source_topic"], hour_of(row)].append(lag)
     result = rows_of(monitoring.ingest_lag_percentiles(spark, folder))
@@ -107,7 +108,8 @@ def test_lag_quantiles_are_near_their_rank(spark, folder, plain):
 def test_heavy_transmitters_are_found_and_light_ones_are_not(spark, folder, plain):
     heard = [key for row in plain["ais_records"] if None not in (key := (row["source_topic"], row["mmsi"]))]
     counts, totals = Counter(heard), Counter(topic for topic, _ in heard)
-    result = {(row["source_topic"], row["mmsi"]): row for row in rows_of(monitoring.heavy_transmitters_stream(spark, folder))}
+    found = rows_of(monitoring.heavy_transmitters_stream(spark, folder))
+    result = {(row["source_topic"], row["mmsi"]): row for row in found}
     assert result.keys() >= {key for key, count in counts.items() if count > 0.01 * totals[key[0]]}
     for key, row in result.items():
         assert row["topic_count"] == totals[key[0]]

@@ -45,15 +45,18 @@ def test_every_rule_at_its_limits(spark, inline_entries):
     cases.append({name: values[-1] for name, values in EDGES.items()})
     rows = log([{"mmsi": VESSEL} | kind | case for kind in kinds for case in cases])
     code_lists = CodeLists(frame(spark, "rule_enums", entries(LISTS)), inline_entries=inline_entries)
-    result = validate(frame(spark, "ais_records", rows), code_lists).select("seq", joined("violations"), "record_quality")
+    validated = validate(frame(spark, "ais_records", rows), code_lists)
+    result = validated.select("seq", joined("violations"), "record_quality")
     assert_rows(result, [row | plain.validate(row, plain.code_sets(entries(LISTS))) for row in rows])
 
 
 def test_entries_expand_or_are_skipped(spark):
-    texts = ["1-3", "+2", "-1", "007", "9-8", "4 - 5", " 6", "3.0", "0x10", "2147483648", "2147483646-2147483647", "5\n"]
+    texts = ["1-3", "+2", "-1", "007", "2147483646-2147483647"]
+    texts += ["9-8", "4 - 5", " 6", "3.0", "0x10", "2147483648", "5\n"]
     expanded = rows_of(expand(frame(spark, "rule_enums", entries([("list", text) for text in texts]))))
     top = dict.fromkeys([2147483646, 2147483647], "2147483646-2147483647")
-    assert {row["code"]: row["code_label"] for row in expanded} == {1: "1-3", 2: "+2", 3: "1-3", -1: "-1", 7: "007"} | top
+    labels = {row["code"]: row["code_label"] for row in expanded}
+    assert labels == {1: "1-3", 2: "+2", 3: "1-3", -1: "-1", 7: "007"} | top
 
 
 def test_a_wide_range_expands_whole(spark):
@@ -63,7 +66,8 @@ def test_a_wide_range_expands_whole(spark):
 def test_rule_file_keeps_keys_and_labels_as_written(spark, tmp_path):
     (tmp_path / "rules.yml").write_text('enums:\n  nav_status:\n    "0-9": any\n    010: no\n    default: other\n')
     code_lists = CodeLists(read_rule_file(spark, f"{tmp_path}/rules.yml"))
-    labelled = label_codes(frame(spark, "ais_records", log([{"nav_status": code} for code in (8, 10, 11, None)])), code_lists)
+    records = frame(spark, "ais_records", log([{"nav_status": code} for code in (8, 10, 11, None)]))
+    labelled = label_codes(records, code_lists)
     assert column(labelled, "nav_status_label") == ["any", "no", None, None]
     assert column(labelled, "unknown_codes") == [0, 0, 1, 0]
 
@@ -103,13 +107,17 @@ def test_range_rules_on_odd_values(spark):
 def test_json_is_read_strictly(spark):
     # Made-up bodies, most of them damaged on purpose.
     sound = '{"mmsi": 7}'
-    shapes = [None, "", " ", "{}", " {\n} ", "null", "17", '"text"', "[]", f"[{sound}]", sound[:-1], "{'mmsi': 7}", "{mmsi: 7}"]
+    shapes = [None, "", " ", "{}", " {\n} ", "null", "17", '"text"', "[]", f"[{sound}]"]
+    shapes += [sound[:-1], "{'mmsi': 7}", "{mmsi: 7}"]
     shapes += [sound + tail for tail in ("x", "}", ",", sound, f",{sound}", "]}", ',{"end mark": 0}]}', "\r\n")]
-    shapes += ['{"MMSI": "x", "other": {"mmsi": []}}', '{"mmsi": 1, "mmsi": 2}', '{"unparsed": 1, "callSign": "a\\u0000é"}']
-    values = ["null", "1", "-0.5", "1.0", "1e2", "01", "2147483648", "9223372036854775808", "true", "NaN", '"NaN"', '"1"', '""']
+    shapes += ['{"MMSI": "x", "other": {"mmsi": []}}', '{"mmsi": 1, "mmsi": 2}']
+    shapes += ['{"unparsed": 1, "callSign": "a\\u0000é"}']
+    values = ["1", "-0.5", "1.0", "1e2", "01", "2147483648", "9223372036854775808"]
+    values += ["null", "true", "NaN", '"NaN"', '"1"', '""']
     values += ['"true"', "[]", "[1]", '["a", "b"]', '["a", null]', '["a", 1]', "[null]", '[["a"]]', "{}"]
     values += ['{"asm_type": "meteo"}', '{"asm_type": 1}', '{"asm_type": null}']
     keys = ["messageId", "mmsi", "sog", "raimFlag", "vesselName", "violations", "asmData", "unknownKey"]
-    rows = log([{"body": body} for body in shapes + [f'{{"{key}": {value}, "cog": 3}}' for key in keys for value in values]])
+    typed = [f'{{"{key}": {value}, "cog": 3}}' for key in keys for value in values]
+    rows = log([{"body": body} for body in shapes + typed])
     parsed = from_messages(frame(spark, "ingest_feed", rows)).withColumn("violations", joined("violations"))
     assert_rows(parsed, [row | plain.parse_record(row["body"], PARSED_FIELDS) for row in rows])

@@ -20,8 +20,10 @@ POSITION_BITS = f"{1:06b}00{211000001:030b}{0:012b}{123:010b}0{2**28 - 900_000:0
 (POSITION,) = plain.encode(POSITION_BITS)
 
 SNIPPETS = [
-    *("\\", "\\\\", "\\r:9", "\\c:17", "c:-4", "c:99999999999999999999", "s:", "s: Quay ", "és:x", "_c:1", "*", "*5", "*5A"),
-    *(",", ",,", "!AIV", "\0", " ", "\t", "\r\n", "\x1f", "\x7f", "\x85", "\xa0", " ", " ", " ", "　"),
+    *("\\", "\\\\", "\\r:9", "\\c:17", "c:-4", "c:99999999999999999999"),
+    *("s:", "s: Quay ", "és:x", "_c:1", "*", "*5", "*5A"),
+    *(",", ",,", "!AIV", "\0", " ", "\t", "\r\n", "\x1f", "\x7f"),
+    *("\x85", "\xa0", "\u2003", "\u2007", "\u2028", "\u3000"),
     *("2", "+2", "-1", "2147483648", "٢", "1.0", "é", "🚢", "x" * 300),
 ]
 
@@ -53,7 +55,7 @@ def test_a_position_report_decodes_to_known_values(spark):
 
 
 def test_damaged_lines_never_fail_the_job(spark):
-    raw = raw_lines([None, "", " \0　", "\xa0", "\\", "\\s:", *damaged_lines(2500)])
+    raw = raw_lines([None, "", " \0\u3000", "\xa0", "\\", "\\s:", *damaged_lines(2500)])
     table, expected = frame(spark, "raw_lines", raw), plain.examine(raw)
     clean = lines.normalize(table)
     assert_rows(lines.with_tags(lines.with_headers(clean), F.col("line")), expected)

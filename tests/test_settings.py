@@ -52,13 +52,14 @@ def test_kafka_lines_get_distinct_numbers_and_valid_text(spark):
 
 def test_messages_keep_their_arrival_through_kafka(spark):
     messages = log([{"message_key": "7", "body": "{}"}, {"ingest_ts": at(0.000001), "body": "é"}])
-    broker_columns = {"topic": F.lit("a"), "partition": F.lit(0), "offset": F.lit(5).cast("bigint"), "timestamp": F.now()}
+    broker_columns = {"topic": F.lit("a"), "partition": F.lit(0), "offset": F.expr("5L"), "timestamp": F.now()}
     delivered = kafka_rows(frame(spark, "ingest_feed", messages)).withColumns(broker_columns)
     assert_rows(kafka.as_topic_messages(delivered, ["a"]), messages)
 
 
 def test_archive_keeps_every_value(spark, tmp_path):
     texts = [None, "", "\0\r\n \\\"🚢"]
-    rows = log([{"topic": topic, "raw_text": text, "ingest_ts": at(0.000001)} for topic in ("007", "", "a/b=c") for text in texts])
+    lines = [{"topic": topic, "raw_text": text} for topic in ("007", "", "a/b=c") for text in texts]
+    rows = log([line | {"ingest_ts": at(0.000001)} for line in lines])
     write_archive(frame(spark, "raw_lines", rows), str(tmp_path))
     assert_rows(read_archive(spark, str(tmp_path)), rows)

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.plain import records as plain_records
 from tests.plain import tracks as plain
@@ -50,11 +49,13 @@ def test_entry_in_force(spark, long_history):
         {"entry_id": number, "mmsi": mmsi, "valid_from": None if since is None else at(since)}
         for number, (mmsi, since) in enumerate(registry)
     ]
-    times = [None, -(2**63), 2**63 - 1, *(START + second for second in [4, 5, *offsets[1][:20], *(offset() for _ in range(80))])]
+    probed = [4, 5, *offsets[1][:20], *(offset() for _ in range(80))]
+    times = [None, -(2**63), 2**63 - 1, *(START + second for second in probed)]
     records = log([{"mmsi": mmsi, "received_timestamp": time} for mmsi in (1, 2, 3, 4, None) for time in times])
     for record in records:
         time = record["seq"] if record["received_timestamp"] is None else record["received_timestamp"] - START
-        own = ((-1e30 if since is None else since, n) for n, (mmsi, since) in enumerate(registry) if mmsi == record["mmsi"])
+        own = ((since, number) for number, (mmsi, since) in enumerate(registry) if mmsi == record["mmsi"])
+        own = [(-1e30 if since is None else since, number) for since, number in own]
         record["entry_id"] = record["mmsi"] and max((entry for entry in own if entry[0] <= time), default=[0, None])[1]
     lookup = RegistryLookup(frame(spark, "vessel_registry", entries * 2), {"entry_id": "entry_id"}, 2 * long_history)
     assert_rows(lookup.enrich(frame(spark, "ais_records", records), reception_time()), records)
@@ -72,7 +73,8 @@ def test_exact_quantiles(spark, values_per_task):
     rows = [{"name": name, "value": value} for name, values in groups.items() for value in [*values, None]]
     percents = {"least": 1, "median": 50, "high": 95, "greatest": 100}
     expected = [
-        {"name": name} | {key: sorted(values)[-(-len(values) * percent // 100) - 1] for key, percent in percents.items()}
+        {"name": name}
+        | {key: sorted(values)[-(-len(values) * percent // 100) - 1] for key, percent in percents.items()}
         for name, values in groups.items()
     ]
     table = frame(spark, {"name": "string", "value": "bigint"}, rows)
@@ -82,7 +84,8 @@ def test_exact_quantiles(spark, values_per_task):
 @pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 200])
 def test_components_of_chains_and_a_hub(spark, edges_per_task):
     shuffled = random.Random(4).sample(range(1000, 9000), 600)
-    edges = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(200)), *((10**12, -n) for n in range(1, 300)), (777, 777)]
+    chains = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(200))]
+    edges = [*chains, *((10**12, -n) for n in range(1, 300)), (777, 777)]
     result = connected_components(edge_frame(spark, edges), edges_per_task)
     assert_rows(result, [{"node": node, "component": least} for node, least in plain.components(edges).items()])
 

@@ -17,7 +17,8 @@ STATE = {"mmsi": "bigint", "rank": "int", "name": "string"}
 
 
 def records(spark, seconds, first_seq=1):
-    rows = [{"seq": seq, "received_timestamp": second, "type24_joined": False} for seq, second in enumerate(seconds, first_seq)]
+    numbered = enumerate(seconds, first_seq)
+    rows = [{"seq": seq, "received_timestamp": second, "type24_joined": False} for seq, second in numbered]
     return frame(spark, RECORD, [row | {"ingest_ts": at(0)} for row in rows])
 
 

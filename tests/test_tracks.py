@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.plain import tracks as plain
-from tests.support import START, VESSEL, assert_rows, at, column, frame, instant, log, rows_of
+from tests.support import FIX, START, VESSEL, assert_rows, at, column, frame, instant, log, rows_of, square
 from wakeline.analytics import harbours
 from wakeline.analytics.destinations import match_destinations
 from wakeline.analytics.encounters import encounters
@@ -19,8 +19,6 @@ from wakeline.analytics.traffic import anchorages
 from wakeline.analytics.untangle import BLOCK_SECONDS, split_tracks
 from wakeline.learning.lanes import extract_lanes
 
-FIX = {"mmsi": "bigint", "second": "bigint", "seq": "bigint"} | dict.fromkeys(["latitude", "longitude", "sog", "cog"], "double")
-
 
 def fixes_at(points, **shared):
     """Fixes from (seconds after the start, latitude, longitude) and optionally an MMSI."""
@@ -36,12 +34,6 @@ def wrapped(longitude):
     return (longitude + 180) % 360 - 180
 
 
-def square(harbour_id, latitude, longitude, half=0.01):
-    corners = [(-half, -half), (-half, half), (half, half), (half, -half)]
-    outline = [{"latitude": latitude + north, "longitude": longitude + east} for north, east in corners]
-    return {"harbour_id": harbour_id, "latitude": latitude, "longitude": longitude, "outline": outline}
-
-
 def test_first_usable_report_of_a_second_becomes_the_fix(spark):
     report = {"message_id": 27, "mmsi": VESSEL, "received_timestamp": START, "latitude": 90.0, "longitude": -180.0}
     unusable = [{"latitude": math.nan}, {"longitude": None}, {"message_id": 4}, {"mmsi": 5}, {"received_timestamp": 0}]
@@ -82,9 +74,11 @@ def test_shared_mmsi_splits_alike_in_any_blocks(spark, block_seconds):
 @pytest.mark.parametrize("fixes_per_cell", [500, 2], ids=["plain", "salted"])
 def test_no_contact_is_missed_anywhere(spark, fixes_per_cell):
     chance, points = random.Random(2), {}
-    for latitude, longitude, spread in [(0, 0, 0.01), (0, 180, 0.01), (71, -180, 0.03), (89.97, 9, 20), (90, 0, 180), (-90, 0, 180)]:
+    areas = [(0, 0, 0.01), (0, 180, 0.01), (71, -180, 0.03), (89.97, 9, 20), (90, 0, 180), (-90, 0, 180)]
+    for latitude, longitude, spread in areas:
         for _ in range(120):
-            place = max(-90, min(90, latitude + chance.uniform(-0.01, 0.01))), wrapped(longitude + chance.uniform(-spread, spread))
+            north, east = latitude + chance.uniform(-0.01, 0.01), longitude + chance.uniform(-spread, spread)
+            place = max(-90, min(90, north)), wrapped(east)
             points[chance.randrange(-150, 150, 10), chance.randrange(60)] = place
     fixes = fixes_at([(second, *place, mmsi) for (second, mmsi), place in points.items()] + [(0, 0.0, 180.0, 99)])
     contacts = defaultdict(list)
@@ -103,21 +97,25 @@ def test_no_contact_is_missed_anywhere(spark, fixes_per_cell):
 def test_smallest_containing_harbour_wins(spark):
     chance = random.Random(3)
     star = [
-        {"latitude": (0.6 if n % 2 else 1.4) * math.sin(n * math.pi / 7), "longitude": (0.6 if n % 2 else 1.4) * math.cos(n * math.pi / 7)}
-        for n in range(14)
+        {"latitude": radius * math.sin(n * math.pi / 7), "longitude": radius * math.cos(n * math.pi / 7)}
+        for n, radius in enumerate([1.4, 0.6] * 7)
     ]
     broken = [None, [], star[:2], [*star, None], [*star, {"latitude": None, "longitude": 0.0}]]
     places = [{"harbour_id": number, "outline": outline} for number, outline in enumerate(broken)]
     places += [square(7, 0, 0, half=0.25), {"harbour_id": 8, "outline": star}]
     on_edges = [(0, north, east) for north in (-0.25, 0.0, 0.25) for east in (-0.25, 0.0, 0.25)]
     fixes = fixes_at(on_edges + [(0, chance.uniform(-1.5, 1.5), chance.uniform(-1.5, 1.5)) for _ in range(1500)])
-    expected = [next((place["harbour_id"] for place in places if plain.contains(place["outline"], fix)), None) for fix in fixes]
-    assert column(harbours.with_harbour(frame(spark, FIX, fixes), frame(spark, "harbours", places)), "harbour_id") == expected
+    expected = [
+        next((place["harbour_id"] for place in places if plain.contains(place["outline"], fix)), None) for fix in fixes
+    ]
+    placed = harbours.with_harbour(frame(spark, FIX, fixes), frame(spark, "harbours", places))
+    assert column(placed, "harbour_id") == expected
 
 
 def test_anchorage_spans_longitude_180(spark):
     cells = [(0.001, 180.0), (0.009, 179.999), (0.017, 179.99), (0.1, 179.99)]
-    fixes = fixes_at([(10 * n + k, *cell, n) for n, cell in enumerate(cells) for k in range(5)] + [(99, 0.025, 179.99)], sog=0.0)
+    dense = [(second, *cell, mmsi) for mmsi, cell in enumerate(cells) for second in range(5)]
+    fixes = fixes_at([*dense, (99, 0.025, 179.99)], sog=0.0)
     expected = [
         {"cell_y": 0, "cell_x": -23040, "cell_count": 3, "fix_count": 15, "vessel_count": 3},
         {"cell_y": 12, "cell_x": 23038, "cell_count": 1, "fix_count": 5, "vessel_count": 1},
@@ -126,7 +124,10 @@ def test_anchorage_spans_longitude_180(spark):
 
 
 def test_destinations_within_two_edits_are_all_found(spark):
-    names = [{"harbour_id": 1, "harbour_name": "Port Élan", "harbour_code": "xa pel"}, {"harbour_id": 2, "harbour_name": "Ay"}]
+    names = [
+        {"harbour_id": 1, "harbour_name": "Port Élan", "harbour_code": "xa pel"},
+        {"harbour_id": 2, "harbour_name": "Ay"},
+    ]
     typed = {
         "port-lan": (1, 0),
         "HOME>ELSEWHERE>XAPEL": (1, 0),
@@ -146,7 +147,9 @@ def test_destinations_within_two_edits_are_all_found(spark):
 
 def test_lane_follows_the_bend_that_passages_take(spark):
     def passage(mmsi, bend):
-        under_way = [(1200 + 600 * n, bend * math.sin(math.pi * n / 40), wrapped(179.5 + n / 40), mmsi) for n in range(41)]
+        under_way = [
+            (1200 + 600 * n, bend * math.sin(math.pi * n / 40), wrapped(179.5 + n / 40), mmsi) for n in range(41)
+        ]
         return [(0, 0.0, 179.5, mmsi), *under_way, (30_000, 0.0, -179.5, mmsi)]
 
     bends = [0.08, 0.09, 0.1, 0.11, 0.12, -1.5]

@@ -104,7 +104,8 @@ def test_arrival_times_beat_the_median(spark, folder, sql):
     assert all(0 <= row["predicted_seconds"] < math.inf for row in rows)
     usual = median(row["remaining_seconds"] for row in rows if row["data_split"] == "train")
     held_out = [(row["remaining_seconds"], row["predicted_seconds"]) for row in rows if row["data_split"] == "test"]
-    assert median(abs(true - guess) for true, guess in held_out) <= 0.5 * median(abs(true - usual) for true, _ in held_out)
+    error = median(abs(true - guess) for true, guess in held_out)
+    assert error <= 0.5 * median(abs(true - usual) for true, _ in held_out)
 
 
 def test_movement_clusters_are_tight_and_settled(spark, folder):

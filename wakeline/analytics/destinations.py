@@ -31,7 +31,8 @@ def match_destinations(records: DataFrame, harbours: DataFrame, most_edits: int
 
     def pieces_for_size(difference: Column) -> Column:
         def moved(part: Column) -> Column:
-            return F.transform(near, lambda shift: _piece_key("cleaned", F.length("cleaned") + difference, part, shift, parts))
+            size = F.length("cleaned") + difference
+            return F.transform(near, lambda shift: _piece_key("cleaned", size, part, shift, parts))
 
         return F.flatten(F.transform(each_part, moved))
 

@@ -27,7 +27,9 @@ def reconcile(raw: DataFrame) -> DataFrame:
     outcomes = (
         screen(assemble(raw))
         .select("topic", "seq", "drop_reason", F.inline(F.arrays_zip("line_seqs", "line_times")))
-        .selectExpr("topic", "line_times AS ingest_ts", "drop_reason IS NULL AS accepted", "line_seqs = seq AS completes")
+        .selectExpr(
+            "topic", "line_times AS ingest_ts", "drop_reason IS NULL AS accepted", "line_seqs = seq AS completes"
+        )
     )
     return (
         arrivals.unionByName(outcomes, allowMissingColumns=True)

@@ -25,7 +25,7 @@ _SPAN = ["mmsi", "segment_no", "span"]
 
 
 def _thin_spans(spans: pa.RecordBatch, starts: np.ndarray, tolerance_km: float) -> pa.RecordBatch:
-    """The fixes that stay. Each round splits all the spans that are still too coarse."""
+    """The fixes that stay. Each pass splits all the spans that are still too coarse."""
     second, lat, lon = (spans[name].to_numpy() for name in ("second", *POSITION))
     keep = starts | np.append(starts[1:], True)
     anchors, undecided = np.flatnonzero(keep), np.flatnonzero(~keep)

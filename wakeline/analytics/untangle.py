@@ -78,7 +78,8 @@ def _attempt(fixes: DataFrame, entries: DataFrame, memory: int) -> DataFrame:
     ends = entries.select(*_BLOCK, F.posexplode("ends")).select(*_BLOCK, "col.*", F.lit(False), "pos")
     rows = own.union(ends)
     schema = ddl(columns_of(rows) | {"piece": "int"})
-    return map_sorted_groups(rows, _BLOCK, ["is_own", "age_rank", "second"], partial(_follow_blocks, memory=memory), schema)
+    follow = partial(_follow_blocks, memory=memory)
+    return map_sorted_groups(rows, _BLOCK, ["is_own", "age_rank", "second"], follow, schema)
 
 
 def _summarise_pieces(followed: DataFrame) -> DataFrame:
@@ -133,7 +134,9 @@ def split_tracks(
     for number in count():
         attempts.append(checkpoint(_attempt(due, entries, memory_seconds).withColumn("attempt", F.lit(number))))
         renewed = _summarise_pieces(attempts[-1])
-        pieces = checkpoint(renewed if pieces is None else pieces.join(entries, _BLOCK, "left_anti").unionByName(renewed))
+        if pieces is not None:
+            renewed = renewed.unionByName(pieces.join(entries, _BLOCK, "left_anti"))
+        pieces = checkpoint(renewed)
         entries = checkpoint(_corrected_entries(pieces, block_seconds, memory_seconds))
         if entries.isEmpty():
             break

@@ -59,7 +59,8 @@ def _crossings(passage_fixes: DataFrame, gates: int) -> DataFrame:
     for end, point in (("a", F.col("previous")), ("b", here())):
         steps = with_column_once(steps.withColumn(end, _vector(point)), end, _in_frame(F.col(end), gates))
     return (
-        steps.selectExpr("*", "greatest(floor(a.along) + 1, 1) AS first_gate", f"least(floor(b.along), {gates}) AS last_gate")
+        steps.withColumn("first_gate", F.greatest(F.floor("a.along") + 1, F.lit(1)))
+        .withColumn("last_gate", F.least(F.floor("b.along"), F.lit(gates)))
         .where("first_gate <= last_gate AND a.along < b.along")
         .withColumn("gate", F.explode(F.sequence("first_gate", "last_gate")))
         .groupBy(*_LANE, "gate", "mmsi", "departure", "sailed_km")

@@ -41,14 +41,13 @@ def assign(segments: DataFrame, folder: str) -> DataFrame:
 def learn(segments: DataFrame, folder: str, kinds: int = KINDS) -> DataFrame:
     """Run k-means on the standardized features, save the model in ``folder`` and add each ``cluster_id``."""
     stored = checkpoint(segments)
-    count = stored.count()
-    if not count:
+    if stored.isEmpty():
         return stored.withColumn("cluster_id", F.lit(0))
-    seeding = "k-means||" if count > kinds else "random"
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=kinds, initMode=seeding, maxIter=50, tol=1e-2, seed=SEED, predictionCol="cluster_id"),
+        # The block solver fails when there are fewer distinct segments than kinds.
+        KMeans(k=kinds, solver="row", maxIter=50, tol=1e-2, seed=SEED, predictionCol="cluster_id"),
     ]
     model = Pipeline(stages=stages).fit(stored)
     model.save(f"{folder}/model")

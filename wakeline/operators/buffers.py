@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wakeline.functions.clock import MICROS
 from wakeline.runtime import checkpoint
-from wakeline.schemas import columns_of, ddl
+from wakeline.schemas import columns_of
 
 # How far the partitions of a live source may drift apart; waiting rows are kept this long past their limit.
 LATENESS_SECONDS = 600
@@ -191,8 +191,9 @@ def _label_slice(batches: Iterable[pa.RecordBatch], limit: int, seams: dict[int,
         after = {name: np.append(columns[name][1:], np.array([ahead[name]], columns[name].dtype)) for name in ahead}
         completes = levels >= columns["quota"]
         succeeded = (after["key"] == columns["key"]) & (completes | ~_continues(columns, after, limit))
-        labels = {"row": batch["row"], "buffer": np.arange(position, seam.position) - levels + 1, "completes": completes}
-        yield pa.record_batch(labels | {f"next_{name}": pa.array(after[name], mask=~succeeded) for name in ("seq", "micros")})
+        labels = {"buffer": np.arange(position, seam.position) - levels + 1, "completes": completes}
+        successor = {f"next_{name}": pa.array(after[name], mask=~succeeded) for name in ("seq", "micros")}
+        yield pa.record_batch({"row": batch["row"]} | labels | successor)
 
 
 def _fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame:
@@ -201,10 +202,10 @@ def _fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame
     # The ranges come from a sample, so they are stored for both passes to see the same slices.
     sliced = checkpoint(ranged.sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()))
     seams = _find_seams(sliced, limit) if sliced.rdd.getNumPartitions() > 1 else {0: _Seam(0, 0, None)}
-    labels = {"buffer": "bigint", "completes": "boolean", "next_seq": "bigint", "next_micros": "bigint"}
+    schema = f"row {columns_of(sliced)['row']}, buffer bigint, completes boolean, next_seq bigint, next_micros bigint"
     successor = F.struct(F.max("next_seq").alias("seq"), F.timestamp_micros(F.max("next_micros")).alias("ingest_ts"))
     return (
-        sliced.mapInArrow(partial(_label_slice, limit=limit, seams=seams), ddl({"row": columns_of(sliced)["row"]} | labels))
+        sliced.mapInArrow(partial(_label_slice, limit=limit, seams=seams), schema)
         .groupBy("buffer")
         .agg(
             F.sort_array(F.collect_list("row")).alias("rows"),

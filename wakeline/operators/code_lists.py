@@ -89,7 +89,8 @@ class CodeLists:
         labelled = records
         for field, key in lists.items():
             codes = self._codes.where(F.col("enum_key") == key)
-            labelled = labelled.join(codes.selectExpr(f"code AS {field}", f"code_label AS {field}_label"), field, "left")
+            codes = codes.selectExpr(f"code AS {field}", f"code_label AS {field}_label")
+            labelled = labelled.join(codes, field, "left")
         return labelled.select(*records.columns, *(f"{field}_label" for field in lists))
 
     def with_membership(self, records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -42,11 +42,11 @@ def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected (``source``, ``target``) edges, with the least node of its ``component``.
 
-    Every round cuts the edges into ranges of equal size, so a hub is split too, and contracts each range by
+    Every pass cuts the edges into ranges of equal size, so a hub is split too, and contracts each range by
     itself. A node that several ranges share links their roots, and those links are the next, smaller graph.
-    Chains shrink by a constant factor per round, so their length hardly matters.
+    Chains shrink by a constant factor per pass, so their length hardly matters.
     """
-    rounds = []
+    levels = []
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     edges = checkpoint(edges.select("source", "target"))
     while True:
@@ -56,19 +56,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if tasks == 1:
             break
         parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
-        rounds.append(parents)
+        levels.append(parents)
         links = roots.join(parents, "node").where("root != parent")
         edges = checkpoint(links.selectExpr("root AS source", "parent AS target").distinct())
 
     components = roots.withColumnRenamed("root", "component")
-    for parents in reversed(rounds):
+    for parents in reversed(levels):
         resolved = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
         components = resolved.selectExpr("node", "coalesce(component, parent) AS component")
     return components
 
 
-def _rank_rounds(damping: float) -> int:
-    """Each round shrinks the distance to the fixed point by the damping factor or more."""
+def _rank_iterations(damping: float) -> int:
+    """Each iteration shrinks the distance to the fixed point by the damping factor or more."""
     return math.ceil(math.log(_RANK_TOLERANCE) / math.log(damping))
 
 
@@ -76,7 +76,7 @@ def _rank_small_graph(batches: Iterable[pa.RecordBatch], damping: float) -> Iter
     if graph := _load_edges(batches):
         edges, nodes, sources, targets = graph
         shares, score = edges["share"].to_numpy(), np.full(len(nodes), 1 / len(nodes))
-        for _ in range(_rank_rounds(damping)):
+        for _ in range(_rank_iterations(damping)):
             received = damping * np.bincount(targets, score[sources] * shares, len(nodes))
             score = received + (1 - received.sum()) / len(nodes)
         yield pa.record_batch({"node": nodes, "score": score})
@@ -88,18 +88,19 @@ def page_rank(
     """The PageRank ``score`` of each ``node``, given one (``source``, ``target``, ``weight``) row per link.
 
     Whatever is not passed along links, including the score of nodes without any, is shared by all nodes.
-    The fixed point takes up to two hundred rounds; these are joins, unless the links fit one task.
+    The fixed point takes up to two hundred iterations; these are joins, unless the links fit one task.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     # A loop of share 0 keeps each node in the result, also if nothing leads to it.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    edges = checkpoint(links.join(totals, "source").selectExpr("source", "target", "weight / total AS share").union(loops))
+    shares = links.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
+    edges = checkpoint(shares.union(loops))
     if edges.count() <= edges_per_task:
         return edges.coalesce(1).mapInArrow(partial(_rank_small_graph, damping=damping), "node bigint, score double")
 
     size = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(_rank_rounds(damping)):
+    for _ in range(_rank_iterations(damping)):
         passed = edges.join(scores.withColumnRenamed("node", "source"), "source")
         received = checkpoint(
             passed.groupBy(F.col("target").alias("node")).agg(
@@ -107,7 +108,8 @@ def page_rank(
                 F.max(F.expr("IF(source = target, score, NULL)")).alias("old_score"),
             )
         )
-        updated = received.withColumn("score", F.col("received") + (1 - received.agg(F.sum("received")).first()[0]) / size)
+        unclaimed = 1 - received.agg(F.sum("received")).first()[0]
+        updated = received.withColumn("score", F.col("received") + unclaimed / size)
         scores = updated.select("node", "score")
         if updated.selectExpr("sum(abs(score - old_score))").first()[0] < _RANK_TOLERANCE:
             break

@@ -60,7 +60,8 @@ class StrictObject:
                 checks.append(f"{found} IN ('VOID', 'STRING')")
             elif kind == "array<string>":
                 least = f"get(sort_array(array_append({self.value(key)}, '')), 0)"
-                checks.append(f"({found} = 'VOID' OR {found} IN ('ARRAY<VOID>', 'ARRAY<STRING>') AND {least} IS NOT NULL)")
+                only_texts = f"{found} IN ('ARRAY<VOID>', 'ARRAY<STRING>') AND {least} IS NOT NULL"
+                checks.append(f"({found} = 'VOID' OR {only_texts})")
         return " AND ".join(checks)
 
     @staticmethod

@@ -38,7 +38,8 @@ def with_previous(rows: DataFrame, block_length: int = DAY) -> DataFrame:
     tails = blocked.groupBy(*_BLOCK).agg(F.max("current").alias("tail"))
     seams = tails.select(*_BLOCK, F.lag("tail").over(over_blocks).alias("before"))
     inside = blocked.withColumn("previous", F.lag("current").over(in_block))
-    return inside.join(seams.hint("merge"), _BLOCK).select("mmsi", "current.*", F.coalesce("previous", "before").alias("previous"))
+    joined = inside.join(seams.hint("merge"), _BLOCK)
+    return joined.select("mmsi", "current.*", F.coalesce("previous", "before").alias("previous"))
 
 
 def number_runs(rows: DataFrame, breaks: Callable[[Column, Column], Column], name: str) -> DataFrame:

@@ -4,7 +4,8 @@ from wakeline.plans.vessels_sql import FIXES
 
 ANOMALY_SCORES = f"""
 WITH behaving AS (
-    SELECT *, floor(latitude * 8) AS y, floor(longitude * 8) AS x, event_ts < TIMESTAMPTZ '2025-12-27 00:00:00+00' AS past,
+    SELECT *, floor(latitude * 8) AS y, floor(longitude * 8) AS x,
+           event_ts < TIMESTAMPTZ '2025-12-27 00:00:00+00' AS past,
            if(sog < 0.5, [], [least(floor(sog / 5), 4), floor(cog / 45)]) AS behaviour
     FROM ({FIXES}) WHERE sog IS NOT NULL AND cog IS NOT NULL),
 habits AS (SELECT y, x, behaviour, count(DISTINCT mmsi) AS vessels FROM behaving WHERE past GROUP BY ALL),

@@ -71,7 +71,8 @@ SELECT a.provider, other_provider, count(*) AS report_count, count(*) FILTER (a.
        count(b.delivered) AS shared_count, count(*) FILTER (a.delivered < b.delivered) AS earlier_count
 FROM deliveries a
 JOIN (SELECT DISTINCT provider AS other_provider FROM deliveries) ON other_provider != a.provider
-LEFT JOIN deliveries b ON b.provider = other_provider AND b.mmsi = a.mmsi AND b.received_timestamp = a.received_timestamp
+LEFT JOIN deliveries b
+     ON b.provider = other_provider AND b.mmsi = a.mmsi AND b.received_timestamp = a.received_timestamp
 GROUP BY ALL
 """
 

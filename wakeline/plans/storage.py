@@ -88,7 +88,8 @@ def archive_old_partitions(
     live, archive = _stored_records(spark, folder), _hourly_table(spark, work_folder(spark, "archive"))
     for _ in range(2):
         live.archive(archive, now, retention)
-    both = live.read().selectExpr("*", "'live' AS tier").unionByName(archive.read().selectExpr("*", "'archive' AS tier"))
+    both = live.read().withColumn("tier", F.lit("live"))
+    both = both.unionByName(archive.read().withColumn("tier", F.lit("archive")))
     return both.groupBy(hour_path(), "tier").agg(F.count("*").alias("record_count"))
 
 

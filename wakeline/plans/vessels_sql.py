@@ -25,7 +25,8 @@ def _cleaned(text: str) -> str:
     return f"regexp_replace({_capitals(text)}, '[^A-Z0-9]', '', 'g')"
 
 
-USABLE_POSITION = f"{POSITION_REPORT} AND {VALID_MMSI} AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND {EVENT_TIME}"
+_ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+USABLE_POSITION = f"{POSITION_REPORT} AND {VALID_MMSI} AND {_ON_GLOBE} AND {EVENT_TIME}"
 
 FIXES = f"""
 SELECT mmsi, to_timestamp(received_timestamp) AS event_ts, seq, latitude, longitude,

@@ -24,7 +24,8 @@ _RECORD_IDENTITY = ["seq", "ingest_ts", "type24_joined"]
 def record_time() -> Column:
     """The time by which a record is filed: its reception, or its arrival if that is missing or no date."""
     received = F.col("received_timestamp")
-    return F.when(received.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(received)).otherwise(F.col("ingest_ts"))
+    is_date = received.between(FIRST_SECOND, LAST_SECOND)
+    return F.when(is_date, F.timestamp_seconds(received)).otherwise(F.col("ingest_ts"))
 
 
 def with_hour(records: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ class HourlyTable(AppendTable):
         self.files.make_folder()
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.files.root)
         name = F.substring_index("path", "/", -len(LEVELS) - 1)
-        return listing.select(F.substring_index(name, "/", len(LEVELS)).alias("hour_path"), name.alias("name"), "length")
+        folder = F.substring_index(name, "/", len(LEVELS))
+        return listing.select(folder.alias("hour_path"), name.alias("name"), "length")
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the hours that have more files than their size needs. If interrupted, just run it again.

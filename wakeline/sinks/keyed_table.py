@@ -180,7 +180,9 @@ class KeyedTable:
     def _merge_newest(self, version: Version, count: int) -> Version:
         older = dict(list(version.layers.items())[:-count])
         merged = self._winners(version, list(version.layers)[-count:])
-        return replace(version, layers=older | self._write_layer(merged if older else merged.where("deleted IS NOT TRUE")))
+        if not older:
+            merged = merged.where("deleted IS NOT TRUE")
+        return replace(version, layers=older | self._write_layer(merged))
 
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1, committed_at=max(time.time(), changed.committed_at))

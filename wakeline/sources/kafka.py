@@ -13,7 +13,7 @@ _TOPIC_BITS = 6
 
 def subscribe(spark: SparkSession, connection: Mapping[str, str], topics: Sequence[str]) -> DataFrame:
     """All ``topics`` as one stream, from the checkpoint's offsets or else from the earliest."""
-    defaults = {"startingOffsets": "earliest", "includeHeaders": "true", "maxOffsetsPerTrigger": str(MOST_ROWS_PER_BATCH)}
+    defaults = {"startingOffsets": "earliest", "includeHeaders": True, "maxOffsetsPerTrigger": MOST_ROWS_PER_BATCH}
     return spark.readStream.format("kafka").options(**(defaults | dict(connection)), subscribe=",".join(topics)).load()
 
 

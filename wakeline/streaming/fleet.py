@@ -46,7 +46,10 @@ def vessel_states(records: DataFrame) -> DataFrame:
         .agg(F.min(F.when(is_usable_position(), _newest_first(fix)))["fix"].alias("fix"), *latest)
         .where("fix IS NOT NULL")
         .selectExpr(
-            "mmsi", "timestamp_seconds(fix.second) AS event_ts", "fix.latitude", "fix.longitude", "fix.sog", "fix.cog", *STATE_FIELDS
+            "mmsi",
+            "timestamp_seconds(fix.second) AS event_ts",
+            *(f"fix.{name}" for name in ("latitude", "longitude", "sog", "cog")),
+            *STATE_FIELDS,
         )
     )
 

@@ -19,7 +19,16 @@ from wakeline.streaming.runner import MicroBatch
 MMSI_GROUPS = 8
 
 _KEY = ["mmsi", "event_ts"]
-_STATIC_FIELDS = ("message_id", "imo_number", "call_sign", "vessel_name", "ship_type", *DIMENSIONS, "draught", "destination")
+_STATIC_FIELDS = (
+    "message_id",
+    "imo_number",
+    "call_sign",
+    "vessel_name",
+    "ship_type",
+    *DIMENSIONS,
+    "draught",
+    "destination",
+)
 _STATIC = (
     {"mmsi": "bigint", "event_ts": "timestamp", "seq": "bigint"}
     | {name: RECORD_FIELDS[name] for name in _STATIC_FIELDS}

@@ -45,7 +45,8 @@ class DeadLetterMonitor:
     def figures(self, alarm_percent: float = ALARM_PERCENT) -> DataFrame:
         """The hourly figures so far, with an ``alarm`` where more than ``alarm_percent`` were dead letters."""
         rejected = sum(map(F.col, DROP_REASONS))
-        commonest = F.least(*(F.struct((-F.col(name)).alias("rank"), F.lit(name).alias("name")) for name in DROP_REASONS))
+        ranked = (F.struct((-F.col(name)).alias("rank"), F.lit(name).alias("name")) for name in DROP_REASONS)
+        commonest = F.least(*ranked)
         return self._table.read().select(
             "topic",
             "hour_start",
@@ -111,7 +112,8 @@ class FloodMonitor:
     """
 
     def __init__(self, spark: SparkSession, path: str, counters: int = COUNTERS) -> None:
-        columns = {"source_topic": "string", "topic_count": "bigint", "counters": "array<struct<mmsi: bigint, count: bigint>>"}
+        summary = "array<struct<mmsi: bigint, count: bigint>>"
+        columns = {"source_topic": "string", "topic_count": "bigint", "counters": summary}
         self.summaries = KeyedTable(spark, path, columns, ["source_topic"])
         self._counters = counters
 

@@ -129,5 +129,5 @@ def run_query(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) ->
         except StreamingQueryException:
             if not restarts_left:
                 raise
-            log.warning("The stream at %s failed; restarting in %s seconds.", checkpoint, schedule.restart_delay_seconds)
+            log.warning("The stream at %s failed; restarting in %s s.", checkpoint, schedule.restart_delay_seconds)
             time.sleep(schedule.restart_delay_seconds)
