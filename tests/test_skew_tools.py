@@ -98,7 +98,8 @@ def test_page_rank_with_parallel_links_and_dead_ends(spark, edges_per_task):
     assert_rows(result, [{"node": node, "score": score} for node, score in plain.page_rank(nodes, links).items()])
 
 
-def test_a_report_repeated_for_hours_passes_every_ten_minutes(spark, configure):
+@pytest.mark.parametrize("copies_per_period", [256, 4], ids=["one walk", "resumed"])
+def test_a_report_repeated_for_hours_passes_every_ten_minutes(spark, configure, copies_per_period):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
     chance = random.Random(5)
     rows = [
@@ -107,7 +108,8 @@ def test_a_report_repeated_for_hours_passes_every_ten_minutes(spark, configure):
         for _ in range(900)
     ]
     reports = frame(spark, "ais_records", log(rows)).select("seq", "ingest_ts", "mmsi", "received_timestamp")
-    assert_rows(suppress_repeats(reports), plain_records.suppress_repeats(log(rows)))
+    passed = suppress_repeats(reports, copies_per_period=copies_per_period)
+    assert_rows(passed, plain_records.suppress_repeats(log(rows)))
 
 
 @pytest.mark.parametrize(("limit_bytes", "broadcast"), [(10_000, True), (100, False)])

@@ -44,22 +44,24 @@ def _follow(second: np.ndarray, lat: np.ndarray, lon: np.ndarray, inherited: int
     km, seconds = array_distance_km(lat[own][:-1], lon[own][:-1], lat[own][1:], lon[own][1:]), np.diff(second[own])
     steps = [np.inf, *np.where(is_jump(km, seconds) | (seconds >= memory), np.inf, km).tolist()]
     tracks = list(range(inherited))
-    ends, track, clearance = dict(enumerate(tracks)), None, 0.0
+    openers, ends = np.arange(inherited), np.arange(inherited)
+    current, clearance = 0, 0.0
     for row, step in enumerate(steps, inherited):
         if 2 * step + _ROUNDING_KM < clearance:
             clearance -= step
         else:
-            ends = {opener: end for opener, end in ends.items() if second[row] - second[end] < memory}
-            places = list(ends.values())
-            apart = array_distance_km(lat[places], lon[places], lat[row], lon[row])
-            reachable = np.flatnonzero(~is_jump(apart, second[row] - second[places]))
-            track = row
+            still_open = second[row] - second[ends] < memory
+            openers, ends = openers[still_open], ends[still_open]
+            apart = array_distance_km(lat[ends], lon[ends], lat[row], lon[row])
+            reachable = np.flatnonzero(~is_jump(apart, second[row] - second[ends]))
             if len(reachable):
-                nearest = reachable[apart[reachable].argmin()]
-                track, apart[nearest] = list(ends)[nearest], np.inf
+                current = reachable[apart[reachable].argmin()]
+                apart[current] = np.inf
+            else:
+                current, openers, ends = len(ends), np.append(openers, row), np.append(ends, row)
             clearance = float(apart.min(initial=np.inf))
-        ends[track] = row
-        tracks.append(track)
+        ends[current] = row
+        tracks.append(openers.item(current))
     return tracks
 
 

@@ -3,18 +3,21 @@
 A report is identified by ``mmsi`` and ``received_timestamp``. A row that lacks either is nobody's copy.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS, period_number
-from wakeline.runtime import lookup_table
+from wakeline.runtime import checkpoint, lookup_table
+from wakeline.schemas import columns_of, ddl
 
 COPY_WINDOW_SECONDS = 30
 MEMORY_SECONDS = 600
+COPIES_PER_PERIOD = 256
 
 REPORT = ["mmsi", "received_timestamp"]
 ARRIVAL_ORDER = ["ingest_ts", "seq"]
@@ -50,37 +53,59 @@ def collapse_copies(reports: DataFrame, window_seconds: int = COPY_WINDOW_SECOND
     return groups.select(*(f"first.{name}" for name in reports.columns), "copies", "station_count")
 
 
-def _spaced_arrivals(batches: Iterable[pa.RecordBatch], memory: int) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by report and arrival, keep those at least ``memory`` after their report's last kept one."""
+def _walk_copies(batches: Iterable[pa.RecordBatch], memory: int) -> Iterator[pa.RecordBatch]:
+    """Of copies sorted by report and arrival, keep those at least ``memory`` after their report's last kept one.
+
+    Where the next to keep may be one that was left out, before ``unseen_until``, the report's walk ends with a
+    row that says where to ``resume``.
+    """
     report, quiet_until = None, 0
     for batch in batches:
-        keep = []
-        for *identity, arrival in zip(*(batch[name].cast(pa.int64()).to_pylist() for name in (*REPORT, "ingest_ts"))):
-            keep.append(identity != report or arrival >= quiet_until)
-            if keep[-1]:
+        places, resume = [], []
+        columns = (batch[name].cast(pa.int64()).to_pylist() for name in (*REPORT, "ingest_ts", "unseen_until"))
+        for place, (*identity, arrival, unseen_until) in enumerate(zip(*columns)):
+            if identity != report or arrival >= quiet_until:
+                places.append(place)
+                resume.append(None)
                 report, quiet_until = identity, arrival + memory
-        yield batch.filter(keep)
+            elif unseen_until is not None and quiet_until < unseen_until:
+                places.append(place)
+                resume.append(quiet_until)
+                quiet_until = math.inf
+        yield batch.take(pa.array(places, pa.int64())).append_column("resume", pa.array(resume, pa.int64()))
+
+
+def _walk_from(reports: DataFrame, starts: DataFrame, memory: int, copies_per_period: int) -> DataFrame:
+    """Walk each report's copies from its time to ``resume``, seeing only the first few in each period of ``memory``."""
+    since_start = F.unix_micros("ingest_ts") - F.col("resume")
+    period_end = F.unix_micros("ingest_ts") - since_start % memory + memory
+    leading = (
+        reports.join(lookup_table(starts), REPORT)
+        .where(since_start >= 0)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*REPORT, period_end).orderBy(*ARRIVAL_ORDER)))
+        .where(F.col("place") <= copies_per_period)
+        .select(*reports.columns, F.when(F.col("place") == copies_per_period, period_end).alias("unseen_until"))
+    )
+    in_order = leading.repartition(*REPORT).sortWithinPartitions(*REPORT, *ARRIVAL_ORDER)
+    return in_order.mapInArrow(partial(_walk_copies, memory=memory), ddl(columns_of(leading) | {"resume": "bigint"}))
 
 
-def suppress_repeats(reports: DataFrame, memory_seconds: int = MEMORY_SECONDS) -> DataFrame:
+def suppress_repeats(
+    reports: DataFrame, memory_seconds: int = MEMORY_SECONDS, copies_per_period: int = COPIES_PER_PERIOD
+) -> DataFrame:
     """Drop each row whose report passed less than ``memory_seconds`` before; dropped rows extend nothing.
 
-    An aggregation finds every report's first row. Only the rare copies that still arrive after the memory
-    of that row has run out are walked in order, reduced to one per instant and in constant space.
+    Every report's first row passes. The rare reports that still arrive once it is forgotten are walked in
+    order. The more copies one has, the closer to the start of each period its next pass lies, so the walk
+    needs only the first few of each. Should it drift past those, it is resumed with periods laid out anew.
     """
     identified = reports.where(IDENTIFIED)
+    passed = [reports.where(f"NOT ({IDENTIFIED})"), first_per_key(identified, REPORT, ARRIVAL_ORDER)]
     arrival, memory = F.unix_micros("ingest_ts"), memory_seconds * MICROS
-    lingering = (
-        identified.groupBy(*REPORT)
-        .agg((F.min(arrival) + memory).alias("forgotten"), F.max(arrival).alias("latest"))
-        .where("latest >= forgotten")
-    )
-    stragglers = identified.join(lookup_table(lingering), REPORT).where(arrival >= F.col("forgotten"))
-    passing_again = (
-        first_per_key(stragglers.select(*reports.columns), [*REPORT, "ingest_ts"], ["seq"])
-        .repartition(*REPORT)
-        .sortWithinPartitions(*REPORT, "ingest_ts")
-        .mapInArrow(partial(_spaced_arrivals, memory=memory), reports.schema)
-    )
-    firsts = first_per_key(identified, REPORT, ARRIVAL_ORDER)
-    return reports.where(f"NOT ({IDENTIFIED})").unionByName(firsts).unionByName(passing_again)
+    spans = identified.groupBy(*REPORT).agg((F.min(arrival) + memory).alias("resume"), F.max(arrival).alias("latest"))
+    unfinished = checkpoint(spans.where("latest >= resume"))
+    while not unfinished.isEmpty():
+        walked = checkpoint(_walk_from(identified, unfinished.select(*REPORT, "resume"), memory, copies_per_period))
+        passed.append(walked.where("resume IS NULL").select(*reports.columns))
+        unfinished = walked.where("resume IS NOT NULL")
+    return reduce(DataFrame.unionByName, passed)
