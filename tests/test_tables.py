@@ -139,7 +139,8 @@ def test_upserts_replace_whole_rows_unless_the_stored_one_is_newer(spark, tmp_pa
     assert names(spark.table("states")) == {1: "a", 2: None, 3: "c", 4: "new"}
     assert names(table.read(0)) == names(table.read(as_of=between)) == {1: "a", 2: "b", 3: "c"}
     assert names(table.read(as_of=at(0))) == {}
-    assert names(table.read_vessel(4)) == {4: "new"}
+    reopened = KeyedTable(spark, str(tmp_path), STATE, ["mmsi"], ["rank"], mmsi_groups=1000)
+    assert names(reopened.read_vessel(4)) == {4: "new"}
     assert {row["mmsi"]: row["change_type"] for row in rows_of(table.changes(1))} == {2: "update", 4: "insert"}
 
 
@@ -163,7 +164,7 @@ def test_added_columns_touch_no_stored_file(spark, tmp_path):
 
 
 def test_merged_layers_keep_deletions_and_old_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 2)
+    monkeypatch.setattr(keyed_table, "LAYERS_PER_MERGE", 2)
     table = KeyedTable(spark, str(tmp_path), STATE, ["mmsi"])
     table.create(states(spark, *((mmsi, 0, "base") for mmsi in range(5000))))
     table.upsert(states(spark, (0, 0, None, True)))

@@ -1,0 +1,133 @@
+"""Fill the buffers of a table in parallel, however many of its rows share a key or an instant.
+
+Each row's fate depends on all earlier rows of its key, and a busy key is never idle, so no window function
+expresses this and no gap splits the work. Rows are therefore range-partitioned into slices of equal size,
+whatever the keys. All that a slice needs from the past is how many rows are waiting as it starts. One pass
+finds what each slice leaves waiting for each such number, the answers (one row per slice) are chained, and a
+second pass labels the rows. Both hold one Arrow batch at a time.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from wakeline.operators.buffers.filling import ORDER, STEERING, continues, fill_levels, links_of
+from wakeline.runtime import checkpoint
+from wakeline.schemas import columns_of
+
+# A sound sentence states its total in one digit. Larger numbers of waiting rows are worked out on demand.
+_USUAL_WAITING = 10
+
+_NO_ROW = {"key": None, "micros": 0, "side": 0, "seq": 0}
+_END_ROW = pa.struct({"key": pa.string(), "micros": pa.int64(), "side": pa.int64(), "seq": pa.int64()})
+_SUMMARY = pa.schema(
+    dict.fromkeys(["slice", "size", "enough"], pa.int64())
+    | dict.fromkeys(["head", "tail"], _END_ROW)
+    | dict.fromkeys(["starts", "leaves"], pa.list_(pa.int64()))
+)
+
+
+class _Seam(NamedTuple):
+    """The number of rows before a slice, how many of them wait for its first row, and the row after its last."""
+
+    position: int
+    waiting: int
+    beyond: dict | None
+
+
+def _row_at(columns: dict[str, np.ndarray], place: int) -> dict:
+    return {name: columns[name].item(place) for name in _NO_ROW}
+
+
+def _linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, dict, list]]:
+    """A slice's batches with their steering columns and links; the slice's first row counts as linked."""
+    tail = None
+    for batch in batches:
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in STEERING}
+        yield batch, columns, links_of(columns, limit, tail is None or continues(tail, _row_at(columns, 0), limit))
+        tail = _row_at(columns, -1)
+
+
+def _summarise_slice(
+    batches: Iterable[pa.RecordBatch], limit: int, unusual: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """A slice's size and end rows, and what it leaves waiting for each number that may wait before it."""
+    summary, leaves = None, {}
+    for batch, columns, links in _linked_batches(batches, limit):
+        if summary is None:
+            number = batch["slice"][0].as_py()
+            # With this many rows waiting, or more, the first row completes their buffer.
+            enough = max(int(columns["quota"][0]) - 1, 0)
+            summary = {"slice": number, "size": 0, "enough": enough, "head": _row_at(columns, 0)}
+            leaves = {count: count for count in {*range(min(enough + 1, _USUAL_WAITING)), unusual.get(number, 0)}}
+        outcome = {count: fill_levels(columns["quota"], links, count)[1] for count in set(leaves.values())}
+        leaves = {start: outcome[count] for start, count in leaves.items()}
+        summary |= {"size": summary["size"] + batch.num_rows, "tail": _row_at(columns, -1)}
+    if summary is not None:
+        summary |= {"starts": list(leaves), "leaves": list(leaves.values())}
+        yield pa.RecordBatch.from_pylist([summary], _SUMMARY)
+
+
+def _find_seams(sliced: DataFrame, limit: int) -> dict[int, _Seam]:
+    """Chain the slices' summaries, one row each, to learn how every slice meets its neighbours."""
+
+    def summarise(rows: DataFrame, unusual: dict[int, int]) -> list:
+        task = partial(_summarise_slice, limit=limit, unusual=unusual)
+        return rows.select("slice", *STEERING).mapInArrow(task, from_arrow_schema(_SUMMARY)).collect()
+
+    summaries = sorted(summarise(sliced, {}), key=lambda row: row.slice)
+    seams, position, waiting = {}, 0, 0
+    for summary, following in pairwise([*summaries, None]):
+        beyond = following.head.asDict() if following else None
+        seams[summary.slice] = _Seam(position, waiting, beyond)
+        waiting = min(waiting, summary.enough)
+        if waiting not in summary.starts:
+            (summary,) = summarise(sliced.where(F.col("slice") == summary.slice), {summary.slice: waiting})
+        carries_on = beyond is not None and continues(summary.tail, beyond, limit)
+        position += summary.size
+        waiting = summary.leaves[summary.starts.index(waiting)] if carries_on else 0
+    return seams
+
+
+def _label_slice(batches: Iterable[pa.RecordBatch], limit: int, seams: dict[int, _Seam]) -> Iterator[pa.RecordBatch]:
+    """Give each row its buffer, by the position of the buffer's first row; a buffer's last row also its outcome."""
+    seam = None
+    for (batch, columns, links), following in pairwise(chain(_linked_batches(batches, limit), [None])):
+        position, waiting, beyond = seam or seams[batch["slice"][0].as_py()]
+        levels, waiting = fill_levels(columns["quota"], links, waiting)
+        seam = _Seam(position + batch.num_rows, waiting, beyond)
+
+        ahead = _row_at(following[1], 0) if following else beyond or _NO_ROW
+        after = {name: np.append(columns[name][1:], np.array([ahead[name]], columns[name].dtype)) for name in ahead}
+        completes = levels >= columns["quota"]
+        succeeded = (after["key"] == columns["key"]) & (completes | ~continues(columns, after, limit))
+        labels = {"buffer": np.arange(position, seam.position) - levels + 1, "completes": completes}
+        successor = {f"next_{name}": pa.array(after[name], mask=~succeeded) for name in ("seq", "micros")}
+        yield pa.record_batch({"row": batch["row"]} | labels | successor)
+
+
+def fill_table(steered: DataFrame, limit: int, slices: int | None) -> DataFrame:
+    """The buffers of a table that has the steering columns and the struct ``row``."""
+    ranged = steered.repartitionByRange(slices, *ORDER) if slices else steered.repartitionByRange(*ORDER)
+    # The ranges come from a sample, so they are stored for both passes to see the same slices.
+    sliced = checkpoint(ranged.sortWithinPartitions(*ORDER).withColumn("slice", F.spark_partition_id()))
+    seams = _find_seams(sliced, limit) if sliced.rdd.getNumPartitions() > 1 else {0: _Seam(0, 0, None)}
+    schema = f"row {columns_of(sliced)['row']}, buffer bigint, completes boolean, next_seq bigint, next_micros bigint"
+    successor = F.struct(F.max("next_seq").alias("seq"), F.timestamp_micros(F.max("next_micros")).alias("ingest_ts"))
+    return (
+        sliced.mapInArrow(partial(_label_slice, limit=limit, seams=seams), schema)
+        .groupBy("buffer")
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("rows"),
+            F.bool_or("completes").alias("complete"),
+            F.when(F.count("next_seq") > 0, successor).alias("successor"),
+        )
+        .drop("buffer")
+    )

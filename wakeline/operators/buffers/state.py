@@ -1,0 +1,66 @@
+"""Fill the buffers of a stream, keeping the rows that wait in Spark's state store.
+
+A task holds one shard of one micro-batch, so cap the source's batches to bound a hot key. Rows that come more
+than ``LATENESS_SECONDS`` out of arrival order fall behind the watermark and join no buffer.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from wakeline.functions.clock import LATENESS_SECONDS
+from wakeline.operators.buffers.filling import ORDER, STEERING, fill_levels, links_of
+
+# Keys share state entries, because the cost of a stateful step is per entry rather than per row.
+STATE_SHARDS = 64
+
+_STATE = {"key": "string", "micros": "bigint", "side": "int", "quota": "int", "seq": "bigint", "row": "string"}
+
+
+def _fill_shard(limit: int, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add one micro-batch's rows of a shard to its waiting rows, emit what completes and keep what waits."""
+    held = [pd.DataFrame(dict(zip(_STATE, state.get)))] if state.exists else []
+    arrived = [batch[list(_STATE)] for batch in batches if len(batch)]
+    rows = pd.concat(held + arrived).sort_values(ORDER, ignore_index=True)
+    columns = {name: rows[name].to_numpy() for name in STEERING}
+    levels, _ = fill_levels(columns["quota"], links_of(columns, limit, False), 0)
+    completes = levels >= columns["quota"]
+
+    last_of_key = np.append(columns["key"][1:] != columns["key"][:-1], True)
+    in_time = columns["micros"] + limit > state.getCurrentWatermarkMs() * 1000
+    positions = np.arange(len(rows)) - levels + 1
+    waiting = rows[np.isin(positions, positions[last_of_key & in_time & ~completes])]
+    if len(waiting):
+        state.update(tuple(waiting[name].tolist() for name in _STATE))
+        state.setTimeoutTimestamp((int(waiting["micros"].max()) + limit) // 1000 + 1)
+    else:
+        state.remove()
+
+    if completes.any():
+        texts = rows["row"].tolist()
+        yield pd.DataFrame({"rows": [texts[positions[end] : end + 1] for end in np.flatnonzero(completes)]})
+
+
+def fill_stream(steered: DataFrame, limit: int) -> DataFrame:
+    """The complete buffers of a stream that has the steering columns and the struct ``row``."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+    row_type = steered.schema["row"].dataType
+    completed = (
+        steered.withColumns({"row": F.to_json("row", exact_times), "arrived": F.timestamp_micros("micros")})
+        .withWatermark("arrived", f"{LATENESS_SECONDS} seconds")
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(STATE_SHARDS)))
+        .groupBy("shard")
+        .applyInPandasWithState(
+            lambda _, batches, state: _fill_shard(limit, batches, state),
+            outputStructType="rows array<string>",
+            stateStructType=", ".join(f"`{name}` array<{kind}>" for name, kind in _STATE.items()),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    rows = F.transform("rows", lambda text: F.from_json(text, row_type, exact_times))
+    return completed.select(rows.alias("rows"), F.lit(True).alias("complete"))

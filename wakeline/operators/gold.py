@@ -70,5 +70,5 @@ def kept_rows(judged: DataFrame) -> DataFrame:
 
 
 def skipped_rows(judged: DataFrame) -> DataFrame:
-    """The records that stay out."""
-    return judged.where("verdict != 'KEEP'")
+    """The few records that stay out, gathered so that logging them does not leave a tiny file per task."""
+    return judged.where("verdict != 'KEEP'").hint("rebalance")

@@ -1,6 +1,6 @@
 """Declared schemas of everything the jobs read and write. Nothing is inferred from data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Columns = dict[str, str]
 
@@ -164,3 +164,8 @@ def typed(columns: Columns, values: dict[str, str]) -> list[str]:
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the declared columns, in order and type; those that ``rows`` lacks are null."""
     return rows.selectExpr(*typed(columns, {name: f"`{name}`" for name in rows.columns}))
+
+
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(0).selectExpr(*typed(columns, {})).limit(0)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.runtime import short_methods
-from wakeline.schemas import Columns, conform, ddl
+from wakeline.schemas import Columns, conform, ddl, no_rows
 from wakeline.sinks.files import Files
 
 _PENDING, _DONE, _STAGING, _REPLACED = "_commits/pending", "_commits/done", "_staging", "_replaced"
@@ -30,7 +30,7 @@ class AppendTable:
     def read(self) -> DataFrame:
         """All committed rows."""
         if not self.files.exists():
-            return conform(self.spark.range(0).select(), self.columns)
+            return no_rows(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(self.files.root)
 
     def stream(self) -> DataFrame:

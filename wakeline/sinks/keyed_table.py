@@ -2,8 +2,8 @@
 
 It stands in for a lakehouse table format, using only Parquet. A position feed touches every group of vessels
 in every batch, so rewriting touched partitions would rewrite the table each minute. Instead an upsert writes
-just its own rows as a new layer, and readers take each key's winning row across the layers. When layers pile
-up, the newest are merged with older ones of similar size, so a row is rewritten only a few times.
+just its own rows as a new layer, and readers take each key's winning row across the layers. Layers of similar
+size are merged, so both their number and the rewrites of a row grow only with the logarithm of the table.
 
 A version is one small file that lists its layers. Creating that file is the commit: data that no version
 lists is never read. Files are not changed or deleted, so old versions stay readable. One writer at a time.
@@ -11,6 +11,7 @@ lists is never read. Files are not changed or deleted, so old versions stay read
 
 import json
 import time
+import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import last_per_key
-from wakeline.schemas import Columns, conform, ddl
+from wakeline.schemas import Columns, conform, ddl, no_rows
 from wakeline.sinks.files import Files
 
-MOST_LAYERS = 8
+LAYERS_PER_MERGE = 8
 GROUP = "mmsi_group"
 
+_DELETED = {"deleted": "boolean"}
+_PRESENT = "deleted IS NOT TRUE"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,15 +39,30 @@ class Version:
     number: int
     committed_at: float
     columns: Columns
+    mmsi_groups: int | None
     layers: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def partition_by(self) -> list[str]:
+        """The columns that name a layer's subfolders."""
+        return [GROUP] if self.mmsi_groups else []
+
+    def group_of(self, mmsi: Column) -> Column:
+        """The group in which a vessel's rows are stored."""
+        return F.pmod(F.hash(mmsi.cast("bigint")), F.lit(self.mmsi_groups))
+
+    def stored_form(self, rows: DataFrame) -> DataFrame:
+        """Rows in the columns of a layer."""
+        stored = conform(rows, self.columns | _DELETED)
+        return stored.withColumn(GROUP, self.group_of(F.col("mmsi"))) if self.mmsi_groups else stored
+
 
 class KeyedTable:
-    """The table at ``path``, which starts with the given ``columns``.
+    """The table at ``path``, which starts with the given ``columns`` and ``mmsi_groups``.
 
     Among rows with the same ``keys``, the greatest in ``newest_by`` wins, and then the one committed last.
-    With ``mmsi_groups``, files are partitioned into that many groups of vessels.
+    With groups, files are partitioned by a hash of the MMSI.
     """
 
     def __init__(
@@ -59,9 +78,7 @@ class KeyedTable:
         self.files = Files(spark, path)
         self.keys = list(keys)
         self._newest_by = list(newest_by)
-        self._mmsi_groups = mmsi_groups
-        self._partition_by = [GROUP] if mmsi_groups else []
-        self._unwritten = Version(-1, 0.0, columns)
+        self._unwritten = Version(-1, 0.0, columns, mmsi_groups)
         self._names: set[str] = set()
 
     def version(self, number: int | None = None, as_of: datetime | None = None) -> Version:
@@ -76,15 +93,15 @@ class KeyedTable:
     def read(self, number: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of a version. Filters on key columns reach the files."""
         version = self.version(number, as_of)
-        return self._winners(version, list(version.layers)).where("deleted IS NOT TRUE").select(*version.columns)
+        return self._winners(version, list(version.layers)).where(_PRESENT).select(*version.columns)
 
     def read_vessel(self, mmsi: int) -> DataFrame:
         """The latest rows of one vessel, from the files of its group alone."""
         version = self.version()
         rows = self._winners(version, list(version.layers)).where(F.col("mmsi") == mmsi)
-        if self._mmsi_groups:
-            rows = rows.where(F.col(GROUP) == self._group_of(F.lit(mmsi).cast("bigint")))
-        return rows.where("deleted IS NOT TRUE").select(*version.columns)
+        if version.mmsi_groups:
+            rows = rows.where(F.col(GROUP) == version.group_of(F.lit(mmsi)))
+        return rows.where(_PRESENT).select(*version.columns)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that a version inserted or updated (``change_type``), with the struct ``old`` they replaced."""
@@ -98,7 +115,7 @@ class KeyedTable:
         """Commit rows with distinct keys as version 0, unless the table exists."""
         version = self.version()
         if version.number < 0:
-            self._commit(replace(version, layers=self._write_layer(self._stored_form(rows, version))))
+            self._commit(replace(version, layers=self._write_layer(version.stored_form(rows), version)))
 
     def has_taken(self, batch: tuple[str, int]) -> bool:
         """Whether a micro-batch, given by its stream's id and its number, has been committed."""
@@ -114,17 +131,16 @@ class KeyedTable:
         if batch and self.has_taken(batch):
             return
         version = self.version()
-        stored = self._stored_form(rows, version)
+        stored = version.stored_form(rows)
         if self._newest_by:
             stored = last_per_key(stored, self.keys, self._newest_by)
         version = replace(
             version,
-            layers=version.layers | self._write_layer(stored),
+            layers=version.layers | self._write_layer(stored, version),
             last_batches=version.last_batches | dict([batch] if batch else []),
         )
-        if len(version.layers) > MOST_LAYERS:
-            version = self._merge_newest(version, _similar_in_size(list(version.layers.values())))
-        self._commit(version)
+        similar = _similar_in_size(list(version.layers.values()))
+        self._commit(self._merge_newest(version, similar) if similar >= LAYERS_PER_MERGE else version)
 
     def add_columns(self, columns: Columns) -> None:
         """Widen the table without touching its files; stored rows read as null in the new columns."""
@@ -156,33 +172,27 @@ class KeyedTable:
     def _entry(number: int) -> str:
         return f"_versions/{number:012d}.json"
 
-    def _group_of(self, mmsi: Column) -> Column:
-        return F.pmod(F.hash(mmsi), F.lit(self._mmsi_groups))
-
-    def _stored_form(self, rows: DataFrame, version: Version) -> DataFrame:
-        stored = conform(rows, version.columns | {"deleted": "boolean"})
-        return stored.withColumn(GROUP, self._group_of(F.col("mmsi"))) if self._mmsi_groups else stored
-
-    def _write_layer(self, stored: DataFrame) -> dict[str, int]:
-        folder = self.files.scratch_name("layers/")
-        arranged = stored.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self.keys)
-        arranged.write.partitionBy(*self._partition_by).parquet(self.files.url(folder), compression="snappy")
+    def _write_layer(self, stored: DataFrame, version: Version) -> dict[str, int]:
+        folder, partition_by = f"layers/{uuid.uuid4().hex}", version.partition_by
+        arranged = stored.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.keys)
+        arranged.write.partitionBy(*partition_by).parquet(self.files.url(folder), compression="snappy")
         return {folder: self.files.size(folder)}
 
     def _winners(self, version: Version, folders: list[str]) -> DataFrame:
-        columns = version.columns | {"deleted": "boolean"} | dict.fromkeys(self._partition_by, "int")
+        """The winning row of each key in some layers. A layer holds a key once, so no key has many rows."""
+        columns = version.columns | _DELETED | dict.fromkeys(version.partition_by, "int")
         layers = [self.spark.read.schema(ddl(columns)).parquet(self.files.url(folder)) for folder in folders]
         if len(layers) <= 1:
-            return layers[0] if layers else conform(self.spark.range(0).select(), columns)
+            return layers[0] if layers else no_rows(self.spark, columns)
         stacked = reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
-        return last_per_key(stacked, [*self.keys, *self._partition_by], [*self._newest_by, "layer"]).drop("layer")
+        return last_per_key(stacked, [*self.keys, *version.partition_by], [*self._newest_by, "layer"]).drop("layer")
 
     def _merge_newest(self, version: Version, count: int) -> Version:
         older = dict(list(version.layers.items())[:-count])
         merged = self._winners(version, list(version.layers)[-count:])
         if not older:
-            merged = merged.where("deleted IS NOT TRUE")
-        return replace(version, layers=older | self._write_layer(merged))
+            merged = merged.where(_PRESENT)
+        return replace(version, layers=older | self._write_layer(merged, version))
 
     def _commit(self, changed: Version) -> None:
         version = replace(changed, number=changed.number + 1, committed_at=max(time.time(), changed.committed_at))
@@ -192,8 +202,8 @@ class KeyedTable:
 
 
 def _similar_in_size(sizes: list[int]) -> int:
-    """How many of the newest layers to merge: two, and each older one that is at most twice all of those."""
-    count = 2
+    """How many of the newest layers are worth merging: each is at most twice the size of those after it."""
+    count = 1
     while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
         count += 1
     return count

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.runtime import checkpoint
 from wakeline.schemas import TOPIC_MESSAGE, Columns
 from wakeline.sinks.append_table import AppendTable
 
@@ -35,7 +36,9 @@ class FolderTopic(AppendTable):
     def append_missing(self, messages: DataFrame) -> None:
         """Add the messages that the folder lacks, for batch jobs that are safe to run again."""
         self.recover()
-        self.append(messages.join(self.read(), ["seq", "ingest_ts"], "left_anti") if self.files.names() else messages)
+        missing = checkpoint(messages.join(self.read(), ["seq", "ingest_ts"], "left_anti").hint("rebalance"))
+        if not missing.isEmpty():
+            self.append(missing)
 
 
 def kafka_rows(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ LEAST_BATCHES = 3
 MOST_ROWS_PER_BATCH = 500_000_000
 
 # Steps that use the state store take all of a key's rows in a batch into one task, so their batches are small.
-STATE_STORE_BATCH_ROWS = 5_000_000
+STATE_STORE_BATCH_ROWS = 2_000_000
 
 _ROWS_PER_FILE = (5_000, 2_000_000)
 

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MICROS, latest_arrival
+from wakeline.functions.clock import LATENESS_SECONDS, MICROS, latest_arrival
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import dedup, gold
-from wakeline.operators.buffers import LATENESS_SECONDS
-from wakeline.operators.json_records import from_messages
+from wakeline.operators.json_records import PARSED_FIELDS, from_messages
 from wakeline.runtime import checkpoint
 from wakeline.schemas import ARRIVAL, DIMENSIONS, GOLD_POSITION, RECORD_FIELDS
 from wakeline.sinks.append_table import AppendTable
@@ -58,9 +57,10 @@ def _recent(rows: DataFrame, seconds: int) -> DataFrame:
     return rows.where(age < (seconds + LATENESS_SECONDS) * MICROS)
 
 
-def _position_reports(messages: DataFrame) -> DataFrame:
-    columns = [*ARRIVAL, "message_id", *dedup.REPORT, *gold.SCORED_FIELDS, "record_quality", "processed_timestamp"]
-    return from_messages(messages).where(is_position_report()).select(*columns)
+def _position_reports(messages: DataFrame, table: KeyedTable) -> DataFrame:
+    """The position reports among messages, with the fields that judging needs or the table stores."""
+    needed = {"message_id", "record_quality", *dedup.REPORT, *gold.SCORED_FIELDS, *table.version().columns}
+    return from_messages(messages).where(is_position_report()).select(*ARRIVAL, *sorted(needed & PARSED_FIELDS.keys()))
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class PositionJob:
 
     def __call__(self, batch: MicroBatch) -> None:
         """Handle a micro-batch. Reports of recent windows are remembered, to drop their copies in later ones."""
-        reports = _position_reports(batch.rows)
+        reports = _position_reports(batch.rows, self.table)
         remembered = [*ARRIVAL, *dedup.REPORT]
         seen = batch.restore("reports", like=reports.select(*remembered)).withColumn("is_new", F.lit(False))
         together = reports.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
@@ -88,7 +88,8 @@ class PositionJob:
 
     def load(self, messages: DataFrame) -> None:
         """Apply stored messages as one commit. Cut loads at multiples of 30 seconds, so that copies meet."""
-        firsts = dedup.first_per_key(_position_reports(messages), dedup.copy_group(), dedup.ARRIVAL_ORDER)
+        reports = _position_reports(messages, self.table)
+        firsts = dedup.first_per_key(reports, dedup.copy_group(), dedup.ARRIVAL_ORDER)
         _store(gold.judge_positions(firsts, self.threshold), self.table, self.skipped)
 
 

@@ -73,7 +73,7 @@ class ParserJob:
         rules = self.rules
         unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:
-            batch.append(self.dead_letter_output, letters)
+            batch.append(self.dead_letter_output, letters.hint("rebalance"))
         halves = pairing.halves_of(unmerged)
         buffers = _buffers_across_batches(batch, "halves", halves, pairing.half_buffers, rules.pair_limit_seconds)
         records = _with_merged(unmerged, buffers, rules)
