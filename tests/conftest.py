@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     """A session in a time zone far from UTC, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        # Test queries end before the JVM's slower, optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -50,6 +50,13 @@ def test_every_rule_at_its_limits(spark, inline_entries):
     assert_rows(result, [row | plain.validate(row, plain.code_sets(entries(LISTS))) for row in rows])
 
 
+def test_stored_records_can_be_validated_again(spark):
+    record = frame(spark, "ais_records", log([{"mmsi": VESSEL, "message_id": 19, "ship_type": 70}]))
+    stored = validate(record, CodeLists(frame(spark, "rule_enums", [])))
+    assert column(stored, "record_quality") == ["WARN"]
+    assert column(validate(stored, CodeLists.standard(spark)), "record_quality") == ["GOOD"]
+
+
 def test_entries_expand_or_are_skipped(spark):
     texts = ["1-3", "+2", "-1", "007", "2147483646-2147483647"]
     texts += ["9-8", "4 - 5", " 6", "3.0", "0x10", "2147483648", "5\n"]

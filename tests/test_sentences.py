@@ -21,7 +21,7 @@ POSITION_BITS = f"{1:06b}00{211000001:030b}{0:012b}{123:010b}0{2**28 - 900_000:0
 
 SNIPPETS = [
     *("\\", "\\\\", "\\r:9", "\\c:17", "c:-4", "c:99999999999999999999"),
-    *("s:", "s: Quay ", "és:x", "_c:1", "*", "*5", "*5A"),
+    *("s:", "s: Quay ", "és:x", "𝐀c:8", "_c:1", "*", "*5", "*5A"),
     *(",", ",,", "!AIV", "\0", " ", "\t", "\r\n", "\x1f", "\x7f"),
     *("\x85", "\xa0", "\u2003", "\u2007", "\u2028", "\u3000"),
     *("2", "+2", "-1", "2147483648", "٢", "1.0", "é", "🚢", "x" * 300),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import has_event_time
-from wakeline.functions.identifiers import comparable_text, has_valid_mmsi, imo_check_digit, is_valid_imo
+from wakeline.functions.identifiers import IMO_CHECK_DIGIT, IMO_IS_VALID, comparable_text, has_valid_mmsi
 from wakeline.operators.dedup import ARRIVAL_ORDER, last_per_key
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.registry import RegistryLookup, reception_time
@@ -23,13 +23,12 @@ _FIRST_CALL_SIGN_NODE = 10**10
 
 def audit_imo_numbers(records: DataFrame) -> DataFrame:
     """Each reported IMO number with its check digit, and how many reports and transmitters use it."""
-    number = F.col("imo_number")
     return (
         records.where("message_id = 5 AND imo_number > 0")
-        .groupBy(number)
+        .groupBy("imo_number")
         .agg(
-            imo_check_digit(number).alias("expected_digit"),
-            is_valid_imo(number).alias("is_valid"),
+            F.expr(IMO_CHECK_DIGIT).alias("expected_digit"),
+            F.expr(IMO_IS_VALID).alias("is_valid"),
             F.count("*").alias("report_count"),
             F.count_distinct("mmsi").alias("mmsi_count"),
         )
@@ -92,7 +91,7 @@ def identity_clusters(records: DataFrame, registry: DataFrame) -> DataFrame:
     sign_number = F.conv(F.concat(F.lit("1"), sign), 36, 10).cast("bigint")
     targets = F.array(
         "mmsi",
-        F.when((number >= 1_000_000) & is_valid_imo(number), number + _FIRST_IMO_NODE),
+        F.when((number >= 1_000_000) & F.expr(IMO_IS_VALID), number + _FIRST_IMO_NODE),
         F.when(sign.rlike(r"\A[A-Z0-9]{4,7}\z"), sign_number + _FIRST_CALL_SIGN_NODE),
     )
     edges = sightings.select(F.col("mmsi").alias("source"), F.explode(F.array_compact(targets)).alias("target"))

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 # The message types in which vessels report where they are.
 POSITION_TYPES = (1, 2, 3, 18, 19, 27)
 
-LARGEST_IMO_NUMBER = 9_999_999
+# SQL on a positive ``imo_number``: the last digit that it should have (null beyond seven digits), and whether it
+# does. Each quotient ends in the digit to be weighted; the digits before it only add multiples of ten.
+_WEIGHTED_DIGITS = " + ".join(f"{weight} * (imo_number DIV {10 ** (weight - 1)})" for weight in range(7, 1, -1))
+IMO_CHECK_DIGIT = f"IF(imo_number <= 9999999, CAST(({_WEIGHTED_DIGITS}) % 10 AS INT), NULL)"
+IMO_IS_VALID = f"({IMO_CHECK_DIGIT} <=> imo_number % 10)"
 
 
 def is_position_report() -> Column:
@@ -21,18 +25,6 @@ def has_valid_mmsi() -> Column:
     return F.col("mmsi").between(100_000_000, 999_999_999)
 
 
-def imo_check_digit(number: Column) -> Column:
-    """The last digit that a positive IMO number should have; null if it is longer than seven digits."""
-    # Each quotient ends in the digit to be weighted; the digits before it only add multiples of ten.
-    weighted = sum(F.call_function("div", number, F.lit(10 ** (weight - 1))) * weight for weight in range(2, 8))
-    return F.when(number <= LARGEST_IMO_NUMBER, (weighted % 10).cast("int"))
-
-
-def is_valid_imo(number: Column) -> Column:
-    """Whether a positive IMO number ends in its check digit."""
-    return (number <= LARGEST_IMO_NUMBER) & (imo_check_digit(number) == number % 10)
-
-
 def ascii_upper(text: Column) -> Column:
     """Turn a-z into capitals and leave every other letter, accented ones included, as it is."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

@@ -4,10 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space around a line: ASCII spacing controls and the Unicode separators, except the no-break spaces.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in range(0x3001)
-    if chr(code).isspace() and code not in (0x0085, 0x00A0, 0x2007, 0x202F)
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+    "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
 )
 # Padding around a single field: every character up to the space.
 FIELD_PADDING = "".join(map(chr, range(0x21)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wakeline.functions.identifiers import is_valid_imo
+from wakeline.functions.identifiers import IMO_IS_VALID
 from wakeline.operators.code_lists import CodeLists
 from wakeline.runtime import lookup_table, with_column_once
 
@@ -16,8 +16,8 @@ from wakeline.runtime import lookup_table, with_column_once
 class Check:
     """A violation that records of some ``types`` (default: all) have if the SQL condition ``fails`` is true.
 
-    Besides the record's fields, the condition can use ``imo_is_valid`` and the ``<field>_is_listed`` of the
-    coded fields. A condition that comes out null, as most do for a null field, passes.
+    Besides the record's fields, the condition can use the ``<field>_is_listed`` of the coded fields.
+    A condition that comes out null, as most do for a null field, passes.
     """
 
     violation: str
@@ -58,16 +58,16 @@ STANDARD_CHECKS = (
     Check("MANEUVER_ENUM", unlisted("maneuver_indicator"), _CLASS_A),
     Check("SOG_RANGE", _BAD_SPEED, (18,)),
     Check("TIMESTAMP_RANGE", outside("utc_second", 0, 63), (*_CLASS_A, 18)),
-    Check("IMO_CHECKSUM", "imo_number > 0 AND NOT imo_is_valid", (5,)),
+    Check("IMO_CHECKSUM", f"imo_number > 0 AND NOT {IMO_IS_VALID}", (5,)),
     Check("DRAUGHT_RANGE", outside("draught", 0, 25.5), (5,)),
     Check("SHIP_TYPE_ENUM", unlisted("ship_type") + " AND (message_id != 24 OR part_number = 1)", (5, 19, 24)),
 )
 
 
 def validate(records: DataFrame, code_lists: CodeLists, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """Add the array ``violations`` and a ``record_quality`` of GOOD, WARN or ERROR, to a table or a stream."""
+    """Set the array ``violations`` and a ``record_quality`` of GOOD, WARN or ERROR, on a table or a stream."""
+    records = records.drop("violations", "record_quality")
     prepared = code_lists.with_membership(records, _LISTED_FIELDS)
-    prepared = prepared.withColumn("imo_is_valid", is_valid_imo(F.col("imo_number")))
     listed = prepared.selectExpr(*records.columns, f"concat_ws(',', {', '.join(map(Check.sql, checks))}) AS violations")
     errors = ", ".join(f"'{check.violation}'" for check in checks if check.is_error)
     names = "split(violations, ',')"

@@ -66,8 +66,6 @@ class AppendTable:
             self._publish(commit, **json.loads(self.files.read_text(f"{_PENDING}/{commit}")))
 
     def _publish(self, commit: str, staging: str, replacing: Sequence[str]) -> None:
-        for name in replacing:
-            if self.files.exists(name):
-                self.files.move(name, f"{_REPLACED}/{commit}/{name.replace('/', ',')}")
+        self.files.move_all({name: f"{_REPLACED}/{commit}/{name.replace('/', ',')}" for name in replacing})
         self.files.merge(staging, "")
         self.files.move(f"{_PENDING}/{commit}", f"{_DONE}/{commit}")

@@ -1,10 +1,14 @@
 """Small metadata operations on whatever file system Spark reads and writes."""
 
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 8
+
 
 class Files:
     """The files under one root, addressed by paths relative to it."""
@@ -79,14 +83,26 @@ class Files:
         if not self._system.rename(self._path(name), destination):
             raise OSError(f"cannot move {self.url(name)} to {destination.toString()}")
 
+    def move_all(self, new_names: Mapping[str, str], target: "Files | None" = None) -> None:
+        """Rename many entries, several at a time. Those that an earlier attempt has moved are passed over."""
+
+        def move_if_there(name: str) -> None:
+            if self.exists(name):
+                self.move(name, new_names[name], target)
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move_if_there, new_names))
+
     def merge(self, folder: str, into: str, target: "Files | None" = None) -> None:
         """Move a folder's data into another: whole subfolders where they are new there, else file by file."""
-        for name in self.names(folder):
-            source, destination = f"{folder}/{name}", f"{into}/{name}".lstrip("/")
-            if "=" in name and (target or self).exists(destination):
-                self.merge(source, destination, target)
-            else:
-                self.move(source, destination, target)
+
+        def moves(source: str, destination: str) -> Iterator[tuple[str, str]]:
+            for name in self.names(source):
+                pair = f"{source}/{name}", f"{destination}/{name}".lstrip("/")
+                is_shared_partition = "=" in name and (target or self).exists(pair[1])
+                yield from moves(*pair) if is_shared_partition else [pair]
+
+        self.move_all(dict(moves(folder, into)), target)
 
     def scratch_name(self, prefix: str) -> str:
         """A name that nothing has yet, for a folder that this object may later ``discard``."""

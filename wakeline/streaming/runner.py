@@ -101,10 +101,12 @@ def run_batches(
     files = Files(stream.sparkSession, checkpoint)
 
     def run_one(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         with short_methods(rows.sparkSession), ThreadPoolExecutor() as writers:
             batch = MicroBatch(rows, number, files, writers)
             handle(batch)
             batch.finish()
+        log.info("Batch %s of the stream at %s took %.1f s.", number, checkpoint, time.monotonic() - started)
 
     run_query(stream.writeStream.outputMode(output_mode).foreachBatch(run_one), checkpoint, schedule)
 
