@@ -36,6 +36,7 @@ STATED = {
     monitoring.feed_gap_detection: monitoring_sql.SILENT_HOURS,
     monitoring.provider_overlap: monitoring_sql.PROVIDER_PAIRS,
     monitoring.station_reception_range: monitoring_sql.RECEPTION_RANGES,
+    monitoring.correct_station_clocks: monitoring_sql.CORRECTED_TIMES,
     vessels.imo_checksum_audit: vessels_sql.IMO_AUDIT,
     vessels.clean_fixes: vessels_sql.FIXES,
     vessels.vessel_static_history: vessels_sql.STATIC_VERSIONS,
@@ -47,6 +48,7 @@ STATED = {
     vessels.resample_tracks: vessels_sql.GRID_POSITIONS,
     vessels.harbour_calls: vessels_sql.CALLS,
     vessels.voyage_legs: vessels_sql.LEGS,
+    vessels.reported_eta_accuracy: vessels_sql.ARRIVAL_DELAYS,
     vessels.vessel_encounters: vessels_sql.ENCOUNTERS,
     vessels.traffic_density_grid: vessels_sql.DENSITY_GRID,
     vessels.fleet_daily_summary: vessels_sql.FLEET_DAYS,

@@ -58,3 +58,9 @@ def unit_vector(point: Column) -> list[Column]:
     """The point's x, y and z on the unit sphere, where neither the poles nor longitude 180 are special."""
     latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])
     return [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
+
+
+def point_toward(x: Column, y: Column, z: Column) -> Column:
+    """The point that a vector of any length is aimed at."""
+    latitude, longitude = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))

@@ -8,7 +8,7 @@ their spread its width, so a stray passage moves neither.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_KM, here, unit_vector
+from wakeline.functions.geo import EARTH_RADIUS_KM, here, point_toward, unit_vector
 from wakeline.runtime import checkpoint, lookup_table, with_column_once
 
 GATES = 19
@@ -86,17 +86,17 @@ def extract_lanes(passage_fixes: DataFrame, gates: int = GATES, least_passages:
         .where(F.col("passage_count") >= least_passages)
     )
     along, aside = F.col("angle") * F.col("gate") / (gates + 1), F.col("km")[1] / EARTH_RADIUS_KM
-    x, y, z = (
+    centre = (
         F.cos(aside) * (F.cos(along) * F.col("start")[axis] + F.sin(along) * F.col("ahead")[axis])
         + F.sin(aside) * F.col("port")[axis]
         for axis in range(3)
     )
-    return _with_frame(spreads).select(
+    placed = _with_frame(spreads).withColumn("centre", point_toward(*centre))
+    return placed.select(
         "from_harbour_id",
         "to_harbour_id",
         F.col("gate").cast("int").alias("point_no"),
-        F.degrees(F.atan2(z, F.hypot(x, y))).alias("latitude"),
-        F.degrees(F.atan2(y, x)).alias("longitude"),
+        "centre.*",
         (F.col("km")[2] - F.col("km")[0]).alias("width_km"),
         F.col("km")[1].alias("offset_km"),
         "passage_count",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import feed_health, stations
+from wakeline.analytics import calibration, feed_health, stations
 from wakeline.operators.validation import validate
 from wakeline.plans.shapes import stored_code_lists
 from wakeline.runtime import work_folder
@@ -86,3 +86,14 @@ def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long records take from reception to arrival, per topic and hour."""
     return feed_health.lag_percentiles(_records(spark, folder))
+
+
+def correct_station_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """A usable event time for every record, with wrong station clocks and units put right."""
+    corrected = calibration.with_corrected_times(_records(spark, folder))
+    return corrected.select("seq", "source_station", "received_timestamp", "event_ts", "time_source")
+
+
+def estimate_station_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each station seems to stand, judged by the vessels that it hears."""
+    return calibration.locate_stations(_records(spark, folder), read_table(spark, folder, "stations"))

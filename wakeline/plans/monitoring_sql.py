@@ -87,3 +87,20 @@ SELECT station_id, count(*) AS report_count, count(DISTINCT mmsi) AS mmsi_count,
        list(km ORDER BY km)[(95 * count(*) + 99) // 100] AS p95_km, max(km) AS max_km
 FROM ranges GROUP BY station_id
 """
+
+CORRECTED_TIMES = """
+WITH timed AS (
+    SELECT *, epoch_us(ingest_ts) // 1000000 AS t, t // 86400 AS day_number,
+           CASE WHEN received_timestamp BETWEEN t - 604800 AND t + 604800 THEN received_timestamp
+                WHEN received_timestamp // 1000 BETWEEN t - 604800 AND t + 604800 THEN received_timestamp // 1000
+           END AS stated
+    FROM ais_records),
+wrong AS (
+    SELECT source_station, day_number, quantile_disc(t - stated, [0.25, 0.5, 0.75]) AS lags
+    FROM timed GROUP BY source_station, day_number
+    HAVING count(stated) >= 10 AND abs(lags[2]) >= 30 AND lags[3] - lags[1] <= 5)
+SELECT seq, source_station, received_timestamp, to_timestamp(coalesce(stated + lags[2], stated, t)) AS event_ts,
+       CASE WHEN stated IS NULL THEN 'ARRIVAL' WHEN lags IS NOT NULL THEN 'SHIFTED'
+            WHEN stated != received_timestamp THEN 'MILLISECONDS' ELSE 'STATION' END AS time_source
+FROM timed LEFT JOIN wrong USING (source_station, day_number)
+"""

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import destinations, encounters, fixes, harbours, identity, simplify, tracks, traffic, untangle
+from wakeline.analytics import (
+    destinations,
+    encounters,
+    fixes,
+    harbours,
+    identity,
+    punctuality,
+    simplify,
+    tracks,
+    traffic,
+    untangle,
+)
 from wakeline.runtime import work_folder
 from wakeline.sources.replay import replay
 from wakeline.sources.tables import read_table
@@ -95,6 +106,11 @@ def voyage_legs(spark: SparkSession, folder: str) -> DataFrame:
     return harbours.legs(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
+def reported_eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How late or early each passage ended, against the arrival time that its crew last broadcast."""
+    return punctuality.arrival_delays(voyage_legs(spark, folder), _records(spark, folder))
+
+
 def harbour_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each harbour's importance in the network of passages."""
     return harbours.rank(voyage_legs(spark, folder), read_table(spark, folder, "harbours"))

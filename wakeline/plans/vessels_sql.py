@@ -122,6 +122,24 @@ WHERE from_harbour_id != to_harbour_id
 GROUP BY ALL
 """
 
+ARRIVAL_DELAYS = f"""
+WITH years AS (
+    SELECT *, year(make_timestamp(received_timestamp * 1000000)) + unnest([-1, 0, 1]) AS eta_year
+    FROM ais_records
+    WHERE message_id = 5 AND {EVENT_TIME} AND eta_hour BETWEEN 0 AND 23 AND eta_minute BETWEEN 0 AND 59),
+reports AS (
+    SELECT *, epoch_ms(try(make_timestamp(eta_year, eta_month, eta_day, eta_hour, eta_minute, 0))) // 1000 AS expected,
+           to_timestamp(received_timestamp) AS reported_ts
+    FROM years)
+SELECT legs.mmsi, departure_ts, arrival_ts, to_harbour_id, destination, reported_ts,
+       to_timestamp(expected) AS expected_ts, epoch_ms(arrival_ts) // 1000 - expected AS delay_seconds
+FROM ({LEGS}) legs
+LEFT JOIN reports
+     ON reports.mmsi = legs.mmsi AND expected IS NOT NULL AND reported_ts >= departure_ts AND reported_ts < arrival_ts
+QUALIFY row_number() OVER (PARTITION BY legs.mmsi, departure_ts
+    ORDER BY reported_ts DESC, ingest_ts DESC, seq DESC, abs(expected - received_timestamp), expected) = 1
+"""
+
 ENCOUNTERS = f"""
 WITH moving AS (SELECT *, epoch_ms(event_ts) // 1000 AS t FROM ({FIXES}) WHERE sog >= 1),
 contacts AS (
