@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.buffers import BufferRule, fill_buffers, idle_for, last_row
-from wakeline.schemas import DIMENSIONS, RECORD_FIELDS, typed
+from wakeline.schemas import DIMENSIONS, RECORD_FIELDS, columns_of, conform, typed
 
 PAIR_LIMIT_SECONDS = 300
 
@@ -44,7 +44,8 @@ def merged_records(buffers: DataFrame) -> DataFrame:
 
 def with_merged(records: DataFrame, merged: DataFrame) -> DataFrame:
     """All ``records`` and the ``merged`` ones, told apart by ``type24_joined``."""
-    return records.withColumn("type24_joined", F.lit(False)).unionByName(merged, allowMissingColumns=True)
+    unmerged = records.withColumn("type24_joined", F.lit(False))
+    return unmerged.union(conform(merged, columns_of(unmerged)))
 
 
 def pair(records: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:

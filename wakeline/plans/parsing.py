@@ -12,9 +12,9 @@ from wakeline.operators.screening import may_be_of_type, payload_bits, screen
 from wakeline.plans.shapes import joined
 from wakeline.runtime import work_folder
 from wakeline.schemas import DIMENSIONS
-from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
 from wakeline.sources.tables import read_spread, read_table
-from wakeline.streaming.runner import run_to_parquet
+from wakeline.streaming.backlog import stream_log
+from wakeline.streaming.parser import assemble_batch
 
 _MOTION = ("sog", "position_accuracy", "longitude", "latitude", "cog", "true_heading", "utc_second")
 
@@ -54,11 +54,9 @@ def assemble_fragments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_fragments_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The same messages from a stream, whose fragments wait between batches in the state store."""
-    work = work_folder(spark, "assembly")
-    raw = replay(read_table(spark, folder, "raw_lines"), f"{work}/feed", most_batch_rows=STATE_STORE_BATCH_ROWS)
-    messages = assembly.assemble(raw)
-    return run_to_parquet(_flat_messages(messages), f"{work}/messages", f"{work}/checkpoint")
+    """The same messages from a stream, whose fragments wait between batches in checkpointed state."""
+    raw, work = read_table(spark, folder, "raw_lines"), work_folder(spark, "assembly")
+    return _flat_messages(stream_log(raw, work, assembly.assemble, assemble_batch))
 
 
 def assemble_fragments_by_station(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,12 @@ from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import DIMENSIONS, columns_of
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import FolderTopic
-from wakeline.sources.replay import STATE_STORE_BATCH_ROWS, replay
+from wakeline.sources.replay import replay
 from wakeline.sources.tables import read_spread, read_table
+from wakeline.streaming.backlog import stream_log
 from wakeline.streaming.gold import RepeatFilterJob
-from wakeline.streaming.runner import run_batches, run_to_parquet
+from wakeline.streaming.parser import pair_batch
+from wakeline.streaming.runner import run_batches
 
 _STATIC_REPORT = (
     *("ingest_ts", "message_id", "mmsi", "repeat_indicator", "part_number"),
@@ -45,12 +47,9 @@ def pair_type24(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_type24_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows from a stream, whose halves wait between batches in the state store."""
-    work = work_folder(spark, "pairing")
-    log = _records(spark, folder).select("seq", *_STATIC_REPORT)
-    stream = replay(log, f"{work}/feed", most_batch_rows=STATE_STORE_BATCH_ROWS)
-    paired = pairing.pair(stream).select("seq", "type24_joined", *_STATIC_REPORT)
-    return run_to_parquet(paired, f"{work}/records", f"{work}/checkpoint")
+    """The same rows from a stream, whose halves wait between batches in checkpointed state."""
+    log, work = _records(spark, folder).select("seq", *_STATIC_REPORT), work_folder(spark, "pairing")
+    return stream_log(log, work, pairing.pair, pair_batch).select("seq", "type24_joined", *_STATIC_REPORT)
 
 
 def unpaired_type24_halves(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,6 @@ from wakeline.sinks.files import Files
 LEAST_BATCHES = 3
 MOST_ROWS_PER_BATCH = 500_000_000
 
-# Steps that use the state store take all of a key's rows in a batch into one task, so their batches are small.
-STATE_STORE_BATCH_ROWS = 2_000_000
-
 _ROWS_PER_FILE = (5_000, 2_000_000)
 
 
@@ -36,12 +33,10 @@ class FileFeed:
         return reader.parquet(self.pattern)
 
 
-def lay_out(
-    log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, most_batch_rows: int = MOST_ROWS_PER_BATCH
-) -> FileFeed:
+def lay_out(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES) -> FileFeed:
     """Write a log to a new ``folder`` as consecutive ranges of (``ingest_ts``, ``seq``), in ``batch=N`` folders."""
     spark, rows = log.sparkSession, log.count()
-    batches = max(least_batches, math.ceil(rows / most_batch_rows))
+    batches = max(least_batches, math.ceil(rows / MOST_ROWS_PER_BATCH))
     width = task_count(spark, math.ceil(rows / batches), *_ROWS_PER_FILE)
     ranges = log.repartitionByRange(batches * width, "ingest_ts", "seq")
     numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / width))
@@ -50,11 +45,9 @@ def lay_out(
     return FileFeed(f"{folder}/batch=*", columns_of(log), width)
 
 
-def replay(
-    log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, most_batch_rows: int = MOST_ROWS_PER_BATCH
-) -> DataFrame:
+def replay(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES) -> DataFrame:
     """A stream of all rows of ``log``, staged in the new ``folder``."""
-    return lay_out(log, folder, least_batches, most_batch_rows).stream(log.sparkSession)
+    return lay_out(log, folder, least_batches).stream(log.sparkSession)
 
 
 def _date_in_order(files: Files, batches: int) -> None:

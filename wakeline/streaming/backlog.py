@@ -1,0 +1,33 @@
+"""Stream a stored log through a buffering step, in the way that suits the size of its batches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from wakeline.schemas import columns_of
+from wakeline.sinks.append_table import AppendTable
+from wakeline.sources.replay import LEAST_BATCHES, replay
+from wakeline.streaming.runner import MicroBatch, run_batches, run_to_parquet
+
+# The state store hands all of a key's rows in a batch to one task, which is fine up to batches of this size.
+STATE_STORE_BATCH_ROWS = 2_000_000
+
+
+def stream_log(
+    log: DataFrame,
+    folder: str,
+    on_stream: Callable[[DataFrame], DataFrame],
+    on_batch: Callable[[MicroBatch], DataFrame],
+) -> DataFrame:
+    """Replay a log in arrival order, append what a step emits to an output in ``folder``, and return that.
+
+    The step is given in its two equivalent forms. ``on_stream`` keeps waiting rows in the state store and has
+    the lower latency; ``on_batch`` carries them in the checkpoint folder and splits hot keys of any size.
+    """
+    stream = replay(log, f"{folder}/feed")
+    emitted = on_stream(stream)
+    if log.count() <= LEAST_BATCHES * STATE_STORE_BATCH_ROWS:
+        return run_to_parquet(emitted, f"{folder}/output", f"{folder}/checkpoint")
+    output = AppendTable(log.sparkSession, f"{folder}/output", columns_of(emitted))
+    run_batches(stream, lambda batch: batch.append(output, on_batch(batch)), f"{folder}/checkpoint")
+    return output.read()

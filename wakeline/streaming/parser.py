@@ -45,6 +45,15 @@ def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIM
     return assembly.all_messages(lines, buffers)
 
 
+def _half_buffers(batch: MicroBatch, records: DataFrame, limit_seconds: int) -> DataFrame:
+    return _buffers_across_batches(batch, "halves", pairing.halves_of(records), pairing.half_buffers, limit_seconds)
+
+
+def pair_batch(batch: MicroBatch, limit_seconds: int = pairing.PAIR_LIMIT_SECONDS) -> DataFrame:
+    """A batch of records, and the merged records that it completes."""
+    return pairing.with_merged(batch.rows, pairing.merged_records(_half_buffers(batch, batch.rows, limit_seconds)))
+
+
 def _parse(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
     """Decode and validate messages once, and give the records and the dead letters among them."""
     kept = ["seq", "ingest_ts", "topic", "drop_reason", "IF(drop_reason IS NULL, NULL, lines) AS lines"]
@@ -74,9 +83,7 @@ class ParserJob:
         unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:
             batch.append(self.dead_letter_output, letters.hint("rebalance"))
-        halves = pairing.halves_of(unmerged)
-        buffers = _buffers_across_batches(batch, "halves", halves, pairing.half_buffers, rules.pair_limit_seconds)
-        records = _with_merged(unmerged, buffers, rules)
+        records = _with_merged(unmerged, _half_buffers(batch, unmerged, rules.pair_limit_seconds), rules)
         batch.append(self.table, records)
         if self.json_output:
             batch.append(self.json_output, json_records.to_messages(records))
