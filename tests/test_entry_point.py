@@ -1,16 +1,20 @@
-"""The maintenance jobs, started by name as from the command line."""
+"""Jobs and queries, started by name as from the command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.plain.sentences import encode
-from tests.support import VESSEL, column, frame, log, rows_of
+from tests.support import VESSEL, assert_rows, column, frame, instant, log, rows_of
 from wakeline import jobs
 from wakeline.operators.json_records import to_messages, with_camel_case_names
+from wakeline.plans import catalog, vessels_sql
 from wakeline.schemas import EXTRA_FIELDS, STORED_RECORD
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.archive import write_archive
+from wakeline.streaming.fleet import DarkGapJob, state_table
 from wakeline.streaming.gold import static_table
+from wakeline.streaming.monitors import DeadLetterMonitor, FloodMonitor, ThroughputMonitor
 from wakeline.streaming.router import RouteFolders
 
 
@@ -23,7 +27,7 @@ def run(spark, tmp_path):
         "WAKELINE_DRAIN": "true",
         "WAKELINE_RESTART_ATTEMPTS": "0",
     }
-    return lambda job: jobs.main([job], environment, spark)
+    return lambda job, **more: jobs.main([job], environment | more, spark)
 
 
 def test_backfill_replay_compact_and_archive_can_each_run_twice(spark, tmp_path, run):
@@ -41,6 +45,7 @@ def test_backfill_replay_compact_and_archive_can_each_run_twice(spark, tmp_path,
     archived = HourlyTable(spark, f"{tmp_path}/archived_records")
     assert archived.data_files().count() == 1
     assert column(with_camel_case_names(archived.read()), "receivedTimestamp") == [60, 61]
+    assert column(with_camel_case_names(archived.read()), "serialNumber") == [None, None]
     assert column(FolderTopic(spark, f"{tmp_path}/ais.parse.dlq").read(), "seq") == [2, 3]
     assert column(FolderTopic(spark, f"{tmp_path}/still_dead").read(), "seq") == [3]
 
@@ -51,13 +56,54 @@ def test_static_reports_are_enriched_routed_and_upserted(spark, tmp_path, run):
     records = frame(spark, STORED_RECORD | EXTRA_FIELDS, rows)
     FolderTopic(spark, f"{tmp_path}/ais.ingest").append(to_messages(records))
     frame(spark, "vessel_registry", [{"entry_id": 9, "mmsi": VESSEL}]).write.parquet(f"{tmp_path}/registry")
-    for job in ("enrich", "route", "upsert_static") * 2:
+    for job in ("enrich", "route", "upsert_static", "compact_gold") * 2:
         run(job)
     enriched = rows_of(RouteFolders(spark, f"{tmp_path}/subjects", with_details=True).read())
     assert [(row["route"], row["entry_id"]) for row in enriched] == [("ais.voyage", 9)] * 2
     assert column(static_table(spark, f"{tmp_path}/gold_static").read(), "vessel_name") == ["NEW"]
 
 
+def test_live_views_of_the_json_topic(spark, tmp_path, run):
+    report = {"message_id": 1, "mmsi": VESSEL, "latitude": 1.0, "longitude": 2.0, "source_topic": "coast"}
+    rows = log([report | {"received_timestamp": second} for second in (60, 60, 9000)])
+    FolderTopic(spark, f"{tmp_path}/ais.ingest").append(to_messages(frame(spark, STORED_RECORD | EXTRA_FIELDS, rows)))
+    for job in ("filter_repeats", "track_fleet", "watch_silences", "watch_floods"):
+        run(job)
+    assert column(spark.read.parquet(f"{tmp_path}/unique_reports"), "seq") == [1, 3]
+    (state,) = rows_of(state_table(spark, f"{tmp_path}/vessel_states").read())
+    (gap,) = rows_of(DarkGapJob(spark, f"{tmp_path}/dark_gaps").gaps())
+    (flood,) = rows_of(FloodMonitor(spark, f"{tmp_path}/floods").heavy_transmitters())
+    assert (state["event_ts"], gap["gap_seconds"], flood["estimated_count"]) == (instant(9000), 8940, 3)
+
+
+def test_monitors_of_the_raw_feed_follow_the_parsers_settings(spark, tmp_path, run, caplog):
+    # Made-up lines: one without its checksum, and noise.
+    (sentence,) = encode(f"{1:06b}00{VESSEL:030b}".ljust(168, "0"))
+    raw = log([{"topic": "ais-roaming", "raw_text": text} for text in (sentence[:-3], "noise")])
+    frame(spark, "raw_lines", raw).write.parquet(f"{tmp_path}/raw")
+    run("watch_throughput")
+    run("watch_rejections", WAKELINE_VERIFY_CHECKSUMS="false", WAKELINE_ALARM_PERCENT="49.5")
+    windows = ThroughputMonitor(spark, f"{tmp_path}/throughput").windows.read()
+    assert_rows(windows.select("line_count"), [{"line_count": 2}] * 5)
+    assert "ais-roaming have reached 50.0 %, mostly MALFORMED" in caplog.text
+    (hour,) = rows_of(DeadLetterMonitor(spark, f"{tmp_path}/rejections", alarm_percent=50).figures())
+    assert (hour["dead_letter_count"], hour["alarm"]) == (1, False)
+
+
+def test_a_query_stores_its_result_and_never_overwrites(spark, tmp_path, folder, sql):
+    arguments = ["imo_checksum_audit", folder, "--output", f"{tmp_path}/audit"]
+    catalog.main(arguments, spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/audit"), sql(vessels_sql.IMO_AUDIT))
+    with pytest.raises(AnalysisException, match="already exists"):
+        catalog.main(arguments, spark)
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["--help"])
+    assert set(catalog.QUERIES) <= set(capsys.readouterr().out.split())
+
+
 def test_a_missing_setting_is_named(spark):
     with pytest.raises(ValueError, match="WAKELINE_OUTPUT_FOLDER must be set"):
         jobs.main(["compact"], {}, spark)

@@ -37,6 +37,8 @@ STATED = {
     monitoring.provider_overlap: monitoring_sql.PROVIDER_PAIRS,
     monitoring.station_reception_range: monitoring_sql.RECEPTION_RANGES,
     monitoring.correct_station_clocks: monitoring_sql.CORRECTED_TIMES,
+    monitoring.station_outage_impact: monitoring_sql.SOLE_COVERAGE,
+    monitoring.watermark_delay_losses: monitoring_sql.LATE_RECORDS,
     vessels.imo_checksum_audit: vessels_sql.IMO_AUDIT,
     vessels.clean_fixes: vessels_sql.FIXES,
     vessels.vessel_static_history: vessels_sql.STATIC_VERSIONS,
@@ -54,6 +56,9 @@ STATED = {
     vessels.fleet_daily_summary: vessels_sql.FLEET_DAYS,
     vessels.weather_hourly: vessels_sql.HOURLY_WEATHER,
     vessels.match_destinations: vessels_sql.DESTINATION_HARBOURS,
+    vessels.harbour_occupancy: vessels_sql.HARBOUR_HOURS,
+    vessels.harbour_waiting_times: vessels_sql.WAITING_TIMES,
+    vessels.buoy_off_position_spells: vessels_sql.OFF_POSITION_SPELLS,
     models.track_anomaly_scores: models_sql.ANOMALY_SCORES,
 }
 

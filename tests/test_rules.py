@@ -122,6 +122,7 @@ def test_json_is_read_strictly(spark):
     values = ["1", "-0.5", "1.0", "1e2", "01", "2147483648", "9223372036854775808"]
     values += ["null", "true", "NaN", '"NaN"', '"1"', '""']
     values += ['"true"', "[]", "[1]", '["a", "b"]', '["a", null]', '["a", 1]', "[null]", '[["a"]]', "{}"]
+    values += ["false", "1e999", "-1e999", '"9V1"', '"a\\n1"', '["1", "true"]', '["a", false]', '"null"']
     values += ['{"asm_type": "meteo"}', '{"asm_type": 1}', '{"asm_type": null}']
     keys = ["messageId", "mmsi", "sog", "raimFlag", "vesselName", "violations", "asmData", "unknownKey"]
     typed = [f'{{"{key}": {value}, "cog": 3}}' for key in keys for value in values]

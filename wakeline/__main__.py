@@ -1,10 +1,6 @@
 """Run one job from the command line; see ``python -m wakeline --help``."""
 
-import logging
-
-from wakeline.jobs import main
+from wakeline.jobs import run_from_shell
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("wakeline").setLevel(logging.INFO)
-    main()
+    run_from_shell()

@@ -1,14 +1,17 @@
 """Receiving stations and their suppliers: quality, reach, and who delivers what first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.fixes import is_usable_position
-from wakeline.functions.clock import has_event_time, utc_date
+from wakeline.functions.clock import HOUR, has_event_time, period_number, utc_date
 from wakeline.functions.geo import distance_km, here
 from wakeline.functions.identifiers import is_position_report
+from wakeline.operators.assembly import assemble
 from wakeline.operators.dedup import ARRIVAL_ORDER, IDENTIFIED, REPORT, first_per_key
+from wakeline.operators.lines import with_tags
 from wakeline.operators.quantiles import exact_quantiles
+from wakeline.operators.screening import DROP_REASONS, screen
 from wakeline.operators.validation import STANDARD_CHECKS
 from wakeline.runtime import checkpoint, lookup_table
 
@@ -71,6 +74,43 @@ def reception_ranges(records: DataFrame, stations: DataFrame) -> DataFrame:
     return totals.join(quantiles, "station_id").select(*columns)
 
 
+def rejection_causes(raw: DataFrame) -> DataFrame:
+    """Per topic and station: its messages, how many were rejected for each reason, and the share of all those.
+
+    A message belongs to the station in the tag block of its first line; those without one form a null station.
+    """
+    by_reason = (F.count_if(F.col("drop_reason") == name).alias(f"{name.lower()}_count") for name in DROP_REASONS)
+    rate = (F.count("drop_reason") / F.count("*")).alias("rejection_rate")
+    judged = with_tags(screen(assemble(raw)), F.get("lines", 0))
+    return judged.groupBy("topic", "source_station").agg(F.count("*").alias("message_count"), *by_reason, rate)
+
+
+def _heard_alone(sightings: DataFrame, keys: list[Column | str], name: str) -> DataFrame:
+    """Per station, the number of distinct ``keys`` that no other station has."""
+    ends = sightings.groupBy(*keys).agg(F.min("source_station").alias("first"), F.max("source_station").alias("last"))
+    return ends.where("first = last").groupBy(F.col("first").alias("source_station")).agg(F.count("*").alias(name))
+
+
+def outage_impact(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """What would be lost without each station: the position reports and the vessel hours that it alone hears.
+
+    Copies from unnamed stations prove no second source, so they are left out.
+    """
+    heard = records.where(is_usable_position() & F.isnotnull("source_station"))
+    sightings = checkpoint(heard.select("source_station", *REPORT).distinct())
+    vessel_hour = ["mmsi", period_number(F.col("received_timestamp"), HOUR)]
+    figures = ["report_count", "sole_reports", "sole_vessel_hours"]
+    return (
+        sightings.groupBy("source_station")
+        .agg(F.count("*").alias("report_count"))
+        .join(_heard_alone(sightings, REPORT, "sole_reports"), "source_station", "left")
+        .join(_heard_alone(sightings, vessel_hour, "sole_vessel_hours"), "source_station", "left")
+        .join(_providers(stations), "source_station", "left")
+        .select("source_station", "provider", *figures)
+        .fillna(0, figures)
+    )
+
+
 def provider_overlap(records: DataFrame, stations: DataFrame) -> DataFrame:
     """For each ordered pair of suppliers: the position reports they share, and which delivered them first.
 

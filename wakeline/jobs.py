@@ -4,6 +4,7 @@ Topics are Kafka topics if brokers are set, and otherwise folders of the same na
 """
 
 import argparse
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
@@ -11,18 +12,21 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import routing
 from wakeline.operators.code_lists import CodeLists, read_rule_file
+from wakeline.operators.json_records import from_messages
 from wakeline.operators.registry import RegistryLookup
 from wakeline.runtime import build_session
-from wakeline.schemas import RAW_LINE, TABLES, ddl
+from wakeline.schemas import ARRIVAL, RAW_LINE, RECORD_FIELDS, TABLES, ddl
 from wakeline.settings import MEGABYTE, Settings
+from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, KafkaTopic, Topic
 from wakeline.sources import kafka
 from wakeline.sources.archive import read_archive
 from wakeline.sources.replay import FileFeed
-from wakeline.streaming import gold, parser
+from wakeline.streaming import fleet, gold, monitors, parser
 from wakeline.streaming.router import RouteFolders, RouterJob
 from wakeline.streaming.runner import run_batches
 
@@ -72,6 +76,10 @@ def _json_records(spark: SparkSession, settings: Settings) -> DataFrame:
     return FolderTopic(spark, settings.output(settings.ingest_topic)).stream()
 
 
+def _live_records(spark: SparkSession, settings: Settings) -> DataFrame:
+    return from_messages(_json_records(spark, settings)).where("NOT corrupt").select(*ARRIVAL, *RECORD_FIELDS)
+
+
 def _routed_records(spark: SparkSession, settings: Settings, routes: Sequence[str]) -> DataFrame:
     if settings.kafka_brokers:
         return _kafka_messages(spark, settings, routes)
@@ -117,6 +125,45 @@ def upsert_static(spark: SparkSession, settings: Settings) -> None:
     run_batches(messages, job, settings.checkpoint("upsert_static"), settings.schedule)
 
 
+def filter_repeats(spark: SparkSession, settings: Settings) -> None:
+    """Pass each position report on once in ten minutes, however many stations deliver it."""
+    job = gold.RepeatFilterJob(AppendTable(spark, settings.output("unique_reports"), ARRIVAL | RECORD_FIELDS))
+    reports = _live_records(spark, settings).where(is_position_report())
+    run_batches(reports, job, settings.checkpoint("filter_repeats"), settings.schedule)
+
+
+def track_fleet(spark: SparkSession, settings: Settings) -> None:
+    """Keep each vessel's newest position with its latest name, type and destination."""
+    path, checkpoint = settings.output("vessel_states"), settings.checkpoint("track_fleet")
+    fleet.track_vessel_states(_live_records(spark, settings), path, checkpoint, settings.schedule)
+
+
+def watch_silences(spark: SparkSession, settings: Settings) -> None:
+    """Keep the table of times in which vessels were silent for two hours or more."""
+    job = fleet.DarkGapJob(spark, settings.output("dark_gaps"))
+    run_batches(_live_records(spark, settings), job, settings.checkpoint("watch_silences"), settings.schedule)
+
+
+def watch_floods(spark: SparkSession, settings: Settings) -> None:
+    """Keep count of the transmitters that flood a topic."""
+    monitor = monitors.FloodMonitor(spark, settings.output("floods"))
+    run_batches(_live_records(spark, settings), monitor, settings.checkpoint("watch_floods"), settings.schedule)
+
+
+def watch_rejections(spark: SparkSession, settings: Settings) -> None:
+    """Keep each topic's hourly rate of dead letters, and log a warning while it is too high."""
+    parsing = settings.fragment_limit_seconds, settings.verify_checksums
+    monitor = monitors.DeadLetterMonitor(spark, settings.output("rejections"), settings.alarm_percent, *parsing)
+    run_batches(_raw_lines(spark, settings), monitor, settings.checkpoint("watch_rejections"), settings.schedule)
+
+
+def watch_throughput(spark: SparkSession, settings: Settings) -> None:
+    """Keep the rate and volume of each source topic in sliding windows."""
+    monitor = monitors.ThroughputMonitor(spark, settings.output("throughput"))
+    sizes = monitor.line_sizes(_raw_lines(spark, settings))
+    run_batches(sizes, monitor, settings.checkpoint("watch_throughput"), settings.schedule)
+
+
 def backfill(spark: SparkSession, settings: Settings) -> None:
     """Add the records and dead letters of the raw archive in the input folder."""
     raw = _of_topics(read_archive(spark, settings.required("input_folder")), settings.source_topics)
@@ -142,10 +189,16 @@ def archive(spark: SparkSession, settings: Settings) -> None:
     record_table(spark, settings).archive(cold, datetime.now(timezone.utc), timedelta(days=settings.retention_days))
 
 
-JOBS = {
-    job.__name__: job
-    for job in (parse, route, enrich, upsert_positions, upsert_static, backfill, replay, compact, archive)
-}
+def compact_gold(spark: SparkSession, settings: Settings) -> None:
+    """Merge the upserts of both gold tables, so that reading them is a plain scan. Stop their jobs first."""
+    gold.position_table(spark, settings.output("gold_positions")).compact()
+    gold.static_table(spark, settings.output("gold_static")).compact()
+
+
+_INGEST = (parse, route, enrich, upsert_positions, upsert_static, filter_repeats)
+_MONITORS = (track_fleet, watch_silences, watch_floods, watch_rejections, watch_throughput)
+_UPKEEP = (backfill, replay, compact, archive, compact_gold)
+JOBS = {job.__name__: job for job in (*_INGEST, *_MONITORS, *_UPKEEP)}
 
 
 def main(
@@ -164,3 +217,10 @@ def main(
     name = command.parse_args(arguments).job
     settings = Settings.from_environment(environment)
     JOBS[name](spark or build_session(f"wakeline-{name}"), settings)
+
+
+def run_from_shell() -> None:
+    """Run the job that the command line names, with its progress and warnings on standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wakeline").setLevel(logging.INFO)
+    main()

@@ -30,7 +30,7 @@ def fragments_of(lines: DataFrame) -> DataFrame:
     return lines.where("needs_assembly").select(*columns)
 
 
-def _raw_fragments(raw: DataFrame) -> DataFrame:
+def raw_fragments(raw: DataFrame) -> DataFrame:
     """The fragments among raw lines; plain single lines are passed over without being cleaned."""
     return fragments_of(sorted_out(raw.where(~F.col("raw_text").rlike(PLAIN_SINGLE))))
 
@@ -77,7 +77,7 @@ def all_messages(lines: DataFrame, buffers: DataFrame) -> DataFrame:
 
 def assemble(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """All messages in a table or stream of raw lines."""
-    fragments = _raw_fragments(raw)
+    fragments = raw_fragments(raw)
     buffers = fragment_buffers(fragments if raw.isStreaming else checkpoint(fragments), limit_seconds)
     return all_messages(sorted_out(raw), buffers)
 
@@ -88,7 +88,7 @@ def assemble_by_station(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECO
     The default key lets two vessels that use one sequence id at once mix their fragments;
     ``same_as_default`` shows which messages survive that.
     """
-    fragments = checkpoint(with_tags(_raw_fragments(raw), F.col("line")).drop("received_timestamp"))
+    fragments = checkpoint(with_tags(raw_fragments(raw), F.col("line")).drop("received_timestamp"))
     station = ["source_station"]
     separate = completed_messages(fragment_buffers(fragments, limit_seconds, station), station)
     shared = completed_messages(fragment_buffers(fragments, limit_seconds))
@@ -99,7 +99,7 @@ def assemble_by_station(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECO
 
 def unfinished_messages(raw: DataFrame, now: Column, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """The buffers that never became a message: EXPIRED by ``now``, or still PENDING."""
-    buffers = fragment_buffers(checkpoint(_raw_fragments(raw)), limit_seconds)
+    buffers = fragment_buffers(checkpoint(raw_fragments(raw)), limit_seconds)
     first, last = F.element_at("rows", 1), last_row()
     return buffers.where("NOT complete").select(
         first["seq"].alias("first_seq"),

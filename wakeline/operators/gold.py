@@ -12,6 +12,9 @@ from wakeline.operators.validation import outside
 
 SCORE_THRESHOLD = 0.7
 
+# A gold table has one row per vessel and event time.
+KEY = ["mmsi", "event_ts"]
+
 # The fields that make a position report complete, each with its code for "unavailable" if it has one.
 SCORED_FIELDS: Mapping[str, float | None] = {
     "latitude": None,

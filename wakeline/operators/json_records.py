@@ -15,6 +15,11 @@ _SPECIAL_KEYS = {
     "asm_type": "asmData.asm_type",
 }
 
+# Fields that consumers' schemas declare, but that no message type is decoded into.
+_RESERVED_FIELDS = ("communication_state", "unit_model_code", "serial_number")
+
+_PUBLISHED_FIELDS = RECORD_FIELDS | EXTRA_FIELDS | DERIVED_FIELDS
+
 PARSED_FIELDS: Columns = (
     RECORD_FIELDS
     | {name: kind for name, kind in DERIVED_FIELDS.items() if name != "asm_data_json"}
@@ -28,12 +33,19 @@ def json_key(column: str) -> str:
     return _SPECIAL_KEYS.get(column, head + "".join(word.capitalize() for word in rest))
 
 
+# Every top-level key that a producer may send, with its type.
+DECLARED_KEYS: Columns = {
+    json_key(name): kind
+    for name, kind in (_PUBLISHED_FIELDS | {"asm_data": "variant", "processed_timestamp": "bigint"}).items()
+}
+
 _RECORD = StrictObject({json_key(name): kind for name, kind in PARSED_FIELDS.items()})
 
 
 def with_camel_case_names(records: DataFrame) -> DataFrame:
     """Stored records with their fields under the JSON keys, for SQL that was written against those names."""
-    return records.withColumnsRenamed({name: json_key(name) for name in RECORD_FIELDS | DERIVED_FIELDS})
+    renamed = records.withColumnsRenamed({name: json_key(name) for name in RECORD_FIELDS | DERIVED_FIELDS})
+    return renamed.selectExpr("*", *(f"CAST(NULL AS INT) AS {json_key(name)}" for name in _RESERVED_FIELDS))
 
 
 def to_messages(records: DataFrame) -> DataFrame:
@@ -41,7 +53,7 @@ def to_messages(records: DataFrame) -> DataFrame:
 
     Null fields are left out, but nulls inside ``asmData`` stay, so that every weather report has all keys.
     """
-    values = {name: name for name in RECORD_FIELDS | EXTRA_FIELDS | DERIVED_FIELDS}
+    values = {name: name for name in _PUBLISHED_FIELDS}
     values |= {"type24_joined": "IF(type24_joined, true, NULL)", "asm_data": "parse_json(asm_data_json)"}
     members = ", ".join(f"'{json_key(name)}', {value}" for name, value in values.items())
     return records.selectExpr(

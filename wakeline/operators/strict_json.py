@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.runtime import with_column_once
 from wakeline.schemas import Columns, ddl
 
-_OPTIONS = {
+JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
@@ -32,7 +32,7 @@ class StrictObject:
         schema = f"`enclosed values` array<struct<{ddl(self._read_types())}, `end mark` bigint>>, unparsed string"
         values = F.col("envelope")["enclosed values"]
         is_single = F.isnull("envelope.unparsed") & (F.size(values) == 2) & (F.get(values, 1)["end mark"] == mark)
-        opened = messages.withColumn("envelope", F.from_json(enclosed, schema, _OPTIONS))
+        opened = messages.withColumn("envelope", F.from_json(enclosed, schema, JSON_OPTIONS))
         single = with_column_once(opened, "parsed", F.when(is_single, F.get(values, 0))).drop("envelope")
         return with_column_once(single, "parsed", F.expr(f"IF({self._texts_fit()}, parsed, NULL)"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import calibration, feed_health, stations
+from wakeline.analytics import audits, calibration, feed_health, stations, tuning
 from wakeline.operators.validation import validate
 from wakeline.plans.shapes import stored_code_lists
 from wakeline.runtime import work_folder
@@ -97,3 +97,54 @@ def correct_station_clocks(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_station_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Where each station seems to stand, judged by the vessels that it hears."""
     return calibration.locate_stations(_records(spark, folder), read_table(spark, folder, "stations"))
+
+
+def station_rejection_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each station's messages become dead letters.
+
+    The dead-letter alarm names a topic and an hour; this names the receivers to look at, and what is wrong with
+    their lines. One row per topic and station.
+    """
+    return stations.rejection_causes(read_spread(spark, folder, "raw_lines"))
+
+
+def station_outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports and vessel hours that only one station hears.
+
+    One row per station, to decide which need a backup and which could be given up without a loss.
+    """
+    return stations.outage_impact(_records(spark, folder), read_table(spark, folder, "stations"))
+
+
+def fragment_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many multi-line messages survive under several time limits for fragments.
+
+    The whole log is assembled once per limit. One row per topic and limit, for choosing the parser's setting.
+    """
+    return tuning.fragment_limit_outcomes(read_spread(spark, folder, "raw_lines"))
+
+
+def watermark_delay_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records a consumer would drop as late under several watermark delays.
+
+    One row per topic and delay, for weighing the state that a stream keeps against the satellite data it loses.
+    """
+    return tuning.watermark_losses(_records(spark, folder))
+
+
+def ingest_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys and kinds of value in the JSON topic, compared with the declared record.
+
+    One row per key and kind, with its first and last arrival, which dates a producer's change.
+    """
+    return audits.schema_drift(read_spread(spark, folder, "ingest_feed"))
+
+
+def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What the gold job makes of every JSON message, by hour.
+
+    The outcomes add up to the hour's messages, which explains why the table has fewer rows than the topic.
+    No table is changed, so it also serves as a dry run of a load.
+    """
+    messages, stored = read_spread(spark, folder, "ingest_feed"), read_table(spark, folder, "gold_positions")
+    return audits.reconcile_gold(messages, stored)

@@ -104,3 +104,29 @@ SELECT seq, source_station, received_timestamp, to_timestamp(coalesce(stated + l
             WHEN stated != received_timestamp THEN 'MILLISECONDS' ELSE 'STATION' END AS time_source
 FROM timed LEFT JOIN wrong USING (source_station, day_number)
 """
+
+SOLE_COVERAGE = f"""
+WITH sightings AS (
+    SELECT *, count(*) OVER (PARTITION BY mmsi, received_timestamp) AS report_stations,
+           count(DISTINCT source_station) OVER (PARTITION BY mmsi, received_timestamp // 3600) AS hour_stations
+    FROM (SELECT DISTINCT source_station, mmsi, received_timestamp
+          FROM ais_records WHERE {USABLE_POSITION} AND source_station IS NOT NULL))
+SELECT source_station, provider, count(*) AS report_count, count(*) FILTER (report_stations = 1) AS sole_reports,
+       count(DISTINCT (mmsi, received_timestamp // 3600)) FILTER (hour_stations = 1) AS sole_vessel_hours
+FROM sightings LEFT JOIN stations ON station_id = source_station
+GROUP BY ALL
+"""
+
+LATE_RECORDS = f"""
+WITH timed AS (
+    SELECT source_topic, received_timestamp, epoch_us(ingest_ts) // 1000000 AS arrival
+    FROM ais_records WHERE source_topic IS NOT NULL AND {EVENT_TIME}),
+trailing_by AS (
+    SELECT source_topic, max(least(received_timestamp, arrival)) OVER w - received_timestamp AS behind
+    FROM timed
+    WINDOW w AS (PARTITION BY source_topic ORDER BY arrival // 60 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT source_topic, delay_seconds, count(*) FILTER (behind > delay_seconds) AS late_count, count(*) AS record_count,
+       late_count / record_count AS late_share
+FROM (SELECT *, unnest([30, 600, 3600, 21600, 86400]) AS delay_seconds FROM trailing_by)
+GROUP BY source_topic, delay_seconds
+"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics import (
+    buoys,
+    congestion,
     destinations,
     encounters,
     fixes,
@@ -111,6 +113,23 @@ def reported_eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return punctuality.arrival_delays(voyage_legs(spark, folder), _records(spark, folder))
 
 
+def harbour_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vessels each harbour holds, hour by hour.
+
+    One row per harbour and hour in which a call began or ended, with the count before that hour and its peak.
+    """
+    return congestion.occupancy(harbour_calls(spark, folder))
+
+
+def harbour_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long arriving vessels lie still outside each harbour, the usual measure of its congestion.
+
+    One row per harbour and day of arrival.
+    """
+    passages = harbours.passage_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
+    return congestion.waiting_times(passages)
+
+
 def harbour_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each harbour's importance in the network of passages."""
     return harbours.rank(voyage_legs(spark, folder), read_table(spark, folder, "harbours"))
@@ -144,3 +163,8 @@ def fleet_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 def weather_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly observations from the weather that transmitters broadcast."""
     return traffic.hourly_weather(_records(spark, folder))
+
+
+def buoy_off_position_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When buoys and beacons reported that they were off position, and how far they had drifted."""
+    return buoys.off_position_spells(_records(spark, folder))

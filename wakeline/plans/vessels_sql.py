@@ -246,3 +246,57 @@ WHERE nullif(trim({_capitals("reported_value")}, ' '), '') != nullif(trim({_capi
 UNION ALL
 SELECT mmsi, 'UNREGISTERED', seq, NULL, NULL, NULL FROM latest WHERE entry_id IS NULL
 """
+
+HARBOUR_HOURS = f"""
+WITH {_CALLS},
+moves AS (
+    SELECT *, to_timestamp(epoch_ms(moved_ts) // 3600000 * 3600) AS hour_start
+    FROM (SELECT harbour_id, unnest([arrival_ts, departure_ts]) AS moved_ts, unnest([true, false]) AS arrives
+          FROM calls)),
+counted AS (
+    SELECT *,
+           (SELECT count(*) FROM calls WHERE harbour_id = moves.harbour_id
+            AND arrival_ts < hour_start AND departure_ts >= hour_start) AS vessels_before,
+           (SELECT count(*) FROM calls WHERE harbour_id = moves.harbour_id
+            AND arrival_ts <= moved_ts AND departure_ts > moved_ts) AS vessels_after
+    FROM moves)
+SELECT harbour_id, hour_start, count(*) FILTER (arrives) AS arrivals, count(*) FILTER (NOT arrives) AS departures,
+       vessels_before, greatest(vessels_before, max(vessels_after)) AS peak_vessels
+FROM counted
+GROUP BY harbour_id, hour_start, vessels_before
+"""
+
+WAITING_TIMES = f"""
+WITH {_STEPS},
+under_way AS (
+    SELECT legs.mmsi, arrival_ts, to_harbour_id, sog, seconds,
+           {great_circle_km("steps.", "goal.")} AS km_to_go, {great_circle_km("steps.", "origin.")} AS km_gone
+    FROM ({LEGS}) AS legs
+    JOIN steps ON steps.mmsi = legs.mmsi AND event_ts > departure_ts AND event_ts < arrival_ts
+    JOIN harbours AS origin ON origin.harbour_id = from_harbour_id
+    JOIN harbours AS goal ON goal.harbour_id = to_harbour_id),
+passages AS (
+    SELECT mmsi, arrival_ts, to_harbour_id,
+           sum(if(sog < 0.5 AND seconds < 1800 AND km_to_go <= 30 AND km_to_go < km_gone, seconds, 0)) AS waited
+    FROM under_way GROUP BY ALL)
+SELECT to_harbour_id AS harbour_id, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS arrival_date,
+       count(*) AS passage_count, count(*) FILTER (waited > 0) AS waiting_count,
+       avg(waited) AS mean_wait_seconds, CAST(max(waited) AS BIGINT) AS max_wait_seconds
+FROM passages GROUP BY ALL
+"""
+
+OFF_POSITION_SPELLS = f"""
+WITH reports AS (
+    SELECT mmsi, received_timestamp AS t, off_position, struct_pack(latitude, longitude) AS place
+    FROM ais_records
+    WHERE message_id = 21 AND off_position IS NOT NULL AND {VALID_MMSI} AND {_ON_GLOBE} AND {EVENT_TIME}
+    QUALIFY row_number() OVER (PARTITION BY mmsi, received_timestamp ORDER BY ingest_ts, seq) = 1),
+spells AS (
+    SELECT mmsi, min(t) FILTER (off_position) AS since, max(t) AS until, count(*) FILTER (off_position) AS report_count,
+           any_value(place) FILTER (NOT off_position) AS moored, arg_max(place, t) AS adrift
+    FROM (SELECT *, sum(if(off_position, 0, 1)) OVER (PARTITION BY mmsi ORDER BY t) AS moorings FROM reports)
+    GROUP BY mmsi, moorings)
+SELECT mmsi, to_timestamp(since) AS start_ts, to_timestamp(until) AS end_ts, report_count,
+       {great_circle_km("moored.", "adrift.")} AS drift_km
+FROM spells WHERE report_count > 0
+"""

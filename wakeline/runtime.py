@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +50,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def short_methods(spark: SparkSession) -> Iterator[None]:
-    """Keep generated methods short enough to be compiled while an action runs, in a session built elsewhere."""
-    setting, limit = _METHOD_LIMIT
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, limit)
+def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated methods short enough to be compiled while an action runs, in a session built elsewhere."""
+    return _session_setting(spark, *_METHOD_LIMIT)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a write into many folders use all cores even for few bytes, since its cost is then per file."""
+    return _session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

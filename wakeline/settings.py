@@ -8,6 +8,7 @@ from wakeline.operators.assembly import FRAGMENT_LIMIT_SECONDS
 from wakeline.operators.gold import SCORE_THRESHOLD
 from wakeline.operators.pairing import PAIR_LIMIT_SECONDS
 from wakeline.sinks.hourly import RETENTION, TARGET_FILE_BYTES
+from wakeline.streaming.monitors import ALARM_PERCENT
 from wakeline.streaming.runner import Schedule
 
 PREFIX = "WAKELINE_"
@@ -45,6 +46,7 @@ class Settings:
     pair_limit_seconds: int = PAIR_LIMIT_SECONDS
     verify_checksums: bool = True
     score_threshold: float = SCORE_THRESHOLD
+    alarm_percent: float = ALARM_PERCENT
 
     drain: bool = False
     checkpoint_interval_seconds: float = 60

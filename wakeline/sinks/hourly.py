@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, FIRST_SECOND, HOUR, LAST_SECOND, period_number, utc_date
-from wakeline.runtime import lookup_table
+from wakeline.runtime import lookup_table, small_tasks
 from wakeline.schemas import STORED_RECORD, Columns, ddl
 from wakeline.sinks.append_table import AppendTable
 
@@ -53,7 +53,13 @@ class HourlyTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, columns: Columns = STORED_RECORD) -> None:
         super().__init__(spark, path, columns | dict.fromkeys(LEVELS, "string"), LEVELS)
 
+    def append(self, rows: DataFrame, commit: str | None = None) -> None:
+        """Add records to the folders of their hours, unless a commit of this name has been made before."""
+        with small_tasks(rows.sparkSession):
+            super().append(rows, commit)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
+        """The records with their folder columns, shuffled by hour; adaptive execution splits a busy hour."""
         return super().arrange(with_hour(rows))
 
     def append_missing(self, records: DataFrame) -> None:

@@ -8,7 +8,7 @@ from wakeline.functions.clock import HOUR, period_number
 from wakeline.functions.geo import distance_km
 from wakeline.functions.identifiers import has_valid_mmsi
 from wakeline.runtime import checkpoint
-from wakeline.schemas import columns_of
+from wakeline.schemas import RECORD_FIELDS
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
 
@@ -16,6 +16,8 @@ DARK_SECONDS = 2 * HOUR
 
 STATE_FIELDS = ("vessel_name", "ship_type", "destination")
 
+_MOTION = ("latitude", "longitude", "sog", "cog")
+_STATE = {"mmsi": "bigint", "event_ts": "timestamp"} | {name: RECORD_FIELDS[name] for name in (*_MOTION, *STATE_FIELDS)}
 _FIX = "struct<second: bigint, ingest_ts: timestamp, seq: bigint, latitude: double, longitude: double>"
 
 
@@ -48,18 +50,22 @@ def vessel_states(records: DataFrame) -> DataFrame:
         .selectExpr(
             "mmsi",
             "timestamp_seconds(fix.second) AS event_ts",
-            *(f"fix.{name}" for name in ("latitude", "longitude", "sog", "cog")),
+            *(f"fix.{name}" for name in _MOTION),
             *STATE_FIELDS,
         )
     )
 
 
+def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table with one row of ``vessel_states`` per vessel."""
+    return KeyedTable(spark, path, _STATE, ["mmsi"])
+
+
 def track_vessel_states(
     records: DataFrame, path: str, checkpoint_folder: str, schedule: Schedule = Schedule()
 ) -> KeyedTable:
     """Keep a table of ``vessel_states`` up to date from a stream; each batch writes only the vessels it heard."""
-    states = vessel_states(records)
-    table = KeyedTable(records.sparkSession, path, columns_of(states), ["mmsi"])
+    states, table = vessel_states(records), state_table(records.sparkSession, path)
     run_batches(states, lambda batch: _store_states(batch, table), checkpoint_folder, schedule, output_mode="update")
     return table
 

@@ -17,7 +17,6 @@ from wakeline.streaming.runner import MicroBatch
 
 MMSI_GROUPS = 8
 
-_KEY = ["mmsi", "event_ts"]
 _STATIC_FIELDS = (
     "message_id",
     "imo_number",
@@ -38,12 +37,12 @@ _SKIPPED = ARRIVAL | {"message_id": "int", "mmsi": "bigint", "received_timestamp
 
 def position_table(spark: SparkSession, path: str, mmsi_groups: int = MMSI_GROUPS) -> KeyedTable:
     """Positions by vessel and event time. A row is replaced unless it arrived later than its replacement."""
-    return KeyedTable(spark, path, GOLD_POSITION, _KEY, ["updated_ts"], mmsi_groups)
+    return KeyedTable(spark, path, GOLD_POSITION, gold.KEY, ["updated_ts"], mmsi_groups)
 
 
 def static_table(spark: SparkSession, path: str, mmsi_groups: int = MMSI_GROUPS) -> KeyedTable:
     """Static and voyage reports by vessel and event time. The last to arrive wins, in any order of loads."""
-    return KeyedTable(spark, path, _STATIC, _KEY, ["updated_ts", "seq"], mmsi_groups)
+    return KeyedTable(spark, path, _STATIC, gold.KEY, ["updated_ts", "seq"], mmsi_groups)
 
 
 def skip_log(spark: SparkSession, path: str) -> AppendTable:

@@ -4,16 +4,21 @@ Each job reduces its batch to a few counts, adds the stored counts of the keys t
 the sums. A late row therefore corrects its own period, and a replayed batch is not counted twice.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, MINUTE, period_number, period_start
+from wakeline.operators.assembly import FRAGMENT_LIMIT_SECONDS
 from wakeline.operators.screening import DROP_REASONS, screen
 from wakeline.runtime import checkpoint
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.parser import assemble_batch
 from wakeline.streaming.runner import MicroBatch
 
+log = logging.getLogger(__name__)
+
 ALARM_PERCENT = 1
 WINDOW_SECONDS = 300
 
@@ -29,31 +34,52 @@ def _with_stored(counts: DataFrame, stored: DataFrame, keys: list[str]) -> DataF
 
 
 class DeadLetterMonitor:
-    """Handles micro-batches of raw lines, counting messages and rejections per topic and hour."""
+    """Handles micro-batches of raw lines, counting messages and rejections per topic and hour.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Give it the parser's time limit and checksum setting, so that it rejects what the parser rejects. A batch
+    that leaves an hour with more than ``alarm_percent`` dead letters logs a warning.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        alarm_percent: float = ALARM_PERCENT,
+        fragment_limit_seconds: int = FRAGMENT_LIMIT_SECONDS,
+        verify_checksums: bool = True,
+    ) -> None:
         keys = {"topic": "string", "hour_start": "timestamp"}
         self._table = KeyedTable(spark, path, keys | dict.fromkeys(["message_count", *DROP_REASONS], "bigint"), keys)
+        self._alarm_percent = alarm_percent
+        self._fragment_limit_seconds = fragment_limit_seconds
+        self._verify_checksums = verify_checksums
 
     def __call__(self, batch: MicroBatch) -> None:
-        messages = assemble_batch(batch)
-        hours = screen(messages).groupBy("topic", period_start("ingest_ts", HOUR).alias("hour_start"))
+        judged = screen(assemble_batch(batch, self._fragment_limit_seconds), self._verify_checksums)
+        hours = judged.groupBy("topic", period_start("ingest_ts", HOUR).alias("hour_start"))
         rejections = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
         counts = checkpoint(hours.agg(F.count("*").alias("message_count"), *rejections))
-        self._table.upsert(_with_stored(counts, self._table.read(), self._table.keys), batch.identity)
+        totals = checkpoint(_with_stored(counts, self._table.read(), self._table.keys))
+        self._table.upsert(totals, batch.identity)
+        if worst := self._with_rates(totals).where("alarm").orderBy(F.desc("dead_letter_rate")).first():
+            percent = 100 * worst.dead_letter_rate
+            log.warning("Dead letters on %s have reached %.1f %%, mostly %s.", worst.topic, percent, worst.top_reason)
+
+    def figures(self) -> DataFrame:
+        """The hourly figures so far, each with whether it raises the ``alarm``."""
+        return self._with_rates(self._table.read())
 
-    def figures(self, alarm_percent: float = ALARM_PERCENT) -> DataFrame:
-        """The hourly figures so far, with an ``alarm`` where more than ``alarm_percent`` were dead letters."""
+    def _with_rates(self, counts: DataFrame) -> DataFrame:
         rejected = sum(map(F.col, DROP_REASONS))
         ranked = (F.struct((-F.col(name)).alias("rank"), F.lit(name).alias("name")) for name in DROP_REASONS)
         commonest = F.least(*ranked)
-        return self._table.read().select(
+        return counts.select(
             "topic",
             "hour_start",
             "message_count",
             rejected.alias("dead_letter_count"),
             (rejected / F.col("message_count")).alias("dead_letter_rate"),
-            (100 * rejected > alarm_percent * F.col("message_count")).alias("alarm"),
+            (100 * rejected > self._alarm_percent * F.col("message_count")).alias("alarm"),
             F.when(rejected > 0, commonest["name"]).alias("top_reason"),
         )
 
