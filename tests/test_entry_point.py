@@ -1,5 +1,7 @@
 """Jobs and queries, started by name as from the command line."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,7 +12,8 @@ from wakeline.operators.json_records import to_messages, with_camel_case_names
 from wakeline.plans import catalog, vessels_sql
 from wakeline.schemas import EXTRA_FIELDS, STORED_RECORD
 from wakeline.sinks.hourly import HourlyTable
-from wakeline.sinks.topics import FolderTopic
+from wakeline.sinks.topics import FolderTopic, kafka_rows
+from wakeline.sources import kafka
 from wakeline.sources.archive import write_archive
 from wakeline.streaming.fleet import DarkGapJob, state_table
 from wakeline.streaming.gold import static_table
@@ -50,6 +53,16 @@ def test_backfill_replay_compact_and_archive_can_each_run_twice(spark, tmp_path,
     assert column(FolderTopic(spark, f"{tmp_path}/still_dead").read(), "seq") == [3]
 
 
+def test_replay_takes_each_letter_in_kafka_once(spark, tmp_path, run, monkeypatch):
+    # A made-up letter, delivered twice by a stand-in for the broker.
+    letter = {"topic": "coast", "lines": encode(f"{1:06b}00{VESSEL:030b}".ljust(168, "0"))}
+    sent = kafka_rows(frame(spark, "ingest_feed", log([{"body": json.dumps(letter)}]) * 2))
+    delivered = sent.selectExpr("*", "'ais.parse.dlq' AS topic", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    monkeypatch.setattr(kafka, "read_retained", lambda *_: delivered)
+    run("replay", WAKELINE_KAFKA_BROKERS="broker.invalid:9092")
+    assert column(HourlyTable(spark, f"{tmp_path}/records").read(), "mmsi") == [VESSEL]
+
+
 def test_static_reports_are_enriched_routed_and_upserted(spark, tmp_path, run):
     report = {"message_id": 5, "mmsi": VESSEL, "received_timestamp": 60}
     rows = log([report | {"vessel_name": name} for name in ("OLD", "NEW")])

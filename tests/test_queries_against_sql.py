@@ -59,6 +59,8 @@ STATED = {
     vessels.harbour_occupancy: vessels_sql.HARBOUR_HOURS,
     vessels.harbour_waiting_times: vessels_sql.WAITING_TIMES,
     vessels.buoy_off_position_spells: vessels_sql.OFF_POSITION_SPELLS,
+    vessels.vessel_identity_consensus: vessels_sql.IDENTITY_VOTES,
+    vessels.dark_gap_causes: vessels_sql.GAP_CAUSES,
     models.track_anomaly_scores: models_sql.ANOMALY_SCORES,
 }
 

@@ -144,6 +144,18 @@ def test_upserts_replace_whole_rows_unless_the_stored_one_is_newer(spark, tmp_pa
     assert {row["mmsi"]: row["change_type"] for row in rows_of(table.changes(1))} == {2: "update", 4: "insert"}
 
 
+def test_changes_pick_out_a_small_commits_keys_before_any_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), STATE, ["mmsi"])
+    table.create(states(spark, (1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
+    table.upsert(states(spark, (1, 0, "a"), (2, 0, "renamed")))
+    table.add_columns({"flag": "string"})
+    table.compact()
+    assert [len(names(table.changes(number))) for number in range(4)] == [3, 1, 0, 0]
+    table.changes(1).explain()
+    below_shuffle = capsys.readouterr().out.split("Union")[1]
+    assert "LeftSemi" in below_shuffle.split("FileScan")[0]
+
+
 def test_unfinished_and_repeated_commits_leave_no_trace(spark, tmp_path, crash):
     table = KeyedTable(spark, str(tmp_path), STATE, ["mmsi"])
     crash(lambda: table.upsert(states(spark, (9, 0, "unfinished")), ("stream", 0)), at_move=1)

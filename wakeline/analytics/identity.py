@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import has_event_time
 from wakeline.functions.identifiers import IMO_CHECK_DIGIT, IMO_IS_VALID, comparable_text, has_valid_mmsi
-from wakeline.operators.dedup import ARRIVAL_ORDER, last_per_key
+from wakeline.operators.dedup import ARRIVAL_ORDER, REPORT, last_per_key
 from wakeline.operators.graphs import connected_components
 from wakeline.operators.registry import RegistryLookup, reception_time
 from wakeline.operators.timeline import number_runs
@@ -56,6 +56,31 @@ def static_history(records: DataFrame) -> DataFrame:
     )
 
 
+def consensus(records: DataFrame) -> DataFrame:
+    """Per vessel and identity field, the ``value`` that most of its reports state, and their ``agreement``.
+
+    Copies of a report have one vote, blanks and zeros have none, and a tie goes to the value that arrived last.
+    """
+    texts = (F.nullif(comparable_text(F.col(name)), F.lit("")).alias(name) for name in ("vessel_name", "call_sign"))
+    numbers = (F.nullifzero(name).cast("string").alias(name) for name in ("imo_number", "ship_type"))
+    winner = F.max(F.struct("votes", "latest", "value"))
+    return (
+        records.where(has_valid_mmsi())
+        .select(*REPORT, "ingest_ts", *texts, *numbers)
+        .unpivot([*REPORT, "ingest_ts"], None, "field_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("mmsi", "field_name", "value")
+        .agg(F.count_distinct(reception_time()).alias("votes"), F.max("ingest_ts").alias("latest"))
+        .groupBy("mmsi", "field_name")
+        .agg(
+            winner["value"].alias("value"),
+            F.sum("votes").alias("report_count"),
+            F.count("*").alias("variant_count"),
+            (winner["votes"] / F.sum("votes")).alias("agreement"),
+        )
+    )
+
+
 def registry_findings(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Where a vessel's latest static report is missing from the registry or contradicts it."""
 

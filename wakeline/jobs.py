@@ -17,7 +17,7 @@ from wakeline.operators import routing
 from wakeline.operators.code_lists import CodeLists, read_rule_file
 from wakeline.operators.json_records import from_messages
 from wakeline.operators.registry import RegistryLookup
-from wakeline.runtime import build_session
+from wakeline.runtime import build_session, checkpoint
 from wakeline.schemas import ARRIVAL, RAW_LINE, RECORD_FIELDS, TABLES, ddl
 from wakeline.settings import MEGABYTE, Settings
 from wakeline.sinks.append_table import AppendTable
@@ -86,6 +86,16 @@ def _routed_records(spark: SparkSession, settings: Settings, routes: Sequence[st
     return RouteFolders(spark, settings.output("routes")).feed(routes).stream(spark)
 
 
+def _dead_letters(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The letters in the dead-letter folder, and once each those that Kafka holds, where a retry may repeat them."""
+    topics = [settings.dead_letter_topic]
+    stored = FolderTopic(spark, settings.output(settings.dead_letter_topic)).read()
+    if not settings.kafka_brokers:
+        return stored
+    published = kafka.as_topic_messages(kafka.read_retained(spark, settings.kafka, topics), topics)
+    return checkpoint(stored.unionByName(published).dropDuplicates(list(ARRIVAL)))
+
+
 def parse(spark: SparkSession, settings: Settings) -> None:
     """Turn raw lines into hourly Parquet records, JSON records and dead letters."""
     topics = (settings.ingest_topic, settings.dead_letter_topic) if settings.message_outputs else ()
@@ -134,8 +144,8 @@ def filter_repeats(spark: SparkSession, settings: Settings) -> None:
 
 def track_fleet(spark: SparkSession, settings: Settings) -> None:
     """Keep each vessel's newest position with its latest name, type and destination."""
-    path, checkpoint = settings.output("vessel_states"), settings.checkpoint("track_fleet")
-    fleet.track_vessel_states(_live_records(spark, settings), path, checkpoint, settings.schedule)
+    records, path = _live_records(spark, settings), settings.output("vessel_states")
+    fleet.track_vessel_states(records, path, settings.checkpoint("track_fleet"), settings.schedule)
 
 
 def watch_silences(spark: SparkSession, settings: Settings) -> None:
@@ -173,7 +183,7 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
 
 def replay(spark: SparkSession, settings: Settings) -> None:
     """Add the stored dead letters that now decode to the records, and set the others aside."""
-    letters = FolderTopic(spark, settings.output(settings.dead_letter_topic)).read()
+    letters = _dead_letters(spark, settings)
     still_dead = FolderTopic(spark, settings.output("still_dead"), {"outcome": "string"})
     parser.replay_dead_letters(letters, _code_lists(spark, settings), record_table(spark, settings), still_dead)
 

@@ -2,4 +2,5 @@
 
 Queries that write something do so in a new folder under ``spark.checkpoint.dir`` and return what they read
 back from it. A module's ``_sql`` sibling states the same results in DuckDB SQL, as an independent check.
+``python -m wakeline.plans --help`` lists the queries, and runs any of them by name.
 """

@@ -54,7 +54,11 @@ def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the parser job with all three outputs, and return its record table."""
+    """Run the parser job with all three outputs, and return its record table.
+
+    The main job. One pass over the stream of raw lines assembles, decodes, pairs and validates them, and writes
+    hourly Parquet, JSON records and dead letters. No record is dropped for being late, repeated or invalid.
+    """
     settings = _replay_settings(spark, folder, "parser")
     jobs.parse(spark, settings)
     return _flat_records(jobs.record_table(spark, settings).read())
@@ -76,7 +80,11 @@ class _FailOnce:
 
 
 def bronze_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop the parser job cleanly, resume it, make it fail, and count each stored record."""
+    """A recovery drill: stop the parser job cleanly, resume it, make it fail, and count each stored record.
+
+    The failure comes at the worst moment, when a batch is written but its progress is not saved. Every record must
+    still have exactly one copy, including those whose fragments or halves were waiting at the time.
+    """
     work = work_folder(spark, "recovery")
     feed = lay_out(read_table(spark, folder, "raw_lines"), f"{work}/feed")
     table = HourlyTable(spark, f"{work}/records")
@@ -91,7 +99,11 @@ def bronze_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_backfill_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the raw lines, rebuild the record table from those files twice, and summarise the table."""
+    """Archive the raw lines, rebuild the record table from those files twice, and summarise the table.
+
+    This is how a lost table is restored: the batch gives the same records as the stream, and the second run adds
+    nothing. One row per hour, topic, message type and quality.
+    """
     work = work_folder(spark, "backfill")
     write_archive(read_table(spark, folder, "raw_lines"), f"{work}/archive")
     rules = parser.ParserRules(stored_code_lists(spark, folder))
@@ -110,7 +122,11 @@ def bronze_backfill_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Start the parser from its entry point with two topics, doubled time limits and Parquet output only."""
+    """Start the parser from its entry point with two topics, doubled time limits and Parquet output only.
+
+    All settings go through environment variables, as in a deployment. The result counts the stored records by
+    topic, message type, merging and quality.
+    """
     stored = _replay_settings(spark, folder, "configured")
     environment = {
         "WAKELINE_INPUT_FOLDER": stored.input_folder,
@@ -129,7 +145,10 @@ def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the messages that cannot be parsed as JSON letters, and read them back."""
+    """Publish the messages that cannot be parsed as JSON letters, and read them back.
+
+    One letter per rejected message, with its reason and all its lines, so that it can be replayed after a fix.
+    """
     screened = screen(assemble(read_spread(spark, folder, "raw_lines")))
     topic = FolderTopic(spark, work_folder(spark, "dead-letters"))
     topic.append(dead_letters.to_letters(screened))
@@ -138,7 +157,11 @@ def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the stored dead letters twice, and return each one's outcome with the record that it became."""
+    """Replay the stored dead letters twice, and return each one's outcome with the record that it became.
+
+    Letters that now decode are RECOVERED into the hourly table, and those that still fail go to a new dead-letter
+    output. The second replay adds nothing.
+    """
     work, letters = work_folder(spark, "replay"), read_spread(spark, folder, "dead_letters")
     table = HourlyTable(spark, f"{work}/records")
     still_dead = FolderTopic(spark, f"{work}/still_dead", {"outcome": "string"})
@@ -150,7 +173,11 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_route_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Route the JSON topic by message type, and return all outputs."""
+    """Route the JSON topic by message type, and return all outputs.
+
+    Consumers can then subscribe to just the types they need. Each message is delivered once and unchanged; corrupt
+    ones and those of other types go to the router's dead letters, with the reason.
+    """
     work = work_folder(spark, "router")
     routes = RouteFolders(spark, f"{work}/routes")
     run_batches(stream_table(spark, folder, "ingest_feed"), RouterJob(routing.BY_TYPE, routes), f"{work}/checkpoint")
@@ -158,7 +185,10 @@ def silver_route_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Route the JSON topic by subject, adding each vessel's registry details, and return all outputs."""
+    """Route the JSON topic by subject, adding each vessel's registry details, and return all outputs.
+
+    The details are those in force when the message arrived. Messages of unregistered vessels are delivered too.
+    """
     work = work_folder(spark, "enricher")
     routes = RouteFolders(spark, f"{work}/routes", with_details=True)
     job = RouterJob(routing.BY_SUBJECT, routes, RegistryLookup(read_table(spark, folder, "vessel_registry")))
@@ -167,7 +197,10 @@ def silver_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_to_gold_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Run parser, router and gold job, each on what the one before wrote, and return the gold positions."""
+    """Run parser, router and gold job, each on what the one before wrote, and return the gold positions.
+
+    The jobs share nothing but their outputs, and each has its own checkpoint, just as when deployed apart.
+    """
     settings = _replay_settings(spark, folder, "chain")
     for job in (jobs.parse, jobs.route, jobs.upsert_positions):
         job(spark, settings)

@@ -21,25 +21,40 @@ def _passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ship_class_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's registered class beside the class that its movement suggests."""
+    """Each vessel's registered class beside the class that its movement suggests.
+
+    A random forest learns from speeds, turns and stops alone, so it can fill gaps in the registry and question its
+    entries. Its accuracy on held-out vessels is saved with it, beside that of always guessing the commonest class.
+    """
     registry = read_table(spark, folder, "vessel_registry")
     return ship_class.learn(_fixes(spark, folder), registry, work_folder(spark, "ship-class"))
 
 
 def arrival_time_model(spark: SparkSession, folder: str) -> DataFrame:
-    """For each fix under way, the true and the predicted time to the next harbour."""
+    """For each fix under way, the true and the predicted time to the next harbour.
+
+    The model sees only what was known at the time of the fix. Its error on held-out vessels is saved with it,
+    beside that of always guessing the median.
+    """
     return arrival.learn(_passages(spark, folder), work_folder(spark, "arrival"))
 
 
 def movement_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Track segments grouped into five kinds of movement."""
+    """Track segments grouped into five kinds of movement.
+
+    K-means on mean speed, top speed and the share of fixes at rest; it needs no labels.
+    """
     return movement.learn(movement.segment_speeds(_fixes(spark, folder)), work_folder(spark, "movement"))
 
 
 def track_anomaly_scores(
     spark: SparkSession, folder: str, cut: datetime = datetime(2025, 12, 27, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """How unusual each fix from ``cut`` on is, by the habits that its sea area showed before."""
+    """How unusual each fix from ``cut`` on is, by the habits that its sea area showed before.
+
+    The score is high where few vessels have had that speed and course. The habits are saved, so that later fixes
+    can be scored without the history.
+    """
     records, saved = read_table(spark, folder, "ais_records"), work_folder(spark, "habits")
     is_past = F.col("received_timestamp") < int(cut.timestamp())
     anomalies.learn(clean_fixes(records.where(is_past)), saved)
@@ -47,5 +62,8 @@ def track_anomaly_scores(
 
 
 def shipping_lane_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """The centre line and width of each lane between two harbours."""
+    """The centre line and width of each lane between two harbours.
+
+    One row per point along a lane, in each direction, placed at the median of the passages that went by.
+    """
     return lanes.extract_lanes(_passages(spark, folder))

@@ -21,12 +21,18 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of every raw line, by topic and hour."""
+    """What became of every raw line, by topic and hour.
+
+    Blank, unassembled, rejected and accepted lines add up to those that arrived, so none goes missing unnoticed.
+    """
     return feed_health.reconcile(read_spread(spark, folder, "raw_lines"))
 
 
 def dead_letter_rate_alarm_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch the raw stream for hours in which more than 1 % of a topic's messages are dead letters."""
+    """Watch the raw stream for hours in which more than 1 % of a topic's messages are dead letters.
+
+    One row per topic and hour, updated by every batch, with the commonest reason for rejection.
+    """
     work = work_folder(spark, "alarm")
     monitor = DeadLetterMonitor(spark, f"{work}/hours")
     run_batches(replay(read_table(spark, folder, "raw_lines"), f"{work}/feed"), monitor, f"{work}/checkpoint")
@@ -34,7 +40,10 @@ def dead_letter_rate_alarm_stream(spark: SparkSession, folder: str) -> DataFrame
 
 
 def throughput_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate, volume and peak of each topic in sliding five-minute windows, kept up to date from a stream."""
+    """Rate, volume and peak of each topic in sliding five-minute windows, kept up to date from a stream.
+
+    One row per topic and starting minute. The busiest single second is what capacity has to be planned for.
+    """
     work = work_folder(spark, "throughput")
     monitor = ThroughputMonitor(spark, work)
     sizes = monitor.line_sizes(read_table(spark, folder, "raw_lines"))
@@ -43,7 +52,10 @@ def throughput_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_transmitters_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The transmitters with over 1 % of a topic's records, found on a stream with state of fixed size."""
+    """The transmitters with over 1 % of a topic's records, found on a stream with state of fixed size.
+
+    None above that share is missed, and no count is off by more than an eighth of a percent of the topic.
+    """
     work = work_folder(spark, "floods")
     monitor = FloodMonitor(spark, f"{work}/summaries")
     log = _records(spark, folder).select("seq", "ingest_ts", "source_topic", "mmsi")
@@ -52,39 +64,61 @@ def heavy_transmitters_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's daily record quality, commonest violation and clock offset."""
+    """Each station's daily record quality, commonest violation and clock offset.
+
+    One row per station and day, with its supplier. The offset is the exact median lag from reception to arrival.
+    """
     return stations.scorecard(_validated(spark, folder), read_table(spark, folder, "stations"))
 
 
 def violation_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations by topic and message type, with subtotals and rates."""
+    """Violations by topic and message type, with subtotals and rates.
+
+    ``grain`` tells the rows per type from the subtotals per topic and overall. A rate is the share of all records
+    at that grain, clean ones included.
+    """
     return feed_health.violation_rates(_validated(spark, folder))
 
 
 def feed_gap_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which a topic or a station delivered nothing."""
+    """The hours in which a topic or a station delivered nothing.
+
+    One row per feed and run of silent hours, including runs at either end of the log.
+    """
     return feed_health.silent_hours(_records(spark, folder))
 
 
 def provider_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Which position reports suppliers share, who delivers first, and what only one of them has."""
+    """Which position reports suppliers share, who delivers first, and what only one of them has.
+
+    One row per ordered pair of suppliers, for judging what each subscription adds.
+    """
     return stations.provider_overlap(_records(spark, folder), read_table(spark, folder, "stations"))
 
 
 def station_reception_range(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each coast station hears."""
+    """How far each coast station hears.
+
+    Median, 95th percentile and greatest distance of its reports; a short range suggests a weak antenna.
+    """
     return stations.reception_ranges(_records(spark, folder), read_table(spark, folder, "stations"))
 
 
 def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
-    """Store hourly sketches, then count distinct transmitters by hour, by day and overall from those."""
+    """Store hourly sketches, then count distinct transmitters by hour, by day and overall from those.
+
+    Distinct counts cannot be added up, but sketches can be merged, so no longer period has to read the records.
+    """
     path, sketches = work_folder(spark, "sketches"), feed_health.hourly_vessel_sketches(_records(spark, folder))
     sketches.write.parquet(path)
     return feed_health.vessel_estimates(spark.read.schema(sketches.schema).parquet(path))
 
 
 def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How long records take from reception to arrival, per topic and hour."""
+    """How long records take from reception to arrival, per topic and hour.
+
+    The percentiles are estimates; the greatest lag and the number of records over ten minutes late are exact.
+    """
     return feed_health.lag_percentiles(_records(spark, folder))
 
 

@@ -24,22 +24,37 @@ def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines without their feeds' quirks; blank ones are dropped."""
+    """Raw lines without their feeds' quirks; blank ones are dropped.
+
+    Suppliers add NULs, stray white space, doubled backslashes and relay prefixes, or leave a tag block open.
+    Undoing that first lets every later stage expect one form of line. Repeated lines all stay.
+    """
     return lines.normalize(_raw_lines(spark, folder))
 
 
 def parse_sentence_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's fragment header, and whether and under which key it needs assembly."""
+    """Each line's fragment header, and whether and under which key it needs assembly.
+
+    One row per clean line. The key is topic, radio channel and sequence id; a line without a readable header has
+    none and goes on as a message by itself, to be rejected later.
+    """
     return lines.with_headers(normalize_lines(spark, folder)).drop("ingest_ts", "topic", "line")
 
 
 def extract_tag_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """When and by which station each line was received."""
+    """When and by which station each line was received.
+
+    One row per clean line. A tag block without a time gets the arrival time; a line without a tag block gets
+    neither time nor station.
+    """
     return lines.with_tags(normalize_lines(spark, folder), F.col("line")).drop("ingest_ts", "line")
 
 
 def verify_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each sentence is well formed and its checksum right."""
+    """Whether each sentence is well formed and its checksum right.
+
+    One row per clean line, with the stated and the computed checksum, for finding out what damages a feed.
+    """
     return lines.verify(normalize_lines(spark, folder))
 
 
@@ -49,36 +64,58 @@ def _flat_messages(messages: DataFrame, *more: str) -> DataFrame:
 
 
 def assemble_fragments(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of the stored log, with multi-line ones glued together."""
+    """The messages of the stored log, with multi-line ones glued together.
+
+    One row per message, dated by the line that completed it. As in the live job, fragments that have waited 30
+    seconds for the next one are given up.
+    """
     return _flat_messages(assembly.assemble(_raw_lines(spark, folder)))
 
 
 def assemble_fragments_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The same messages from a stream, whose fragments wait between batches in checkpointed state."""
+    """The same messages from a stream, whose fragments wait between batches in checkpointed state.
+
+    Each message is appended to an output once, by the batch that brings its last line. Waiting is measured by
+    arrival times, so the result does not depend on where batches are cut.
+    """
     raw, work = read_table(spark, folder, "raw_lines"), work_folder(spark, "assembly")
     return _flat_messages(stream_log(raw, work, assembly.assemble, assemble_batch))
 
 
 def assemble_fragments_by_station(spark: SparkSession, folder: str) -> DataFrame:
-    """Multi-line messages assembled per station, and whether the default key gives the same."""
+    """Multi-line messages assembled per station, and whether the default key gives the same.
+
+    A channel has only ten sequence ids, so vessels far apart often use the same one at once. This shows how many
+    messages a buffer per station would save from being mixed up.
+    """
     messages = assembly.assemble_by_station(_raw_lines(spark, folder))
     return _flat_messages(messages, "source_station", "same_as_default")
 
 
 def expired_fragments(spark: SparkSession, folder: str) -> DataFrame:
-    """The incomplete messages that assembly drops without a trace."""
+    """The incomplete messages that assembly drops without a trace.
+
+    One row per buffer that never filled: EXPIRED if its time ran out before the log ended, else PENDING.
+    """
     now = latest_arrival(read_table(spark, folder, "raw_lines"))
     return assembly.unfinished_messages(_raw_lines(spark, folder), now).withColumn("line_seqs", joined("line_seqs"))
 
 
 def screen_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each message's payload bits, or the reason why it is rejected."""
+    """Each message's payload bits, or the reason why it is rejected.
+
+    One row per assembled message. Syntax, checksums, fragment numbers, payload characters and message type are
+    checked in that order, and the first failure is named.
+    """
     screened = screen(assembly.assemble(_raw_lines(spark, folder)))
     return screened.select("seq", "topic", "drop_reason", payload_bits().alias("payload_bits"))
 
 
 def decode_message_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Type, transmitter and provenance of every accepted message."""
+    """Type, transmitter and provenance of every accepted message.
+
+    One row per message of any of the 27 types, which makes it the base for counting traffic.
+    """
     records = decode(screen(assembly.assemble(_raw_lines(spark, folder))), layouts=[])
     provenance = ["received_timestamp", "source_station", "source_topic"]
     return records.select("seq", "ingest_ts", "message_id", "repeat_indicator", "mmsi", *provenance)
@@ -90,37 +127,55 @@ def _decoded(spark: SparkSession, folder: str, types: Collection[int], *fields:
 
 
 def decode_class_a_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Position reports of Class A transponders (types 1, 2, 3), the bulk of the traffic."""
+    """Position reports of Class A transponders (types 1, 2, 3), the bulk of the traffic.
+
+    Speeds are in knots and angles in degrees. Codes for "unavailable", such as latitude 91, stay as sent.
+    """
     fields = ("nav_status", "rate_of_turn_raw", *_MOTION, "maneuver_indicator", "raim_flag")
     return _decoded(spark, folder, (1, 2, 3), *fields)
 
 
 def decode_class_b_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Standard and extended position reports of Class B transponders (types 18, 19)."""
+    """Standard and extended position reports of Class B transponders (types 18, 19).
+
+    These come from small craft. Only type 18 has the equipment flags, and only type 19 a name and ship type.
+    """
     flags = ("cs_unit", "display_flag", "dsc_flag", "band_flag", "message22_flag", "assigned_mode", "raim_flag")
     return _decoded(spark, folder, (18, 19), *_MOTION, *flags, "vessel_name", "ship_type")
 
 
 def decode_long_range_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """The coarse position reports meant for satellites (type 27)."""
+    """The coarse position reports meant for satellites (type 27).
+
+    Positions are in tenths of a minute, and speed and course in whole knots and degrees.
+    """
     state = ("position_accuracy", "raim_flag", "nav_status")
     return _decoded(spark, folder, (27,), *state, "longitude", "latitude", "sog", "cog", "gnss_position_status")
 
 
 def decode_shore_and_aircraft(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions of base stations, rescue aircraft and correction beacons (types 4, 9, 17)."""
+    """Positions of base stations, rescue aircraft and correction beacons (types 4, 9, 17).
+
+    Only aircraft have a speed and course, and their position is null unless it lies on the globe.
+    """
     return _decoded(spark, folder, (4, 9, 17), "longitude", "latitude", "sog", "cog")
 
 
 def decode_static_voyage(spark: SparkSession, folder: str) -> DataFrame:
-    """Identity, size, draught, destination and expected arrival from static reports (type 5)."""
+    """Identity, size, draught, destination and expected arrival from static reports (type 5).
+
+    These span two lines and are largely typed in by the crew; impossible values are kept for validation to tag.
+    """
     identity = ("imo_number", "call_sign", "vessel_name", "ship_type", *DIMENSIONS, "position_fix_type")
     voyage = ("eta_month", "eta_day", "eta_hour", "eta_minute", "draught", "destination", "dte_flag")
     return _decoded(spark, folder, (5,), *identity, *voyage)
 
 
 def decode_class_b_static(spark: SparkSession, folder: str) -> DataFrame:
-    """The two halves of Class B static reports (type 24), not yet merged."""
+    """The two halves of Class B static reports (type 24), not yet merged.
+
+    Part 0 has the name, and any other part the type, vendor, call sign and size.
+    """
     fields = ("part_number", "vessel_name", "ship_type", "vendor_id", "call_sign", *DIMENSIONS)
     return _decoded(spark, folder, (24,), *fields)
 
@@ -137,5 +192,8 @@ def decode_safety_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_binary_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Application id and raw data of addressed and broadcast binary messages (types 6, 8)."""
+    """Application id and raw data of addressed and broadcast binary messages (types 6, 8).
+
+    The data is a text of 0 and 1, for known and unknown applications alike, so that it can be decoded later.
+    """
     return _decoded(spark, folder, (6, 8), "dac", "fid", "data_bits")

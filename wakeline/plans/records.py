@@ -31,51 +31,81 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_weather_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The measurements in weather and sea-state payloads."""
+    """The measurements in weather and sea-state payloads.
+
+    One row per record with a whole payload of that application. A measurement sent as "unknown" is null.
+    """
     return payloads.weather_reports(_records(spark, folder)).select("seq", "mmsi", *payloads.WEATHER)
 
 
 def decode_application_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's application ids, with weather or route content as JSON text."""
+    """Every record's application ids, with weather or route content as JSON text.
+
+    A payload that is unknown or cut short leaves the content null; it never costs the record.
+    """
     decoded = payloads.with_application_data(_records(spark, folder))
     return decoded.select("seq", "asm_dac", "asm_fid", "asm_type", "route_type", "asm_data_json")
 
 
 def pair_type24(spark: SparkSession, folder: str) -> DataFrame:
-    """All records, plus a merged one wherever both halves of a Class B static report came in time."""
+    """All records, plus a merged one wherever both halves of a Class B static report came in time.
+
+    Small craft send their name and their particulars in separate messages. Halves of one vessel that arrive within
+    five minutes of each other are merged, each at most once.
+    """
     return pairing.pair(_records(spark, folder)).select("seq", "type24_joined", *_STATIC_REPORT)
 
 
 def pair_type24_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows from a stream, whose halves wait between batches in checkpointed state."""
+    """The same rows from a stream, whose halves wait between batches in checkpointed state.
+
+    No record is held back for its partner: the merged one follows in the batch that brings the later half.
+    """
     log, work = _records(spark, folder).select("seq", *_STATIC_REPORT), work_folder(spark, "pairing")
     return stream_log(log, work, pairing.pair, pair_batch).select("seq", "type24_joined", *_STATIC_REPORT)
 
 
 def unpaired_type24_halves(spark: SparkSession, folder: str) -> DataFrame:
-    """The halves that pairing drops without a trace, and why."""
+    """The halves that pairing drops without a trace, and why.
+
+    One row per half: REPLACED by a newer one of its kind, EXPIRED, or still PENDING as the log ends.
+    """
     records = _records(spark, folder)
     return pairing.unpaired_halves(records, latest_arrival(records))
 
 
 def expand_rule_enums(spark: SparkSession, folder: str) -> DataFrame:
-    """The code lists of all rule sets, with ranges expanded into single codes."""
+    """The code lists of all rule sets, with ranges expanded into single codes.
+
+    One row per rule set, list and code. Entries that are no number or range are passed over, and where entries
+    overlap, the later one gives the label.
+    """
     return code_lists.expand(read_table(spark, folder, "rule_enums"))
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's violations and quality."""
+    """Every record's violations and quality.
+
+    A bad MMSI or coordinate makes a record ERROR, and any other violation WARN. Nothing is filtered, since
+    consumers differ in what they can use.
+    """
     validated = validation.validate(_records(spark, folder), stored_code_lists(spark, folder))
     return validated.select("seq", joined("violations"), "record_quality")
 
 
 def validate_range_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The breaches of an operator's own limits, which live in a table rather than in code."""
+    """The breaches of an operator's own limits, which live in a table rather than in code.
+
+    One row per record and broken rule, saying whether the value is MISSING, BELOW or ABOVE.
+    """
     return validation.range_failures(_records(spark, folder), read_table(spark, folder, "rule_ranges"))
 
 
 def revalidate_rule_change(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the proposed code lists would tag differently from the current ones."""
+    """The records that the proposed code lists would tag differently from the current ones.
+
+    Run it before a rule change goes live, to see its effect on stored data.
+    """
     current, proposed = stored_code_lists(spark, folder), stored_code_lists(spark, folder, "proposed")
     return validation.retagged_records(_records(spark, folder), current, proposed).select(
         "seq", "mmsi", "message_id", joined("old_violations"), joined("new_violations"), "old_quality", "new_quality"
@@ -83,13 +113,20 @@ def revalidate_rule_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_enum_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable labels for every record's coded fields."""
+    """Readable labels for every record's coded fields.
+
+    ``unknown_codes`` counts a record's values that the current lists do not know.
+    """
     labelled = code_lists.label_codes(_records(spark, folder), stored_code_lists(spark, folder))
     return labelled.select("seq", *(f"{field}_label" for field in code_lists.LABELLED_FIELDS), "unknown_codes")
 
 
 def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish paired and validated records as JSON keyed by vessel, and read the messages back."""
+    """Publish paired and validated records as JSON keyed by vessel, and read the messages back.
+
+    One message per record, in camel case and without null fields. Unlike the Parquet table, it also carries the raw
+    binary data, safety texts and the details of aids to navigation.
+    """
     records = pairing.pair(payloads.with_application_data(read_spread(spark, folder, "ais_records")))
     topic = FolderTopic(spark, work_folder(spark, "json-records"))
     topic.append(json_records.to_messages(validation.validate(records, stored_code_lists(spark, folder))))
@@ -99,7 +136,11 @@ def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ingest_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a quarantine."""
+    """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a quarantine.
+
+    One row per message. A body that is not exactly one object, or has a value of the wrong type, is ``corrupt`` and
+    gives no fields at all, so that half a record never passes for a whole one.
+    """
     parsed = json_records.from_messages(read_spread(spark, folder, "ingest_feed"))
     parsed = checkpoint(parsed.withColumn("body", F.when(F.col("corrupt"), F.col("body"))))
     FolderTopic(spark, work_folder(spark, "quarantine")).append(parsed.where("corrupt"))
@@ -107,7 +148,10 @@ def read_ingest_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_quality_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """How complete each JSON position record is, and whether it is fit for the gold table."""
+    """How complete each JSON position record is, and whether it is fit for the gold table.
+
+    The ``verdict`` is KEEP, or the first failure among quality tag, MMSI, position, speed, time and completeness.
+    """
     reports = json_records.from_messages(read_spread(spark, folder, "ingest_feed")).where(is_position_report())
     return gold.judge_positions(reports).select("seq", "mmsi", "completeness", "verdict")
 
@@ -118,12 +162,20 @@ def _position_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per position report and 30-second window of arrival, with its number of copies."""
+    """One row per position report and 30-second window of arrival, with its number of copies.
+
+    Several stations hear the same transmission. The first copy to arrive stands for all with the same vessel and
+    event time, and ``station_count`` tells how many stations delivered one.
+    """
     return dedup.collapse_copies(_position_reports(spark, folder))
 
 
 def dedup_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The position reports that pass a stream which remembers each for ten minutes."""
+    """The position reports that pass a stream which remembers each for ten minutes.
+
+    Unlike fixed windows, this also catches copies on either side of a window's edge. Forgetting a report afterwards
+    keeps the state from growing.
+    """
     work, reports = work_folder(spark, "repeats"), _position_reports(spark, folder)
     output = AppendTable(spark, f"{work}/reports", columns_of(reports))
     run_batches(replay(reports, f"{work}/feed"), RepeatFilterJob(output), f"{work}/checkpoint")
@@ -131,7 +183,11 @@ def dedup_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with the registry entry that was in force when it was received."""
+    """Every record with the registry entry that was in force when it was received.
+
+    Vessels change name, flag and operator, so joining to the latest entry would rewrite history. Records without an
+    entry stay, with null details.
+    """
     lookup = RegistryLookup(read_table(spark, folder, "vessel_registry"))
     records = _records(spark, folder).select("seq", "mmsi", "ingest_ts", "received_timestamp")
     return lookup.enrich(records, reception_time()).drop("ingest_ts", "received_timestamp")

@@ -34,7 +34,10 @@ def _loads_by_arrival(log: DataFrame, count: int) -> list[DataFrame]:
 
 
 def write_hour_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all records in hour folders, and return where each was found."""
+    """Store all records in hour folders, and return where each was found.
+
+    The folder goes by UTC reception time, so a late record joins its own hour; without a date, the arrival counts.
+    """
     return _stored_records(spark, folder).read().select("seq", hour_path(), "mmsi", "message_id", "received_timestamp")
 
 
@@ -45,7 +48,11 @@ def read_hour_range(
     end: datetime = datetime(2025, 12, 26, 4, 15, tzinfo=timezone.utc),
     table_name: str = "wakeline_hourly_records",
 ) -> DataFrame:
-    """Records and transmitters per hour and topic in a time range, read through the catalog from those hours."""
+    """Records and transmitters per hour and topic in a time range, read through the catalog from those hours.
+
+    The records are stored first. No file outside the range is opened, so the question costs the same however much
+    history the table holds.
+    """
     _stored_records(spark, folder).register(table_name)
     return (
         in_time_range(spark.table(table_name), start, end)
@@ -55,7 +62,11 @@ def read_hour_range(
 
 
 def compact_hour_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the records in four appends, compact the table, and return each hour's rows and file counts."""
+    """Store the records in four appends, compact the table, and return each hour's rows and file counts.
+
+    Every commit leaves a small file in each hour that it touches, and those slow down readers. Only the hours with
+    too many files are rewritten.
+    """
     table = _hourly_table(spark, work_folder(spark, "records"))
 
     def file_counts(name: str) -> DataFrame:
@@ -84,7 +95,11 @@ def archive_old_partitions(
     now: datetime = datetime(2026, 3, 26, tzinfo=timezone.utc),
     retention: timedelta = RETENTION,
 ) -> DataFrame:
-    """Store the records, apply the retention to them twice, and return each hour's tier and size."""
+    """Store the records, apply the retention to them twice, and return each hour's tier and size.
+
+    Hours that ended ``retention`` or more before ``now`` move to an archive with the same layout. The second run
+    changes nothing.
+    """
     live, archive = _stored_records(spark, folder), _hourly_table(spark, work_folder(spark, "archive"))
     for _ in range(2):
         live.archive(archive, now, retention)
@@ -101,7 +116,11 @@ def _position_job(spark: SparkSession, folder: str, work: str) -> gold.PositionJ
 
 
 def gold_position_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the JSON topic into the gold position table, and return the table through its SQL name."""
+    """Stream the JSON topic into the gold position table, and return the table through its SQL name.
+
+    Copies and unfit records are dropped, and the rest upserted by vessel and event time, so late data corrects a
+    stored position instead of doubling it. Each batch is one commit.
+    """
     work = work_folder(spark, "gold")
     job = _position_job(spark, folder, work)
     run_batches(replay(read_table(spark, folder, "ingest_feed"), f"{work}/feed"), job, f"{work}/checkpoint")
@@ -110,7 +129,11 @@ def gold_position_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_static_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the JSON topic into the gold table of static reports in two commits, and return the table."""
+    """Load the JSON topic into the gold table of static reports in two commits, and return the table.
+
+    One row per vessel and event time, from voyage reports and merged Class B reports. The last to arrive wins, so
+    loads can come in any order and more than once.
+    """
     work = work_folder(spark, "gold-static")
     job = gold.StaticJob(gold.static_table(spark, f"{work}/reports"), gold.skip_log(spark, f"{work}/skipped"))
     for load in _loads_by_arrival(read_table(spark, folder, "ingest_feed"), 2):
@@ -121,7 +144,10 @@ def gold_static_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def gold_time_travel(
     spark: SparkSession, folder: str, cut: datetime = datetime(2025, 12, 30, 12, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Commit the messages before ``cut`` and then the rest, and list what each version inserted or updated."""
+    """Commit the messages before ``cut`` and then the rest, and list what each version inserted or updated.
+
+    One row per version and changed position, with the values before and after: the audit trail of corrections.
+    """
     job = _position_job(spark, folder, work_folder(spark, "gold"))
     messages, is_early = read_spread(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
     job.load(messages.where(is_early))
@@ -133,7 +159,10 @@ def gold_time_travel(
 
 
 def gold_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Widen the gold position table without rewriting it, upsert the JSON topic, and return the table."""
+    """Widen the gold position table without rewriting it, upsert the JSON topic, and return the table.
+
+    Rows written afterwards have a processing time and a completeness score; older files read as null there.
+    """
     job = _position_job(spark, folder, work_folder(spark, "gold"))
     job.table.add_columns({"processed_timestamp": "bigint", "completeness": "double"})
     job.load(read_spread(spark, folder, "ingest_feed"))

@@ -11,6 +11,7 @@ from wakeline.analytics import (
     harbours,
     identity,
     punctuality,
+    silences,
     simplify,
     tracks,
     traffic,
@@ -34,77 +35,140 @@ def _fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imo_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each reported hull number has the right check digit, and how widely it is used."""
+    """Whether each reported hull number has the right check digit, and how widely it is used.
+
+    One row per IMO number. One that several MMSIs report is a placeholder, or a hull that changed its flag.
+    """
     return identity.audit_imo_numbers(_records(spark, folder))
 
 
 def vessel_static_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's reported identity and voyage details as validity intervals."""
+    """Each vessel's reported identity and voyage details as validity intervals.
+
+    A new version starts whenever hull number, call sign, name, type, destination or draught changes.
+    """
     return identity.static_history(_records(spark, folder))
 
 
+def vessel_identity_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """The name, call sign, hull number and ship type that each vessel mostly broadcasts.
+
+    A single report may be garbled, so this is what to enter for a vessel that the registry lacks. One row per
+    vessel and field; low agreement points to a renaming or a shared MMSI.
+    """
+    return identity.consensus(_records(spark, folder))
+
+
 def registry_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The vessels whose latest broadcast identity the registry lacks or contradicts."""
+    """The vessels whose latest broadcast identity the registry lacks or contradicts.
+
+    One row per vessel and finding, as a work list for the registry's keepers. Case and outer spaces are ignored.
+    """
     return identity.registry_findings(_records(spark, folder), read_table(spark, folder, "vessel_registry"))
 
 
 def vessel_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The MMSIs that belong to one hull, across reflagging and renaming."""
+    """The MMSIs that belong to one hull, across reflagging and renaming.
+
+    One row per MMSI. Those linked by any chain of shared hull numbers or call signs get the same ``cluster_mmsi``.
+    """
     return identity.identity_clusters(_records(spark, folder), read_table(spark, folder, "vessel_registry"))
 
 
 def clean_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """One usable position per vessel and second."""
+    """One usable position per vessel and second.
+
+    The base of all track work. Reports without a valid vessel, place or time are left out, the first of several
+    copies counts, and an unavailable speed or course becomes null.
+    """
     return _fixes(spark, folder).select("mmsi", fixes.event_time(), "seq", *fixes.POSITION, "sog", "cog")
 
 
 def track_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's continuous tracks with their length and speed."""
+    """Each vessel's continuous tracks with their length and speed.
+
+    One row per segment; half an hour of silence starts the next.
+    """
     return tracks.summarise_segments(_fixes(spark, folder))
 
 
 def position_jumps(spark: SparkSession, folder: str) -> DataFrame:
-    """The impossible moves between consecutive positions."""
+    """The impossible moves between consecutive positions.
+
+    One row per step of over 2 km that is faster than any report can state. It points to a faulty receiver, spoofing
+    or a shared MMSI.
+    """
     return tracks.jumps(_fixes(spark, folder))
 
 
 def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """All vessels on a common ten-minute clock."""
+    """All vessels on a common ten-minute clock.
+
+    For snapshots and replays of traffic. Positions are interpolated within a segment, never across a silence.
+    """
     return tracks.resample(_fixes(spark, folder))
 
 
 def simplify_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracks thinned to within 100 metres."""
+    """Tracks thinned to within 100 metres.
+
+    The fixes that maps and long-term storage need. Time counts too, so stops and changes of speed survive.
+    """
     return simplify.simplify(_fixes(spark, folder))
 
 
 def split_shared_mmsi_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fix's physically possible track, which separates hulls that share an MMSI."""
+    """Each fix's physically possible track, which separates hulls that share an MMSI.
+
+    A fix joins the nearest recent track that it can reach without a jump. A wild position ends up alone in its own.
+    """
     return untangle.split_tracks(_fixes(spark, folder))
 
 
 def latest_vessel_state_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The live fleet picture after streaming all records."""
+    """The live fleet picture after streaming all records.
+
+    One row per vessel: its newest position, and the name, type and destination that it last broadcast.
+    """
     work = work_folder(spark, "fleet")
     log = _records(spark, folder).select(*_REPORT, "sog", "cog", *STATE_FIELDS)
     return track_vessel_states(replay(log, f"{work}/feed"), f"{work}/vessels", f"{work}/checkpoint").read()
 
 
 def dark_gaps_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The silences of two hours or more that remain after streaming all records, late ones included."""
+    """The silences of two hours or more that remain after streaming all records, late ones included.
+
+    One row per gap, with where it began and ended. Satellite data that arrives later shortens, splits or withdraws
+    the gap that it falls in.
+    """
     work = work_folder(spark, "dark-gaps")
     job = DarkGapJob(spark, f"{work}/gaps")
     run_batches(replay(_records(spark, folder).select(*_REPORT), f"{work}/feed"), job, f"{work}/checkpoint")
     return job.gaps()
 
 
+def dark_gap_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a silent vessel was laid up, out of coverage, or had probably switched off.
+
+    One row per silence of two hours or more. Most are harmless; this leaves the few worth an analyst's time.
+    """
+    return silences.explain_gaps(_fixes(spark, folder))
+
+
 def harbour_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's stays in harbours."""
+    """Each vessel's stays in harbours.
+
+    One row per unbroken stay of at least ten minutes inside a harbour's outline.
+    """
     return harbours.calls(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
 def voyage_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """Harbour-to-harbour passages with their duration and sailed distance."""
+    """Harbour-to-harbour passages with their duration and sailed distance.
+
+    One row per two consecutive calls at different harbours. Its longest silence tells how far to trust the
+    distance.
+    """
     return harbours.legs(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
@@ -131,37 +195,58 @@ def harbour_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def harbour_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Each harbour's importance in the network of passages."""
+    """Each harbour's importance in the network of passages.
+
+    The ``score`` is PageRank over the legs, so a harbour counts for more if its vessels come from important ones.
+    """
     return harbours.rank(voyage_legs(spark, folder), read_table(spark, folder, "harbours"))
 
 
 def match_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    """The harbour that each hand-typed destination means."""
+    """The harbour that each hand-typed destination means.
+
+    One row per distinct text. It matches a harbour's code, or its name with up to two typing errors.
+    """
     return destinations.match_destinations(_records(spark, folder), read_table(spark, folder, "harbours"))
 
 
 def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of moving vessels that came within 500 metres of each other, per day."""
+    """The pairs of moving vessels that came within 500 metres of each other, per day.
+
+    Two fixes make a contact if they are also at most a minute apart. None is missed, anywhere on the globe.
+    """
     return encounters.encounters(_fixes(spark, folder))
 
 
 def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic density at three zoom levels."""
+    """Traffic density at three zoom levels.
+
+    One row per level and map cell with traffic, with its fixes, distinct vessels and mean speed.
+    """
     return traffic.density_grid(_fixes(spark, folder))
 
 
 def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The connected areas outside harbours where vessels lie still."""
+    """The connected areas outside harbours where vessels lie still.
+
+    One row per area of touching map cells, about 900 m high, that each have at least five such fixes.
+    """
     return traffic.anchorages(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
 def fleet_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Active vessels, distance and time under way per day, operator and ship class."""
+    """Active vessels, distance and time under way per day, operator and ship class.
+
+    Each fix counts for the operator that the registry named at its time.
+    """
     return traffic.fleet_days(_fixes(spark, folder), read_table(spark, folder, "vessel_registry"))
 
 
 def weather_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly observations from the weather that transmitters broadcast."""
+    """Hourly observations from the weather that transmitters broadcast.
+
+    One row per transmitter and hour, with wind, temperature, waves and pressure; copies of a report count once.
+    """
     return traffic.hourly_weather(_records(spark, folder))
 
 

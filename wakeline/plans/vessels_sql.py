@@ -300,3 +300,32 @@ SELECT mmsi, to_timestamp(since) AS start_ts, to_timestamp(until) AS end_ts, rep
        {great_circle_km("moored.", "adrift.")} AS drift_km
 FROM spells WHERE report_count > 0
 """
+
+IDENTITY_VOTES = f"""
+WITH stated AS (
+    SELECT mmsi, ingest_ts, coalesce(CAST(received_timestamp AS HUGEINT) * 1000000, epoch_us(ingest_ts)) AS micros,
+           unnest(['vessel_name', 'call_sign', 'imo_number', 'ship_type']) AS field_name,
+           unnest([{_capitals("trim(vessel_name, ' ')")}, {_capitals("trim(call_sign, ' ')")},
+                   CAST(nullif(imo_number, 0) AS TEXT), CAST(nullif(ship_type, 0) AS TEXT)]) AS value
+    FROM ais_records WHERE {VALID_MMSI}),
+tallies AS (
+    SELECT mmsi, field_name, value, count(DISTINCT micros) AS votes, max(ingest_ts) AS latest
+    FROM stated WHERE value != '' GROUP BY ALL)
+SELECT mmsi, field_name, value, CAST(sum(votes) OVER w AS BIGINT) AS report_count, count(*) OVER w AS variant_count,
+       votes / sum(votes) OVER w AS agreement
+FROM tallies WINDOW w AS (PARTITION BY mmsi, field_name)
+QUALIFY row_number() OVER (PARTITION BY mmsi, field_name ORDER BY votes DESC, latest DESC, value DESC) = 1
+"""
+
+GAP_CAUSES = f"""
+WITH {_STEPS}
+SELECT mmsi, to_timestamp(before_t) AS gap_start, event_ts AS gap_end, km AS distance_km, witness_count,
+       CASE WHEN last_sog < 0.5 AND km <= 2 THEN 'LAID_UP'
+            WHEN witness_count = 0 THEN 'NO_COVERAGE' ELSE 'SWITCHED_OFF' END AS cause
+FROM (SELECT *, (SELECT sog FROM fixes WHERE mmsi = steps.mmsi AND t = before_t) AS last_sog,
+             (SELECT count(DISTINCT mmsi) FROM fixes
+              WHERE mmsi != steps.mmsi AND t // 3600 = before_t // 3600 + 1
+                AND floor(latitude * 4) = floor(before_latitude * 4)
+                AND floor(longitude * 4) = floor(before_longitude * 4)) AS witness_count
+      FROM steps WHERE seconds >= 7200)
+"""

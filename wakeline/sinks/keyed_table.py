@@ -13,7 +13,7 @@ import json
 import time
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import last_per_key
+from wakeline.runtime import lookup_table
 from wakeline.schemas import Columns, conform, ddl, no_rows
 from wakeline.sinks.files import Files
 
@@ -93,20 +94,35 @@ class KeyedTable:
     def read(self, number: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of a version. Filters on key columns reach the files."""
         version = self.version(number, as_of)
-        return self._winners(version, list(version.layers)).where(_PRESENT).select(*version.columns)
+        return self._winners(version, self._layers(version, version.layers)).where(_PRESENT).select(*version.columns)
+
+    def read_matching(self, wanted: DataFrame, on: Column | None = None, number: int | None = None) -> DataFrame:
+        """The rows of a version whose keys are in ``wanted``, or meet one of its rows ``on`` a condition of keys.
+
+        All other rows are left behind as each layer is scanned, before the shuffle that finds the winners.
+        """
+        version, condition = self.version(number), self.keys if on is None else on
+        layers = [rows.join(wanted, condition, "left_semi") for rows in self._layers(version, version.layers)]
+        return self._winners(version, layers).where(_PRESENT).select(*version.columns)
 
     def read_vessel(self, mmsi: int) -> DataFrame:
         """The latest rows of one vessel, from the files of its group alone."""
         version = self.version()
-        rows = self._winners(version, list(version.layers)).where(F.col("mmsi") == mmsi)
+        rows = self._winners(version, self._layers(version, version.layers)).where(F.col("mmsi") == mmsi)
         if version.mmsi_groups:
             rows = rows.where(F.col(GROUP) == version.group_of(F.lit(mmsi)))
         return rows.where(_PRESENT).select(*version.columns)
 
     def changes(self, number: int) -> DataFrame:
-        """The rows that a version inserted or updated (``change_type``), with the struct ``old`` they replaced."""
-        new = self.read(number)
-        old = conform(self.read(number - 1), self.version(number).columns)
+        """The rows that a version inserted or updated (``change_type``), with the struct ``old`` they replaced.
+
+        Only the keys in the layer that the version wrote are compared, so a small commit shuffles few rows.
+        """
+        version, before = self.version(number), self.version(number - 1)
+        written = [folder for folder in version.layers if folder not in before.layers]
+        touched = lookup_table(self._winners(version, self._layers(version, written)).select(*self.keys))
+        new = self.read_matching(touched, number=number)
+        old = conform(self.read_matching(touched, number=number - 1), version.columns)
         paired = new.join(old.select(*self.keys, F.struct("*").alias("old")), self.keys, "left")
         changed = paired.where(~F.struct(*new.columns).eqNullSafe(F.col("old")))
         return changed.withColumn("change_type", F.when(F.isnull("old"), "insert").otherwise("update"))
@@ -178,18 +194,22 @@ class KeyedTable:
         arranged.write.partitionBy(*partition_by).parquet(self.files.url(folder), compression="snappy")
         return {folder: self.files.size(folder)}
 
-    def _winners(self, version: Version, folders: list[str]) -> DataFrame:
-        """The winning row of each key in some layers. A layer holds a key once, so no key has many rows."""
+    def _layers(self, version: Version, folders: Iterable[str]) -> list[DataFrame]:
+        """The rows in some layer folders; an empty table stands in if there are none."""
         columns = version.columns | _DELETED | dict.fromkeys(version.partition_by, "int")
         layers = [self.spark.read.schema(ddl(columns)).parquet(self.files.url(folder)) for folder in folders]
-        if len(layers) <= 1:
-            return layers[0] if layers else no_rows(self.spark, columns)
+        return layers or [no_rows(self.spark, columns)]
+
+    def _winners(self, version: Version, layers: list[DataFrame]) -> DataFrame:
+        """The winning row of each key in some layers. A layer holds a key once, so no key has many rows."""
+        if len(layers) == 1:
+            return layers[0]
         stacked = reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
         return last_per_key(stacked, [*self.keys, *version.partition_by], [*self._newest_by, "layer"]).drop("layer")
 
     def _merge_newest(self, version: Version, count: int) -> Version:
         older = dict(list(version.layers.items())[:-count])
-        merged = self._winners(version, list(version.layers)[-count:])
+        merged = self._winners(version, self._layers(version, list(version.layers)[-count:]))
         if not older:
             merged = merged.where(_PRESENT)
         return replace(version, layers=older | self._write_layer(merged, version))

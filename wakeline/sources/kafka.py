@@ -1,4 +1,4 @@
-"""Kafka topics as streams. Needs Spark's Kafka connector; security settings pass through as ``kafka.*`` options."""
+"""Kafka topics as input. Needs Spark's Kafka connector; security settings pass through as ``kafka.*`` options."""
 
 from collections.abc import Mapping, Sequence
 
@@ -17,6 +17,11 @@ def subscribe(spark: SparkSession, connection: Mapping[str, str], topics: Sequen
     return spark.readStream.format("kafka").options(**(defaults | dict(connection)), subscribe=",".join(topics)).load()
 
 
+def read_retained(spark: SparkSession, connection: Mapping[str, str], topics: Sequence[str]) -> DataFrame:
+    """Everything that ``topics`` still hold, as a table."""
+    return spark.read.format("kafka").options(**connection, includeHeaders=True, subscribe=",".join(topics)).load()
+
+
 def _text(binary: Column | str) -> Column:
     return F.make_valid_utf8((F.col(binary) if isinstance(binary, str) else binary).cast("string"))
 

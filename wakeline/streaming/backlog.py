@@ -9,8 +9,8 @@ from wakeline.sinks.append_table import AppendTable
 from wakeline.sources.replay import LEAST_BATCHES, replay
 from wakeline.streaming.runner import MicroBatch, run_batches, run_to_parquet
 
-# The state store hands all of a key's rows in a batch to one task, which is fine up to batches of this size.
-STATE_STORE_BATCH_ROWS = 2_000_000
+# The state store hands all of a key's rows in a batch to one task, which takes a few seconds for this many.
+STATE_STORE_BATCH_ROWS = 100_000
 
 
 def stream_log(

@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.fixes import is_usable_position, known_course, known_speed
-from wakeline.functions.clock import HOUR, period_number
+from wakeline.analytics.silences import DARK_SECONDS
+from wakeline.functions.clock import LAST_SECOND, period_number
 from wakeline.functions.geo import distance_km
 from wakeline.functions.identifiers import has_valid_mmsi
-from wakeline.runtime import checkpoint
+from wakeline.runtime import checkpoint, lookup_table
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
 
-DARK_SECONDS = 2 * HOUR
-
 STATE_FIELDS = ("vessel_name", "ship_type", "destination")
 
 _MOTION = ("latitude", "longitude", "sog", "cog")
 _STATE = {"mmsi": "bigint", "event_ts": "timestamp"} | {name: RECORD_FIELDS[name] for name in (*_MOTION, *STATE_FIELDS)}
+_NOT_RESUMED = LAST_SECOND + 1
 _FIX = "struct<second: bigint, ingest_ts: timestamp, seq: bigint, latitude: double, longitude: double>"
 
 
@@ -83,10 +83,13 @@ class DarkGapJob:
     The table has one row per stretch in which a vessel was heard, with the fix that ``resumed`` contact
     afterwards. No other fix is kept: a late one either falls inside a stretch, or extends, joins or adds
     stretches. A vessel has at most one stretch per ``dark_seconds``, however much it transmits.
+
+    Rows are keyed by the end of the silence after them. A fix cannot alter a row whose silence ended before it,
+    so a batch passes over nearly all of the history as it scans, and shuffles only each vessel's recent rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, dark_seconds: int = DARK_SECONDS) -> None:
-        keys = {"mmsi": "bigint", "silent_from": "bigint"}
+        keys = {"mmsi": "bigint", "silent_until": "bigint"}
         self._table = KeyedTable(spark, path, keys | dict.fromkeys(["first", "last", "resumed"], _FIX), keys)
         self._dark_seconds = dark_seconds
 
@@ -97,7 +100,8 @@ class DarkGapJob:
             .agg(F.min(_fix()).alias("first"), F.min(_newest_first(_fix()))["fix"].alias("last"))
             .select("mmsi", "first", "last")
         )
-        stored = self._table.read().join(heard, "mmsi", "left_semi")
+        earliest = heard.groupBy(F.col("mmsi").alias("vessel")).agg(F.min("first.second").alias("earliest"))
+        stored = self._table.read_matching(lookup_table(earliest), F.expr("mmsi = vessel AND silent_until >= earliest"))
         merged = self._merge(heard.unionByName(stored.select(*heard.columns)))
         content = F.struct("first", "last", "resumed")
         compared = merged.join(stored.select(*self._table.keys, content.alias("old")), self._table.keys, "full")
@@ -113,7 +117,8 @@ class DarkGapJob:
             .withColumn("stretch", F.count_if("after_gap").over(in_order))
             .groupBy("mmsi", "stretch")
             .agg(F.min("first").alias("first"), F.min(_newest_first(F.col("last")))["fix"].alias("last"))
-            .withColumns({"silent_from": F.col("last.second"), "resumed": F.lead("first").over(in_order)})
+            .withColumn("resumed", F.lead("first").over(in_order))
+            .withColumn("silent_until", F.coalesce("resumed.second", F.lit(_NOT_RESUMED)))
         )
 
     def gaps(self) -> DataFrame:
