@@ -47,6 +47,7 @@ def test_last_possible_arrival_time_under_way_counts_across_new_year(spark):
         return stated | {"message_id": 5, "mmsi": VESSEL, "received_timestamp": START + second}
 
     impossible = [report(-400, 2, 30, 1), report(-300, 0, 0, 1), report(-200, 1, 1, 24), report(-100, None, 1, 1)]
+    impossible += [report(second - START, 1, 1, 1) for second in (-(2**63), 2**63 - 1)]
     reports = log([report(-900, 12, 31, 23), report(-500, 1, 1, 1), *impossible, report(4000, 1, 1, 9)])
     legs = [
         {"mmsi": VESSEL, "departure_ts": at(-1000), "arrival_ts": at(4000)},

@@ -111,10 +111,11 @@ def test_a_query_stores_its_result_and_never_overwrites(spark, tmp_path, folder,
         catalog.main(arguments, spark)
 
 
-def test_help_describes_every_query(capsys):
+@pytest.mark.parametrize(("main", "names"), [(catalog.main, catalog.QUERIES), (jobs.main, jobs.JOBS)])
+def test_help_describes_every_query_and_job(capsys, main, names):
     with pytest.raises(SystemExit):
-        catalog.main(["--help"])
-    assert set(catalog.QUERIES) <= set(capsys.readouterr().out.split())
+        main(["--help"])
+    assert set(names) <= set(capsys.readouterr().out.split())
 
 
 def test_a_missing_setting_is_named(spark):

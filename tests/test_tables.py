@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import START, assert_rows, at, column, frame, log, rows_of
+from wakeline.files import Files
 from wakeline.schemas import ARRIVAL
 from wakeline.sinks import keyed_table
-from wakeline.sinks.files import Files
 from wakeline.sinks.hourly import HourlyTable, hour_path, in_time_range
 from wakeline.sinks.keyed_table import KeyedTable
 

@@ -12,7 +12,8 @@ _STATES_A_TIME = "message_id = 5 AND eta_hour BETWEEN 0 AND 23 AND eta_minute BE
 
 def _stated_second() -> Column:
     """A report's expected arrival. It names no year, so the nearest counts; an impossible date gives null."""
-    received = F.col("received_timestamp")
+    # Spark may evaluate this before the filter on event times, and an absurd one would overflow.
+    received = F.when(has_event_time(), F.col("received_timestamp"))
 
     def in_year(offset: int) -> Column:
         parts = F.year(utc_date(received)) + offset, F.col("eta_month"), F.col("eta_day")

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sinks.files import Files
+from wakeline.files import Files
 
 log = logging.getLogger(__name__)
 

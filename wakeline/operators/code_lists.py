@@ -9,9 +9,9 @@ import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import Files
 from wakeline.functions.sentences import whole_number
 from wakeline.runtime import lookup_table
-from wakeline.sinks.files import Files
 
 log = logging.getLogger(__name__)
 

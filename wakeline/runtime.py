@@ -69,6 +69,11 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return _session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def adaptive_execution(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size tasks by their data again while handling a batch of a stateful stream, for which Spark turns that off."""
+    return _session_setting(spark, "spark.sql.adaptive.enabled", "true")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import Files
 from wakeline.runtime import short_methods
 from wakeline.schemas import Columns, conform, ddl, no_rows
-from wakeline.sinks.files import Files
 
 _PENDING, _DONE, _STAGING, _REPLACED = "_commits/pending", "_commits/done", "_staging", "_replaced"
 

@@ -21,10 +21,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import Files
 from wakeline.operators.dedup import last_per_key
 from wakeline.runtime import lookup_table
 from wakeline.schemas import Columns, conform, ddl, no_rows
-from wakeline.sinks.files import Files
 
 LAYERS_PER_MERGE = 8
 GROUP = "mmsi_group"

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import Files
 from wakeline.runtime import task_count
 from wakeline.schemas import Columns, columns_of, ddl
-from wakeline.sinks.files import Files
 
 LEAST_BATCHES = 3
 MOST_ROWS_PER_BATCH = 500_000_000

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import Files
 from wakeline.schemas import TABLES, ddl
-from wakeline.sinks.files import Files
 
 MOST_BYTES_PER_BATCH = 256 * 1024**3
 

@@ -8,7 +8,7 @@ from wakeline.analytics.silences import DARK_SECONDS
 from wakeline.functions.clock import LAST_SECOND, period_number
 from wakeline.functions.geo import distance_km
 from wakeline.functions.identifiers import has_valid_mmsi
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import adaptive_execution, checkpoint, lookup_table
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
@@ -74,7 +74,8 @@ def _store_states(batch: MicroBatch, table: KeyedTable) -> None:
     # The state store only advances if the whole batch is computed, also when the table has it already.
     if table.has_taken(batch.identity):
         batch.rows.write.format("noop").mode("append").save()
-    table.upsert(batch.rows, batch.identity)
+    with adaptive_execution(batch.rows.sparkSession):
+        table.upsert(batch.rows, batch.identity)
 
 
 class DarkGapJob:

@@ -17,8 +17,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.files import Files
 from wakeline.runtime import short_methods
-from wakeline.sinks.files import Files
 from wakeline.sinks.topics import Topic
 
 log = logging.getLogger(__name__)
