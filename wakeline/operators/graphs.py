@@ -27,16 +27,21 @@ def _load_edges(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray
     return edges, nodes, ends[: len(edges)], ends[len(edges) :]
 
 
+def least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of the nodes from 0 to ``size - 1``, the least one that the undirected edges connect it with."""
+    root = np.arange(size)
+    while not np.array_equal(a := root[sources], b := root[targets]):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a partition, the least node that it reaches over the partition's own edges."""
     if graph := _load_edges(batches):
         _, nodes, sources, targets = graph
-        root = np.arange(len(nodes))
-        while not np.array_equal(a := root[sources], b := root[targets]):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[least_reachable(len(nodes), sources, targets)]})
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -51,7 +56,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = checkpoint(edges.select("source", "target"))
     while True:
         tasks = task_count(edges.sparkSession, 2 * edges.count(), edges_per_task // 4, edges_per_task)
-        ranges = edges.selectExpr(both_ways).repartitionByRange(tasks, "source", "target")
+        ranges = edges.selectExpr(both_ways)
+        ranges = ranges.repartitionByRange(tasks, "source", "target") if tasks > 1 else ranges.coalesce(1)
         roots = checkpoint(ranges.mapInArrow(_contract_partition, "node bigint, root bigint"))
         if tasks == 1:
             break
