@@ -1,9 +1,7 @@
 """The toxicity and quality classifiers, judged on rows they did not learn from. The insults are made up."""
 
-import os
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +21,9 @@ CLASSIFIERS = [(fit_toxicity, score_toxicity), (fit_quality, score_quality)]
 
 
 @pytest.fixture(scope="module")
-def large_folder() -> str:
+def large_folder(table_sets) -> str:
     """Tables with enough labels to measure accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(table_sets / "sf0.1")
 
 
 def labels(spark, rows: list[tuple]):

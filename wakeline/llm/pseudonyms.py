@@ -63,10 +63,14 @@ def _card(value: Column, shuffle: Shuffle) -> Column:
 
 
 def _north_american_phone(value: Column, shuffle: Shuffle) -> Column:
-    """Area code and exchange start with 2 to 9. A leading 1 stays, and does not affect the pseudonym."""
+    """An area code or exchange that starts with 2 to 9, as valid ones do, still does. The country code stays."""
+
+    def part(digit: Column, place: Column) -> Column:
+        leading = F.when(digit >= 2, field(digit, 2, 8)).otherwise(field(digit, 0, 2))
+        return F.when(place.isin(0, 3), leading).otherwise(field(digit, 0, 10))
+
     digits = _digits(value)
-    lows = F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
-    fields = F.zip_with(F.slice(digits, -10, 10), lows, lambda digit, low: field(digit, low, 10 - low))
+    fields = F.transform(F.slice(digits, -10, 10), part)
     return _with_digits(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), shuffle(fields)))
 
 
@@ -154,8 +158,9 @@ _NUMERIC = (
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    Format("phone", r"(?:\+?1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
-    Format("phone", r"\+1 ?(?:\([2-9]\d\d\)|[2-9]\d\d) ?[2-9]\d\d[ .-]?\d{4}", _north_american_phone),
+    Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
+    # The country code marks a phone number even if a digit is mistyped.
+    Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
 )
 FORMATS = (_EMAIL, *_NUMERIC)
