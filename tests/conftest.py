@@ -45,8 +45,16 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01"))
+def table_sets() -> Path:
+    """The folder of table sets. Without one, only the tests on hand-built rows run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folder(table_sets) -> str:
+    return str(table_sets / os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

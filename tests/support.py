@@ -77,3 +77,8 @@ def assert_rows(result: DataFrame, expected: list[dict]) -> None:
     for got, wanted in zip(actual, expected):
         wrong = {name: (got[name], wanted.get(name)) for name in names if not _same(got[name], wanted.get(name))}
         assert not wrong, f"(actual, expected) differ: {wrong} in {got}"
+
+
+def assert_tuples(result: DataFrame, expected: list[tuple]) -> None:
+    """Like ``assert_rows``, for rows that give every column's value in order."""
+    assert_rows(result, [dict(zip(result.columns, row, strict=True)) for row in expected])

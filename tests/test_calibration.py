@@ -3,7 +3,7 @@
 from statistics import median
 
 from tests.plain.tracks import km
-from tests.support import START, VESSEL, assert_rows, at, frame, log, rows_of
+from tests.support import START, VESSEL, assert_rows, assert_tuples, at, frame, log, rows_of
 from wakeline.analytics.calibration import locate_stations, with_corrected_times
 from wakeline.analytics.punctuality import arrival_delays
 from wakeline.plans import monitoring
@@ -18,7 +18,8 @@ def test_a_steady_offset_is_corrected_but_a_varying_delay_is_not(spark):
 
     rows = log(
         [record("fast", START + 3600, 0, "SHIFTED")] * 10
-        + [record("fast", START + 3000, -600, "SHIFTED"), record("rare", START + 3600, 3600, "STATION")]
+        + [record("fast", START + 3000, -600, "SHIFTED"), record("fast", START + 5400, 0, "ARRIVAL")]
+        + [record("rare", START + 3600, 0, "ARRIVAL"), record("rare", START + 30, 30, "STATION")]
         + [record("satellite", START - 100 * n, -100 * n, "STATION") for n in range(12)]
         + [record(None, (START - 7) * 1000 + 999, -7, "MILLISECONDS")]
         + [record("fast", received, 0, "ARRIVAL") for received in (None, 0, -(2**63), 2**63 - 1)]
@@ -33,7 +34,17 @@ def test_station_at_longitude_180_is_placed_despite_a_moored_ship_and_wild_posit
     rows = log([report | {"latitude": north, "longitude": east} for north, east in places])
     (station,) = rows_of(locate_stations(frame(spark, "ais_records", rows), frame(spark, "stations", [])))
     assert km(station, {"latitude": 10, "longitude": 180}) < 2
-    assert station["off_survey_km"] is None
+    assert (station["off_survey_km"], station["reliable"]) == (None, True)
+
+
+def test_stations_with_few_votes_and_satellites_are_listed_as_unreliable(spark):
+    report = {"message_id": 1, "received_timestamp": START, "latitude": 1.0, "longitude": 2.0}
+    heard = [("rare", 1), ("mast", 10), ("orbit", 10)]
+    rows = log([report | {"source_station": name, "mmsi": VESSEL + n} for name, votes in heard for n in range(votes)])
+    listed = [{"station_id": "mast", "station_kind": "coast"}, {"station_id": "orbit", "station_kind": "satellite"}]
+    shown = ["station_id", "station_kind", "vote_count", "reliable"]
+    result = locate_stations(frame(spark, "ais_records", rows), frame(spark, "stations", listed)).select(shown)
+    assert_tuples(result, [("rare", None, 1, False), ("mast", "coast", 10, True), ("orbit", "satellite", 10, False)])
 
 
 def test_estimated_positions_are_near_the_surveyed_ones(spark, folder):

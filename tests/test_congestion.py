@@ -1,33 +1,57 @@
 """Harbour occupancy, waiting times and drifting buoys, on rows whose outcome is known."""
 
+import pytest
+
 from tests.plain.tracks import km
-from tests.support import FIX, START, VESSEL, assert_rows, at, frame, log, square
+from tests.support import FIX, START, VESSEL, assert_rows, assert_tuples, at, frame, log, square
 from wakeline.analytics.buoys import off_position_spells
 from wakeline.analytics.congestion import occupancy, waiting_times
-from wakeline.analytics.harbours import passage_fixes
-
-CALL = {"harbour_id": "bigint", "arrival_ts": "timestamp", "departure_ts": "timestamp"}
+from wakeline.analytics.harbours import approach_fixes, calls
+from wakeline.schemas import ARRIVAL
 
 
-def test_occupancy_carries_over_quiet_hours_and_a_swap_is_no_peak(spark):
-    stays = [(0, 36_000), (10, 1000), (1000, 36_100)]
-    calls = [{"harbour_id": 1, "arrival_ts": at(since), "departure_ts": at(until)} for since, until in stays]
-    result = occupancy(frame(spark, CALL, calls))
-    hours = [(1, at(0), 3, 1, 0, 2), (1, at(36_000), 0, 2, 2, 2)]
-    assert_rows(result, [dict(zip(result.columns, hour)) for hour in hours])
+@pytest.fixture
+def harbours(spark):
+    return frame(spark, "harbours", [square(1, 0, 0), square(2, 0, 0.2)])
 
 
-def test_only_lying_still_on_the_approach_is_waiting(spark):
-    leaving = [(0, 0.0, 0), (600, 0.0, 0), (900, 0.05, 0)]
-    approaching = [(1500, 0.15, 9), (1600, 0.15, 0), (1700, 0.15, None), (1900, 0.15, 0.4), (9000, 0.15, 0)]
-    track = [*leaving, *approaching, (9100, 0.2, 0), (9700, 0.2, 0)]
+def along_the_equator(spark, *tracks):
+    """One vessel per track of (second, longitude, knots)."""
     fixes = [
-        {"mmsi": VESSEL, "second": START + second, "latitude": 0.0, "longitude": east, "sog": knots}
+        {"mmsi": VESSEL + number, "second": START + second, "latitude": 0.0, "longitude": east, "sog": knots}
+        for number, track in enumerate(tracks)
         for second, east, knots in track
     ]
-    harbours = frame(spark, "harbours", [square(1, 0, 0), square(2, 0, 0.2)])
-    result = waiting_times(passage_fixes(frame(spark, FIX, fixes), harbours))
-    assert_rows(result, [dict(zip(result.columns, (2, at(0).date(), 1, 1, 300.0, 300)))])
+    return frame(spark, FIX, fixes)
+
+
+def test_occupancy_lists_quiet_hours_and_counts_open_ends_apart(spark, harbours):
+    fixes = along_the_equator(
+        spark,
+        [(0, 0, 0), (11_000, 0, 0), (11_100, 0.05, 9)],
+        [(5, 0.05, 9), (10, 0, 0), (1000, 0, 0), (1100, 0.05, 9)],
+        [(900, 0.05, 9), (1000, 0, 0), (3600 * 10**6, 0, 0)],
+    )
+    observed = frame(spark, ARRIVAL, [{"ingest_ts": at(0)}, {"ingest_ts": at(15_000)}])
+    hours = {0: (2, 1, 1, 0, 0, 2), 1: (0, 0, 0, 0, 2, 2), 2: (0, 0, 0, 0, 2, 2), 3: (0, 1, 0, 0, 2, 2)}
+    hours |= {4: (0, 0, 0, 0, 1, 1), 10**6: (0, 0, 0, 1, 1, 1)}
+    result = occupancy(calls(fixes, harbours), fixes, observed)
+    assert_tuples(result, [(1, at(3600 * hour), *counts) for hour, counts in hours.items()])
+
+
+def test_only_lying_still_on_the_approach_is_waiting(spark, harbours):
+    leaving = [(0, 0.0, 0), (600, 0.0, 0), (900, 0.05, 0)]
+    approaching = [(1500, 0.15, 9), (1600, 0.15, 0), (1700, 0.15, None), (1900, 0.15, 0.4), (9000, 0.15, 0)]
+    fixes = along_the_equator(spark, [*leaving, *approaching, (9100, 0.2, 0), (9700, 0.2, 0)])
+    expected = [(1, at(0).date(), 1, 0, 0, None, None), (2, at(0).date(), 1, 1, 1, 300.0, 300)]
+    assert_tuples(waiting_times(approach_fixes(fixes, harbours)), expected)
+
+
+def test_first_arrivals_and_returns_wait_too_but_not_on_their_way_out(spark, harbours):
+    first_arrival = [(0, 0.05, 0), (100, 0.05, 0), (700, 0, 0), (1300, 0, 0)]
+    out_and_back = [(2000, -0.05, 0), (6000, -0.5, 9), (9500, -0.05, 9), (10_000, -0.05, 0)]
+    fixes = along_the_equator(spark, [*first_arrival, *out_and_back, (11_000, 0, 0), (12_000, 0, 0)])
+    assert_tuples(waiting_times(approach_fixes(fixes, harbours)), [(1, at(0).date(), 2, 2, 2, 300.0, 500)])
 
 
 def test_drift_is_measured_from_the_last_report_on_position(spark):

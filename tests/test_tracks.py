@@ -158,4 +158,7 @@ def test_lane_follows_the_bend_that_passages_take(spark):
     lane = {row["point_no"]: row for row in rows_of(extract_lanes(harbours.passage_fixes(fixes, ends)))}
     assert sorted(lane) == list(range(1, 20))
     assert plain.km(lane[10], {"latitude": 0.1, "longitude": 180}) < 0.01
-    assert (lane[10]["passage_count"], lane[10]["width_km"]) == (5, pytest.approx(4.448, abs=0.01))
+    assert (lane[10]["passage_count"], lane[10]["width_km"]) == (6, pytest.approx(4.448, abs=0.01))
+    assert (lane[10]["detour_count"], lane[10]["detour_offset_km"]) == (1, pytest.approx(-166.8, abs=0.1))
+    rarely_sailed = rows_of(extract_lanes(harbours.passage_fixes(fixes.where("mmsi = 0"), ends)))
+    assert (lane[10]["well_supported"], [row["well_supported"] for row in rarely_sailed]) == (True, [False] * 19)

@@ -128,6 +128,8 @@ def test_lanes_run_between_harbours_that_passages_link(spark, folder, plain, leg
     for point in points:
         ends = point["from_harbour_id"], point["to_harbour_id"]
         origin, goal = (harbours[end] for end in ends)
-        assert 3 <= point["passage_count"] <= sailed[ends]
+        assert point["detour_count"] <= point["passage_count"] <= sailed[ends]
+        assert point["well_supported"] == (point["passage_count"] - point["detour_count"] >= 3)
         assert point["width_km"] >= 0
-        assert tracks.km(origin, point) + tracks.km(point, goal) < 1.5 * tracks.km(origin, goal)
+        if point["well_supported"]:
+            assert tracks.km(origin, point) + tracks.km(point, goal) < 1.5 * tracks.km(origin, goal)

@@ -17,15 +17,21 @@ LEAST_RECORDS = 10
 LEAST_OFFSET_SECONDS = 30
 MOST_JITTER_SECONDS = 5
 
+# Nothing is received after it has arrived; a clock may only be this much fast without being corrected.
+MOST_LEAD_SECONDS = LEAST_OFFSET_SECONDS
+
+# An estimated position is reliable with this many votes, if they lie as close together as a fixed antenna's do.
 VOTE_CELLS_PER_DEGREE = 64
-LEAST_VOTES = 10
+RELIABLE_VOTES = 10
+RELIABLE_SPREAD_KM = 200
 
 
 def with_corrected_times(records: DataFrame) -> DataFrame:
     """Add a usable ``event_ts`` to every record, and the ``time_source`` that says how it was found.
 
     STATION is the time as received, MILLISECONDS one that was in the wrong unit, and SHIFTED one put right by
-    its station's offset on that day of arrival. ARRIVAL stands in where no time can be believed.
+    its station's offset on that day of arrival. ARRIVAL stands in where no time can be believed, which includes
+    one that is still later than the arrival.
     """
     arrival, received = F.unix_seconds("ingest_ts"), F.col("received_timestamp")
     earliest, latest = arrival - LONGEST_DELAY_SECONDS, arrival + LONGEST_DELAY_SECONDS
@@ -40,13 +46,15 @@ def with_corrected_times(records: DataFrame) -> DataFrame:
         .where(f"abs(offset) >= {LEAST_OFFSET_SECONDS} AND long - short <= {MOST_JITTER_SECONDS}")
         .join(busy, keys, "left_semi")
     )
+    shifted = F.col("stated") + F.coalesce("offset", F.lit(0))
+    believed = F.when(shifted <= arrival + MOST_LEAD_SECONDS, shifted)
     source = (
-        F.when(F.isnull("stated"), "ARRIVAL")
+        F.when(believed.isNull(), "ARRIVAL")
         .when(F.isnotnull("offset"), "SHIFTED")
         .when(F.col("stated") != received, "MILLISECONDS")
         .otherwise("STATION")
     )
-    second = F.coalesce(F.col("stated") + F.col("offset"), "stated", arrival)
+    second = F.coalesce(believed, arrival)
     corrected = [F.timestamp_seconds(second).alias("event_ts"), source.alias("time_source")]
     return timed.join(lookup_table(offsets), keys, "left").select(*records.columns, *corrected)
 
@@ -56,7 +64,8 @@ def locate_stations(records: DataFrame, stations: DataFrame) -> DataFrame:
 
     A vessel has one vote per map cell, and the middle is a median, so neither a moored ship nor wild positions
     pull it away. ``spread_km`` is the extent of the middle half of the votes, which is huge for a satellite;
-    ``off_survey_km`` is the distance to the surveyed position, if there is one.
+    ``off_survey_km`` is the distance to the surveyed position, if there is one. Every station that has heard a
+    usable position is listed, and ``reliable`` says whether to trust its estimate.
     """
     cell = (((F.floor(F.col(axis) * VOTE_CELLS_PER_DEGREE) + 0.5) / VOTE_CELLS_PER_DEGREE) for axis in POSITION)
     heard = records.where(is_usable_position() & F.isnotnull("source_station"))
@@ -64,17 +73,20 @@ def locate_stations(records: DataFrame, stations: DataFrame) -> DataFrame:
     quartiles = (F.percentile_approx(axis, [0.25, 0.5, 0.75]) for axis in unit_vector(here()))
     axes = [F.col("quartiles")[axis] for axis in range(3)]
     spread = F.sqrt(sum((axis[2] - axis[0]) ** 2 for axis in axes)) * EARTH_RADIUS_KM
+    reliable = (F.col("vote_count") >= RELIABLE_VOTES) & (spread <= RELIABLE_SPREAD_KM)
+    listed = lookup_table(stations.select("station_id", "station_kind", here().alias("surveyed")))
     return (
         votes.groupBy("station_id")
         .agg(F.count("*").alias("vote_count"), F.array(*quartiles).alias("quartiles"))
-        .where(F.col("vote_count") >= LEAST_VOTES)
         .withColumn("middle", point_toward(*(axis[1] for axis in axes)))
-        .join(lookup_table(stations.select("station_id", here().alias("surveyed"))), "station_id", "left")
+        .join(listed, "station_id", "left")
         .select(
             "station_id",
+            "station_kind",
             "vote_count",
             "middle.*",
             spread.alias("spread_km"),
             distance_km(F.col("middle"), F.col("surveyed")).alias("off_survey_km"),
+            (reliable & ~F.col("station_kind").eqNullSafe("satellite")).alias("reliable"),
         )
     )

@@ -5,54 +5,82 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.fixes import STILL_SPEED
 from wakeline.analytics.tracks import SEGMENT_GAP_SECONDS
-from wakeline.functions.clock import HOUR, period_start, utc_date
+from wakeline.functions.clock import HOUR, period_number, utc_date
 from wakeline.functions.geo import distance_km, here
+from wakeline.runtime import checkpoint
 
 APPROACH_KM = 30
 
+_MOVEMENTS = ["arrivals", "departures", "first_heard", "last_heard"]
 
-def occupancy(calls: DataFrame) -> DataFrame:
-    """Per harbour and hour with a movement: arrivals, departures, and the vessels in harbour.
 
-    The running count is made in two steps, so that no task gets all calls of a busy harbour: first within each
-    hour, over at most 3,600 seconds, and then over one row per hour.
+def _movements(calls: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Both ends of every call. One at the vessel's first or last fix is no movement, but the edge of the data."""
+    heard = fixes.groupBy("mmsi").agg(F.min("second").alias("first_fix"), F.max("second").alias("last_fix"))
+    start = "unix_seconds(arrival_ts), IF(unix_seconds(arrival_ts) = first_fix, 'first_heard', 'arrivals')"
+    end = "unix_seconds(departure_ts), IF(unix_seconds(departure_ts) = last_fix, 'last_heard', 'departures')"
+    return calls.join(heard, "mmsi").selectExpr("harbour_id", f"stack(2, {start}, {end}) AS (second, kind)")
+
+
+def occupancy(calls: DataFrame, fixes: DataFrame, log: DataFrame) -> DataFrame:
+    """Per harbour and hour with vessels in it: how many came and went, were there before, and were there at once.
+
+    Hours without a movement are listed only while the ``log`` was recorded, since a wrong clock can stretch a call
+    over decades. The running count is made in two steps, so that no task gets all calls of a busy harbour: first
+    within each hour, over at most 3,600 seconds, and then over one row per hour.
     """
-    movements = "stack(2, arrival_ts, 1, departure_ts, -1) AS (moved_ts, change)"
-    in_hour = Window.partitionBy("harbour_id", "hour_start").orderBy("moved_ts")
-    over_hours = Window.partitionBy("harbour_id").orderBy("hour_start")
-    net = F.col("arrivals") - F.col("departures")
-    return (
-        calls.selectExpr("harbour_id", movements)
-        .groupBy("harbour_id", period_start("moved_ts", HOUR).alias("hour_start"), "moved_ts")
-        .agg(F.expr("count_if(change > 0) AS arrivals"), F.expr("count_if(change < 0) AS departures"))
+    in_hour = Window.partitionBy("harbour_id", "hour").orderBy("second")
+    over_hours = Window.partitionBy("harbour_id").orderBy("hour")
+    net, hour = F.expr("arrivals + first_heard - departures - last_heard"), F.col("hour")
+    busy = (
+        _movements(calls, fixes)
+        .groupBy("harbour_id", period_number(F.col("second"), HOUR).alias("hour"), "second")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _MOVEMENTS))
         .withColumn("gain", F.sum(net).over(in_hour))
-        .groupBy("harbour_id", "hour_start")
-        .agg(
-            F.sum("arrivals").alias("arrivals"),
-            F.sum("departures").alias("departures"),
-            F.greatest(F.max("gain"), F.lit(0)).alias("peak_gain"),
+        .groupBy("harbour_id", "hour")
+        .agg(*(F.sum(kind).alias(kind) for kind in _MOVEMENTS), F.expr("greatest(max(gain), 0) AS peak_gain"))
+        .withColumns({"after": F.sum(net).over(over_hours), "next_hour": F.lead(hour).over(over_hours)})
+        .withColumn("before", F.col("after") - net)
+    )
+    arrival_hour = period_number(F.unix_seconds("ingest_ts"), HOUR)
+    observed = log.agg(F.array(F.min(arrival_hour), F.max(arrival_hour))).scalar()
+    quiet = {"since": F.greatest(hour + 1, observed[0]), "until": F.least(F.col("next_hour") - 1, observed[1])}
+    listed = F.explode(F.expr("array(hour) || IF(after > 0 AND since <= until, sequence(since, until), array())"))
+    return (
+        busy.withColumns(quiet)
+        .withColumn("listed", listed)
+        .selectExpr(
+            "harbour_id",
+            f"timestamp_seconds(listed * {HOUR}) AS hour_start",
+            *(f"IF(listed = hour, {kind}, 0) AS {kind}" for kind in _MOVEMENTS),
+            "IF(listed = hour, before, after) AS vessels_before",
+            "IF(listed = hour, before + peak_gain, after) AS peak_vessels",
         )
-        .withColumn("vessels_before", F.sum(net).over(over_hours) - net)
-        .withColumn("peak_vessels", F.col("vessels_before") + F.col("peak_gain"))
-        .drop("peak_gain")
     )
 
 
-def waiting_times(passage_fixes: DataFrame, approach_km: float = APPROACH_KM) -> DataFrame:
-    """Per harbour and UTC day, how long the passages that ended there lay still within ``approach_km`` of it.
+def waiting_times(approach_fixes: DataFrame, approach_km: float = APPROACH_KM) -> DataFrame:
+    """Per harbour and UTC day, how long the vessels that called there first lay still within ``approach_km`` of it.
 
-    The time since the fix before counts as waiting, unless it was a silence or the vessel was still nearer to
-    the harbour that it came from. Passages without a fix under way tell nothing and are not counted.
+    The time since the fix before counts as waiting, unless it was a silence, the vessel left the approach again
+    afterwards, or it was still nearer to another harbour that it came from. Calls without a fix under way tell
+    nothing about waiting, so they are in ``call_count`` but not in ``passage_count`` or the mean.
     """
-    to_go = distance_km(here(), F.col("goal"))
-    on_approach = (to_go <= approach_km) & (to_go < distance_km(here(), F.col("origin")))
-    waits = on_approach & (F.col("sog") < STILL_SPEED) & (F.col("step_seconds") < SEGMENT_GAP_SECONDS)
+    to_go, call = distance_km(here(), F.col("goal")), ["mmsi", "arrival", "harbour_id"]
+    nearer_to_origin = (to_go > distance_km(here(), F.col("origin"))).eqNullSafe(True)
+    still = (F.col("sog") < STILL_SPEED) & (F.col("step_seconds") < SEGMENT_GAP_SECONDS) & ~F.col("is_call")
+    idle = F.when(still & (to_go <= approach_km) & ~nearer_to_origin, F.col("step_seconds")).otherwise(0)
+    away = F.when((to_go > approach_km) & ~F.col("is_jump").eqNullSafe(True), F.col("second"))
+    steps = checkpoint(approach_fixes.select(*call, "second", "is_call", idle.alias("idle"), away.alias("away")))
+    calls = steps.groupBy(*call).agg(F.max("away").alias("last_away"), F.bool_or(~F.col("is_call")).alias("seen"))
     return (
-        passage_fixes.groupBy("mmsi", "arrival", F.col("to_harbour_id").alias("harbour_id"))
-        .agg(F.sum(F.when(waits, F.col("step_seconds")).otherwise(0)).alias("waited"))
+        calls.join(steps.where("idle > 0"), call, "left")
+        .groupBy(*call, "seen")
+        .agg(F.expr("IF(seen, coalesce(sum(IF(second < last_away, 0, idle)), 0), NULL) AS waited"))
         .groupBy("harbour_id", utc_date(F.col("arrival")).alias("arrival_date"))
         .agg(
-            F.count("*").alias("passage_count"),
+            F.count("*").alias("call_count"),
+            F.count("waited").alias("passage_count"),
             F.count_if(F.col("waited") > 0).alias("waiting_count"),
             F.avg("waited").alias("mean_wait_seconds"),
             F.max("waited").alias("max_wait_seconds"),

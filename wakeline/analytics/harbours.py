@@ -11,6 +11,8 @@ from wakeline.runtime import checkpoint, lookup_table
 
 LEAST_STAY_SECONDS = 600
 
+_IS_LEG = "from_harbour_id != to_harbour_id"
+
 # Outlines are filed in flat cells, so that few edges cross the latitudes of any one of them.
 _BANDS_PER_DEGREE = 256
 _COLUMNS_PER_DEGREE = 8
@@ -110,8 +112,8 @@ def _with_trips(stint_fixes: DataFrame) -> DataFrame:
     return number_runs(stints, lambda before, now: before["is_call"], "trip")
 
 
-def _summarise_legs(trip_stints: DataFrame) -> DataFrame:
-    """The trips that lead from one harbour to another, with ``departure`` and ``arrival`` in epoch seconds."""
+def _summarise_trips(trip_stints: DataFrame, wanted: str = _IS_LEG) -> DataFrame:
+    """The ``wanted`` trips, with ``departure`` and ``arrival`` in epoch seconds."""
     return (
         trip_stints.groupBy("mmsi", "trip")
         .agg(
@@ -123,13 +125,13 @@ def _summarise_legs(trip_stints: DataFrame) -> DataFrame:
             F.expr("max(IF(is_call, entry_gap, greatest(entry_gap, inner_gap))) AS longest_gap_seconds"),
             F.expr("sum(coalesce(entry_km, 0) + IF(is_call, 0, coalesce(inner_km, 0))) AS sailed_km"),
         )
-        .where("from_harbour_id != to_harbour_id")
+        .where(wanted)
     )
 
 
 def legs(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
     """Each passage between consecutive calls at different harbours. Jumps add nothing to ``sailed_km``."""
-    return _summarise_legs(_with_trips(_with_stints(fixes.select(*TRACK), harbours))).selectExpr(
+    return _summarise_trips(_with_trips(_with_stints(fixes.select(*TRACK), harbours))).selectExpr(
         "mmsi",
         "timestamp_seconds(departure) AS departure_ts",
         "timestamp_seconds(arrival) AS arrival_ts",
@@ -142,24 +144,37 @@ def legs(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
     )
 
 
-def passage_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
-    """The fixes strictly inside a leg, each with its step, the leg's times, length and harbours, and their centres.
-
-    The centres are the points ``origin`` and ``goal``.
-    """
+def _trip_fixes(fixes: DataFrame, harbours: DataFrame, wanted: str) -> DataFrame:
+    """The fixes under way on the ``wanted`` trips, and the first fix of the call that ends each (``is_call``)."""
     stint_fixes = checkpoint(_with_stints(fixes.select(*TRACK, "sog"), harbours))
     trips = checkpoint(_with_trips(stint_fixes))
-    leg = ["departure", "arrival", "from_harbour_id", "to_harbour_id", "sailed_km"]
+    trip = ["departure", "arrival", "from_harbour_id", "to_harbour_id", "sailed_km"]
     centres = lookup_table(harbours.select("harbour_id", F.struct(*POSITION).alias("centre")))
-    under_way = (
-        trips.where("NOT is_call")
-        .select("mmsi", "trip", "stint")
-        .join(_summarise_legs(trips).select("mmsi", "trip", *leg), ["mmsi", "trip"])
-        .join(centres.toDF("from_harbour_id", "origin"), "from_harbour_id")
+    stints = (
+        trips.select("mmsi", "trip", "stint", "is_call")
+        .join(_summarise_trips(trips, wanted).select("mmsi", "trip", *trip), ["mmsi", "trip"])
+        .join(centres.toDF("from_harbour_id", "origin"), "from_harbour_id", "left")
         .join(centres.toDF("to_harbour_id", "goal"), "to_harbour_id")
     )
     step = ["previous", "step_km", "step_seconds", "is_jump"]
-    return stint_fixes.join(under_way, ["mmsi", "stint"]).select(*TRACK, "sog", *step, *leg, "origin", "goal")
+    on_trips = stint_fixes.join(stints, ["mmsi", "stint"]).where("NOT is_call OR starts_run")
+    return on_trips.select(*TRACK, "sog", *step, *trip, "origin", "goal", "is_call")
+
+
+def passage_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
+    """The fixes strictly inside a leg, each with its step, the leg's times, length and harbours, and their centres.
+
+    The centres are the points ``origin`` and ``goal``.
+    """
+    return _trip_fixes(fixes, harbours, _IS_LEG).where("NOT is_call").drop("is_call")
+
+
+def approach_fixes(fixes: DataFrame, harbours: DataFrame) -> DataFrame:
+    """Like ``passage_fixes`` for the way to every call at a ``harbour_id``, up to and with the call's first fix.
+
+    That includes returns to the same harbour, and a vessel's first call, which has no ``origin``.
+    """
+    return _trip_fixes(fixes, harbours, "arrival IS NOT NULL").withColumnRenamed("to_harbour_id", "harbour_id")
 
 
 def rank(passages: DataFrame, harbours: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Separate the interleaved fixes of hulls that share an MMSI, and wild positions, into possible tracks.
 
 A fix joins the nearest track that was extended lately and can reach it without a jump, or else starts one.
-That depends on all earlier fixes, yet no task gets a vessel's whole history: each week is followed by itself,
-on the guess that it inherits only the track of the fix before. Weeks for which the guess proves wrong are
-followed again with the tracks that the week before did leave open, until all agree. The weekly pieces are
+That depends on all earlier fixes, yet no task gets a vessel's whole history: each day is followed by itself,
+on the guess that it inherits only the track of the fix before. Days for which the guess proves wrong are
+followed again with the tracks that the day before did leave open, until all agree. The daily pieces are
 then chained into tracks.
 """
 
@@ -26,7 +26,7 @@ from wakeline.runtime import checkpoint
 from wakeline.schemas import columns_of, ddl
 
 TRACK_MEMORY_SECONDS = 6 * HOUR
-BLOCK_SECONDS = 7 * DAY
+BLOCK_SECONDS = DAY
 
 _BLOCK = ["mmsi", "block"]
 _PIECE = [*_BLOCK, "attempt", "piece"]

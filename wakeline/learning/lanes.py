@@ -12,7 +12,10 @@ from wakeline.functions.geo import EARTH_RADIUS_KM, here, point_toward, unit_vec
 from wakeline.runtime import checkpoint, lookup_table, with_column_once
 
 GATES = 19
-LEAST_PASSAGES = 3
+
+# A point is well supported from this many direct passages on. A passage is a detour if it is this much longer
+# than the shorter ones of its lane: it fished, called somewhere unseen, or took another route.
+SUPPORTING_PASSAGES = 3
 DETOUR_FACTOR = 1.3
 
 # The lane is as wide as the middle 80 % of its passages.
@@ -68,22 +71,29 @@ def _crossings(passage_fixes: DataFrame, gates: int) -> DataFrame:
     )
 
 
-def _without_detours(crossings: DataFrame) -> DataFrame:
-    """Leave out passages far longer than their lane's shorter ones: those fished, or called somewhere unseen."""
+def _with_detours(crossings: DataFrame) -> DataFrame:
     usual = crossings.groupBy(*_ENDS).agg(F.percentile_approx("sailed_km", 0.25).alias("usual_km"))
-    return crossings.join(lookup_table(usual), _ENDS).where(F.col("sailed_km") <= DETOUR_FACTOR * F.col("usual_km"))
+    is_detour = F.col("sailed_km") > DETOUR_FACTOR * F.col("usual_km")
+    return crossings.join(lookup_table(usual), _ENDS).withColumn("is_detour", is_detour)
 
 
-def extract_lanes(passage_fixes: DataFrame, gates: int = GATES, least_passages: int = LEAST_PASSAGES) -> DataFrame:
-    """The centre line of each directed lane: one point per gate that ``least_passages`` or more crossed.
+def extract_lanes(passage_fixes: DataFrame, gates: int = GATES) -> DataFrame:
+    """The centre line of each directed lane: one point for every gate that any passage crossed.
 
-    Each point has the lane's ``width_km`` and its ``offset_km`` to port of the direct route.
+    Each point has the lane's ``width_km`` and its ``offset_km`` to port of the direct route. These go by the direct
+    passages where there are any. Detours are counted too, and ``detour_offset_km`` says where they ran.
     """
+    detour, km = F.col("is_detour"), F.col("km")
+    direct, other = (F.percentile_approx(F.when(kind, km), _EDGE_SHARES) for kind in (~detour, detour))
     spreads = (
-        _without_detours(checkpoint(_crossings(passage_fixes, gates)))
+        _with_detours(checkpoint(_crossings(passage_fixes, gates)))
         .groupBy(*_LANE, "gate")
-        .agg(F.percentile_approx("km", _EDGE_SHARES).alias("km"), F.count("*").alias("passage_count"))
-        .where(F.col("passage_count") >= least_passages)
+        .agg(
+            F.coalesce(direct, other).alias("km"),
+            other[1].alias("detour_offset_km"),
+            F.count("*").alias("passage_count"),
+            F.count_if(detour).alias("detour_count"),
+        )
     )
     along, aside = F.col("angle") * F.col("gate") / (gates + 1), F.col("km")[1] / EARTH_RADIUS_KM
     centre = (
@@ -100,4 +110,7 @@ def extract_lanes(passage_fixes: DataFrame, gates: int = GATES, least_passages:
         (F.col("km")[2] - F.col("km")[0]).alias("width_km"),
         F.col("km")[1].alias("offset_km"),
         "passage_count",
+        "detour_count",
+        "detour_offset_km",
+        F.expr(f"passage_count - detour_count >= {SUPPORTING_PASSAGES} AS well_supported"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +33,16 @@ def segment_speeds(fixes: DataFrame) -> DataFrame:
     )
 
 
+def _scaling(segments: DataFrame) -> SQLTransformer:
+    """The stage that gives each feature mean 0 and population variance 1; Spark's own scaler uses the sample's."""
+    moments = segments.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    scaled = (
+        f"({name} - {mean!r}D) / {deviation or 1.0!r}D AS scaled_{name}"
+        for name, (mean, deviation) in zip(FEATURES, moments)
+    )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+
+
 def assign(segments: DataFrame, folder: str) -> DataFrame:
     """Add each segment's ``cluster_id``, by the scaling and centres that ``learn`` saved in ``folder``."""
     return PipelineModel.load(f"{folder}/model").transform(segments).select(*segments.columns, "cluster_id")
@@ -44,8 +54,8 @@ def learn(segments: DataFrame, folder: str, kinds: int = KINDS) -> DataFrame:
     if stored.isEmpty():
         return stored.withColumn("cluster_id", F.lit(0))
     stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
+        _scaling(stored),
+        VectorAssembler(inputCols=[f"scaled_{name}" for name in FEATURES], outputCol="features"),
         # The block solver fails when there are fewer distinct segments than kinds.
         KMeans(k=kinds, solver="row", maxIter=50, tol=1e-2, seed=SEED, predictionCol="cluster_id"),
     ]

@@ -1,5 +1,9 @@
-"""Queries that learn from vessel movement. Each saves its model in a new folder and returns its results."""
+"""Queries that learn from vessel movement. Each saves its model and returns its results.
 
+The model goes to the new folder ``model_folder``, or else to one in the shared folder, whose name is logged.
+"""
+
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +15,14 @@ from wakeline.learning import anomalies, arrival, lanes, movement, ship_class
 from wakeline.runtime import work_folder
 from wakeline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+
+def _saved_in(spark: SparkSession, model_folder: str | None, purpose: str) -> str:
+    model_folder = model_folder or work_folder(spark, purpose)
+    log.info("The %s model is saved in %s.", purpose, model_folder)
+    return model_folder
+
 
 def _fixes(spark: SparkSession, folder: str) -> DataFrame:
     return clean_fixes(read_table(spark, folder, "ais_records"))
@@ -20,50 +32,56 @@ def _passages(spark: SparkSession, folder: str) -> DataFrame:
     return passage_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
 
 
-def ship_class_model(spark: SparkSession, folder: str) -> DataFrame:
+def ship_class_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Each vessel's registered class beside the class that its movement suggests.
 
     A random forest learns from speeds, turns and stops alone, so it can fill gaps in the registry and question its
     entries. Its accuracy on held-out vessels is saved with it, beside that of always guessing the commonest class.
     """
     registry = read_table(spark, folder, "vessel_registry")
-    return ship_class.learn(_fixes(spark, folder), registry, work_folder(spark, "ship-class"))
+    return ship_class.learn(_fixes(spark, folder), registry, _saved_in(spark, model_folder, "ship-class"))
 
 
-def arrival_time_model(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_time_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """For each fix under way, the true and the predicted time to the next harbour.
 
     The model sees only what was known at the time of the fix. Its error on held-out vessels is saved with it,
     beside that of always guessing the median.
     """
-    return arrival.learn(_passages(spark, folder), work_folder(spark, "arrival"))
+    return arrival.learn(_passages(spark, folder), _saved_in(spark, model_folder, "arrival"))
 
 
-def movement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def movement_clusters(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Track segments grouped into five kinds of movement.
 
     K-means on mean speed, top speed and the share of fixes at rest; it needs no labels.
     """
-    return movement.learn(movement.segment_speeds(_fixes(spark, folder)), work_folder(spark, "movement"))
+    return movement.learn(movement.segment_speeds(_fixes(spark, folder)), _saved_in(spark, model_folder, "movement"))
 
 
 def track_anomaly_scores(
-    spark: SparkSession, folder: str, cut: datetime = datetime(2025, 12, 27, tzinfo=timezone.utc)
+    spark: SparkSession,
+    folder: str,
+    cut: datetime = datetime(2025, 12, 27, tzinfo=timezone.utc),
+    model_folder: str | None = None,
 ) -> DataFrame:
     """How unusual each fix from ``cut`` on is, by the habits that its sea area showed before.
 
     The score is high where few vessels have had that speed and course. The habits are saved, so that later fixes
     can be scored without the history.
     """
-    records, saved = read_table(spark, folder, "ais_records"), work_folder(spark, "habits")
+    records, saved = read_table(spark, folder, "ais_records"), _saved_in(spark, model_folder, "habits")
     is_past = F.col("received_timestamp") < int(cut.timestamp())
     anomalies.learn(clean_fixes(records.where(is_past)), saved)
     return anomalies.score(clean_fixes(records.where(~is_past)), saved)
 
 
-def shipping_lane_extraction(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_lane_extraction(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """The centre line and width of each lane between two harbours.
 
-    One row per point along a lane, in each direction, placed at the median of the passages that went by.
+    One row per point along a lane, in each direction, placed at the median of the passages that went by. Points
+    that few passages support are flagged as such. The saved model is this table, as Parquet.
     """
-    return lanes.extract_lanes(_passages(spark, folder))
+    points, saved = lanes.extract_lanes(_passages(spark, folder)), _saved_in(spark, model_folder, "lanes")
+    points.write.parquet(saved)
+    return spark.read.schema(points.schema).parquet(saved)

@@ -98,11 +98,14 @@ WITH timed AS (
 wrong AS (
     SELECT source_station, day_number, quantile_disc(t - stated, [0.25, 0.5, 0.75]) AS lags
     FROM timed GROUP BY source_station, day_number
-    HAVING count(stated) >= 10 AND abs(lags[2]) >= 30 AND lags[3] - lags[1] <= 5)
-SELECT seq, source_station, received_timestamp, to_timestamp(coalesce(stated + lags[2], stated, t)) AS event_ts,
-       CASE WHEN stated IS NULL THEN 'ARRIVAL' WHEN lags IS NOT NULL THEN 'SHIFTED'
+    HAVING count(stated) >= 10 AND abs(lags[2]) >= 30 AND lags[3] - lags[1] <= 5),
+shifted AS (
+    SELECT *, stated + coalesce(lags[2], 0) AS corrected, corrected <= t + 30 AS believed
+    FROM timed LEFT JOIN wrong USING (source_station, day_number))
+SELECT seq, source_station, received_timestamp, to_timestamp(if(believed, corrected, t)) AS event_ts,
+       CASE WHEN believed IS NOT true THEN 'ARRIVAL' WHEN lags IS NOT NULL THEN 'SHIFTED'
             WHEN stated != received_timestamp THEN 'MILLISECONDS' ELSE 'STATION' END AS time_source
-FROM timed LEFT JOIN wrong USING (source_station, day_number)
+FROM shifted
 """
 
 SOLE_COVERAGE = f"""

@@ -180,18 +180,19 @@ def reported_eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def harbour_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """How many vessels each harbour holds, hour by hour.
 
-    One row per harbour and hour in which a call began or ended, with the count before that hour and its peak.
+    One row per harbour and occupied hour, with the count before that hour and its peak. A vessel that is first or
+    last heard in harbour counts as being there, but not as arriving or departing.
     """
-    return congestion.occupancy(harbour_calls(spark, folder))
+    return congestion.occupancy(harbour_calls(spark, folder), _fixes(spark, folder), _records(spark, folder))
 
 
 def harbour_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long arriving vessels lie still outside each harbour, the usual measure of its congestion.
 
-    One row per harbour and day of arrival.
+    One row per harbour and day of arrival, over all calls, wherever the vessels came from.
     """
-    passages = harbours.passage_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
-    return congestion.waiting_times(passages)
+    approaches = harbours.approach_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
+    return congestion.waiting_times(approaches)
 
 
 def harbour_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -249,40 +249,48 @@ SELECT mmsi, 'UNREGISTERED', seq, NULL, NULL, NULL FROM latest WHERE entry_id IS
 
 HARBOUR_HOURS = f"""
 WITH {_CALLS},
-moves AS (
-    SELECT *, to_timestamp(epoch_ms(moved_ts) // 3600000 * 3600) AS hour_start
-    FROM (SELECT harbour_id, unnest([arrival_ts, departure_ts]) AS moved_ts, unnest([true, false]) AS arrives
-          FROM calls)),
-counted AS (
-    SELECT *,
-           (SELECT count(*) FROM calls WHERE harbour_id = moves.harbour_id
-            AND arrival_ts < hour_start AND departure_ts >= hour_start) AS vessels_before,
-           (SELECT count(*) FROM calls WHERE harbour_id = moves.harbour_id
-            AND arrival_ts <= moved_ts AND departure_ts > moved_ts) AS vessels_after
-    FROM moves)
-SELECT harbour_id, hour_start, count(*) FILTER (arrives) AS arrivals, count(*) FILTER (NOT arrives) AS departures,
-       vessels_before, greatest(vessels_before, max(vessels_after)) AS peak_vessels
-FROM counted
-GROUP BY harbour_id, hour_start, vessels_before
+observed AS (
+    SELECT epoch_ms(min(ingest_ts)) // 3600000 AS first_hour, epoch_ms(max(ingest_ts)) // 3600000 AS last_hour
+    FROM ais_records),
+stays AS (
+    SELECT *, epoch_ms(arrival_ts) // 3600000 AS came, epoch_ms(departure_ts) // 3600000 AS went,
+           arrival_ts = (SELECT min(event_ts) FROM fixes WHERE mmsi = own.mmsi) AS from_start,
+           departure_ts = (SELECT max(event_ts) FROM fixes WHERE mmsi = own.mmsi) AS to_end,
+           (SELECT count(*) FROM calls WHERE harbour_id = own.harbour_id
+            AND arrival_ts <= own.arrival_ts AND departure_ts > own.arrival_ts) AS present
+    FROM calls AS own),
+hours AS (
+    SELECT *, unnest(list_distinct([came, went] || range(greatest(came, first_hour), least(went, last_hour) + 1))) AS h
+    FROM stays, observed)
+SELECT harbour_id, to_timestamp(h * 3600) AS hour_start,
+       count(*) FILTER (h = came AND NOT from_start) AS arrivals, count(*) FILTER (h = went AND NOT to_end) AS departures,
+       count(*) FILTER (h = came AND from_start) AS first_heard, count(*) FILTER (h = went AND to_end) AS last_heard,
+       count(*) FILTER (h > came) AS vessels_before,
+       greatest(vessels_before, max(present) FILTER (h = came)) AS peak_vessels
+FROM hours GROUP BY harbour_id, h
 """
 
 WAITING_TIMES = f"""
-WITH {_STEPS},
+WITH {_CALLS},
+approaches AS (
+    SELECT *, lag(departure_ts) OVER w AS left_ts, lag(harbour_id) OVER w AS left_id
+    FROM calls WINDOW w AS (PARTITION BY mmsi ORDER BY arrival_ts)),
 under_way AS (
-    SELECT legs.mmsi, arrival_ts, to_harbour_id, sog, seconds,
-           {great_circle_km("steps.", "goal.")} AS km_to_go, {great_circle_km("steps.", "origin.")} AS km_gone
-    FROM ({LEGS}) AS legs
-    JOIN steps ON steps.mmsi = legs.mmsi AND event_ts > departure_ts AND event_ts < arrival_ts
-    JOIN harbours AS origin ON origin.harbour_id = from_harbour_id
-    JOIN harbours AS goal ON goal.harbour_id = to_harbour_id),
-passages AS (
-    SELECT mmsi, arrival_ts, to_harbour_id,
-           sum(if(sog < 0.5 AND seconds < 1800 AND km_to_go <= 30 AND km_to_go < km_gone, seconds, 0)) AS waited
+    SELECT a.mmsi, arrival_ts, t, sog, seconds,
+           {great_circle_km("steps.", "goal.")} AS km_to_go, {great_circle_km("steps.", "origin.")} AS km_gone,
+           max(if(km_to_go > 30 AND jump IS NOT true, t, 0)) OVER (PARTITION BY a.mmsi, arrival_ts) AS last_away
+    FROM approaches AS a
+    JOIN steps ON steps.mmsi = a.mmsi AND coalesce(event_ts > left_ts, true) AND event_ts < arrival_ts
+    JOIN harbours AS goal ON goal.harbour_id = a.harbour_id
+    LEFT JOIN harbours AS origin ON origin.harbour_id = left_id),
+waits AS (
+    SELECT mmsi, arrival_ts,
+           sum(if(sog < 0.5 AND seconds < 1800 AND km_to_go <= least(30, km_gone) AND t > last_away, seconds, 0)) AS waited
     FROM under_way GROUP BY ALL)
-SELECT to_harbour_id AS harbour_id, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS arrival_date,
-       count(*) AS passage_count, count(*) FILTER (waited > 0) AS waiting_count,
+SELECT harbour_id, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS arrival_date,
+       count(*) AS call_count, count(waited) AS passage_count, count(*) FILTER (waited > 0) AS waiting_count,
        avg(waited) AS mean_wait_seconds, CAST(max(waited) AS BIGINT) AS max_wait_seconds
-FROM passages GROUP BY ALL
+FROM calls LEFT JOIN waits USING (mmsi, arrival_ts) GROUP BY ALL
 """
 
 OFF_POSITION_SPELLS = f"""
