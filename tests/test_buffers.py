@@ -1,46 +1,39 @@
-"""Buffers give the same result however a busy key is cut into slices, Arrow batches or micro-batches."""
+"""Assembly and pairing give the same result however a busy key is cut into slices, blocks or batches."""
 
 import random
-from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.plain.sentences import arrival, fill
-from tests.support import at, frame, rows_of
-from wakeline.operators.buffers import BufferRule, fill_buffers, waiting_rows
+from tests.support import assert_tuples, at, frame, rows_of
+from wakeline.operators import pairing
+from wakeline.operators.buffers import BufferRule, fill_buffers, seams
 from wakeline.schemas import ARRIVAL
-from wakeline.sources.replay import replay
-from wakeline.streaming.runner import run_to_parquet
 
-COLUMNS = ARRIVAL | {"channel": "string", "total": "int", "half": "int"}
+COLUMNS = ARRIVAL | {"mmsi": "bigint", "total": "int", "part_number": "int"}
 
 
 def rule():
-    return BufferRule(F.col("channel"), F.col("total"), 30, F.col("half"))
+    return BufferRule(F.col("mmsi"), F.col("total"), 30)
 
 
-def random_rows(seed, totals, halves=(0,), pauses=(0, 0, 1, 1, 2, 29.999999, 30)):
+def random_rows(seed, totals=(2,), parts=(0, 1), pauses=(0, 0, 1, 1, 2, 29.999999, 30)):
     """Two thirds of the rows share one key, times tie, and ``seq`` does not follow time."""
     chance, clock, rows = random.Random(seed), 0, []
     for seq in chance.sample(range(10_000), 600):
         clock += chance.choice(pauses)
-        picks = {"channel": chance.choice("AAAABC"), "total": chance.choice(totals), "half": chance.choice(halves)}
-        rows.append({"seq": seq, "ingest_ts": at(clock)} | picks)
-    return rows
+        picks = {"mmsi": chance.choice([1, 1, 1, 1, 2, 3]), "total": chance.choice(totals)}
+        rows.append({"seq": seq, "ingest_ts": at(clock), "part_number": chance.choice(parts)} | picks)
+    return sorted(rows, key=arrival)
 
 
-def expected_buffers(rows):
-    def clashes(before, after):
-        return after["half"] != 0 and before["half"] == after["half"]
-
-    outcomes = fill(sorted(rows, key=arrival), lambda row: row["channel"], lambda row: row["total"], 30, clashes)
-    return [sorted([row["seq"] for row in buffer] for buffer in buffers) for buffers in outcomes]
-
-
-def actual_buffers(buffers):
-    found = rows_of(buffers.select("rows.seq", "complete"))
-    return [sorted(row["seq"] for row in found if row["complete"] == wanted) for wanted in (True, False)]
+def assert_buffers(buffers, rows):
+    complete, unfinished = fill(rows, lambda row: row["mmsi"], lambda row: row["total"], 30)
+    assert_tuples(buffers.complete.select("rows.seq"), [([row["seq"] for row in buffer],) for buffer in complete])
+    regrouped = buffers.unfinished.groupBy("buffer", "last_ts").agg(F.sort_array(F.collect_list("seq")))
+    expected = [(buffer[-1]["ingest_ts"], sorted(row["seq"] for row in buffer)) for buffer in unfinished]
+    assert_tuples(regrouped.drop("buffer"), expected)
 
 
 @pytest.mark.parametrize("slices", [1, 13])
@@ -48,42 +41,50 @@ def actual_buffers(buffers):
     "rows",
     [
         pytest.param(random_rows(1, [2, 2, 2, 3, 3, 9, 0, -1]), id="mixed totals"),
-        pytest.param(random_rows(2, [2], pauses=[0]), id="one instant"),
-        pytest.param(random_rows(3, [2], halves=[1, 2]), id="alternating halves"),
+        pytest.param(random_rows(2, pauses=[0]), id="one instant"),
+        pytest.param(random_rows(3, [9, 9, 0], pauses=[0, 1]), id="totals that complete at once"),
         pytest.param(random_rows(4, [70, 2**31 - 1], pauses=[0, 0.1]), id="buffers longer than slices"),
     ],
 )
 def test_slices_agree_with_one_pass(spark, configure, rows, slices):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
-    buffers = fill_buffers(frame(spark, COLUMNS, rows), rule(), slices)
-    assert actual_buffers(buffers) == expected_buffers(rows)
-    ordered = sorted(rows, key=lambda row: (row["channel"], *arrival(row)))
-    following = {a["seq"]: b["seq"] for a, b in pairwise(ordered) if a["channel"] == b["channel"]}
-    for buffer in rows_of(buffers.selectExpr("rows.seq", "successor.seq AS successor")):
-        assert buffer["successor"] == following.get(buffer["seq"][-1])
+    assert_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), slices), rows)
 
 
 def test_more_slices_than_rows(spark):
-    rows = random_rows(5, [2])[:3]
-    assert actual_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), 8)) == expected_buffers(rows)
-
-
-def test_only_the_last_open_buffer_of_a_key_waits(spark):
-    halves = [("merged", 1, 1000), ("merged", 1, 1001), ("merged", 2, 1002)]
-    halves += [("stale", 1, 0), ("open", 1, 990), ("open", 1, 991)]
-    rows = [
-        {"seq": seq, "ingest_ts": at(second), "channel": key, "total": 2, "half": half}
-        for seq, (key, half, second) in enumerate(halves)
-    ]
-    waiting = waiting_rows(fill_buffers(frame(spark, COLUMNS, rows), rule()), 30)
-    assert [row["seq"] for row in rows_of(waiting)] == [5]
-
-
-def test_stream_completes_the_same_buffers_and_frees_old_ones(spark, tmp_path):
-    rows = random_rows(6, [2, 2, 3, 0], halves=[0, 1, 2])
-    rows.append({"seq": -1, "ingest_ts": at(100_000), "channel": "late", "total": 2, "half": 0})
-    stream = replay(frame(spark, COLUMNS, rows), f"{tmp_path}/feed", least_batches=4)
-    result = run_to_parquet(fill_buffers(stream, rule()), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
-    assert actual_buffers(result)[0] == expected_buffers(rows)[0]
-    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
-    assert [row["seq"] for row in rows_of(state.select("value.groupState.seq"))] == [[-1]]
+    rows = random_rows(5)[:3]
+    assert_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), 8), rows)
+
+
+def test_a_buffer_that_never_fills_stays_flat_and_costs_no_further_pass(spark, monkeypatch):
+    passes, summarise = [], seams._summaries
+    monkeypatch.setattr(seams, "_summaries", lambda *arguments: passes.append(1) or summarise(*arguments))
+    rows = spark.range(300_000).selectExpr("id seq", "timestamp_millis(id) ingest_ts", "1 mmsi", "999999999 total")
+    buffers = fill_buffers(rows, rule(), 6)
+    assert buffers.complete.isEmpty()
+    assert_tuples(buffers.unfinished.groupBy("buffer").count().drop("buffer"), [(300_000,)])
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param(random_rows(6, parts=(0, 0, 1, 3)), id="random halves"),
+        pytest.param(random_rows(7, pauses=[0]), id="one instant"),
+        pytest.param(
+            [row | {"mmsi": 1, "part_number": n % 2 if n % 101 else 1} for n, row in enumerate(random_rows(8, pauses=[3]))],
+            id="chains over many blocks",
+        ),
+    ],
+)
+def test_windows_pair_the_same_halves_as_one_pass(spark, rows):
+    def same_half(before, after):
+        return (before["part_number"] == 0) == (after["part_number"] == 0)
+
+    pairs, lone = fill(rows, lambda row: row["mmsi"], lambda row: 2, 30, same_half)
+    chained = pairing.chained_halves(frame(spark, COLUMNS, rows), 30)
+    merged = chained.where("completes").selectExpr("previous.seq AS first", "half.seq")
+    assert_tuples(merged, [(first["seq"], second["seq"]) for first, second in pairs])
+    assert_tuples(chained.where("alone").select("half.seq"), [(half["seq"],) for (half,) in lone])
+    lasts = {row["mmsi"]: row for row in rows}.values()
+    assert_tuples(pairing.waiting_halves(chained).select("seq"), [(half["seq"],) for (half,) in lone if half in lasts])

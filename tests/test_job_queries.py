@@ -4,9 +4,11 @@ import json
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from tests.plain import records, sentences
 from tests.support import assert_rows, instant, rows_of
-from wakeline.plans import ingest, storage, storage_sql
+from wakeline.plans import ingest, monitoring, storage, storage_sql
 
 
 def summarise(rows, keys):
@@ -95,7 +97,8 @@ def test_routes_by_type(spark, folder, plain):
     assert_rows(ingest.silver_route_stream(spark, folder), [routed(row) for row in plain.feed])
 
 
-def test_routes_by_subject_with_registry_details(spark, folder, plain):
+@pytest.fixture(scope="module")
+def enriched(plain):
     subjects = {
         "pos.class-a": (1, 2, 3, 27),
         "pos.class-b": (18, 19),
@@ -112,7 +115,25 @@ def test_routes_by_subject_with_registry_details(spark, folder, plain):
         entry = [{}, *(entry for entry in own if (entry["valid_from"] or always) <= row["ingest_ts"])][-1]
         route = f"ais.{subject or 'router.dlq'}"
         expected.append(row | entry | {"route": route, "registry_name": entry.get("vessel_name")})
-    assert_rows(ingest.silver_enrich_stream(spark, folder), expected)
+    return expected
+
+
+def test_routes_by_subject_with_registry_details(spark, folder, enriched):
+    assert_rows(ingest.silver_enrich_stream(spark, folder), enriched)
+
+
+def test_chain_from_subjects_to_gold_takes_up_later_registry_entries(spark, folder, enriched):
+    fit = [row for row in enriched if ".pos." in row["route"] and records.judge(row)["verdict"] == "KEEP"]
+    table = {(row["mmsi"], row["received_timestamp"]): row for row in records.suppress_repeats(fit)}
+    expected = [row | {"event_ts": instant(key[1]), "updated_ts": row["ingest_ts"]} for key, row in table.items()]
+    assert_rows(ingest.enriched_gold_chain_stream(spark, folder), expected)
+
+
+def test_a_restated_range_has_the_new_rules_and_the_rest_the_old(spark, folder, plain):
+    start, end = (datetime(*time, tzinfo=timezone.utc) for time in [(2025, 12, 31, 18, 30), (2026, 1, 1, 6, 15)])
+    proposed = records.finish(plain.decoded, records.code_sets(plain["rule_enums"], "proposed"))
+    expected = [new if start <= old["ingest_ts"] < end else old for old, new in zip(plain.bronze, proposed)]
+    assert_rows(ingest.restate_arrival_range(spark, folder), [record | {"copies": 1} for record in expected])
 
 
 def test_gold_positions_from_a_stream(spark, folder, plain):
@@ -139,14 +160,76 @@ def test_gold_versions(spark, folder, plain):
     assert_rows(storage.gold_time_travel(spark, folder), expected)
 
 
-def test_gold_static_reports(spark, folder, plain):
+def static_reports(feed):
     table = {}
-    for row in sorted(plain.feed, key=sentences.arrival):
+    for row in sorted(feed, key=sentences.arrival):
         whole = row.get("message_id") == 5 or (row.get("message_id") == 24 and row["type24_joined"])
         if whole and row["record_quality"] != "ERROR" and records.within(row["mmsi"], 10**8, 10**9 - 1):
             if records.within(second := row["received_timestamp"], 1, records.LAST_SECOND):
                 table[row["mmsi"], second] = row | {"event_ts": instant(second), "updated_ts": row["ingest_ts"]}
-    assert_rows(storage.gold_static_upsert(spark, folder), list(table.values()))
+    return [table[key] for key in sorted(table)]
+
+
+def arrived_before(feed, hour):
+    return [row for row in feed if row["ingest_ts"] < datetime(2025, 12, 30, hour, tzinfo=timezone.utc)]
+
+
+def test_gold_static_reports(spark, folder, plain):
+    assert_rows(storage.gold_static_upsert(spark, folder), static_reports(plain.feed))
+
+
+def test_dashboard_from_another_session(spark, folder, plain):
+    expected = []
+    for load, feed in enumerate([arrived_before(plain.feed, 12), plain.feed], 1):
+        days, reports = defaultdict(list), static_reports(feed)
+        for (mmsi, time), row in sorted(records.upsert_positions(plain["gold_positions"], feed).items()):
+            days[mmsi, time.date()].append(row)
+        for (mmsi, day), (*earlier, last) in days.items():
+            known = [{}, *(row for row in reports if row["mmsi"] == mmsi and row["event_ts"] <= last["event_ts"])][-1]
+            figures = {"load_no": load, "event_date": day, "position_count": len(earlier) + 1, "last_ts": last["event_ts"]}
+            expected.append(last | figures | {name: known.get(name) for name in ("vessel_name", "ship_type", "destination")})
+    assert_rows(storage.gold_catalog_report(spark, folder), expected)
+
+
+def test_all_gold_versions_read_as_before_after_merging_the_layers(spark, folder, plain):
+    feeds = [[], *(arrived_before(plain.feed, hour) for hour in (6, 12, 18)), plain.feed, plain.feed]
+    expected = [
+        row | {"table_version": number, "stored_copies": 1 if number == 5 else None}
+        for number, feed in enumerate(feeds)
+        for row in records.upsert_positions(plain["gold_positions"], feed).values()
+    ]
+    assert_rows(storage.gold_layer_compaction(spark, folder), expected)
+
+
+def test_gold_lifecycle_leaves_one_copy_of_each_living_row(spark, folder, plain):
+    now = datetime(2026, 12, 29, 12, tzinfo=timezone.utc)
+    expected = [
+        row | {"tier": "archive" if now - time > timedelta(days=365) else "hot", "stored_copies": 1}
+        for (_, time), row in records.upsert_positions(plain["gold_positions"], plain.feed).items()
+        if now - time <= timedelta(days=3650)
+    ]
+    assert_rows(storage.gold_retention_expiry(spark, folder), expected)
+
+
+def test_lags_by_stage(spark, folder, plain):
+    groups = defaultdict(list)
+    for row in (row for row in plain.feed if not row["corrupt"]):
+        seconds = row["received_timestamp"], row["processed_timestamp"]
+        times = [1000 * second if records.within(second, 1, records.LAST_SECOND) else None for second in seconds]
+        times.append((row["ingest_ts"] - instant(0)) // timedelta(milliseconds=1))
+        hour = row["ingest_ts"].replace(minute=0, second=0, microsecond=0)
+        for stage, (start, end) in {"parse": times[:2], "deliver": times[1:], "total": times[::2]}.items():
+            groups[row["source_topic"], hour, stage].append(None if None in (start, end) else end - start)
+    result = rows_of(monitoring.stage_lag_stream(spark, folder))
+    assert len(result) == len(groups)
+    for row in result:
+        every = groups.pop((row["source_topic"], row["hour_start"], row["stage"]))
+        lags = sorted(lag for lag in every if lag is not None)
+        counts = row["measured_count"], row["unmeasured_count"]
+        assert (*counts, row["max_lag_ms"]) == (len(lags), every.count(None), max(lags, default=None))
+        for share, found in ((0.5, row["p50_lag_ms"]), (0.95, row["p95_lag_ms"])):
+            near = [lag for place, lag in enumerate(lags, 1) if abs(place - share * len(lags)) <= len(lags) / 100 + 1]
+            assert found in (near or [None])
 
 
 def test_compaction_keeps_all_rows_in_one_file_per_hour(spark, folder, sql):

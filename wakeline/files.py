@@ -36,6 +36,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
+    def data_files(self, folder: str) -> Iterator[str]:
+        """The files in a folder and in its Hive-style subfolders, relative to it."""
+        for name in self.names(folder):
+            yield from (f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}")) if "=" in name else [name]
+
     def size(self, name: str) -> int:
         """The bytes in a file or under a folder."""
         return self._system.getContentSummary(self._path(name)).getLength()
@@ -111,9 +116,9 @@ class Files:
         return name
 
     def discard(self, name: str) -> None:
-        """Delete a folder if this object named it through ``scratch_name``. Nothing else is ever deleted."""
-        if name in self._made_here:
-            self._made_here.remove(name)
+        """Delete a folder that this object named through ``scratch_name``, or one of its subfolders; no other."""
+        if name in self._made_here or name.rpartition("/")[0] in self._made_here:
+            self._made_here.discard(name)
             self._system.delete(self._path(name), True)
 
     def _path(self, name: str):

@@ -12,9 +12,6 @@ DAY = 86400
 FIRST_SECOND = -62135596800
 LAST_SECOND = 253402300799
 
-# How far the partitions of a live source may drift apart; streams keep state this long past its time limit.
-LATENESS_SECONDS = 600
-
 
 def has_event_time() -> Column:
     """Whether a record's ``received_timestamp`` can be a time at all; null if it is missing."""

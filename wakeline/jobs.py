@@ -16,26 +16,38 @@ from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import routing
 from wakeline.operators.code_lists import CodeLists, read_rule_file
 from wakeline.operators.json_records import from_messages
-from wakeline.operators.registry import RegistryLookup
 from wakeline.runtime import build_session, checkpoint
 from wakeline.schemas import ARRIVAL, RAW_LINE, RECORD_FIELDS, TABLES, ddl
 from wakeline.settings import MEGABYTE, Settings
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.hourly import HourlyTable
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.topics import FolderTopic, KafkaTopic, Topic
 from wakeline.sources import kafka
 from wakeline.sources.archive import read_archive
+from wakeline.sources.commits import CommitFeed
 from wakeline.sources.replay import FileFeed
-from wakeline.streaming import fleet, gold, monitors, parser
-from wakeline.streaming.router import RouteFolders, RouterJob
+from wakeline.streaming import fleet, gold, lag, monitors, parser
+from wakeline.streaming.router import RouteFolders, RouterJob, StoredRegistry
 from wakeline.streaming.runner import run_batches
 
+log = logging.getLogger(__name__)
+
+_GOLD = {"gold_positions": gold.position_table, "gold_static": gold.static_table, "gold_enriched": gold.enriched_table}
+
 
 def record_table(spark: SparkSession, settings: Settings) -> HourlyTable:
     """The hourly table that the parser writes."""
     return HourlyTable(spark, settings.output("records"))
 
 
+def gold_table(spark: SparkSession, settings: Settings, name: str) -> KeyedTable:
+    """A gold table for writing, entered in the catalog so that SQL readers see each of its commits."""
+    table = _GOLD[name](spark, settings.output(name), settings.mmsi_groups)
+    table.register(settings.table_prefix + name)
+    return table
+
+
 def _code_lists(spark: SparkSession, settings: Settings) -> CodeLists:
     if not settings.rules:
         return CodeLists.standard(spark)
@@ -53,8 +65,8 @@ def _topic(spark: SparkSession, settings: Settings, name: str) -> Topic:
     return KafkaTopic(settings.kafka, name) if settings.kafka_brokers else FolderTopic(spark, settings.output(name))
 
 
-def _kafka_messages(spark: SparkSession, settings: Settings, topics: Sequence[str]) -> DataFrame:
-    return kafka.as_topic_messages(kafka.subscribe(spark, settings.kafka, topics), topics)
+def _kafka_messages(spark: SparkSession, settings: Settings, topics: Sequence[str], details: bool = False) -> DataFrame:
+    return kafka.as_topic_messages(kafka.subscribe(spark, settings.kafka, topics), topics, details)
 
 
 def _of_topics(raw: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -80,10 +92,27 @@ def _live_records(spark: SparkSession, settings: Settings) -> DataFrame:
     return from_messages(_json_records(spark, settings)).where("NOT corrupt").select(*ARRIVAL, *RECORD_FIELDS)
 
 
-def _routed_records(spark: SparkSession, settings: Settings, routes: Sequence[str]) -> DataFrame:
+def _json_batches(spark: SparkSession, settings: Settings) -> DataFrame | CommitFeed:
+    """The JSON topic for jobs that must see it in order."""
+    if settings.kafka_brokers:
+        return _json_records(spark, settings)
+    return CommitFeed(FolderTopic(spark, settings.output(settings.ingest_topic)), settings.commits_per_batch)
+
+
+def _route_folders(spark: SparkSession, settings: Settings, details: bool) -> RouteFolders:
+    return RouteFolders(spark, settings.output("subjects" if details else "routes"), details)
+
+
+def _routes(spark: SparkSession, settings: Settings, details: bool = False) -> Topic:
+    return KafkaTopic(settings.kafka) if settings.kafka_brokers else _route_folders(spark, settings, details)
+
+
+def _routed_records(
+    spark: SparkSession, settings: Settings, routes: Sequence[str], details: bool = False
+) -> DataFrame | CommitFeed:
     if settings.kafka_brokers:
-        return _kafka_messages(spark, settings, routes)
-    return RouteFolders(spark, settings.output("routes")).feed(routes).stream(spark)
+        return _kafka_messages(spark, settings, routes, details)
+    return _route_folders(spark, settings, details).feed(routes, settings.commits_per_batch)
 
 
 def _dead_letters(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -100,28 +129,27 @@ def parse(spark: SparkSession, settings: Settings) -> None:
     """Turn raw lines into hourly Parquet records, JSON records and dead letters."""
     topics = (settings.ingest_topic, settings.dead_letter_topic) if settings.message_outputs else ()
     outputs = (_topic(spark, settings, name) for name in topics)
-    job = parser.ParserJob(_parser_rules(spark, settings), record_table(spark, settings), *outputs)
+    rules, table = _parser_rules(spark, settings), record_table(spark, settings)
+    job = parser.ParserJob(rules, table, *outputs, stamps_time=settings.stamp_processing_time)
     run_batches(_raw_lines(spark, settings), job, settings.checkpoint("parse"), settings.schedule)
 
 
 def route(spark: SparkSession, settings: Settings) -> None:
     """Deliver each JSON record to the output for its message type."""
-    output = KafkaTopic(settings.kafka) if settings.kafka_brokers else RouteFolders(spark, settings.output("routes"))
-    job = RouterJob(routing.BY_TYPE, output)
-    run_batches(_json_records(spark, settings), job, settings.checkpoint("route"), settings.schedule)
+    job = RouterJob(routing.BY_TYPE, _routes(spark, settings))
+    run_batches(_json_batches(spark, settings), job, settings.checkpoint("route"), settings.schedule)
 
 
 def enrich(spark: SparkSession, settings: Settings) -> None:
-    """Add registry details to each JSON record and deliver it to the folder for its subject."""
-    registry = spark.read.schema(ddl(TABLES["vessel_registry"])).parquet(settings.required("registry"))
-    output = RouteFolders(spark, settings.output("subjects"), with_details=True)
-    job = RouterJob(routing.BY_SUBJECT, output, RegistryLookup(registry))
-    run_batches(_json_records(spark, settings), job, settings.checkpoint("enrich"), settings.schedule)
+    """Add details from the registry, as it stands, to each JSON record and deliver it by subject."""
+    registry = StoredRegistry(spark, settings.required("registry"))
+    job = RouterJob(routing.BY_SUBJECT, _routes(spark, settings, details=True), registry)
+    run_batches(_json_batches(spark, settings), job, settings.checkpoint("enrich"), settings.schedule)
 
 
 def upsert_positions(spark: SparkSession, settings: Settings) -> None:
     """Keep the gold table of positions up to date from their routes."""
-    table = gold.position_table(spark, settings.output("gold_positions"))
+    table = gold_table(spark, settings, "gold_positions")
     job = gold.PositionJob(table, gold.skip_log(spark, settings.output("skipped_positions")), settings.score_threshold)
     messages = _routed_records(spark, settings, routing.POSITION_ROUTES)
     run_batches(messages, job, settings.checkpoint("upsert_positions"), settings.schedule)
@@ -129,12 +157,20 @@ def upsert_positions(spark: SparkSession, settings: Settings) -> None:
 
 def upsert_static(spark: SparkSession, settings: Settings) -> None:
     """Keep the gold table of static and voyage reports up to date from their routes."""
-    table = gold.static_table(spark, settings.output("gold_static"))
+    table = gold_table(spark, settings, "gold_static")
     job = gold.StaticJob(table, gold.skip_log(spark, settings.output("skipped_static")))
     messages = _routed_records(spark, settings, routing.STATIC_ROUTES)
     run_batches(messages, job, settings.checkpoint("upsert_static"), settings.schedule)
 
 
+def upsert_enriched(spark: SparkSession, settings: Settings) -> None:
+    """Keep the gold table of positions with registry details up to date from their subjects."""
+    skipped = gold.skip_log(spark, settings.output("skipped_enriched"))
+    job = gold.EnrichedPositionJob(gold_table(spark, settings, "gold_enriched"), skipped, settings.score_threshold)
+    messages = _routed_records(spark, settings, routing.POSITION_SUBJECTS, details=True)
+    run_batches(messages, job, settings.checkpoint("upsert_enriched"), settings.schedule)
+
+
 def filter_repeats(spark: SparkSession, settings: Settings) -> None:
     """Pass each position report on once in ten minutes, however many stations deliver it."""
     job = gold.RepeatFilterJob(AppendTable(spark, settings.output("unique_reports"), ARRIVAL | RECORD_FIELDS))
@@ -174,13 +210,28 @@ def watch_throughput(spark: SparkSession, settings: Settings) -> None:
     run_batches(sizes, monitor, settings.checkpoint("watch_throughput"), settings.schedule)
 
 
+def watch_lag(spark: SparkSession, settings: Settings) -> None:
+    """Keep each topic's hourly lag before and after the parser."""
+    messages, path = _json_records(spark, settings), settings.output("lags")
+    lag.track_stage_lags(messages, path, settings.checkpoint("watch_lag"), settings.schedule)
+
+
+def _archived_lines(spark: SparkSession, settings: Settings) -> DataFrame:
+    return _of_topics(read_archive(spark, settings.required("input_folder")), settings.source_topics)
+
+
 def backfill(spark: SparkSession, settings: Settings) -> None:
     """Add the records and dead letters of the raw archive in the input folder."""
-    raw = _of_topics(read_archive(spark, settings.required("input_folder")), settings.source_topics)
-    letters = FolderTopic(spark, settings.output(settings.dead_letter_topic))
+    raw, letters = _archived_lines(spark, settings), FolderTopic(spark, settings.output(settings.dead_letter_topic))
     parser.backfill(raw, _parser_rules(spark, settings), record_table(spark, settings), letters)
 
 
+def restate(spark: SparkSession, settings: Settings) -> None:
+    """Parse a range of the raw archive again under the present rules, and replace its records."""
+    period, rules = map(settings.instant, ("restate_from", "restate_until")), _parser_rules(spark, settings)
+    parser.restate(_archived_lines(spark, settings), rules, record_table(spark, settings), *period)
+
+
 def replay(spark: SparkSession, settings: Settings) -> None:
     """Add the stored dead letters that now decode to the records, and set the others aside."""
     letters = _dead_letters(spark, settings)
@@ -200,14 +251,24 @@ def archive(spark: SparkSession, settings: Settings) -> None:
 
 
 def compact_gold(spark: SparkSession, settings: Settings) -> None:
-    """Merge the upserts of both gold tables, so that reading them is a plain scan. Stop their jobs first."""
-    gold.position_table(spark, settings.output("gold_positions")).compact()
-    gold.static_table(spark, settings.output("gold_static")).compact()
+    """Merge the upserts of the gold tables, so that reading them is a plain scan. Stop their jobs first."""
+    for name in _GOLD:
+        gold_table(spark, settings, name).compact()
+
+
+def expire_gold(spark: SparkSession, settings: Settings) -> None:
+    """Archive and delete old gold rows, and give up old versions. Stop the gold jobs first."""
+    hot, total = timedelta(days=settings.gold_hot_days), timedelta(days=settings.gold_total_days)
+    lifecycle = gold.Lifecycle(hot, total, settings.gold_versions)
+    for name, open_table in _GOLD.items():
+        cold = open_table(spark, settings.output(f"archived_{name}"), settings.mmsi_groups)
+        for folder in lifecycle.apply(gold_table(spark, settings, name), cold, datetime.now(timezone.utc)):
+            log.info("No version uses %s any more; it can be removed.", folder)
 
 
-_INGEST = (parse, route, enrich, upsert_positions, upsert_static, filter_repeats)
-_MONITORS = (track_fleet, watch_silences, watch_floods, watch_rejections, watch_throughput)
-_UPKEEP = (backfill, replay, compact, archive, compact_gold)
+_INGEST = (parse, route, enrich, upsert_positions, upsert_static, upsert_enriched, filter_repeats)
+_MONITORS = (track_fleet, watch_silences, watch_floods, watch_rejections, watch_throughput, watch_lag)
+_UPKEEP = (backfill, restate, replay, compact, archive, compact_gold, expire_gold)
 JOBS = {job.__name__: job for job in (*_INGEST, *_MONITORS, *_UPKEEP)}
 
 

@@ -10,13 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import MICROS
 from wakeline.functions.sentences import PLAIN_SINGLE
-from wakeline.operators.buffers import BufferRule, fill_buffers, idle_for, last_row
+from wakeline.operators.buffers import BufferRule, Buffers, fill_buffers
 from wakeline.operators.lines import normalize, with_headers, with_tags
 from wakeline.runtime import checkpoint
+from wakeline.schemas import ARRIVAL
 
 FRAGMENT_LIMIT_SECONDS = 30
 
+_LINES = {"lines": "array<string>", "line_seqs": "array<bigint>", "line_times": "array<timestamp>"}
+MESSAGE = ARRIVAL | {"topic": "string"} | _LINES
+
 
 def sorted_out(raw: DataFrame) -> DataFrame:
     """Clean lines that say whether they need assembly, with the fragment header of those that might."""
@@ -37,7 +42,7 @@ def raw_fragments(raw: DataFrame) -> DataFrame:
 
 def fragment_buffers(
     fragments: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS, also_by: Sequence[str] = ()
-) -> DataFrame:
+) -> Buffers:
     """Buffer fragments per assembly key and ``also_by`` columns. Lines count, not distinct fragment numbers."""
     key = F.to_json(F.struct("assembly_key", *also_by)) if also_by else F.col("assembly_key")
     return fill_buffers(fragments, BufferRule(key, F.col("fragment_total"), limit_seconds))
@@ -55,31 +60,25 @@ def single_line_messages(lines: DataFrame) -> DataFrame:
     )
 
 
-def completed_messages(buffers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def completed_messages(buffers: Buffers, also: Sequence[str] = ()) -> DataFrame:
     """The messages of the buffers that completed, with the ``also`` columns of their last line."""
     in_order = F.expr("array_sort(transform(rows, r -> struct(r.fragment_number, r.ingest_ts, r.seq, r.line)))")
-    return (
-        buffers.where("complete")
-        .withColumn("parts", in_order)
-        .select(
-            *(last_row()[name].alias(name) for name in ("seq", "ingest_ts", "topic", *also)),
-            F.col("parts.line").alias("lines"),
-            F.col("parts.seq").alias("line_seqs"),
-            F.col("parts.ingest_ts").alias("line_times"),
-        )
+    return buffers.complete.withColumn("parts", in_order).selectExpr(
+        *(f"element_at(rows, -1).{name} AS {name}" for name in ("seq", "ingest_ts", "topic", *also)),
+        "parts.line AS lines",
+        "parts.seq AS line_seqs",
+        "parts.ingest_ts AS line_times",
     )
 
 
-def all_messages(lines: DataFrame, buffers: DataFrame) -> DataFrame:
+def all_messages(lines: DataFrame, buffers: Buffers) -> DataFrame:
     """The single-line messages among ``lines`` and the completed ones among their ``buffers``."""
     return single_line_messages(lines).unionByName(completed_messages(buffers))
 
 
 def assemble(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
-    """All messages in a table or stream of raw lines."""
-    fragments = raw_fragments(raw)
-    buffers = fragment_buffers(fragments if raw.isStreaming else checkpoint(fragments), limit_seconds)
-    return all_messages(sorted_out(raw), buffers)
+    """All messages in a table of raw lines."""
+    return all_messages(sorted_out(raw), fragment_buffers(checkpoint(raw_fragments(raw)), limit_seconds))
 
 
 def assemble_by_station(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
@@ -100,15 +99,21 @@ def assemble_by_station(raw: DataFrame, limit_seconds: int = FRAGMENT_LIMIT_SECO
 def unfinished_messages(raw: DataFrame, now: Column, limit_seconds: int = FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """The buffers that never became a message: EXPIRED by ``now``, or still PENDING."""
     buffers = fragment_buffers(checkpoint(raw_fragments(raw)), limit_seconds)
-    first, last = F.element_at("rows", 1), last_row()
-    return buffers.where("NOT complete").select(
-        first["seq"].alias("first_seq"),
-        first["topic"].alias("topic"),
-        first["assembly_key"].alias("assembly_key"),
-        first["ingest_ts"].alias("first_ts"),
-        last["ingest_ts"].alias("last_ts"),
-        F.size("rows").alias("line_count"),
-        last["fragment_total"].alias("expected_total"),
-        F.col("rows.seq").alias("line_seqs"),
-        F.when(idle_for(limit_seconds, now), "EXPIRED").otherwise("PENDING").alias("fate"),
+    idle = F.unix_micros(now) - F.unix_micros("last_ts") >= limit_seconds * MICROS
+    lines = F.sort_array(F.collect_list(F.struct("ingest_ts", "seq", "topic", "fragment_total"))).alias("lines")
+    return (
+        buffers.unfinished.groupBy("buffer", "assembly_key", "last_ts")
+        .agg(lines)
+        .withColumn("fate", F.when(idle, "EXPIRED").otherwise("PENDING"))
+        .selectExpr(
+            "lines[0].seq AS first_seq",
+            "lines[0].topic AS topic",
+            "assembly_key",
+            "lines[0].ingest_ts AS first_ts",
+            "last_ts",
+            "size(lines) AS line_count",
+            "element_at(lines, -1).fragment_total AS expected_total",
+            "lines.seq AS line_seqs",
+            "fate",
+        )
     )

@@ -1,20 +1,25 @@
-"""Keyed buffers that fill in arrival order: the common core of fragment assembly and type 24 pairing.
+"""Keyed buffers that fill in arrival order: the core of fragment assembly.
 
-A row joins the buffer of its key. The buffer is first discarded if it has been idle for the time limit, or if
-its last row is of the same non-zero ``side``. It completes once it holds the new row's ``quota`` of rows, so it
-never grows beyond the size that its rows announce.
+A row joins the buffer of its key, which is first discarded if it has been idle for the time limit. A buffer
+completes once it holds the new row's ``quota`` of rows.
 
-``filling`` states that rule for sorted arrays; ``slices`` applies it to tables and ``state`` to streams.
+Each row's fate depends on all earlier rows of its key, and a busy key is never idle, so no window function
+expresses this and no gap splits the work. Rows are therefore range-partitioned into slices of equal size,
+whatever the keys. ``filling`` applies the rule within a slice, and ``seams`` finds the few buffers that cross
+from one slice into the next. Only the rows of those are shuffled again.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import LATENESS_SECONDS, MICROS
-from wakeline.operators.buffers.slices import fill_table
-from wakeline.operators.buffers.state import fill_stream
+from wakeline.functions.clock import MICROS
+from wakeline.operators.buffers.filling import ORDER, complete_buffers, unfinished_rows
+from wakeline.operators.buffers.seams import crossing_spans
+from wakeline.runtime import checkpoint
+from wakeline.schemas import columns_of
 
 
 @dataclass(frozen=True)
@@ -24,40 +29,48 @@ class BufferRule:
     key: Column
     quota: Column
     limit_seconds: int
-    side: Column | None = None
 
 
-def fill_buffers(rows: DataFrame, rule: BufferRule, slice_count: int | None = None) -> DataFrame:
-    """One row per buffer, with its ``rows`` in (``ingest_ts``, ``seq``) order and whether it is ``complete``.
+@dataclass(frozen=True)
+class Buffers:
+    """One row per ``complete`` buffer, with its ``rows`` in arrival order, and the ``unfinished`` rows.
 
-    For a table, each buffer also has a ``successor``: the ``seq`` and ``ingest_ts`` of its key's next row, if
-    any. The input is read twice, to sample the slices and to fill them; Spark picks their number unless it
-    is given. A stream gives only complete buffers, each in the batch that completes it.
+    Those stay flat, since a buffer that never fills has no bound. Each has the number of its ``buffer`` and
+    ``last_ts``, the arrival of that buffer's last row.
     """
+
+    complete: DataFrame
+    unfinished: DataFrame
+
+
+def _in_slices(rows: DataFrame, rule: BufferRule, slice_count: int | None) -> DataFrame:
     steered = rows.select(
         rule.key.cast("string").alias("key"),
         F.unix_micros("ingest_ts").alias("micros"),
-        (F.lit(0) if rule.side is None else rule.side).alias("side"),
         rule.quota.alias("quota"),
         "seq",
         F.struct("ingest_ts", "seq", *rows.drop("ingest_ts", "seq").columns).alias("row"),
     )
-    limit = rule.limit_seconds * MICROS
-    return fill_stream(steered, limit) if rows.isStreaming else fill_table(steered, limit, slice_count)
-
-
-def last_row() -> Column:
-    """The row that came last into a buffer."""
-    return F.element_at("rows", -1)
-
-
-def idle_for(seconds: int, now: Column) -> Column:
-    """Whether a buffer's last row arrived ``seconds`` or more before ``now``."""
-    return F.unix_micros(now) - F.unix_micros(last_row()["ingest_ts"]) >= seconds * MICROS
-
-
-def waiting_rows(buffers: DataFrame, limit_seconds: int) -> DataFrame:
-    """The rows that later input may still complete: those of each key's last buffer, if open and recent."""
-    now = buffers.agg(F.max(last_row()["ingest_ts"])).scalar()
-    still_open = buffers.where("NOT complete AND successor IS NULL")
-    return still_open.where(~idle_for(limit_seconds + LATENESS_SECONDS, now)).select(F.inline("rows"))
+    ranged = steered.repartitionByRange(slice_count, *ORDER) if slice_count else steered.repartitionByRange(*ORDER)
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    # The ranges come from a sample, so they are stored for every pass to see the same slices.
+    return checkpoint(ranged.sortWithinPartitions(*ORDER).withColumns(places).drop("seq"))
+
+
+def fill_buffers(rows: DataFrame, rule: BufferRule, slice_count: int | None = None) -> Buffers:
+    """The buffers of a table. It is read twice, to sample the slices and to fill them; Spark may pick their number."""
+    limit, sliced = rule.limit_seconds * MICROS, _in_slices(rows, rule, slice_count)
+    row, inner, crossing = columns_of(sliced)["row"], sliced, None
+    if spans := crossing_spans(sliced, limit):
+        # A slice has at most two spans. Broadcasting them also leaves its other rows in their order.
+        spans = F.broadcast(rows.sparkSession.createDataFrame(spans))
+        within = F.expr("slice = span_slice AND place >= span_start AND place < span_end")
+        inner, crossing = sliced.join(spans, within, "left_anti"), sliced.join(spans, within)
+
+    complete = inner.mapInArrow(partial(complete_buffers, limit=limit), f"rows array<{row}>")
+    unfinished = inner.mapInArrow(partial(unfinished_rows, limit=limit), f"row {row}, buffer long, last_micros long")
+    if crossing is not None:
+        gathered = crossing.where("complete").groupBy("buffer").agg(F.sort_array(F.collect_list("row")))
+        complete = complete.union(gathered.drop("buffer"))
+        unfinished = unfinished.union(crossing.where("NOT complete").select(unfinished.columns))
+    return Buffers(complete, unfinished.selectExpr("row.*", "buffer", "timestamp_micros(last_micros) AS last_ts"))

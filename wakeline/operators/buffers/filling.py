@@ -1,22 +1,31 @@
-"""The buffering rule on arrays of the ``STEERING`` columns, sorted by ``ORDER``. Times are epoch microseconds."""
+"""The buffering rule on Arrow batches of one slice, sorted by ``ORDER``. Times are epoch microseconds."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-STEERING = ["key", "micros", "side", "quota", "seq"]
 ORDER = ["key", "micros", "seq"]
 
 
 def continues(before, after, limit: int):
     """Whether ``after`` may join the buffer that ``before`` left; both are single rows or aligned arrays."""
-    alternates = (after["side"] == 0) | (after["side"] != before["side"])
-    return (after["key"] == before["key"]) & (after["micros"] - before["micros"] < limit) & alternates
+    return (after["key"] == before["key"]) & (after["micros"] - before["micros"] < limit)
+
+
+def row_at(batch: pa.RecordBatch, place: int) -> dict:
+    """What ``continues`` needs of one row."""
+    return {name: batch[name][place].as_py() for name in ("key", "micros")}
 
 
-def links_of(columns: dict[str, np.ndarray], limit: int, first_continues: bool) -> list[bool]:
-    """For each row, whether it may join the buffer of the row before it."""
-    before = {name: values[:-1] for name, values in columns.items()}
-    after = {name: values[1:] for name, values in columns.items()}
-    return [first_continues, *continues(before, after, limit).tolist()]
+def linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+    """Each batch, and whether its rows may join the buffer of the row before; the slice's first row may."""
+    tail = None
+    for batch in batches:
+        keys, micros = batch["key"].to_numpy(zero_copy_only=False), batch["micros"].to_numpy()
+        links = continues({"key": keys[:-1], "micros": micros[:-1]}, {"key": keys[1:], "micros": micros[1:]}, limit)
+        yield batch, [tail is None or continues(tail, row_at(batch, 0), limit), *links.tolist()]
+        tail = row_at(batch, -1)
 
 
 def fill_levels(quotas: np.ndarray, links: list[bool], waiting: int) -> tuple[np.ndarray, int]:
@@ -27,3 +36,41 @@ def fill_levels(quotas: np.ndarray, links: list[bool], waiting: int) -> tuple[np
         waiting = level if level < quota else 0
         levels.append(level)
     return np.array(levels, dtype=np.int64), waiting
+
+
+def _whole_buffers(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows with their ``level``, in batches that are cut only between buffers."""
+    held, waiting = [], 0
+    for batch, links in linked_batches(batches, limit):
+        levels, waiting = fill_levels(batch["quota"].to_numpy(), links, waiting)
+        batch, last_start = batch.append_column("level", pa.array(levels)), len(batch) - levels[-1]
+        if last_start > 0:
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held, batch = [], batch[last_start:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _outcomes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of a batch's whole buffers: the place of its last row, its size, and whether it is complete."""
+    levels = batch["level"].to_numpy()
+    lasts = np.flatnonzero(np.append(levels[1:] == 1, True))
+    return lasts, levels[lasts], levels[lasts] >= batch["quota"].to_numpy()[lasts]
+
+
+def complete_buffers(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """One list of ``rows`` per buffer that completes, for a slice that starts with an empty buffer."""
+    for batch in _whole_buffers(batches, limit):
+        _, sizes, complete = _outcomes(batch)
+        offsets = np.append(0, np.cumsum(sizes[complete])).astype(np.int32)
+        yield pa.record_batch({"rows": pa.ListArray.from_arrays(offsets, batch["row"].filter(complete.repeat(sizes)))})
+
+
+def unfinished_rows(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the other buffers, each with the ``place`` of its buffer's first row and the time of its last."""
+    for batch in _whole_buffers(batches, limit):
+        lasts, sizes, complete = _outcomes(batch)
+        ends = {"buffer": batch["place"].to_numpy()[lasts - sizes + 1], "last_micros": batch["micros"].to_numpy()[lasts]}
+        labels = {name: values.repeat(sizes) for name, values in ends.items()}
+        yield pa.record_batch({"row": batch["row"]} | labels).filter(~complete.repeat(sizes))

@@ -48,13 +48,15 @@ def with_camel_case_names(records: DataFrame) -> DataFrame:
     return renamed.selectExpr("*", *(f"CAST(NULL AS INT) AS {json_key(name)}" for name in _RESERVED_FIELDS))
 
 
-def to_messages(records: DataFrame) -> DataFrame:
-    """One topic message per paired and validated record.
+def to_messages(records: DataFrame, processed_second: int | None = None) -> DataFrame:
+    """One topic message per paired and validated record, stamped with the time of processing if that is given.
 
     Null fields are left out, but nulls inside ``asmData`` stay, so that every weather report has all keys.
     """
     values = {name: name for name in _PUBLISHED_FIELDS}
     values |= {"type24_joined": "IF(type24_joined, true, NULL)", "asm_data": "parse_json(asm_data_json)"}
+    if processed_second is not None:
+        values["processed_timestamp"] = f"{processed_second}L"
     members = ", ".join(f"'{json_key(name)}', {value}" for name, value in values.items())
     return records.selectExpr(
         "seq",

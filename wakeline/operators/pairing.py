@@ -1,9 +1,15 @@
-"""Merge the two halves of Class B static reports (type 24): A has the name, B the type, call sign and size."""
+"""Merge the two halves of Class B static reports (type 24): A has the name, B the type, call sign and size.
+
+A half *follows* the vessel's half before it if it is the opposite one and comes in time. In a chain of halves that
+follow each other, the second merges with the first, the fourth with the third, and so on. Chains are counted with
+windows over short blocks of arrival, so that a busy transmitter is shared among tasks; what a block needs from the
+ones before comes from a second window over one summary row per block.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.buffers import BufferRule, fill_buffers, idle_for, last_row
+from wakeline.functions.clock import MICROS
 from wakeline.schemas import DIMENSIONS, RECORD_FIELDS, columns_of, conform, typed
 
 PAIR_LIMIT_SECONDS = 300
@@ -12,6 +18,11 @@ _FROM_A = ("mmsi", "repeat_indicator", "vessel_name")
 _FROM_B = ("ship_type", "call_sign", "vendor_id", *DIMENSIONS)
 _FROM_EITHER = ("received_timestamp", "source_station", "source_topic")
 
+# A block lasts 2^23 microseconds, about eight seconds.
+_BLOCK_BITS = 23
+_IN_BLOCK = "OVER (PARTITION BY vessel, block ORDER BY half.ingest_ts, half.seq)"
+_OVER_BLOCKS = "OVER (PARTITION BY vessel ORDER BY block)"
+
 
 def halves_of(records: DataFrame) -> DataFrame:
     """The records that are halves, reduced to what a merged record needs."""
@@ -19,19 +30,68 @@ def halves_of(records: DataFrame) -> DataFrame:
     return records.where("part_number IS NOT NULL").select(*columns)
 
 
-def half_buffers(halves: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
-    """Let each vessel's latest half wait for the opposite one; a half of the same kind takes its place."""
-    vessel = F.coalesce("mmsi", F.lit(0))
-    side = F.when(F.col("part_number") == 0, 1).otherwise(2)
-    return fill_buffers(halves, BufferRule(vessel, F.lit(2), limit_seconds, side))
+def _within(earlier: str, later: str, limit_seconds: int) -> str:
+    return f"unix_micros({later}) - unix_micros({earlier}) < {limit_seconds * MICROS}"
+
+
+def _follows(earlier: str, later: str, limit_seconds: int) -> str:
+    """SQL: whether one half follows another; false if either is missing."""
+    opposite = f"({earlier}.part_number = 0) != ({later}.part_number = 0)"
+    return f"coalesce({opposite} AND {_within(f'{earlier}.ingest_ts', f'{later}.ingest_ts', limit_seconds)}, false)"
+
+
+def _seams(inside: DataFrame, limit_seconds: int) -> DataFrame:
+    """Per block the halves ``before`` and ``after`` it, and how long the chain is that is ``carried`` into it."""
+    summary = ["min(half) AS head", "max(half) AS tail", "count(*) AS size", "max(inner_start) AS last_start"]
+    return (
+        inside.groupBy("vessel", "block")
+        .agg(*map(F.expr, summary))
+        .selectExpr(
+            "*",
+            f"lag(tail) {_OVER_BLOCKS} AS before",
+            f"lead(head) {_OVER_BLOCKS} AS after",
+            f"sum(size) {_OVER_BLOCKS} - size AS earlier",
+        )
+        .selectExpr("*", f"{_follows('before', 'head', limit_seconds)} AS continued")
+        .selectExpr("*", f"max(earlier + coalesce(last_start, IF(continued, NULL, 0))) {_OVER_BLOCKS} AS chain_start")
+        .selectExpr("*", f"IF(continued, earlier - lag(chain_start) {_OVER_BLOCKS}, 0) AS carried")
+        .select("vessel", "block", "before", "after", "carried")
+    )
+
+
+def chained_halves(halves: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
+    """Each ``half`` with the vessel's ``previous`` and ``next``, and whether it ``completes`` a pair or is ``alone``."""
+    # Packed rows and keys that cannot be null let the windows and the summaries share one shuffle.
+    blocked = halves.selectExpr(
+        "coalesce(mmsi, 0) AS vessel",
+        f"coalesce(shiftright(unix_micros(ingest_ts), {_BLOCK_BITS}), 0) AS block",
+        f"struct(ingest_ts, seq, {', '.join(halves.drop('ingest_ts', 'seq').columns)}) AS half",
+    ).repartition("vessel", "block")
+    inside = blocked.selectExpr(
+        "*", f"lag(half) {_IN_BLOCK} AS previous", f"row_number() {_IN_BLOCK} - 1 AS place"
+    ).selectExpr("*", f"IF(place = 0 OR {_follows('previous', 'half', limit_seconds)}, NULL, place) AS inner_start")
+    return (
+        inside.selectExpr("*", f"lead(half) {_IN_BLOCK} AS next", f"max(inner_start) {_IN_BLOCK} AS chain_start")
+        .join(_seams(inside, limit_seconds).hint("merge"), ["vessel", "block"])
+        .selectExpr(
+            "half",
+            "coalesce(previous, before) AS previous",
+            "coalesce(next, after) AS next",
+            "(place - coalesce(chain_start, -carried)) % 2 = 1 AS completes",
+        )
+        .selectExpr("*", f"NOT completes AND NOT {_follows('half', 'next', limit_seconds)} AS alone")
+    )
+
+
+def waiting_halves(chained: DataFrame) -> DataFrame:
+    """The halves that later input may still complete: each vessel's last, unless it has merged."""
+    return chained.where("NOT completes AND next IS NULL").select("half.*")
 
 
-def merged_records(buffers: DataFrame) -> DataFrame:
-    """One whole record per completed buffer, arriving with the later half; fields that neither has are null."""
-    pairs = buffers.where("complete").selectExpr(
-        "rows[1] AS later",
-        "IF(rows[0].part_number = 0, rows[0], rows[1]) AS a",
-        "IF(rows[0].part_number = 0, rows[1], rows[0]) AS b",
+def merged_records(chained: DataFrame) -> DataFrame:
+    """One whole record per pair, arriving with the later half; fields that neither has are null."""
+    pairs = chained.where("completes").selectExpr(
+        "half", "IF(half.part_number = 0, half, previous) AS a", "IF(half.part_number = 0, previous, half) AS b"
     )
     values = (
         {"message_id": "24"}
@@ -39,7 +99,7 @@ def merged_records(buffers: DataFrame) -> DataFrame:
         | {name: f"b.{name}" for name in _FROM_B}
         | {name: f"coalesce(a.{name}, b.{name})" for name in _FROM_EITHER}
     )
-    return pairs.selectExpr("later.seq", "later.ingest_ts", "true AS type24_joined", *typed(RECORD_FIELDS, values))
+    return pairs.selectExpr("half.seq", "half.ingest_ts", "true AS type24_joined", *typed(RECORD_FIELDS, values))
 
 
 def with_merged(records: DataFrame, merged: DataFrame) -> DataFrame:
@@ -49,17 +109,20 @@ def with_merged(records: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def pair(records: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
-    """Add merged records to a table or stream of records. Only the halves are shuffled."""
-    return with_merged(records, merged_records(half_buffers(halves_of(records), limit_seconds)))
+    """Add merged records to a table of records. Only the halves are shuffled."""
+    return with_merged(records, merged_records(chained_halves(halves_of(records), limit_seconds)))
 
 
 def unpaired_halves(records: DataFrame, now: Column, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
     """The halves that never merged: REPLACED by the next one, EXPIRED by ``now``, or still PENDING."""
-    buffers = half_buffers(halves_of(records).select("seq", "ingest_ts", "mmsi", "part_number"), limit_seconds)
-    replaced = ~idle_for(limit_seconds, F.col("successor.ingest_ts"))
-    fate = F.when(replaced, "REPLACED").when(idle_for(limit_seconds, now), "EXPIRED").otherwise("PENDING")
-    return buffers.where("NOT complete").select(
-        *(last_row()[name].alias(name) for name in ("seq", "ingest_ts", "mmsi", "part_number")),
-        fate.alias("fate"),
-        F.when(replaced, F.col("successor.seq")).alias("replaced_by"),
+    chained = chained_halves(halves_of(records).select("seq", "ingest_ts", "mmsi", "part_number"), limit_seconds)
+    replaced, pending = (_within("half.ingest_ts", time, limit_seconds) for time in ("next.ingest_ts", "now"))
+    return (
+        chained.where("alone")
+        .withColumn("now", now)
+        .selectExpr(
+            *(f"half.{name}" for name in ("seq", "ingest_ts", "mmsi", "part_number")),
+            f"CASE WHEN {replaced} THEN 'REPLACED' WHEN {pending} THEN 'PENDING' ELSE 'EXPIRED' END AS fate",
+            f"IF({replaced}, next.seq, NULL) AS replaced_by",
+        )
     )

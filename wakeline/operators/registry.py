@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY, MICROS
 from wakeline.operators.timeline import with_previous
 from wakeline.runtime import checkpoint, lookup_table
+from wakeline.schemas import TABLES
 
 # Output column and the registry column that it copies.
 VESSEL_DETAILS = {
@@ -25,6 +26,7 @@ VESSEL_DETAILS = {
     "flag_state": "flag_state",
     "fleet_name": "fleet_name",
 }
+DETAIL_COLUMNS = {name: TABLES["vessel_registry"][source] for name, source in VESSEL_DETAILS.items()}
 
 LONG_HISTORY = 64
 

@@ -24,6 +24,7 @@ BY_SUBJECT: Routes = {
 }
 DEAD_LETTER_ROUTE = "ais.router.dlq"
 POSITION_ROUTES = ("ais.type1", "ais.type18", "ais.type27")
+POSITION_SUBJECTS = ("ais.pos.class-a", "ais.pos.class-b")
 STATIC_ROUTES = ("ais.type5", "ais.type24")
 
 

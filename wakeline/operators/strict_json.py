@@ -29,9 +29,10 @@ class StrictObject:
         # The body is parsed in a list with an end mark, which comes second only if the body is a single value.
         mark = F.crc32(F.col("body").cast("binary"))
         enclosed = F.concat(F.lit('{"enclosed values":['), "body", F.lit(',{"end mark":'), mark, F.lit("}]}"))
-        schema = f"`enclosed values` array<struct<{ddl(self._read_types())}, `end mark` bigint>>, unparsed string"
+        schema = f"`enclosed values` array<struct<{ddl(self._read_types())}, `end mark` variant>>, unparsed string"
         values = F.col("envelope")["enclosed values"]
-        is_single = F.isnull("envelope.unparsed") & (F.size(values) == 2) & (F.get(values, 1)["end mark"] == mark)
+        found_mark = F.try_variant_get(F.get(values, 1)["end mark"], "$", "bigint")
+        is_single = F.isnull("envelope.unparsed") & (F.size(values) == 2) & (found_mark == mark)
         opened = messages.withColumn("envelope", F.from_json(enclosed, schema, JSON_OPTIONS))
         single = with_column_once(opened, "parsed", F.when(is_single, F.get(values, 0))).drop("envelope")
         return with_column_once(single, "parsed", F.expr(f"IF({self._texts_fit()}, parsed, NULL)"))

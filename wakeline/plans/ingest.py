@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from wakeline.settings import Settings
 from wakeline.sinks.hourly import HourlyTable, hour_path, with_hour
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.archive import read_archive, write_archive
-from wakeline.sources.replay import lay_out
+from wakeline.sources.replay import lay_out, replay
 from wakeline.sources.tables import read_spread, read_table, stream_table
 from wakeline.streaming import parser
-from wakeline.streaming.gold import position_table
-from wakeline.streaming.router import RouteFolders, RouterJob
+from wakeline.streaming.gold import enriched_table, position_table
+from wakeline.streaming.router import RouteFolders, RouterJob, StoredRegistry
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
 
 
@@ -35,6 +36,7 @@ def _replay_settings(spark: SparkSession, folder: str, purpose: str) -> Settings
         output_folder=work,
         input_folder=feed.pattern,
         files_per_batch=feed.files_per_batch,
+        commits_per_batch=1,
         source_topics=(),
         rules=f"{folder}/rule_enums.parquet",
         drain=True,
@@ -144,6 +146,27 @@ def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.record_table(spark, stored).read().groupBy(*kind).agg(F.count("*").alias("record_count"))
 
 
+def restate_arrival_range(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = datetime(2025, 12, 31, 18, 30, tzinfo=timezone.utc),
+    end: datetime = datetime(2026, 1, 1, 6, 15, tzinfo=timezone.utc),
+    rule_set: str = "proposed",
+) -> DataFrame:
+    """Store the records of all raw lines, parse a range of arrival again under other rules, and return the table.
+
+    This is how a rule change is applied to the past. Records outside the range stay as they were, also in files
+    that they share with restated ones, and every record still has exactly one copy.
+    """
+    raw, table = read_spread(spark, folder, "raw_lines"), HourlyTable(spark, work_folder(spark, "restated"))
+    table.append(parser.parse_lines(raw, parser.ParserRules(stored_code_lists(spark, folder)))[0])
+    parser.restate(raw, parser.ParserRules(stored_code_lists(spark, folder, rule_set)), table, start, end)
+    shown = ["ingest_ts", hour_path(), "message_id", "mmsi", "record_quality", joined("violations")]
+    records = table.read().groupBy("seq", "type24_joined")
+    counted = records.agg(F.min(F.struct(*shown)).alias("record"), F.count("*").alias("copies"))
+    return counted.select("seq", "type24_joined", "record.*", "copies")
+
+
 def publish_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the messages that cannot be parsed as JSON letters, and read them back.
 
@@ -199,9 +222,36 @@ def silver_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_gold_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run parser, router and gold job, each on what the one before wrote, and return the gold positions.
 
-    The jobs share nothing but their outputs, and each has its own checkpoint, just as when deployed apart.
+    The jobs share nothing but their outputs, and each has its own checkpoint, just as when deployed apart. The
+    later ones follow the earlier commit by commit.
     """
     settings = _replay_settings(spark, folder, "chain")
     for job in (jobs.parse, jobs.route, jobs.upsert_positions):
         job(spark, settings)
     return position_table(spark, settings.output("gold_positions")).read()
+
+
+def enriched_gold_chain_stream(
+    spark: SparkSession, folder: str, update: datetime = datetime(2025, 12, 30, 6, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Run the vessel lookup and the gold job over the subject routes, and return the positions with their details.
+
+    The registry is replayed along with the feed: entries that take effect from ``update`` on are published only
+    when the feed gets there, and the running lookup picks them up.
+    """
+    settings = Settings(output_folder=work_folder(spark, "enriched"), commits_per_batch=1, drain=True)
+    registry, path = read_table(spark, folder, "vessel_registry"), settings.output("registry")
+    is_later = (F.col("valid_from") >= F.lit(update)).eqNullSafe(True)
+    registry.where(~is_later).write.parquet(f"{path}/edition=1")
+    routes = RouteFolders(spark, settings.output("subjects"), with_details=True)
+    lookup = RouterJob(routing.BY_SUBJECT, routes, StoredRegistry(spark, path))
+
+    def publish_and_look_up(batch: MicroBatch) -> None:
+        if not batch.rows.where(F.col("ingest_ts") >= F.lit(update)).isEmpty():
+            registry.where(is_later).write.mode("ignore").parquet(f"{path}/edition=2")
+        lookup(batch)
+
+    feed = replay(read_table(spark, folder, "ingest_feed"), settings.output("feed"), cut=update)
+    run_batches(feed, publish_and_look_up, settings.checkpoint("enrich"))
+    jobs.upsert_enriched(spark, settings)
+    return enriched_table(spark, settings.output("gold_enriched")).read()

@@ -7,7 +7,8 @@ from wakeline.operators.validation import validate
 from wakeline.plans.shapes import stored_code_lists
 from wakeline.runtime import work_folder
 from wakeline.sources.replay import replay
-from wakeline.sources.tables import read_spread, read_table
+from wakeline.sources.tables import read_spread, read_table, stream_table
+from wakeline.streaming.lag import track_stage_lags
 from wakeline.streaming.monitors import DeadLetterMonitor, FloodMonitor, ThroughputMonitor
 from wakeline.streaming.runner import run_batches
 
@@ -46,8 +47,8 @@ def throughput_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "throughput")
     monitor = ThroughputMonitor(spark, work)
-    sizes = monitor.line_sizes(read_table(spark, folder, "raw_lines"))
-    run_batches(replay(sizes, f"{work}/feed"), monitor, f"{work}/checkpoint")
+    sizes = monitor.line_sizes(stream_table(spark, folder, "raw_lines"))
+    run_batches(sizes, monitor, f"{work}/checkpoint")
     return monitor.windows.read()
 
 
@@ -58,11 +59,20 @@ def heavy_transmitters_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "floods")
     monitor = FloodMonitor(spark, f"{work}/summaries")
-    log = _records(spark, folder).select("seq", "ingest_ts", "source_topic", "mmsi")
-    run_batches(replay(log, f"{work}/feed"), monitor, f"{work}/checkpoint")
+    senders = stream_table(spark, folder, "ais_records").select("source_topic", "mmsi")
+    run_batches(senders, monitor, f"{work}/checkpoint")
     return monitor.heavy_transmitters()
 
 
+def stage_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """How long records take to be parsed, to be delivered and in all, per topic and hour of the live JSON topic.
+
+    When the feed falls behind, this shows whether the suppliers and the parser are slow, or what comes after them.
+    """
+    work, messages = work_folder(spark, "lag"), stream_table(spark, folder, "ingest_feed")
+    return track_stage_lags(messages, f"{work}/lags", f"{work}/checkpoint").read()
+
+
 def station_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's daily record quality, commonest violation and clock offset.
 
@@ -129,7 +139,7 @@ def correct_station_clocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_station_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each station seems to stand, judged by the vessels that it hears."""
+    """Where each station seems to stand, judged by the vessels that it hears, and whether that is reliable."""
     return calibration.locate_stations(_records(spark, folder), read_table(spark, folder, "stations"))
 
 

@@ -9,11 +9,9 @@ from wakeline.functions.clock import latest_arrival
 from wakeline.operators import assembly, lines
 from wakeline.operators.decoding import decode
 from wakeline.operators.screening import may_be_of_type, payload_bits, screen
-from wakeline.plans.shapes import joined
-from wakeline.runtime import work_folder
+from wakeline.plans.shapes import joined, streamed
 from wakeline.schemas import DIMENSIONS
 from wakeline.sources.tables import read_spread, read_table
-from wakeline.streaming.backlog import stream_log
 from wakeline.streaming.parser import assemble_batch
 
 _MOTION = ("sog", "position_accuracy", "longitude", "latitude", "cog", "true_heading", "utc_second")
@@ -78,8 +76,7 @@ def assemble_fragments_stream(spark: SparkSession, folder: str) -> DataFrame:
     Each message is appended to an output once, by the batch that brings its last line. Waiting is measured by
     arrival times, so the result does not depend on where batches are cut.
     """
-    raw, work = read_table(spark, folder, "raw_lines"), work_folder(spark, "assembly")
-    return _flat_messages(stream_log(raw, work, assembly.assemble, assemble_batch))
+    return _flat_messages(streamed(read_table(spark, folder, "raw_lines"), assemble_batch, assembly.MESSAGE))
 
 
 def assemble_fragments_by_station(spark: SparkSession, folder: str) -> DataFrame:

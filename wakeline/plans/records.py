@@ -7,14 +7,13 @@ from wakeline.functions.clock import latest_arrival
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import code_lists, dedup, gold, json_records, pairing, payloads, validation
 from wakeline.operators.registry import RegistryLookup, reception_time
-from wakeline.plans.shapes import joined, stored_code_lists
+from wakeline.plans.shapes import joined, stored_code_lists, streamed
 from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import DIMENSIONS, columns_of
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.replay import replay
 from wakeline.sources.tables import read_spread, read_table
-from wakeline.streaming.backlog import stream_log
 from wakeline.streaming.gold import RepeatFilterJob
 from wakeline.streaming.parser import pair_batch
 from wakeline.streaming.runner import run_batches
@@ -61,8 +60,9 @@ def pair_type24_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     No record is held back for its partner: the merged one follows in the batch that brings the later half.
     """
-    log, work = _records(spark, folder).select("seq", *_STATIC_REPORT), work_folder(spark, "pairing")
-    return stream_log(log, work, pairing.pair, pair_batch).select("seq", "type24_joined", *_STATIC_REPORT)
+    log = _records(spark, folder).select("seq", *_STATIC_REPORT)
+    paired = streamed(log, pair_batch, columns_of(log) | {"type24_joined": "boolean"})
+    return paired.select("seq", "type24_joined", *_STATIC_REPORT)
 
 
 def unpaired_type24_halves(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """Small helpers that bring operator output into the flat form that the queries return."""
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.code_lists import CURRENT, CodeLists
+from wakeline.runtime import work_folder
+from wakeline.schemas import Columns
+from wakeline.sinks.append_table import AppendTable
+from wakeline.sources.replay import replay
 from wakeline.sources.tables import read_table
+from wakeline.streaming.runner import MicroBatch, run_batches
 
 
 def joined(array: str) -> Column:
@@ -15,3 +22,11 @@ def joined(array: str) -> Column:
 def stored_code_lists(spark: SparkSession, folder: str, rule_set: str = CURRENT) -> CodeLists:
     """One rule set of the ``rule_enums`` table."""
     return CodeLists(read_table(spark, folder, "rule_enums"), rule_set)
+
+
+def streamed(log: DataFrame, step: Callable[[MicroBatch], DataFrame], columns: Columns) -> DataFrame:
+    """Replay a log in arrival order, append what ``step`` makes of each batch to a new output, and return that."""
+    work = work_folder(log.sparkSession, "streamed")
+    output = AppendTable(log.sparkSession, f"{work}/output", columns)
+    run_batches(replay(log, f"{work}/feed"), lambda batch: batch.append(output, step(batch)), f"{work}/checkpoint")
+    return output.read()

@@ -1,19 +1,26 @@
 """Queries that build and maintain tables: the hourly record table and the gold tables."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.analytics.dashboard import vessel_days
 from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import ARRIVAL, RECORD_FIELDS
 from wakeline.sinks.hourly import RETENTION, HourlyTable, hour_path, in_time_range
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sources.replay import replay
 from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming import gold
 from wakeline.streaming.runner import run_batches
 
+_NOON = datetime(2025, 12, 30, 12, tzinfo=timezone.utc)
+_QUARTERS = (_NOON - timedelta(hours=6), _NOON, _NOON + timedelta(hours=6))
+
 
 def _hourly_table(spark: SparkSession, path: str) -> HourlyTable:
     return HourlyTable(spark, path, ARRIVAL | RECORD_FIELDS)
@@ -115,6 +122,21 @@ def _position_job(spark: SparkSession, folder: str, work: str) -> gold.PositionJ
     return gold.PositionJob(table, gold.skip_log(spark, f"{work}/skipped"))
 
 
+def _loads_cut_at(spark: SparkSession, folder: str, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The JSON topic in consecutive loads; a message that arrives at a cut belongs to the later one."""
+    messages = read_spread(spark, folder, "ingest_feed")
+    reached = [F.lit(True), *(F.col("ingest_ts") >= F.lit(cut) for cut in cuts), F.lit(False)]
+    return [messages.where(started & ~ended) for started, ended in pairwise(reached)]
+
+
+def _positions_loaded_at(spark: SparkSession, folder: str, cuts: Sequence[datetime]) -> KeyedTable:
+    """The stored positions as version 0, and a further version for each load."""
+    job = _position_job(spark, folder, work_folder(spark, "gold"))
+    for load in _loads_cut_at(spark, folder, cuts):
+        job.load(load)
+    return job.table
+
+
 def gold_position_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON topic into the gold position table, and return the table through its SQL name.
 
@@ -141,18 +163,13 @@ def gold_static_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return job.table.read()
 
 
-def gold_time_travel(
-    spark: SparkSession, folder: str, cut: datetime = datetime(2025, 12, 30, 12, tzinfo=timezone.utc)
-) -> DataFrame:
+def gold_time_travel(spark: SparkSession, folder: str, cut: datetime = _NOON) -> DataFrame:
     """Commit the messages before ``cut`` and then the rest, and list what each version inserted or updated.
 
     One row per version and changed position, with the values before and after: the audit trail of corrections.
     """
-    job = _position_job(spark, folder, work_folder(spark, "gold"))
-    messages, is_early = read_spread(spark, folder, "ingest_feed"), F.col("ingest_ts") < F.lit(cut)
-    job.load(messages.where(is_early))
-    job.load(messages.where(~is_early))
-    first, second = (job.table.changes(number).withColumn("table_version", F.lit(number)) for number in (1, 2))
+    table = _positions_loaded_at(spark, folder, [cut])
+    first, second = (table.changes(number).withColumn("table_version", F.lit(number)) for number in (1, 2))
     shown = ["latitude", "longitude", "sog", "updated_ts"]
     before = (F.col(f"old.{name}").alias(f"old_{name}") for name in shown)
     return first.unionByName(second).select("table_version", "mmsi", "event_ts", "change_type", *shown, *before)
@@ -167,3 +184,61 @@ def gold_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     job.table.add_columns({"processed_timestamp": "bigint", "completeness": "double"})
     job.load(read_spread(spark, folder, "ingest_feed"))
     return job.table.read()
+
+
+def gold_catalog_report(spark: SparkSession, folder: str, cut: datetime = _NOON) -> DataFrame:
+    """Load both gold tables twice, and after each load draw the vessel dashboard from another session.
+
+    That session is opened beforehand and knows only the tables' names, as any SQL client would. One row per load,
+    vessel and day.
+    """
+    work, reader = work_folder(spark, "gold-catalog"), spark.newSession()
+    static = gold.StaticJob(gold.static_table(spark, f"{work}/static"), gold.skip_log(spark, f"{work}/skipped_static"))
+    jobs = {"wakeline_gold_positions": _position_job(spark, folder, work), "wakeline_gold_static": static}
+    for name, job in jobs.items():
+        job.table.register(name)
+    for number, load in enumerate(_loads_cut_at(spark, folder, [cut]), 1):
+        for job in jobs.values():
+            job.load(load)
+        report = vessel_days(reader, *jobs).select(F.lit(number).alias("load_no"), "*")
+        report.write.parquet(f"{work}/reports", mode="append")
+    return spark.read.schema(report.schema).parquet(f"{work}/reports")
+
+
+def _with_stored_copies(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    copies = stored_keys.groupBy(*stored_keys.columns).agg(F.count("*").alias("stored_copies"))
+    return rows.join(copies, stored_keys.columns, "left").select(*rows.columns, "stored_copies")
+
+
+def gold_layer_compaction(spark: SparkSession, folder: str, cuts: Sequence[datetime] = _QUARTERS) -> DataFrame:
+    """Upsert the JSON topic in four commits, merge the table's layers, and only then read every version back.
+
+    Earlier versions read as before, and the new one equals the last of them. For that one, ``stored_copies``
+    counts each key's rows in the plain files.
+    """
+    table = _positions_loaded_at(spark, folder, cuts)
+    table.compact()
+    last = table.version().number
+    *earlier, merged = (table.read(n).select(F.lit(n).alias("table_version"), "*") for n in range(last + 1))
+    counted = _with_stored_copies(merged, table.stored_keys(last))
+    return counted.unionByName(reduce(DataFrame.union, earlier), allowMissingColumns=True)
+
+
+def gold_retention_expiry(
+    spark: SparkSession,
+    folder: str,
+    now: datetime = datetime(2026, 12, 29, 12, tzinfo=timezone.utc),
+    lifecycle: gold.Lifecycle = gold.Lifecycle(),
+) -> DataFrame:
+    """Apply the gold lifecycle twice to a table of three versions, and return its rows and those of its archive.
+
+    Old positions move to the archive, very old ones are deleted, and old versions expire with the files that only
+    they use. ``stored_copies`` counts each key's rows in all files that are left. The second run changes nothing.
+    """
+    table = _positions_loaded_at(spark, folder, [_NOON])
+    archive = gold.position_table(spark, work_folder(spark, "gold-archive"))
+    for _ in range(2):
+        lifecycle.apply(table, archive, now)
+    rows = table.read().withColumn("tier", F.lit("hot")).union(archive.read().withColumn("tier", F.lit("archive")))
+    rows = rows.select(*table.keys, "tier", *rows.drop(*table.keys, "tier").columns)
+    return _with_stored_copies(rows, table.stored_keys().union(archive.stored_keys()))

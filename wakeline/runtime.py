@@ -81,6 +81,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def cache(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors once computed. They are read a few times and soon freed, so not compressed."""
+    with _session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        return rows.persist()
+
+
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute the small side of a join once, and broadcast it if it measures at most ``limit_bytes``.
 

@@ -3,11 +3,14 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
+from datetime import datetime, timezone
 
 from wakeline.operators.assembly import FRAGMENT_LIMIT_SECONDS
 from wakeline.operators.gold import SCORE_THRESHOLD
 from wakeline.operators.pairing import PAIR_LIMIT_SECONDS
 from wakeline.sinks.hourly import RETENTION, TARGET_FILE_BYTES
+from wakeline.sources.commits import COMMITS_PER_BATCH
+from wakeline.streaming.gold import MMSI_GROUPS, Lifecycle
 from wakeline.streaming.monitors import ALARM_PERCENT
 from wakeline.streaming.runner import Schedule
 
@@ -32,6 +35,7 @@ class Settings:
     checkpoint_folder: str = ""
     input_folder: str = ""
     files_per_batch: int = 0
+    commits_per_batch: int = COMMITS_PER_BATCH
 
     kafka_brokers: str = ""
     kafka_options: dict[str, str] = field(default_factory=dict, repr=False)
@@ -39,6 +43,7 @@ class Settings:
     ingest_topic: str = "ais.ingest"
     dead_letter_topic: str = "ais.parse.dlq"
     message_outputs: bool = True
+    stamp_processing_time: bool = False
 
     rules: str = ""
     registry: str = ""
@@ -55,6 +60,14 @@ class Settings:
 
     target_file_mb: int = TARGET_FILE_BYTES // MEGABYTE
     retention_days: int = RETENTION.days
+    restate_from: str = ""
+    restate_until: str = ""
+
+    table_prefix: str = "wakeline_"
+    mmsi_groups: int = MMSI_GROUPS
+    gold_hot_days: int = Lifecycle.hot.days
+    gold_total_days: int = Lifecycle.total.days
+    gold_versions: int = Lifecycle.versions
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
@@ -75,6 +88,11 @@ class Settings:
             raise ValueError(f"{PREFIX}{name.upper()} must be set")
         return getattr(self, name)
 
+    def instant(self, name: str) -> datetime:
+        """A required setting that is an ISO 8601 time; without a zone it is in UTC."""
+        time = datetime.fromisoformat(self.required(name))
+        return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
     def output(self, name: str) -> str:
         """The folder of one output."""
         return f"{self.required('output_folder')}/{name}"

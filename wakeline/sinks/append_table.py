@@ -2,25 +2,34 @@
 
 ``foreachBatch`` may run a batch twice, and a plain append would then double its rows. Here a commit is written
 to a hidden folder, noted in a journal and then moved into place. Whoever writes next completes the moves of
-a commit that was noted, and a commit that was not leaves nothing visible. Readers need no special code.
+a commit that was noted, and a commit that was not leaves nothing visible.
+
+A commit that replaces files first puts all its new ones in place, so no row is ever missing. Until the old ones
+are gone, ``read`` hides one of the two sets; a reader of the plain folder would see both.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.files import Files
 from wakeline.runtime import short_methods
 from wakeline.schemas import Columns, conform, ddl, no_rows
 
-_PENDING, _DONE, _STAGING, _REPLACED = "_commits/pending", "_commits/done", "_staging", "_replaced"
+# A commit's entry moves through these folders: its new files are being placed, its old ones retired, or it is done.
+_PLACING, _RETIRING, JOURNAL = "_commits/pending", "_commits/retiring", "_commits/done"
+_STAGING, _REPLACED = "_staging", "_replaced"
 
 
 class AppendTable:
     """Snappy Parquet with declared ``columns``, in Hive-style folders by the ``partition_by`` among them."""
 
+    # Whether every journal entry lists the commit's files, for jobs that follow the table.
+    lists_files = False
+
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.files = Files(spark, path)
@@ -28,13 +37,26 @@ class AppendTable:
         self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        """All committed rows."""
+        """All committed rows, each once, also if a writer has died in the middle of replacing files."""
         if not self.files.exists():
             return no_rows(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.files.root)
+        hidden = [name for entry in self._entries(_PLACING).values() if entry["replacing"] for name in entry["adding"]]
+        hidden += [name for entry in self._entries(_RETIRING).values() for name in entry["replacing"]]
+        rows = self.spark.read.schema(ddl(self.columns)).parquet(self.files.root)
+        return rows.where(~self.file_name().isin(hidden)) if hidden else rows
+
+    def read_files(self, names: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
+        """The rows of some data files, optionally in another session."""
+        spark = spark or self.spark
+        reader = spark.read.schema(ddl(self.columns)).option("basePath", self.files.root)
+        return reader.parquet(*map(self.files.url, names)) if names else no_rows(spark, self.columns)
+
+    def file_name(self) -> Column:
+        """The data file that a row was read from, relative to the table."""
+        return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
 
     def stream(self) -> DataFrame:
-        """The committed rows as a stream, for the next job in a chain."""
+        """The committed rows as a stream, for jobs to which their order does not matter."""
         self.files.make_folder()
         return self.spark.readStream.schema(ddl(self.columns)).parquet(self.files.root)
 
@@ -51,21 +73,33 @@ class AppendTable:
         """Commit rows as they are laid out. The files they are ``replacing`` are kept under ``_replaced``."""
         commit = commit or uuid.uuid4().hex
         self.recover()
-        if self.files.exists(f"{_DONE}/{commit}"):
+        if self.files.exists(f"{JOURNAL}/{commit}"):
             return
         staging = self.files.scratch_name(f"{_STAGING}/")
         with short_methods(arranged.sparkSession):
             arranged.write.partitionBy(*self.partition_by).parquet(self.files.url(staging), compression="snappy")
-        self.files.create_text(f"{_PENDING}/{commit}", json.dumps({"staging": staging, "replacing": list(replacing)}))
-        self._publish(commit, staging, replacing)
+        adding = list(self.files.data_files(staging)) if replacing or self.lists_files else []
+        entry = {"staging": staging, "adding": adding, "replacing": list(replacing)}
+        self.files.create_text(f"{_PLACING}/{commit}", json.dumps(entry))
+        self._place(commit, entry)
         self.files.discard(staging)
 
     def recover(self) -> None:
         """Complete the commits that a failed writer noted but did not finish."""
-        for commit in self.files.names(_PENDING):
-            self._publish(commit, **json.loads(self.files.read_text(f"{_PENDING}/{commit}")))
+        for commit, entry in self._entries(_RETIRING).items():
+            self._retire(commit, entry)
+        for commit, entry in self._entries(_PLACING).items():
+            self._place(commit, entry)
+
+    def _entries(self, step: str) -> dict[str, dict]:
+        return {commit: json.loads(self.files.read_text(f"{step}/{commit}")) for commit in self.files.names(step)}
+
+    def _place(self, commit: str, entry: dict) -> None:
+        self.files.merge(entry["staging"], "")
+        self.files.move(f"{_PLACING}/{commit}", f"{_RETIRING if entry['replacing'] else JOURNAL}/{commit}")
+        if entry["replacing"]:
+            self._retire(commit, entry)
 
-    def _publish(self, commit: str, staging: str, replacing: Sequence[str]) -> None:
-        self.files.move_all({name: f"{_REPLACED}/{commit}/{name.replace('/', ',')}" for name in replacing})
-        self.files.merge(staging, "")
-        self.files.move(f"{_PENDING}/{commit}", f"{_DONE}/{commit}")
+    def _retire(self, commit: str, entry: dict) -> None:
+        self.files.move_all({name: f"{_REPLACED}/{commit}/{name.replace('/', ',')}" for name in entry["replacing"]})
+        self.files.move(f"{_RETIRING}/{commit}", f"{JOURNAL}/{commit}")

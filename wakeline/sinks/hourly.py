@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, FIRST_SECOND, HOUR, LAST_SECOND, period_number, utc_date
-from wakeline.runtime import lookup_table, small_tasks
-from wakeline.schemas import STORED_RECORD, Columns, ddl
+from wakeline.runtime import checkpoint, lookup_table, small_tasks
+from wakeline.schemas import STORED_RECORD, Columns, conform, ddl
 from wakeline.sinks.append_table import AppendTable
 
 LEVELS = ("year", "month", "day", "hour")
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 RETENTION = timedelta(days=90)
+HOURS_PER_COMMIT = 168
 
-_HOURS_PER_COMMIT = 168
+_ARCHIVES = "_archives"
 _RECORD_IDENTITY = ["seq", "ingest_ts", "type24_joined"]
 
 
@@ -47,6 +48,24 @@ def path_of_hour(time: datetime) -> str:
     return f"year={utc.year:04d}/month={utc.month:02d}/day={utc.day:02d}/hour={utc.hour:02d}"
 
 
+def _by_hour(files: DataFrame, target_bytes: int) -> DataFrame:
+    """Per hour the ``names`` of these files, and the number of ``files`` that their size needs."""
+    needed = F.ceil(F.sum("length") / target_bytes).alias("files")
+    return files.groupBy("hour_path").agg(F.collect_list("name").alias("names"), needed)
+
+
+def _in_commits(hours: DataFrame) -> Iterator[list[Row]]:
+    """Fetch hours for one commit at a time, so that the names of all their files are never held at once."""
+    hours, done = checkpoint(hours), ""
+    while commit := hours.where(F.col("hour_path") > done).orderBy("hour_path").take(HOURS_PER_COMMIT):
+        yield commit
+        done = commit[-1].hour_path
+
+
+def _file_names(hours: list[Row]) -> list[str]:
+    return [name for hour in hours for name in hour.names]
+
+
 class HourlyTable(AppendTable):
     """Records in hour folders, with range reads, compaction and archiving. A late row goes to its own hour."""
 
@@ -63,13 +82,31 @@ class HourlyTable(AppendTable):
         return super().arrange(with_hour(rows))
 
     def append_missing(self, records: DataFrame) -> None:
-        """Add the records that the table lacks, reading only the key columns of the hours that they fall in."""
+        """Add the records that neither the table nor its archives have, reading only the keys of their hours."""
         self.recover()
-        if self.files.names():
-            hours = [row.hour_path for row in with_hour(records).select(hour_path()).distinct().collect()]
-            records = records.join(self.read().where(hour_path().isin(hours)), _RECORD_IDENTITY, "left_anti")
+        if tiers := [tier for tier in self._tiers() if tier.files.names()]:
+            # Spark prunes folders by the values of a join only if it sees a filter on the side that supplies them.
+            hours = lookup_table(with_hour(records).select(*LEVELS).distinct()).where(hour_path() != "")
+            for tier in tiers:
+                records = records.join(tier.read().join(hours, list(LEVELS), "left_semi"), _RECORD_IDENTITY, "left_anti")
         self.append(records)
 
+    def replace_where(self, condition: Column, records: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Replace the stored records that meet ``condition`` by ``records``. If interrupted, just run it again.
+
+        Only files with such a record are rewritten, and an hour changes in one commit. Archives stay as they are.
+        """
+        self.recover()
+        for archive in self._tiers()[1:]:
+            records = records.join(archive.read().where(condition), _RECORD_IDENTITY, "left_anti")
+        records = checkpoint(records)
+        affected = self.read().where(condition).select(self.file_name().alias("name")).distinct()
+        for hours in _in_commits(_by_hour(self.data_files().join(affected, "name", "left_semi"), target_bytes)):
+            others = self.read_files(_file_names(hours)).where(~condition.eqNullSafe(True))
+            new = with_hour(records).where(hour_path().isin([hour.hour_path for hour in hours]))
+            self._rewrite(hours, others.unionByName(conform(new, self.columns)))
+        self.append(records.join(self.read().where(condition), _RECORD_IDENTITY, "left_anti"))
+
     def register(self, name: str) -> None:
         """Enter the table and its present hours in the catalog; call it again when hours have come or gone."""
         catalog = self.spark.catalog
@@ -87,7 +124,7 @@ class HourlyTable(AppendTable):
         """One row per data file: its ``hour_path``, its ``name`` under the table and its ``length``."""
         self.files.make_folder()
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.files.root)
-        name = F.substring_index("path", "/", -len(LEVELS) - 1)
+        name = self.file_name()
         folder = F.substring_index(name, "/", len(LEVELS))
         return listing.select(folder.alias("hour_path"), name.alias("name"), "length")
 
@@ -97,37 +134,35 @@ class HourlyTable(AppendTable):
         Merged files are smaller than their parts, so an hour may turn out to need fewer still; hence the loop.
         """
         self.recover()
-        while crowded := self._crowded_hours(target_bytes):
-            for start in range(0, len(crowded), _HOURS_PER_COMMIT):
-                self._rewrite(crowded[start : start + _HOURS_PER_COMMIT])
-            if all(hour.files == 1 for hour in crowded):
-                return
-
-    def _crowded_hours(self, target_bytes: int) -> list[Row]:
-        """The hours with more file ``names`` than the number of ``files`` that their size needs."""
-        needed = F.ceil(F.sum("length") / target_bytes).alias("files")
-        hours = self.data_files().groupBy("hour_path").agg(F.collect_list("name").alias("names"), needed)
-        return sorted(hours.where("size(names) > files").collect())
-
-    def _rewrite(self, hours: list[Row]) -> None:
-        """Replace the files of some hours in one commit, with a task for each new file."""
-        names = [name for hour in hours for name in hour.names]
+        settled = False
+        while not settled:
+            settled = True
+            for hours in _in_commits(_by_hour(self.data_files(), target_bytes).where("size(names) > files")):
+                self._rewrite(hours, self.read_files(_file_names(hours)))
+                settled &= all(hour.files == 1 for hour in hours)
+
+    def _rewrite(self, hours: list[Row], rows: DataFrame) -> None:
+        """Replace the named files of some hours by ``rows`` in one commit, with a task for each new file."""
         *first_tasks, tasks = accumulate((hour.files for hour in hours), initial=0)
-        shares = {"hour_path": [hour.hour_path for hour in hours], "files": [hour.files for hour in hours]}
-        plan = self.spark.createDataFrame(pa.table(shares | {"first_task": first_tasks}))
+        place = F.array_position(F.lit([hour.hour_path for hour in hours]), hour_path()).cast("int") - 1
+        task = F.lit(first_tasks)[place] + F.pmod(F.xxhash64("seq"), F.lit([hour.files for hour in hours])[place])
+        self.write(rows.repartitionById(tasks, task.cast("int")), replacing=_file_names(hours))
 
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.files.root)
-        rows = reader.parquet(*map(self.files.url, names)).withColumn("hour_path", hour_path())
-        task = (F.col("first_task") + F.pmod(F.xxhash64("seq"), "files")).cast("int")
-        dealt = rows.join(lookup_table(plan), "hour_path").repartitionById(tasks, task)
-        self.write(dealt.select(*self.columns), replacing=names)
+    def _tiers(self) -> list[AppendTable]:
+        """This table, and those to which it has moved hours."""
+        roots = (self.files.read_text(f"{_ARCHIVES}/{name}") for name in self.files.names(_ARCHIVES))
+        return [self, *(AppendTable(self.spark, root, self.columns, LEVELS) for root in roots)]
 
     def archive(self, archive: "HourlyTable", now: datetime, retention: timedelta = RETENTION) -> None:
         """Move the hours that ended ``retention`` or more before ``now`` to a table on the same file system.
 
         No row is read: folders are renamed, and a year, month or day that is wholly due goes in one piece.
+        The table remembers where its hours went, so that a later backfill does not add them again.
         """
         self.recover()
+        known = [tier.files.qualified_root() for tier in self._tiers()]
+        if archive.files.qualified_root() not in known:
+            self.files.create_text(f"{_ARCHIVES}/{len(known)}", archive.files.qualified_root())
         for folder in self._folders_before(path_of_hour(now - retention)):
             if archive.files.exists(folder):
                 self.files.merge(folder, folder, archive.files)

@@ -1,20 +1,17 @@
 """A table with one row per key that takes atomic upserts, remembers its versions and can gain columns.
 
 It stands in for a lakehouse table format, using only Parquet. A position feed touches every group of vessels
-in every batch, so rewriting touched partitions would rewrite the table each minute. Instead an upsert writes
-just its own rows as a new layer, and readers take each key's winning row across the layers. Layers of similar
-size are merged, so both their number and the rewrites of a row grow only with the logarithm of the table.
+in every batch, so rewriting touched partitions would rewrite a whole day each minute. Instead an upsert writes
+just its own rows as a new layer. Readers scan the days that one layer has to itself, and take each key's winning
+row only where layers overlap. Layers of similar size are merged, so both their number and the rewrites of a row
+grow only with the logarithm of the table.
 
-A version is one small file that lists its layers. Creating that file is the commit: data that no version
-lists is never read. Files are not changed or deleted, so old versions stay readable. One writer at a time.
+Data that no version lists is never read, and files are never changed. One writer at a time.
 """
 
-import json
-import time
-import uuid
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -22,48 +19,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
+from wakeline.functions.clock import DAY, period_number
 from wakeline.operators.dedup import last_per_key
-from wakeline.runtime import lookup_table
-from wakeline.schemas import Columns, conform, ddl, no_rows
+from wakeline.runtime import lookup_table, small_tasks
+from wakeline.schemas import Columns, conform, ddl, no_rows, typed
+from wakeline.sinks.versions import Layer, Version, VersionLog
 
 LAYERS_PER_MERGE = 8
-GROUP = "mmsi_group"
+EPOCH_DAY, GROUP = "epoch_day", "mmsi_group"
+
+# Times before the year 2000 or after 2099 come from wrong clocks, and share the folders of the days next to those.
+_FIRST_DAY, _LAST_DAY = 10_956, 47_482
 
 _DELETED = {"deleted": "boolean"}
 _PRESENT = "deleted IS NOT TRUE"
 
 
-@dataclass(frozen=True)
-class Version:
-    """The table after one commit: its columns, and its layer folders with their bytes, oldest first."""
-
-    number: int
-    committed_at: float
-    columns: Columns
-    mmsi_groups: int | None
-    layers: dict[str, int] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def partition_by(self) -> list[str]:
-        """The columns that name a layer's subfolders."""
-        return [GROUP] if self.mmsi_groups else []
+def _day_of(second: int) -> int:
+    return min(max(second // DAY, _FIRST_DAY), _LAST_DAY)
 
-    def group_of(self, mmsi: Column) -> Column:
-        """The group in which a vessel's rows are stored."""
-        return F.pmod(F.hash(mmsi.cast("bigint")), F.lit(self.mmsi_groups))
 
-    def stored_form(self, rows: DataFrame) -> DataFrame:
-        """Rows in the columns of a layer."""
-        stored = conform(rows, self.columns | _DELETED)
-        return stored.withColumn(GROUP, self.group_of(F.col("mmsi"))) if self.mmsi_groups else stored
+def _group_of(mmsi: Column, version: Version) -> Column:
+    return F.pmod(F.hash(mmsi.cast("bigint")), F.lit(version.mmsi_groups))
 
 
 class KeyedTable:
     """The table at ``path``, which starts with the given ``columns`` and ``mmsi_groups``.
 
     Among rows with the same ``keys``, the greatest in ``newest_by`` wins, and then the one committed last.
-    With groups, files are partitioned by a hash of the MMSI.
+    With ``second``, SQL for a row's epoch second from its keys, files are partitioned by UTC day; with groups, by
+    a hash of the MMSI.
     """
 
     def __init__(
@@ -74,64 +59,69 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         mmsi_groups: int | None = None,
+        second: str | None = None,
     ) -> None:
         self.spark = spark
         self.files = Files(spark, path)
         self.keys = list(keys)
         self._newest_by = list(newest_by)
-        self._unwritten = Version(-1, 0.0, columns, mmsi_groups)
+        self._second = second
+        self._log = VersionLog(self.files, Version(-1, 0.0, columns, mmsi_groups))
         self._names: set[str] = set()
 
     def version(self, number: int | None = None, as_of: datetime | None = None) -> Version:
         """The version of that number, the last one committed by ``as_of``, or by default the latest."""
-        if number is None:
-            number = self._version_count() - 1
-        if as_of is not None:
-            numbers = range(number + 1)
-            number = bisect_right(numbers, as_of.timestamp(), key=lambda each: self.version(each).committed_at) - 1
-        return self._unwritten if number < 0 else Version(**json.loads(self.files.read_text(self._entry(number))))
+        return self._log.get(number, as_of)
 
     def read(self, number: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of a version. Filters on key columns reach the files."""
         version = self.version(number, as_of)
-        return self._winners(version, self._layers(version, version.layers)).where(_PRESENT).select(*version.columns)
-
-    def read_matching(self, wanted: DataFrame, on: Column | None = None, number: int | None = None) -> DataFrame:
-        """The rows of a version whose keys are in ``wanted``, or meet one of its rows ``on`` a condition of keys.
+        return self._current(version).where(_PRESENT).select(*version.columns)
 
-        All other rows are left behind as each layer is scanned, before the shuffle that finds the winners.
-        """
-        version, condition = self.version(number), self.keys if on is None else on
-        layers = [rows.join(wanted, condition, "left_semi") for rows in self._layers(version, version.layers)]
-        return self._winners(version, layers).where(_PRESENT).select(*version.columns)
+    def read_period(self, start: int, end: int) -> DataFrame:
+        """The latest rows from one epoch second up to another, from the files of those days alone."""
+        version = self.version().with_days(lambda day: _day_of(start) <= day <= _day_of(end - 1))
+        rows = self._current(version).where(F.expr(self._second).between(start, end - 1))
+        return rows.where(_PRESENT).select(*version.columns)
 
     def read_vessel(self, mmsi: int) -> DataFrame:
         """The latest rows of one vessel, from the files of its group alone."""
         version = self.version()
-        rows = self._winners(version, self._layers(version, version.layers)).where(F.col("mmsi") == mmsi)
+        rows = self._current(version).where(F.col("mmsi") == mmsi)
         if version.mmsi_groups:
-            rows = rows.where(F.col(GROUP) == version.group_of(F.lit(mmsi)))
+            rows = rows.where(F.col(GROUP) == _group_of(F.lit(mmsi), version))
         return rows.where(_PRESENT).select(*version.columns)
 
+    def read_matching(self, wanted: DataFrame, on: Column, since: int) -> DataFrame:
+        """The latest rows from the day of an epoch second on whose keys meet a row of ``wanted`` ``on`` a condition."""
+        return self._matching(self.version().with_days(lambda day: day >= _day_of(since)), wanted, on)
+
+    def stored_keys(self, number: int | None = None) -> DataFrame:
+        """The key of every row in a version's layers, or in all files that are left, whether superseded or not."""
+        folders = self._stored_layers() if number is None else self.version(number).layers
+        keys = {name: self.version().columns[name] for name in self.keys}
+        reader = self.spark.read.schema(ddl(keys)).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(self.files.url, folders)) if folders else no_rows(self.spark, keys)
+
     def changes(self, number: int) -> DataFrame:
         """The rows that a version inserted or updated (``change_type``), with the struct ``old`` they replaced.
 
         Only the keys in the layer that the version wrote are compared, so a small commit shuffles few rows.
         """
         version, before = self.version(number), self.version(number - 1)
-        written = [folder for folder in version.layers if folder not in before.layers]
-        touched = lookup_table(self._winners(version, self._layers(version, written)).select(*self.keys))
-        new = self.read_matching(touched, number=number)
-        old = conform(self.read_matching(touched, number=number - 1), version.columns)
-        paired = new.join(old.select(*self.keys, F.struct("*").alias("old")), self.keys, "left")
-        changed = paired.where(~F.struct(*new.columns).eqNullSafe(F.col("old")))
+        written = {folder: layer for folder, layer in version.layers.items() if folder not in before.layers}
+        touched = lookup_table(self._current(replace(version, layers=written)).select(*self.keys))
+        days = {day for layer in written.values() for day in layer.days}
+        new, old = (self._matching(each.split(days)[0], touched, self.keys) for each in (version, before))
+        old = conform(old, version.columns).select(*self.keys, F.struct("*").alias("old"))
+        changed = new.join(old, self.keys, "left").where(~F.struct(*new.columns).eqNullSafe(F.col("old")))
         return changed.withColumn("change_type", F.when(F.isnull("old"), "insert").otherwise("update"))
 
     def create(self, rows: DataFrame) -> None:
         """Commit rows with distinct keys as version 0, unless the table exists."""
         version = self.version()
         if version.number < 0:
-            self._commit(replace(version, layers=self._write_layer(version.stored_form(rows), version)))
+            self._commit(self._with_layer(version, rows), "create")
 
     def has_taken(self, batch: tuple[str, int]) -> bool:
         """Whether a micro-batch, given by its stream's id and its number, has been committed."""
@@ -146,17 +136,11 @@ class KeyedTable:
         """
         if batch and self.has_taken(batch):
             return
-        version = self.version()
-        stored = version.stored_form(rows)
-        if self._newest_by:
-            stored = last_per_key(stored, self.keys, self._newest_by)
-        version = replace(
-            version,
-            layers=version.layers | self._write_layer(stored, version),
-            last_batches=version.last_batches | dict([batch] if batch else []),
-        )
-        similar = _similar_in_size(list(version.layers.values()))
-        self._commit(self._merge_newest(version, similar) if similar >= LAYERS_PER_MERGE else version)
+        newest = last_per_key(rows, self.keys, self._newest_by) if self._newest_by else rows
+        version = self._with_layer(self.version(), newest)
+        version = replace(version, last_batches=version.last_batches | dict([batch] if batch else []))
+        similar = _similar_in_size([layer.size for layer in version.layers.values()])
+        self._commit(self._merge_newest(version, similar) if similar >= LAYERS_PER_MERGE else version, "upsert")
 
     def add_columns(self, columns: Columns) -> None:
         """Widen the table without touching its files; stored rows read as null in the new columns."""
@@ -164,59 +148,125 @@ class KeyedTable:
         if any(version.columns.get(name, kind) != kind for name, kind in columns.items()):
             raise ValueError("the type of a stored column cannot change")
         if not columns.keys() <= version.columns.keys():
-            self._commit(replace(version, columns=version.columns | columns))
+            self._commit(replace(version, columns=version.columns | columns), "add columns")
 
     def compact(self) -> None:
         """Merge all layers into one, after which a read is a plain scan."""
         version = self.version()
-        if len(version.layers) > 1:
-            self._commit(self._merge_newest(version, len(version.layers)))
+        if version.number >= 0 and version.operation != "compact":
+            count = len(version.layers)
+            self._commit(self._merge_newest(version, count) if count > 1 else version, "compact")
+
+    def delete_before(self, second: int) -> None:
+        """Commit a version whose files hold no row from before an epoch second and no superseded one.
+
+        Earlier days are just dropped. Only that second's own day and the days of several layers are rewritten.
+        """
+        version, edge, stays = self.version(), _day_of(second), F.expr(self._second) >= second
+        if version.shared_days() or not self._current(version.with_days(lambda day: day <= edge)).where(~stays).isEmpty():
+            rewritten, untouched = version.with_days(lambda day: day >= edge).split(version.shared_days() | {edge})
+            self._commit(self._with_layer(untouched, self._current(rewritten).where(_PRESENT).where(stays)), "delete")
+
+    def expire_versions(self, keep: int) -> list[str]:
+        """Give up all but the last ``keep`` versions, and free the data that those do not use.
+
+        Only folders that this object wrote are deleted. The others are returned, for the table's owner to remove.
+        """
+        used: dict[str, set[int]] = {}
+        for version in self._log.keep_last(keep):
+            for folder, layer in version.layers.items():
+                used.setdefault(folder, set()).update(layer.days)
+        unused = [folder for folder in self._stored_layers() if folder not in used]
+        for folder, days in used.items():
+            unused += [f"{folder}/{EPOCH_DAY}={day}" for day in self._days_in(folder) if day not in days]
+        for folder in unused:
+            self.files.discard(folder)
+        return [self.files.url(folder) for folder in unused if self.files.exists(folder)]
 
     def register(self, name: str) -> None:
-        """Offer the latest version to SQL as a view, which follows the commits made through this object."""
+        """Enter the table in the catalog as a view of its files, and renew that at each commit of this object."""
         self._names.add(name)
-        self.read().createOrReplaceTempView(name)
-
-    def _version_count(self) -> int:
-        """Versions are numbered without gaps, so a search finds the last without listing them all."""
-        bound = 1
-        while self.files.exists(self._entry(bound)):
-            bound *= 2
-        return bisect_left(range(bound), True, key=lambda number: not self.files.exists(self._entry(number)))
-
-    @staticmethod
-    def _entry(number: int) -> str:
-        return f"_versions/{number:012d}.json"
-
-    def _write_layer(self, stored: DataFrame, version: Version) -> dict[str, int]:
-        folder, partition_by = f"layers/{uuid.uuid4().hex}", version.partition_by
-        arranged = stored.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.keys)
-        arranged.write.partitionBy(*partition_by).parquet(self.files.url(folder), compression="snappy")
-        return {folder: self.files.size(folder)}
-
-    def _layers(self, version: Version, folders: Iterable[str]) -> list[DataFrame]:
-        """The rows in some layer folders; an empty table stands in if there are none."""
-        columns = version.columns | _DELETED | dict.fromkeys(version.partition_by, "int")
-        layers = [self.spark.read.schema(ddl(columns)).parquet(self.files.url(folder)) for folder in folders]
-        return layers or [no_rows(self.spark, columns)]
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        quoted = ".".join(f"`{part}`" for part in name.replace("`", "``").split("."))
+        self.spark.sql(f"{verb} VIEW {quoted} AS {self._as_sql(self.version())}")
+
+    def _as_sql(self, version: Version) -> str:
+        """What ``read`` does, as a query that needs nothing but Spark."""
+        columns, root = version.columns | _DELETED, self.files.qualified_root().replace("`", "``")
+
+        def stacked(part: Version) -> str:
+            scans = [f"SELECT {', '.join(typed(columns, {}))}, 0 AS layer WHERE false"]
+            for number, (folder, layer) in enumerate(part.layers.items()):
+                values = typed(columns, {name: f"`{name}`" for name in [*list(columns)[: layer.width], *_DELETED]})
+                days = f" WHERE {EPOCH_DAY} IN ({', '.join(map(str, layer.days))})" if self._second else ""
+                scans.append(f"SELECT {', '.join(values)}, {number} AS layer FROM parquet.`{root}/{folder}`{days}")
+            return " UNION ALL ".join(scans)
+
+        shared, alone = version.split(version.shared_days())
+        order = ", ".join(f"{name} DESC" for name in [*self._newest_by, "layer"])
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
+        rows = f"SELECT *, {place} AS place FROM ({stacked(shared)}) UNION ALL SELECT *, 1 FROM ({stacked(alone)})"
+        return f"SELECT {', '.join(f'`{name}`' for name in version.columns)} FROM ({rows}) WHERE place = 1 AND {_PRESENT}"
+
+    def _partitions(self, version: Version) -> dict[str, Column]:
+        """The columns that name a layer's subfolders."""
+        columns = {}
+        if self._second:
+            day = period_number(F.expr(self._second), DAY)
+            columns[EPOCH_DAY] = F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)).cast("int")
+        if version.mmsi_groups:
+            columns[GROUP] = _group_of(F.col("mmsi"), version)
+        return columns
+
+    def _stored_layers(self) -> list[str]:
+        return [f"layers/{name}" for name in self.files.names("layers")]
+
+    def _days_in(self, folder: str) -> list[int]:
+        """The days of a layer; a table without times has them all in day 0."""
+        return sorted({int(name.partition("=")[2]) if self._second else 0 for name in self.files.names(folder)})
+
+    def _with_layer(self, version: Version, rows: DataFrame) -> Version:
+        """Write rows with distinct keys, and put them on top of a version unless there are none."""
+        folder, partitions = self.files.scratch_name("layers/"), self._partitions(version)
+        stored = conform(rows, version.columns | _DELETED).withColumns(partitions).hint("rebalance", *partitions)
+        writer = stored.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(*partitions)
+        with small_tasks(rows.sparkSession) if partitions else nullcontext():
+            writer.parquet(self.files.url(folder), compression="snappy")
+        layer = Layer(self.files.size(folder), self._days_in(folder), len(version.columns))
+        if not layer.days:
+            self.files.discard(folder)
+        return replace(version, layers=version.layers | {folder: layer}) if layer.days else version
+
+    def _scan(self, version: Version, folder: str) -> DataFrame:
+        columns = version.columns | _DELETED | dict.fromkeys(self._partitions(version), "int")
+        rows = self.spark.read.schema(ddl(columns)).parquet(self.files.url(folder))
+        return rows.where(F.col(EPOCH_DAY).isin(version.layers[folder].days)) if self._second else rows
 
     def _winners(self, version: Version, layers: list[DataFrame]) -> DataFrame:
         """The winning row of each key in some layers. A layer holds a key once, so no key has many rows."""
-        if len(layers) == 1:
-            return layers[0]
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
-        return last_per_key(stacked, [*self.keys, *version.partition_by], [*self._newest_by, "layer"]).drop("layer")
+        stacked = reduce(DataFrame.union, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
+        return last_per_key(stacked, [*self.keys, *self._partitions(version)], [*self._newest_by, "layer"]).drop("layer")
+
+    def _current(self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each key's winning row or deletion. ``narrow`` may leave out keys as each layer is scanned."""
+        shared, alone = (
+            [narrow(self._scan(part, folder)) for folder in part.layers] for part in version.split(version.shared_days())
+        )
+        parts = alone + ([self._winners(version, shared)] if shared else [])
+        columns = version.columns | _DELETED | dict.fromkeys(self._partitions(version), "int")
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
+
+    def _matching(self, version: Version, wanted: DataFrame, on: Column | list[str]) -> DataFrame:
+        rows = self._current(version, lambda layer: layer.join(wanted, on, "left_semi"))
+        return rows.where(_PRESENT).select(*version.columns)
 
     def _merge_newest(self, version: Version, count: int) -> Version:
-        older = dict(list(version.layers.items())[:-count])
-        merged = self._winners(version, self._layers(version, list(version.layers)[-count:]))
-        if not older:
-            merged = merged.where(_PRESENT)
-        return replace(version, layers=older | self._write_layer(merged, version))
-
-    def _commit(self, changed: Version) -> None:
-        version = replace(changed, number=changed.number + 1, committed_at=max(time.time(), changed.committed_at))
-        self.files.create_text(self._entry(version.number), json.dumps(asdict(version)))
+        layers = list(version.layers.items())
+        older, merged = dict(layers[:-count]), self._current(replace(version, layers=dict(layers[-count:])))
+        return self._with_layer(replace(version, layers=older), merged if older else merged.where(_PRESENT))
+
+    def _commit(self, changed: Version, operation: str) -> None:
+        self._log.commit(changed, operation)
         for name in self._names:
             self.register(name)
 

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.registry import VESSEL_DETAILS
 from wakeline.runtime import checkpoint
 from wakeline.schemas import TOPIC_MESSAGE, Columns
 from wakeline.sinks.append_table import AppendTable
@@ -30,6 +31,8 @@ class Topic(Protocol):
 class FolderTopic(AppendTable):
     """Messages as Parquet rows, each stored exactly once and readable as a table or a stream."""
 
+    lists_files = True
+
     def __init__(self, spark: SparkSession, path: str, more_columns: Columns | None = None) -> None:
         super().__init__(spark, path, TOPIC_MESSAGE | (more_columns or {}))
 
@@ -44,9 +47,12 @@ class FolderTopic(AppendTable):
 def kafka_rows(messages: DataFrame) -> DataFrame:
     """Messages in the columns of Spark's Kafka sink. A ``route`` column names each message's topic.
 
-    The sink cannot set a message's timestamp, so the arrival of the original line travels in headers.
+    The sink cannot set a message's timestamp, so the arrival of the original line travels in headers. So do any
+    registry details, as JSON, which leaves the body as it was.
     """
     headers = {"seq": F.col("seq"), "ingest_micros": F.unix_micros("ingest_ts")}
+    if VESSEL_DETAILS.keys() <= set(messages.columns):
+        headers["vessel"] = F.to_json(F.struct(*VESSEL_DETAILS))
     pairs = (
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in headers.items()

@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.registry import DETAIL_COLUMNS
+from wakeline.schemas import ddl
+
 MOST_ROWS_PER_BATCH = 20_000_000
 
 _PARTITION_BITS = 14
@@ -44,15 +47,21 @@ def as_raw_lines(delivered: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
-def as_topic_messages(delivered: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Kafka rows as topic messages, with the original arrival where the producer put it in the headers."""
+def as_topic_messages(delivered: DataFrame, topics: Sequence[str], with_details: bool = False) -> DataFrame:
+    """Kafka rows as topic messages, with the original arrival where the producer put it in the headers.
+
+    Messages of subject routes can also be given their ``route`` and the vessel's registry details.
+    """
 
     def header(name: str) -> Column:
         return _text(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"]).try_cast("bigint")
 
+    vessel = F.from_json(header("vessel"), ddl(DETAIL_COLUMNS))
+    details = [*(vessel[name].alias(name) for name in DETAIL_COLUMNS), F.col("topic").alias("route")]
     return delivered.select(
         F.coalesce(header("seq"), _sequence_number(topics)).alias("seq"),
         F.coalesce(F.timestamp_micros(header("ingest_micros")), "timestamp").alias("ingest_ts"),
         _text("key").alias("message_key"),
         _text("value").alias("body"),
+        *(details if with_details else []),
     )

@@ -3,6 +3,8 @@
 import math
 import time
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +35,29 @@ class FileFeed:
         return reader.parquet(self.pattern)
 
 
-def lay_out(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES) -> FileFeed:
-    """Write a log to a new ``folder`` as consecutive ranges of (``ingest_ts``, ``seq``), in ``batch=N`` folders."""
-    spark, rows = log.sparkSession, log.count()
-    batches = max(least_batches, math.ceil(rows / MOST_ROWS_PER_BATCH))
-    width = task_count(spark, math.ceil(rows / batches), *_ROWS_PER_FILE)
-    ranges = log.repartitionByRange(batches * width, "ingest_ts", "seq")
-    numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / width))
-    numbered.write.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(folder)
-    _date_in_order(Files(spark, folder), batches)
+def lay_out(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, cut: datetime | None = None) -> FileFeed:
+    """Write a log to a new ``folder`` as consecutive ranges of (``ingest_ts``, ``seq``), in ``batch=N`` folders.
+
+    No range has rows from both sides of ``cut``.
+    """
+    spark, arrival = log.sparkSession, F.col("ingest_ts")
+    parts = [log.where(arrival < F.lit(cut)), log.where(arrival >= F.lit(cut))] if cut else [log]
+    sizes = [part.count() for part in parts]
+    batches = max(least_batches, math.ceil(sum(sizes) / MOST_ROWS_PER_BATCH))
+    shares = [math.ceil(batches * size / max(sum(sizes), 1)) for size in sizes]
+    smallest = min((math.ceil(size / share) for size, share in zip(sizes, shares) if share), default=0)
+    width = task_count(spark, smallest, *_ROWS_PER_FILE)
+    for part, share, first in zip(parts, shares, accumulate(shares, initial=0)):
+        ranges = part.repartitionByRange(max(share * width, 1), "ingest_ts", "seq")
+        numbered = ranges.withColumn("batch", first + F.floor(F.spark_partition_id() / width))
+        numbered.write.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(folder, mode="append")
+    _date_in_order(Files(spark, folder), max(sum(shares), 1))
     return FileFeed(f"{folder}/batch=*", columns_of(log), width)
 
 
-def replay(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES) -> DataFrame:
+def replay(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, cut: datetime | None = None) -> DataFrame:
     """A stream of all rows of ``log``, staged in the new ``folder``."""
-    return lay_out(log, folder, least_batches).stream(log.sparkSession)
+    return lay_out(log, folder, least_batches, cut).stream(log.sparkSession)
 
 
 def _date_in_order(files: Files, batches: int) -> None:

@@ -8,10 +8,10 @@ from wakeline.analytics.silences import DARK_SECONDS
 from wakeline.functions.clock import LAST_SECOND, period_number
 from wakeline.functions.geo import distance_km
 from wakeline.functions.identifiers import has_valid_mmsi
-from wakeline.runtime import adaptive_execution, checkpoint, lookup_table
+from wakeline.runtime import checkpoint, lookup_table
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
+from wakeline.streaming.runner import MicroBatch, Schedule, run_into_table
 
 STATE_FIELDS = ("vessel_name", "ship_type", "destination")
 
@@ -65,17 +65,7 @@ def track_vessel_states(
     records: DataFrame, path: str, checkpoint_folder: str, schedule: Schedule = Schedule()
 ) -> KeyedTable:
     """Keep a table of ``vessel_states`` up to date from a stream; each batch writes only the vessels it heard."""
-    states, table = vessel_states(records), state_table(records.sparkSession, path)
-    run_batches(states, lambda batch: _store_states(batch, table), checkpoint_folder, schedule, output_mode="update")
-    return table
-
-
-def _store_states(batch: MicroBatch, table: KeyedTable) -> None:
-    # The state store only advances if the whole batch is computed, also when the table has it already.
-    if table.has_taken(batch.identity):
-        batch.rows.write.format("noop").mode("append").save()
-    with adaptive_execution(batch.rows.sparkSession):
-        table.upsert(batch.rows, batch.identity)
+    return run_into_table(vessel_states(records), state_table(records.sparkSession, path), checkpoint_folder, schedule)
 
 
 class DarkGapJob:
@@ -85,13 +75,14 @@ class DarkGapJob:
     afterwards. No other fix is kept: a late one either falls inside a stretch, or extends, joins or adds
     stretches. A vessel has at most one stretch per ``dark_seconds``, however much it transmits.
 
-    Rows are keyed by the end of the silence after them. A fix cannot alter a row whose silence ended before it,
-    so a batch passes over nearly all of the history as it scans, and shuffles only each vessel's recent rows.
+    Rows are keyed and filed by the end of the silence after them. A fix cannot alter a row whose silence ended
+    before it, so a batch opens no day before its earliest fix, and shuffles only each vessel's recent rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, dark_seconds: int = DARK_SECONDS) -> None:
         keys = {"mmsi": "bigint", "silent_until": "bigint"}
-        self._table = KeyedTable(spark, path, keys | dict.fromkeys(["first", "last", "resumed"], _FIX), keys)
+        columns = keys | dict.fromkeys(["first", "last", "resumed"], _FIX)
+        self._table = KeyedTable(spark, path, columns, keys, second="silent_until")
         self._dark_seconds = dark_seconds
 
     def __call__(self, batch: MicroBatch) -> None:
@@ -102,7 +93,8 @@ class DarkGapJob:
             .select("mmsi", "first", "last")
         )
         earliest = heard.groupBy(F.col("mmsi").alias("vessel")).agg(F.min("first.second").alias("earliest"))
-        stored = self._table.read_matching(lookup_table(earliest), F.expr("mmsi = vessel AND silent_until >= earliest"))
+        since, alterable = heard.agg(F.min("first.second")).first()[0], "mmsi = vessel AND silent_until >= earliest"
+        stored = self._table.read_matching(lookup_table(earliest), F.expr(alterable), since or _NOT_RESUMED)
         merged = self._merge(heard.unionByName(stored.select(*heard.columns)))
         content = F.struct("first", "last", "resumed")
         compared = merged.join(stored.select(*self._table.keys, content.alias("old")), self._table.keys, "full")

@@ -1,18 +1,22 @@
 """The gold jobs: keep tables of clean positions and static reports, in which late data corrects stored rows."""
 
+import math
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import LATENESS_SECONDS, MICROS, latest_arrival
+from wakeline.functions.clock import MICROS
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import dedup, gold
 from wakeline.operators.json_records import PARSED_FIELDS, from_messages
+from wakeline.operators.registry import DETAIL_COLUMNS
 from wakeline.runtime import checkpoint
 from wakeline.schemas import ARRIVAL, DIMENSIONS, GOLD_POSITION, RECORD_FIELDS
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.keyed_table import KeyedTable
+from wakeline.streaming.memory import Memory
 from wakeline.streaming.runner import MicroBatch
 
 MMSI_GROUPS = 8
@@ -32,17 +36,24 @@ _STATIC = (
     | {name: RECORD_FIELDS[name] for name in _STATIC_FIELDS}
     | {"updated_ts": "timestamp"}
 )
+_ENRICHED = {name: _STATIC[name] for name in (*gold.KEY, "seq")} | {"route": "string"} | GOLD_POSITION | DETAIL_COLUMNS
+_EVENT_SECOND = "unix_seconds(event_ts)"
 _SKIPPED = ARRIVAL | {"message_id": "int", "mmsi": "bigint", "received_timestamp": "bigint", "verdict": "string"}
 
 
 def position_table(spark: SparkSession, path: str, mmsi_groups: int = MMSI_GROUPS) -> KeyedTable:
     """Positions by vessel and event time. A row is replaced unless it arrived later than its replacement."""
-    return KeyedTable(spark, path, GOLD_POSITION, gold.KEY, ["updated_ts"], mmsi_groups)
+    return KeyedTable(spark, path, GOLD_POSITION, gold.KEY, ["updated_ts"], mmsi_groups, _EVENT_SECOND)
 
 
 def static_table(spark: SparkSession, path: str, mmsi_groups: int = MMSI_GROUPS) -> KeyedTable:
     """Static and voyage reports by vessel and event time. The last to arrive wins, in any order of loads."""
-    return KeyedTable(spark, path, _STATIC, gold.KEY, ["updated_ts", "seq"], mmsi_groups)
+    return KeyedTable(spark, path, _STATIC, gold.KEY, ["updated_ts", "seq"], mmsi_groups, _EVENT_SECOND)
+
+
+def enriched_table(spark: SparkSession, path: str, mmsi_groups: int = MMSI_GROUPS) -> KeyedTable:
+    """Positions with their route and registry details, by vessel and event time. The last to arrive wins."""
+    return KeyedTable(spark, path, _ENRICHED, gold.KEY, ["updated_ts", "seq"], mmsi_groups, _EVENT_SECOND)
 
 
 def skip_log(spark: SparkSession, path: str) -> AppendTable:
@@ -50,16 +61,29 @@ def skip_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, _SKIPPED)
 
 
-def _recent(rows: DataFrame, seconds: int) -> DataFrame:
-    """The rows that later ones may still be within ``seconds`` of."""
-    age = F.unix_micros(latest_arrival(rows)) - F.unix_micros("ingest_ts")
-    return rows.where(age < (seconds + LATENESS_SECONDS) * MICROS)
-
-
 def _position_reports(messages: DataFrame, table: KeyedTable) -> DataFrame:
-    """The position reports among messages, with the fields that judging needs or the table stores."""
-    needed = {"message_id", "record_quality", *dedup.REPORT, *gold.SCORED_FIELDS, *table.version().columns}
-    return from_messages(messages).where(is_position_report()).select(*ARRIVAL, *sorted(needed & PARSED_FIELDS.keys()))
+    """The position reports among messages, with the columns that judging needs or the table stores."""
+    needed = {*ARRIVAL, "message_id", "record_quality", "source_topic", *dedup.REPORT, *gold.SCORED_FIELDS}
+    present = PARSED_FIELDS.keys() | set(messages.columns)
+    columns = sorted(needed | (table.version().columns.keys() & present))
+    return from_messages(messages.drop("mmsi")).where(is_position_report()).select(*columns)
+
+
+def _first_hearings(batch: MicroBatch, reports: DataFrame, memory_seconds: int) -> DataFrame:
+    """The reports that have not passed within ``memory_seconds``, in this batch or an earlier one."""
+    topic = [name for name in reports.columns if name == "source_topic"]
+    memory, remembered = Memory(batch, "reports", memory_seconds, *topic), [*dedup.REPORT, "ingest_ts", *topic]
+    earlier = memory.recall(reports.select(*remembered))
+    since_passing = F.unix_micros("ingest_ts") - F.unix_micros("passed_ts")
+    unheard = (
+        reports.join(earlier.select(*dedup.REPORT, F.col("ingest_ts").alias("passed_ts")), dedup.REPORT, "left")
+        .where(F.isnull("passed_ts") | (since_passing >= memory_seconds * MICROS))
+        .select(*reports.columns)
+    )
+    passed = checkpoint(dedup.suppress_repeats(checkpoint(unheard), memory_seconds))
+    new = passed.where(dedup.IDENTIFIED).select(*remembered)
+    memory.keep(dedup.last_per_key(memory.together_with(new), dedup.REPORT, ["ingest_ts"]), arrived=passed)
+    return passed
 
 
 @dataclass(frozen=True)
@@ -76,11 +100,11 @@ class PositionJob:
     def __call__(self, batch: MicroBatch) -> None:
         """Handle a micro-batch. Reports of recent windows are remembered, to drop their copies in later ones."""
         reports = _position_reports(batch.rows, self.table)
-        remembered = [*ARRIVAL, *dedup.REPORT]
-        seen = batch.restore("reports", like=reports.select(*remembered)).withColumn("is_new", F.lit(False))
-        together = reports.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
+        memory = Memory(batch, "reports", dedup.COPY_WINDOW_SECONDS, "source_topic")
+        seen = memory.recall(reports.select(*ARRIVAL, *dedup.REPORT, "source_topic"))
+        together = reports.selectExpr("*", "false AS overdue", "true AS is_new").unionByName(seen, True)
         firsts = checkpoint(dedup.first_per_key(together, dedup.copy_group(), ["is_new", *dedup.ARRIVAL_ORDER]))
-        batch.carry("reports", _recent(firsts.select(*remembered), dedup.COPY_WINDOW_SECONDS))
+        memory.keep(firsts.select(*seen.columns), arrived=firsts.where("is_new"))
         judged = gold.judge_positions(firsts.where("is_new"), self.threshold)
         batch.append(self.skipped, gold.skipped_rows(judged))
         self.table.upsert(gold.kept_rows(judged), batch.identity)
@@ -92,6 +116,25 @@ class PositionJob:
         _store(gold.judge_positions(firsts, self.threshold), self.table, self.skipped)
 
 
+@dataclass(frozen=True)
+class EnrichedPositionJob:
+    """Handles micro-batches of the position subjects: filters by quality, suppresses repeats and upserts.
+
+    Filtering first means that an unfit copy never hides a fit one.
+    """
+
+    table: KeyedTable
+    skipped: AppendTable
+    threshold: float = gold.SCORE_THRESHOLD
+    memory_seconds: int = dedup.MEMORY_SECONDS
+
+    def __call__(self, batch: MicroBatch) -> None:
+        judged = batch.hold(gold.judge_positions(_position_reports(batch.rows, self.table), self.threshold))
+        passed = _first_hearings(batch, gold.kept_rows(judged), self.memory_seconds)
+        batch.append(self.skipped, gold.skipped_rows(judged))
+        self.table.upsert(passed, batch.identity)
+
+
 @dataclass(frozen=True)
 class StaticJob:
     """Upserts the static and voyage reports among JSON records, creating the table with the first of them."""
@@ -129,15 +172,27 @@ class RepeatFilterJob:
     memory_seconds: int = dedup.MEMORY_SECONDS
 
     def __call__(self, batch: MicroBatch) -> None:
-        memory = [*dedup.REPORT, "ingest_ts"]
-        remembered = batch.restore("reports", like=batch.rows.select(*memory))
-        since_passing = F.unix_micros("ingest_ts") - F.unix_micros("passed_ts")
-        unheard = (
-            batch.rows.join(remembered.withColumnRenamed("ingest_ts", "passed_ts"), dedup.REPORT, "left")
-            .where(F.isnull("passed_ts") | (since_passing >= self.memory_seconds * MICROS))
-            .select(*batch.rows.columns)
-        )
-        passed = checkpoint(dedup.suppress_repeats(checkpoint(unheard), self.memory_seconds))
-        batch.append(self.output, passed)
-        memories = remembered.unionByName(passed.where(dedup.IDENTIFIED).select(*memory))
-        batch.carry("reports", dedup.last_per_key(_recent(memories, self.memory_seconds), dedup.REPORT, ["ingest_ts"]))
+        batch.append(self.output, _first_hearings(batch, batch.rows, self.memory_seconds))
+
+
+@dataclass(frozen=True)
+class Lifecycle:
+    """How long after its event a gold row stays in its table, and in all; and how many versions stay readable."""
+
+    hot: timedelta = timedelta(days=365)
+    total: timedelta = timedelta(days=3650)
+    versions: int = 1
+
+    def apply(self, table: KeyedTable, archive: KeyedTable, now: datetime) -> list[str]:
+        """Archive and delete what is due, let old versions expire, and return the unused folders that remain.
+
+        Rows reach the archive before they leave the table, so an interrupted run can simply be repeated.
+        """
+        first_kept, first_hot = (math.ceil((now - period).timestamp()) for period in (self.total, self.hot))
+        due = table.read_period(first_kept, first_hot)
+        if not due.isEmpty():
+            archive.add_columns(table.version().columns)
+            archive.upsert(due)
+        archive.delete_before(first_kept)
+        table.delete_before(max(first_kept, first_hot))
+        return table.expire_versions(self.versions) + archive.expire_versions(1)

@@ -96,7 +96,7 @@ class ThroughputMonitor:
         second = {"second": "bigint", "topic": "string"}
         window = {"topic": "string", "window_start": "timestamp"}
         rates = {"lines_per_second": "double", "peak_per_second": "bigint"}
-        self._seconds = KeyedTable(spark, f"{path}/seconds", second | counts, second)
+        self._seconds = KeyedTable(spark, f"{path}/seconds", second | counts, second, second="second")
         self.windows = KeyedTable(spark, f"{path}/windows", window | counts | rates, window)
 
     @staticmethod
@@ -111,12 +111,11 @@ class ThroughputMonitor:
         first_start, last_start = counts.agg(F.min(minute) - (WINDOW_SECONDS - MINUTE), F.max(minute)).first()
         if last_start is None:
             return
-        in_reach = F.col("second").between(first_start, last_start + WINDOW_SECONDS)
-        stored = self._seconds.read().where(in_reach)
+        in_reach = first_start, last_start + WINDOW_SECONDS
+        stored = self._seconds.read_period(*in_reach)
         self._seconds.upsert(_with_stored(counts, stored, self._seconds.keys), batch.identity)
         touched = (
-            self._seconds.read()
-            .where(in_reach)
+            self._seconds.read_period(*in_reach)
             .withColumn("start", F.explode(F.sequence(minute - (WINDOW_SECONDS - MINUTE), minute, F.lit(MINUTE))))
             .where(F.col("start").between(first_start, last_start))
             .groupBy("topic", F.timestamp_seconds("start").alias("window_start"))

@@ -1,20 +1,23 @@
 """The parser job (bronze): raw lines in; decoded, paired and validated records and dead letters out."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.operators import assembly, dead_letters, json_records, pairing
-from wakeline.operators.buffers import waiting_rows
 from wakeline.operators.code_lists import CodeLists
 from wakeline.operators.decoding import decode, read_fields
 from wakeline.operators.payloads import with_application_data
-from wakeline.operators.screening import screen
+from wakeline.operators.screening import may_be_of_type, screen
 from wakeline.operators.validation import validate
 from wakeline.runtime import checkpoint
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, Topic
+from wakeline.streaming.memory import Memory
 from wakeline.streaming.runner import MicroBatch
 
 
@@ -28,72 +31,73 @@ class ParserRules:
     verify_checksums: bool = True
 
 
-def _buffers_across_batches(
-    batch: MicroBatch, name: str, rows: DataFrame, fill: Callable[[DataFrame, int], DataFrame], limit_seconds: int
-) -> DataFrame:
-    """Buffer a batch's rows behind those still waiting, and carry over the ones that wait afterwards."""
-    buffers = checkpoint(fill(rows.unionByName(batch.restore(name, like=rows)), limit_seconds))
-    batch.carry(name, waiting_rows(buffers, limit_seconds))
-    return buffers
-
-
 def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """The messages that a batch of raw lines completes. The source is read once."""
-    lines = checkpoint(assembly.sorted_out(batch.rows))
-    fragments = assembly.fragments_of(lines)
-    buffers = _buffers_across_batches(batch, "fragments", fragments, assembly.fragment_buffers, limit_seconds)
+    lines, waiting = batch.hold(assembly.sorted_out(batch.rows)), Memory(batch, "fragments", limit_seconds, "topic")
+    buffers = assembly.fragment_buffers(waiting.together_with(assembly.fragments_of(lines)), limit_seconds)
+    waiting.keep(buffers.unfinished, arrived=lines, since="last_ts")
     return assembly.all_messages(lines, buffers)
 
 
-def _half_buffers(batch: MicroBatch, records: DataFrame, limit_seconds: int) -> DataFrame:
-    return _buffers_across_batches(batch, "halves", pairing.halves_of(records), pairing.half_buffers, limit_seconds)
+def _merge_halves(batch: MicroBatch, records: DataFrame, limit_seconds: int) -> DataFrame:
+    waiting = Memory(batch, "halves", limit_seconds, "source_topic")
+    chained = checkpoint(pairing.chained_halves(waiting.together_with(pairing.halves_of(records)), limit_seconds))
+    waiting.keep(pairing.waiting_halves(chained), arrived=records)
+    return pairing.merged_records(chained)
 
 
 def pair_batch(batch: MicroBatch, limit_seconds: int = pairing.PAIR_LIMIT_SECONDS) -> DataFrame:
     """A batch of records, and the merged records that it completes."""
-    return pairing.with_merged(batch.rows, pairing.merged_records(_half_buffers(batch, batch.rows, limit_seconds)))
+    records = batch.hold(batch.rows)
+    return pairing.with_merged(records, _merge_halves(batch, records, limit_seconds))
 
 
-def _parse(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
+def _parse(
+    messages: DataFrame, rules: ParserRules, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """Decode and validate messages once, and give the records and the dead letters among them."""
     kept = ["seq", "ingest_ts", "topic", "drop_reason", "IF(drop_reason IS NULL, NULL, lines) AS lines"]
     decoded = with_application_data(read_fields(screen(messages, rules.verify_checksums), kept))
-    parsed = checkpoint(validate(decoded, rules.code_lists))
+    parsed = store(validate(decoded, rules.code_lists))
     return parsed.where("drop_reason IS NULL").drop("topic", "drop_reason", "lines"), dead_letters.to_letters(parsed)
 
 
-def _with_merged(records: DataFrame, half_buffers: DataFrame, rules: ParserRules) -> DataFrame:
-    return pairing.with_merged(records, validate(pairing.merged_records(half_buffers), rules.code_lists))
-
-
 @dataclass(frozen=True)
 class ParserJob:
     """Handles micro-batches of raw lines. Every message becomes one record or one dead letter.
 
-    Records go to the hourly ``table`` exactly once. The two message outputs are optional.
+    Records go to the hourly ``table`` exactly once. The two message outputs are optional. With ``stamps_time``,
+    JSON records say when they were published; that is the only value which a replay does not repeat.
     """
 
     rules: ParserRules
     table: HourlyTable
     json_output: Topic | None = None
     dead_letter_output: Topic | None = None
+    stamps_time: bool = False
 
     def __call__(self, batch: MicroBatch) -> None:
         rules = self.rules
-        unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
+        unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules, batch.hold)
         if self.dead_letter_output:
             batch.append(self.dead_letter_output, letters.hint("rebalance"))
-        records = _with_merged(unmerged, _half_buffers(batch, unmerged, rules.pair_limit_seconds), rules)
+        merged = _merge_halves(batch, unmerged, rules.pair_limit_seconds)
+        records = pairing.with_merged(unmerged, validate(merged, rules.code_lists))
         batch.append(self.table, records)
         if self.json_output:
-            batch.append(self.json_output, json_records.to_messages(records))
+            processed_second = int(time.time()) if self.stamps_time else None
+            batch.append(self.json_output, json_records.to_messages(records, processed_second))
+
+
+def _parse_messages(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
+    unmerged, letters = _parse(messages, rules, checkpoint)
+    merged = pairing.merged_records(pairing.chained_halves(pairing.halves_of(unmerged), rules.pair_limit_seconds))
+    return pairing.with_merged(unmerged, validate(merged, rules.code_lists)), letters
 
 
 def parse_lines(raw: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
     """The records and the dead letters that the job makes of a stored log of raw lines."""
-    unmerged, letters = _parse(assembly.assemble(raw, rules.fragment_limit_seconds), rules)
-    buffers = pairing.half_buffers(pairing.halves_of(unmerged), rules.pair_limit_seconds)
-    return _with_merged(unmerged, buffers, rules), letters
+    return _parse_messages(assembly.assemble(raw, rules.fragment_limit_seconds), rules)
 
 
 def backfill(raw: DataFrame, rules: ParserRules, table: HourlyTable, dead_letter_output: FolderTopic) -> None:
@@ -103,6 +107,19 @@ def backfill(raw: DataFrame, rules: ParserRules, table: HourlyTable, dead_letter
     dead_letter_output.append_missing(letters)
 
 
+def restate(raw: DataFrame, rules: ParserRules, table: HourlyTable, start: datetime, end: datetime) -> None:
+    """Replace the stored records that arrived from ``start`` up to ``end`` by what ``rules`` make of the log.
+
+    What waits at ``start`` can depend on any earlier line. So all earlier fragments are assembled, but of the
+    earlier messages only the type 24 halves are decoded.
+    """
+    arrival = F.col("ingest_ts")
+    in_range = (arrival >= F.lit(start)) & (arrival < F.lit(end))
+    messages = assembly.assemble(raw.where(arrival < F.lit(end)), rules.fragment_limit_seconds)
+    records, _ = _parse_messages(messages.where(in_range | may_be_of_type([24])), rules)
+    table.replace_where(in_range, records.where(in_range))
+
+
 def replay_dead_letters(
     letters: DataFrame, code_lists: CodeLists, table: HourlyTable, still_dead: FolderTopic
 ) -> DataFrame:

@@ -3,35 +3,53 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import Files
 from wakeline.operators.json_records import from_messages
-from wakeline.operators.registry import VESSEL_DETAILS, RegistryLookup
+from wakeline.operators.registry import DETAIL_COLUMNS, RegistryLookup
 from wakeline.operators.routing import Routes, with_route
-from wakeline.schemas import TABLES, TOPIC_MESSAGE, conform
+from wakeline.schemas import TABLES, TOPIC_MESSAGE, conform, ddl
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import Topic
-from wakeline.sources.replay import FileFeed
+from wakeline.sources.commits import COMMITS_PER_BATCH, CommitFeed
 from wakeline.streaming.runner import MicroBatch
 
-_DETAILS = {"mmsi": "bigint"} | {name: TABLES["vessel_registry"][source] for name, source in VESSEL_DETAILS.items()}
-
 
 class RouteFolders(AppendTable):
     """One separately readable folder ``route=<name>`` per route, all written by the same commit."""
 
+    lists_files = True
+
     def __init__(self, spark: SparkSession, path: str, with_details: bool = False) -> None:
-        columns = TOPIC_MESSAGE | {"reason": "string"} | (_DETAILS if with_details else {}) | {"route": "string"}
-        super().__init__(spark, path, columns, ["route"])
+        details = {"mmsi": "bigint"} | DETAIL_COLUMNS if with_details else {}
+        super().__init__(spark, path, TOPIC_MESSAGE | {"reason": "string"} | details | {"route": "string"}, ["route"])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """With so few routes every task can write to each, and the messages need no shuffle."""
         return conform(rows, self.columns)
 
-    def feed(self, routes: Sequence[str]) -> FileFeed:
+    def feed(self, routes: Sequence[str], commits_per_batch: int = COMMITS_PER_BATCH) -> CommitFeed:
         """The messages of some routes together, as the input of a later job."""
-        return FileFeed(self.files.url(f"route={{{','.join(routes)}}}"), TOPIC_MESSAGE)
+        return CommitFeed(self, commits_per_batch, [f"route={name}" for name in routes])
+
+
+class StoredRegistry:
+    """The registry in a Parquet file or folder. It is prepared anew for a lookup whenever its files have changed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._reader = spark.read.schema(ddl(TABLES["vessel_registry"]))
+        self._files = Files(spark, path)
+        self._state, self._lookup = None, None
+
+    def enrich(self, records: DataFrame, micros: Column) -> DataFrame:
+        """Add the details in force at ``micros`` by the registry as it now stands."""
+        registry = self._reader.parquet(self._files.root)
+        state = sorted(registry.inputFiles()), self._files.size(""), self._files.modified("")
+        if state != self._state:
+            self._state, self._lookup = state, RegistryLookup(registry)
+        return self._lookup.enrich(records, micros)
 
 
 @dataclass(frozen=True)
@@ -43,7 +61,7 @@ class RouterJob:
 
     routes: Routes
     output: Topic
-    registry: RegistryLookup | None = None
+    registry: RegistryLookup | StoredRegistry | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
         routed = with_route(from_messages(batch.rows), self.routes)

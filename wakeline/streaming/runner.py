@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.files import Files
-from wakeline.runtime import short_methods
+from wakeline.runtime import adaptive_execution, cache, short_methods
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.topics import Topic
+from wakeline.sources.commits import CommitFeed
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +44,18 @@ class MicroBatch:
         self._checkpoint = checkpoint
         self._writers = writers
         self._writes: list[Future] = []
+        self._held: list[DataFrame] = []
 
     @cached_property
     def identity(self) -> tuple[str, int]:
         """The stream's id and the batch's number: the same on a retry, and different under a new checkpoint."""
         return json.loads(self._checkpoint.read_text("metadata"))["id"], self.number
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the batch ends. What a lost executor held is computed again from the source."""
+        self._held.append(cache(rows))
+        return rows
+
     def append(self, output: Topic, rows: DataFrame) -> None:
         """Start writing to an output, beside the batch's other work, under a commit name that a retry repeats."""
         self._start(output.append, rows, "{}-{}".format(*self.identity))
@@ -70,6 +78,11 @@ class MicroBatch:
         for write in self._writes:
             write.result()
 
+    def release(self) -> None:
+        """Free the cached rows, the derived ones first so that Spark does not plan them anew."""
+        while self._held:
+            self._held.pop().unpersist()
+
     def _start(self, write: Callable[..., None], *arguments) -> None:
         # The thread joins the stream's job group, so that stopping the stream cancels its jobs too.
         self._writes.append(self._writers.submit(inheritable_thread_target(self.rows.sparkSession)(write), *arguments))
@@ -91,30 +104,42 @@ class MicroBatch:
 
 
 def run_batches(
-    stream: DataFrame,
+    source: DataFrame | CommitFeed,
     handle: Callable[[MicroBatch], None],
     checkpoint: str,
     schedule: Schedule = Schedule(),
     output_mode: str = "append",
 ) -> None:
     """Call ``handle`` for each micro-batch, resuming from ``checkpoint``, which is kept when the job ends."""
+    stream = source.entries() if isinstance(source, CommitFeed) else source
     files = Files(stream.sparkSession, checkpoint)
 
     def run_one(rows: DataFrame, number: int) -> None:
         started = time.monotonic()
         with short_methods(rows.sparkSession), ThreadPoolExecutor() as writers:
-            batch = MicroBatch(rows, number, files, writers)
-            handle(batch)
-            batch.finish()
+            batch = MicroBatch(rows if stream is source else source.rows_of(rows), number, files, writers)
+            try:
+                handle(batch)
+                batch.finish()
+            finally:
+                batch.release()
         log.info("Batch %s of the stream at %s took %.1f s.", number, checkpoint, time.monotonic() - started)
 
     run_query(stream.writeStream.outputMode(output_mode).foreachBatch(run_one), checkpoint, schedule)
 
 
-def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
-    """Append a stream to a Parquet folder, each row exactly once, and return that folder's rows."""
-    run_query(stream.writeStream.format("parquet").option("path", output), checkpoint, schedule)
-    return stream.sparkSession.read.schema(stream.schema).parquet(output)
+def run_into_table(totals: DataFrame, table: KeyedTable, checkpoint: str, schedule: Schedule = Schedule()) -> KeyedTable:
+    """Keep a table up to date from a streaming aggregation; each batch upserts only the groups that it changed."""
+
+    def store(batch: MicroBatch) -> None:
+        # The state store only advances if the whole batch is computed, also when the table has it already.
+        if table.has_taken(batch.identity):
+            batch.rows.write.format("noop").mode("append").save()
+        with adaptive_execution(batch.rows.sparkSession):
+            table.upsert(batch.rows, batch.identity)
+
+    run_batches(totals, store, checkpoint, schedule, output_mode="update")
+    return table
 
 
 def run_query(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> None:
