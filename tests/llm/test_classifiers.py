@@ -80,7 +80,7 @@ def test_toxicity_sees_word_order_also_at_the_end_of_a_very_long_text(spark):
 def test_words_that_are_used_alike_get_like_vectors(spark):
     texts = [f"the {pet} eats food" for pet in ("cat", "dog")] + ["we sail ships at dawn"]
     vectors = learn_word_vectors(documents(spark, dict(enumerate(texts * 5))))
-    cat, dog, ships = vectors.pool(pa.array(["cat", "dog", "ships"]))
+    cat, dog, ships = vectors.pool(pa.array(["cat", "dog", "ships"]))[:, :-2]
     assert cat @ dog > 0.99 and abs(cat @ ships) < 0.4
 
 

@@ -1,7 +1,7 @@
 """Classify quality with random-indexing word vectors, pooled per document, and a small neural network.
 
 Every word has a fixed sparse random index vector. Its meaning vector is the sum of the index vectors of its
-neighbours over the whole corpus, so words that are used alike point alike. A document is the mean of its words'
+neighbours over the whole corpus, so words that are used alike point alike. A document is pooled from its words'
 vectors. Case is kept, and runs of punctuation and line breaks are words too, since junk shows in them.
 """
 
@@ -30,6 +30,8 @@ _INDEX_ENTRIES = (1, -1, 1, -1)
 _LENGTH_CLASSES = 8
 _SHAPES = 256 * _LENGTH_CLASSES
 
+_WORDS_AT_ONCE = 2048
+
 
 def _vector_rows(words: Words, vocabulary: pd.Index) -> np.ndarray:
     """Each word's row in the table of vectors, which starts with the shapes of rare words."""
@@ -46,13 +48,25 @@ class WordVectors:
     vocabulary: pd.Index
     vectors: np.ndarray
 
+    @property
+    def pooled_width(self) -> int:
+        """The number of values that ``pool`` gives per text."""
+        return self.vectors.shape[1] + 2
+
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """The mean vector of each text's words; zeros if it has none."""
+        """Per text its words' mean vector, that mean's length, and the mean cosine of words that are two apart.
+
+        The last two are high where a text repeats itself. A text without words is all zeros.
+        """
         words = Words.of(texts, WITH_PUNCTUATION)
-        pooled = np.zeros((len(texts), self.vectors.shape[1]), np.float32)
-        for number, rows in enumerate(np.split(_vector_rows(words, self.vocabulary), words.offsets[1:-1])):
-            distinct, counts = np.unique(rows, return_counts=True)
-            pooled[number] = counts.astype(np.float32) @ self.vectors[distinct] / max(len(rows), 1)
+        pooled = np.zeros((len(texts), self.pooled_width), np.float32)
+        for sums, rows in zip(pooled, np.split(_vector_rows(words, self.vocabulary), words.offsets[1:-1])):
+            for start in range(0, len(rows), _WORDS_AT_ONCE):
+                vectors = self.vectors.take(rows[start : start + _WORDS_AT_ONCE + 2], axis=0)
+                sums[:-2] += vectors[:_WORDS_AT_ONCE].sum(axis=0)
+                sums[-1] += np.vdot(vectors[:-2], vectors[2:])
+        pooled /= np.maximum(words.counts(), 1)[:, None]
+        pooled[:, -2] = np.linalg.norm(pooled[:, :-2], axis=1)
         return pooled
 
 
@@ -103,7 +117,7 @@ def learn_word_vectors(docs: DataFrame, dimensions: int = 96, max_words: int = 5
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Broadcast word vectors, and the network that reads their means."""
+    """Broadcast word vectors, and the network that reads them pooled."""
 
     word_vectors: Broadcast
     network: Network
@@ -137,10 +151,10 @@ def fit_quality(
     labelled = checkpoint(usable_labels(labels, label_column).join(texts.select("doc_id"), "doc_id", "left_semi"))
     sample = F.broadcast(seeded_sample(labelled, labelled.count(), max_training_rows, seed))
 
-    pooled = map_text("text", lambda piece: {"mean": list(shared.value.pool(piece))}, "mean array<float>")
-    examples = texts.join(sample, "doc_id").select("doc_id", "label", pooled["mean"].alias("mean"))
+    pooled = map_text("text", lambda piece: {"pooled": list(shared.value.pool(piece))}, "pooled array<float>")
+    examples = texts.join(sample, "doc_id").select("doc_id", "label", pooled["pooled"].alias("pooled"))
     table = examples.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    features = table["mean"].combine_chunks().flatten().to_numpy().reshape(-1, word_vectors.vectors.shape[1])
+    features = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, word_vectors.pooled_width)
     return QualityModel(shared, fit_network(features, table["label"].to_numpy(), hidden_units, seed))
 
 

@@ -22,8 +22,9 @@ from wakeline.runtime import checkpoint, lookup_table
 
 PASSAGE_WORDS = 32
 
-# The G statistics from which an expression may keep its class's own counts; the first of equally good ones wins.
-EVIDENCE_LEVELS = (16.0, 32.0, 8.0, 4.0, 100.0, 400.0, 2000.0)
+# An expression keeps its class's own counts if its G statistic is one of these multiples of the logarithm of the
+# number of expressions; below about the least of them, chance would set many apart. The first of equals wins.
+EVIDENCE_FACTORS = (1.3, 2, 3, 5, 10, 30, 150)
 
 # Without data to say otherwise, a passage must be e^4 times likelier as toxic writing to tip the score.
 _PRIOR_WEIGHTS = np.array([-4.0, 1.0, PASSAGE_WORDS])
@@ -116,8 +117,8 @@ def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _calibrate(examples: DataFrame, counts: Counts) -> tuple[float, np.ndarray]:
     """The evidence level under which a logistic curve explains the examples best, and that curve's weights."""
-    candidates = [counts.smooth(level) for level in EVIDENCE_LEVELS]
-    tables = examples.sparkSession.sparkContext.broadcast((counts, candidates))
+    levels = [factor * np.log(len(counts.grams)) for factor in EVIDENCE_FACTORS]
+    tables = examples.sparkSession.sparkContext.broadcast((counts, [counts.smooth(level) for level in levels]))
 
     def measure(texts: pa.Array) -> Arrays:
         words, symbols = split_words(texts)
@@ -128,10 +129,10 @@ def _calibrate(examples: DataFrame, counts: Counts) -> tuple[float, np.ndarray]:
     features = map_text("text", measure, "features array<double>")["features"].alias("features")
     table = examples.select("doc_id", "label", features).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     tables.destroy()
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(EVIDENCE_LEVELS), 3)
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(levels), 3)
     curves = [_fit_curve(level, table["label"].to_numpy()) for level in features.swapaxes(0, 1)]
     best = int(np.argmin([loss for loss, _ in curves]))
-    return EVIDENCE_LEVELS[best], curves[best][1]
+    return levels[best], curves[best][1]
 
 
 def fit_toxicity(
