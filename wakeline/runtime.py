@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # this limit Spark splits such code into small methods instead, which then run several times faster.
 _METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
+# Without this, a cached result keeps all its shuffle partitions, however small they are.
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -83,7 +87,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def cache(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` on the executors once computed. They are read a few times and soon freed, so not compressed."""
-    with _session_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+    setting = partial(_session_setting, rows.sparkSession)
+    with setting("spark.sql.inMemoryColumnarStorage.compressed", "false"), setting(_ADAPTIVE_CACHE, "true"):
         return rows.persist()
 
 

@@ -1,7 +1,6 @@
 """The parser job (bronze): raw lines in; decoded, paired and validated records and dead letters out."""
 
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -41,7 +40,7 @@ def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIM
 
 def _merge_halves(batch: MicroBatch, records: DataFrame, limit_seconds: int) -> DataFrame:
     waiting = Memory(batch, "halves", limit_seconds, "source_topic")
-    chained = checkpoint(pairing.chained_halves(waiting.together_with(pairing.halves_of(records)), limit_seconds))
+    chained = batch.hold(pairing.chained_halves(waiting.together_with(pairing.halves_of(records)), limit_seconds))
     waiting.keep(pairing.waiting_halves(chained), arrived=records)
     return pairing.merged_records(chained)
 
@@ -52,13 +51,12 @@ def pair_batch(batch: MicroBatch, limit_seconds: int = pairing.PAIR_LIMIT_SECOND
     return pairing.with_merged(records, _merge_halves(batch, records, limit_seconds))
 
 
-def _parse(
-    messages: DataFrame, rules: ParserRules, store: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _parse(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
     """Decode and validate messages once, and give the records and the dead letters among them."""
     kept = ["seq", "ingest_ts", "topic", "drop_reason", "IF(drop_reason IS NULL, NULL, lines) AS lines"]
     decoded = with_application_data(read_fields(screen(messages, rules.verify_checksums), kept))
-    parsed = store(validate(decoded, rules.code_lists))
+    # Stored rather than cached: the plan of the decoder is so large that every reader would pay for carrying it.
+    parsed = checkpoint(validate(decoded, rules.code_lists))
     return parsed.where("drop_reason IS NULL").drop("topic", "drop_reason", "lines"), dead_letters.to_letters(parsed)
 
 
@@ -78,7 +76,7 @@ class ParserJob:
 
     def __call__(self, batch: MicroBatch) -> None:
         rules = self.rules
-        unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules, batch.hold)
+        unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:
             batch.append(self.dead_letter_output, letters.hint("rebalance"))
         merged = _merge_halves(batch, unmerged, rules.pair_limit_seconds)
@@ -90,7 +88,7 @@ class ParserJob:
 
 
 def _parse_messages(messages: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFrame]:
-    unmerged, letters = _parse(messages, rules, checkpoint)
+    unmerged, letters = _parse(messages, rules)
     merged = pairing.merged_records(pairing.chained_halves(pairing.halves_of(unmerged), rules.pair_limit_seconds))
     return pairing.with_merged(unmerged, validate(merged, rules.code_lists)), letters
 
