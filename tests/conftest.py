@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tests.plain.tables import PlainTables
+from wakeline.files import Files
 from wakeline.runtime import build_session
 from wakeline.schemas import TABLES
 
@@ -44,6 +45,25 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def crash(monkeypatch):
+    """Run an action whose n-th rename fails, as if the process had died there."""
+
+    def run(action, at_move):
+        real, moves = Files.move, iter(range(1, 1000))
+
+        def move(*arguments):
+            if next(moves) == at_move:
+                raise OSError("crash")
+            real(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+            patch.setattr(Files, "move", move)
+            action()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def table_sets() -> Path:
     """The folder of table sets. Without one, only the tests on hand-built rows run."""

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +17,15 @@ VESSEL = 211_000_001
 FIX = dict.fromkeys(["mmsi", "second", "seq"], "bigint")
 FIX |= dict.fromkeys(["latitude", "longitude", "sog", "cog"], "double")
 
+QUERY_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
+
+
+def ask(query, spark, folder: str, **options) -> DataFrame:
+    """Run a query, and check that its columns have the declared names, types and order."""
+    result = query(spark, folder, **options)
+    assert ", ".join(map(" ".join, result.dtypes)) == QUERY_COLUMNS[query.__name__]
+    return result
+
 
 def instant(epoch_seconds: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=epoch_seconds)

@@ -4,7 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 from tests.plain import records, sentences
-from tests.support import START, VESSEL, assert_rows, at, frame, instant, log
+from tests.support import START, VESSEL, ask, assert_rows, at, frame, instant, log
 from wakeline.analytics.audits import reconcile_gold, schema_drift
 from wakeline.analytics.tuning import FRAGMENT_LIMITS, fragment_limit_outcomes, watermark_losses
 from wakeline.operators.screening import DROP_REASONS
@@ -37,7 +37,7 @@ def test_keys_and_kinds_of_the_whole_topic(spark, folder, plain):
         {"json_key": key, "value_kind": kind, "value_count": len(times), "first_ts": min(times), "last_ts": max(times)}
         for (key, kind), times in arrivals.items()
     ]
-    assert_rows(monitoring.ingest_schema_drift(spark, folder).drop("finding"), expected)
+    assert_rows(ask(monitoring.ingest_schema_drift, spark, folder).drop("finding"), expected)
 
 
 def test_drift_findings(spark):
@@ -83,7 +83,7 @@ def test_every_message_has_one_gold_outcome(spark, folder, plain):
         {"hour_start": hour} | {f"{name}_count": counts[name] for name in ("message", *GOLD_OUTCOMES)}
         for hour, counts in hours.items()
     ]
-    assert_rows(monitoring.gold_reconciliation(spark, folder), expected)
+    assert_rows(ask(monitoring.gold_reconciliation, spark, folder), expected)
 
 
 def test_a_stored_row_supersedes_only_messages_that_arrived_before_it(spark):
@@ -106,7 +106,7 @@ def test_rejections_by_station(spark, folder, plain):
         | {"rejection_rate": 1 - reasons[None] / reasons.total()}
         for (topic, station), reasons in stations.items()
     ]
-    assert_rows(monitoring.station_rejection_causes(spark, folder), expected)
+    assert_rows(ask(monitoring.station_rejection_causes, spark, folder), expected)
 
 
 def test_each_fragment_limit_on_the_whole_log(spark, folder, plain):
@@ -121,7 +121,7 @@ def test_each_fragment_limit_on_the_whole_log(spark, folder, plain):
             lines = {"fragment_count": len(fragments), "lost_fragments": sum(map(len, lost))}
             outcomes = {"accepted_messages": len(messages) - rejected, "rejected_messages": rejected}
             expected.append({"topic": topic, "limit_seconds": limit} | lines | outcomes)
-    assert_rows(monitoring.fragment_limit_sweep(spark, folder), expected)
+    assert_rows(ask(monitoring.fragment_limit_sweep, spark, folder), expected)
 
 
 def test_limits_can_be_too_short_and_too_long(spark):

@@ -3,7 +3,7 @@
 from statistics import median
 
 from tests.plain.tracks import km
-from tests.support import START, VESSEL, assert_rows, assert_tuples, at, frame, log, rows_of
+from tests.support import START, VESSEL, ask, assert_rows, assert_tuples, at, frame, log, rows_of
 from wakeline.analytics.calibration import locate_stations, with_corrected_times
 from wakeline.analytics.punctuality import arrival_delays
 from wakeline.plans import monitoring
@@ -48,7 +48,7 @@ def test_stations_with_few_votes_and_satellites_are_listed_as_unreliable(spark):
 
 
 def test_estimated_positions_are_near_the_surveyed_ones(spark, folder):
-    estimates = rows_of(monitoring.estimate_station_positions(spark, folder))
+    estimates = rows_of(ask(monitoring.estimate_station_positions, spark, folder))
     assert median(row["off_survey_km"] for row in estimates if row["off_survey_km"] is not None) < 10
 
 

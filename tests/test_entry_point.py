@@ -9,14 +9,17 @@ from tests.plain.sentences import encode
 from tests.support import VESSEL, assert_rows, column, frame, instant, log, rows_of
 from wakeline import jobs
 from wakeline.operators.json_records import to_messages, with_camel_case_names
+from wakeline.operators.registry import DETAIL_COLUMNS
+from wakeline.operators.routing import POSITION_SUBJECTS
 from wakeline.plans import catalog, vessels_sql
-from wakeline.schemas import EXTRA_FIELDS, STORED_RECORD
+from wakeline.schemas import EXTRA_FIELDS, STORED_RECORD, TOPIC_MESSAGE
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, kafka_rows
 from wakeline.sources import kafka
 from wakeline.sources.archive import write_archive
 from wakeline.streaming.fleet import DarkGapJob, state_table
-from wakeline.streaming.gold import static_table
+from wakeline.streaming.gold import position_table, static_table
+from wakeline.streaming.lag import lag_table
 from wakeline.streaming.monitors import DeadLetterMonitor, FloodMonitor, ThroughputMonitor
 from wakeline.streaming.router import RouteFolders
 
@@ -33,16 +36,17 @@ def run(spark, tmp_path):
     return lambda job, **more: jobs.main([job], environment | more, spark)
 
 
-def test_backfill_replay_compact_and_archive_can_each_run_twice(spark, tmp_path, run):
+def test_upkeep_jobs_can_each_run_twice_and_add_nothing_after_archiving(spark, tmp_path, run):
     # Made-up lines: a sound one, one whose tag block only a replay closes, and noise.
     (sentence,) = encode(f"{1:06b}00{VESSEL:030b}".ljust(168, "0"))
     texts = [f"\\c:60\\{sentence}", f"\\c:61*5A{sentence}", "noise"]
     raw = log([{"topic": topic, "raw_text": text} for topic in ("ais-satellite", "unwanted") for text in texts])
     write_archive(frame(spark, "raw_lines", raw), f"{tmp_path}/raw")
     live = HourlyTable(spark, f"{tmp_path}/records")
-    for job, stored in [("backfill", [1]), ("replay", [1, 2]), ("compact", [1, 2]), ("archive", [])]:
-        run(job)
-        run(job)
+    period = {"WAKELINE_RESTATE_FROM": "2026-01-01", "WAKELINE_RESTATE_UNTIL": "2026-01-01T01:00:02+01:00"}
+    steps = [("backfill", [1]), ("replay", [1, 2]), ("restate", [1, 2]), ("compact", [1, 2]), ("archive", [])]
+    for job, stored in [*[step for step in steps for _ in range(2)], ("backfill", []), ("replay", [])]:
+        run(job, **period)
         assert column(live.read(), "seq") == stored
 
     archived = HourlyTable(spark, f"{tmp_path}/archived_records")
@@ -74,6 +78,33 @@ def test_static_reports_are_enriched_routed_and_upserted(spark, tmp_path, run):
     enriched = rows_of(RouteFolders(spark, f"{tmp_path}/subjects", with_details=True).read())
     assert [(row["route"], row["entry_id"]) for row in enriched] == [("ais.voyage", 9)] * 2
     assert column(static_table(spark, f"{tmp_path}/gold_static").read(), "vessel_name") == ["NEW"]
+    assert column(spark.newSession().table("wakeline_gold_static"), "vessel_name") == ["NEW"]
+    run("expire_gold", WAKELINE_GOLD_TOTAL_DAYS="100000")
+    assert spark.table("wakeline_gold_static").isEmpty()
+    assert column(static_table(spark, f"{tmp_path}/archived_gold_static").read(), "vessel_name") == ["NEW"]
+
+
+def test_later_jobs_follow_the_parser_commit_by_commit_and_measure_its_lag(spark, tmp_path, run):
+    # Made-up lines: the same report, received at two times.
+    (sentence,) = encode(f"{1:06b}00{VESSEL:030b}".ljust(168, "0"))
+    for line in log([{"topic": "ais-roaming", "raw_text": f"\\c:{second}\\{sentence}"} for second in (60, 61)]):
+        frame(spark, "raw_lines", [line]).coalesce(1).write.parquet(f"{tmp_path}/raw", mode="append")
+    one_by_one = {"WAKELINE_FILES_PER_BATCH": "1", "WAKELINE_COMMITS_PER_BATCH": "1"}
+    for job in ("parse", "route", "upsert_positions", "watch_lag", "watch_lag"):
+        run(job, WAKELINE_STAMP_PROCESSING_TIME="true", WAKELINE_MMSI_GROUPS="3", **one_by_one)
+    table = position_table(spark, f"{tmp_path}/gold_positions")
+    assert [[row["event_ts"] for row in rows_of(table.changes(n))] for n in (0, 1)] == [[instant(60)], [instant(61)]]
+    assert (table.version().number, table.version().mmsi_groups) == (1, 3)
+    lags = lag_table(spark, f"{tmp_path}/lags").read()
+    assert {row["stage"]: row["measured_count"] for row in rows_of(lags)} == {"parse": 2, "deliver": 2, "total": 2}
+
+
+def test_registry_details_survive_the_passage_through_kafka(spark):
+    details = {"entry_id": 9, "registry_name": "GULL", "route": "ais.pos.class-a", "body": "{}"}
+    rows = log([details, {"route": "ais.pos.class-b"}])
+    sent = kafka_rows(frame(spark, TOPIC_MESSAGE | DETAIL_COLUMNS | {"route": "string"}, rows))
+    delivered = sent.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    assert_rows(kafka.as_topic_messages(delivered, POSITION_SUBJECTS, with_details=True), rows)
 
 
 def test_live_views_of_the_json_topic(spark, tmp_path, run):

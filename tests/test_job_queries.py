@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.plain import records, sentences
-from tests.support import assert_rows, instant, rows_of
+from tests.support import ask, assert_rows, instant, rows_of
 from wakeline.plans import ingest, monitoring, storage, storage_sql
 
 
@@ -27,20 +27,20 @@ def summarise(rows, keys):
 
 
 def test_parser_stream(spark, folder, plain):
-    assert_rows(ingest.bronze_ingest_stream(spark, folder), plain.bronze)
+    assert_rows(ask(ingest.bronze_ingest_stream, spark, folder), plain.bronze)
 
 
 def test_parser_batch(spark, folder, plain):
-    assert_rows(ingest.parse_raw_lines(spark, folder), plain.bronze)
+    assert_rows(ask(ingest.parse_raw_lines, spark, folder), plain.bronze)
 
 
 def test_interrupted_parser_stores_each_record_once(spark, folder, plain):
-    assert_rows(ingest.bronze_restart_recovery(spark, folder), [record | {"copies": 1} for record in plain.bronze])
+    assert_rows(ask(ingest.bronze_restart_recovery, spark, folder), [record | {"copies": 1} for record in plain.bronze])
 
 
 def test_backfill_gives_the_records_of_the_stream(spark, folder, plain):
     expected = summarise(plain.bronze, ["hour_path", "source_topic", "message_id", "record_quality"])
-    assert_rows(ingest.bronze_backfill_from_files(spark, folder), expected)
+    assert_rows(ask(ingest.bronze_backfill_from_files, spark, folder), expected)
 
 
 def test_configured_parser(spark, folder, plain):
@@ -49,11 +49,11 @@ def test_configured_parser(spark, folder, plain):
     decoded = [sentences.decode(message) for message in screened if not message["drop_reason"]]
     stored = records.finish(decoded, plain.codes, pair_limit=600)
     expected = summarise(stored, ["source_topic", "message_id", "type24_joined", "record_quality"])
-    assert_rows(ingest.bronze_configured_run(spark, folder), expected)
+    assert_rows(ask(ingest.bronze_configured_run, spark, folder), expected)
 
 
 def test_chain_from_raw_lines_to_gold(spark, folder, plain):
-    assert_rows(ingest.raw_to_gold_end_to_end(spark, folder), list(records.upsert_positions([], plain.bronze).values()))
+    assert_rows(ask(ingest.raw_to_gold_end_to_end, spark, folder), list(records.upsert_positions([], plain.bronze).values()))
 
 
 def test_published_dead_letters(spark, folder, plain):
@@ -63,7 +63,7 @@ def test_published_dead_letters(spark, folder, plain):
         for row in plain.messages
         if row["drop_reason"]
     }
-    result = ingest.publish_dead_letters(spark, folder)
+    result = ask(ingest.publish_dead_letters, spark, folder)
     assert_rows(result.drop("body"), list(expected.values()))
     for letter in rows_of(result):
         wanted = [(key, expected[letter["seq"]][key]) for key in ("ts", "topic", "error", "lines")]
@@ -84,7 +84,7 @@ def test_replayed_dead_letters(spark, folder, plain):
         record = sentences.decode(message) if outcome == "RECOVERED" else {}
         expected.append(row | {"outcome": outcome, "source_topic": topic} | record)
         seen.add(row["body"])
-    assert_rows(ingest.dead_letter_replay(spark, folder), expected)
+    assert_rows(ask(ingest.dead_letter_replay, spark, folder), expected)
 
 
 def test_routes_by_type(spark, folder, plain):
@@ -94,7 +94,7 @@ def test_routes_by_type(spark, folder, plain):
         reason = "CORRUPT" if row["corrupt"] else "NO_TYPE" if row["message_id"] is None else "UNKNOWN_TYPE"
         return row | {"route": "ais.router.dlq", "reason": reason}
 
-    assert_rows(ingest.silver_route_stream(spark, folder), [routed(row) for row in plain.feed])
+    assert_rows(ask(ingest.silver_route_stream, spark, folder), [routed(row) for row in plain.feed])
 
 
 @pytest.fixture(scope="module")
@@ -119,31 +119,31 @@ def enriched(plain):
 
 
 def test_routes_by_subject_with_registry_details(spark, folder, enriched):
-    assert_rows(ingest.silver_enrich_stream(spark, folder), enriched)
+    assert_rows(ask(ingest.silver_enrich_stream, spark, folder), enriched)
 
 
 def test_chain_from_subjects_to_gold_takes_up_later_registry_entries(spark, folder, enriched):
     fit = [row for row in enriched if ".pos." in row["route"] and records.judge(row)["verdict"] == "KEEP"]
     table = {(row["mmsi"], row["received_timestamp"]): row for row in records.suppress_repeats(fit)}
     expected = [row | {"event_ts": instant(key[1]), "updated_ts": row["ingest_ts"]} for key, row in table.items()]
-    assert_rows(ingest.enriched_gold_chain_stream(spark, folder), expected)
+    assert_rows(ask(ingest.enriched_gold_chain_stream, spark, folder), expected)
 
 
 def test_a_restated_range_has_the_new_rules_and_the_rest_the_old(spark, folder, plain):
     start, end = (datetime(*time, tzinfo=timezone.utc) for time in [(2025, 12, 31, 18, 30), (2026, 1, 1, 6, 15)])
     proposed = records.finish(plain.decoded, records.code_sets(plain["rule_enums"], "proposed"))
     expected = [new if start <= old["ingest_ts"] < end else old for old, new in zip(plain.bronze, proposed)]
-    assert_rows(ingest.restate_arrival_range(spark, folder), [record | {"copies": 1} for record in expected])
+    assert_rows(ask(ingest.restate_arrival_range, spark, folder), [record | {"copies": 1} for record in expected])
 
 
 def test_gold_positions_from_a_stream(spark, folder, plain):
     expected = records.upsert_positions(plain["gold_positions"], plain.feed)
-    assert_rows(storage.gold_position_upsert_stream(spark, folder), list(expected.values()))
+    assert_rows(ask(storage.gold_position_upsert_stream, spark, folder), list(expected.values()))
 
 
 def test_gold_positions_with_added_columns(spark, folder, plain):
     expected = records.upsert_positions(plain["gold_positions"], plain.feed)
-    assert_rows(storage.gold_schema_evolution(spark, folder), list(expected.values()))
+    assert_rows(ask(storage.gold_schema_evolution, spark, folder), list(expected.values()))
 
 
 def test_gold_versions(spark, folder, plain):
@@ -157,7 +157,7 @@ def test_gold_versions(spark, folder, plain):
             if any(old.get(name) != row[name] for name in stored[0]):
                 change = {"table_version": number, "change_type": "update" if old else "insert"}
                 expected.append(row | change | {f"old_{name}": value for name, value in old.items()})
-    assert_rows(storage.gold_time_travel(spark, folder), expected)
+    assert_rows(ask(storage.gold_time_travel, spark, folder), expected)
 
 
 def static_reports(feed):
@@ -175,7 +175,7 @@ def arrived_before(feed, hour):
 
 
 def test_gold_static_reports(spark, folder, plain):
-    assert_rows(storage.gold_static_upsert(spark, folder), static_reports(plain.feed))
+    assert_rows(ask(storage.gold_static_upsert, spark, folder), static_reports(plain.feed))
 
 
 def test_dashboard_from_another_session(spark, folder, plain):
@@ -188,7 +188,7 @@ def test_dashboard_from_another_session(spark, folder, plain):
             known = [{}, *(row for row in reports if row["mmsi"] == mmsi and row["event_ts"] <= last["event_ts"])][-1]
             figures = {"load_no": load, "event_date": day, "position_count": len(earlier) + 1, "last_ts": last["event_ts"]}
             expected.append(last | figures | {name: known.get(name) for name in ("vessel_name", "ship_type", "destination")})
-    assert_rows(storage.gold_catalog_report(spark, folder), expected)
+    assert_rows(ask(storage.gold_catalog_report, spark, folder), expected)
 
 
 def test_all_gold_versions_read_as_before_after_merging_the_layers(spark, folder, plain):
@@ -198,7 +198,7 @@ def test_all_gold_versions_read_as_before_after_merging_the_layers(spark, folder
         for number, feed in enumerate(feeds)
         for row in records.upsert_positions(plain["gold_positions"], feed).values()
     ]
-    assert_rows(storage.gold_layer_compaction(spark, folder), expected)
+    assert_rows(ask(storage.gold_layer_compaction, spark, folder), expected)
 
 
 def test_gold_lifecycle_leaves_one_copy_of_each_living_row(spark, folder, plain):
@@ -208,7 +208,7 @@ def test_gold_lifecycle_leaves_one_copy_of_each_living_row(spark, folder, plain)
         for (_, time), row in records.upsert_positions(plain["gold_positions"], plain.feed).items()
         if now - time <= timedelta(days=3650)
     ]
-    assert_rows(storage.gold_retention_expiry(spark, folder), expected)
+    assert_rows(ask(storage.gold_retention_expiry, spark, folder), expected)
 
 
 def test_lags_by_stage(spark, folder, plain):
@@ -220,7 +220,7 @@ def test_lags_by_stage(spark, folder, plain):
         hour = row["ingest_ts"].replace(minute=0, second=0, microsecond=0)
         for stage, (start, end) in {"parse": times[:2], "deliver": times[1:], "total": times[::2]}.items():
             groups[row["source_topic"], hour, stage].append(None if None in (start, end) else end - start)
-    result = rows_of(monitoring.stage_lag_stream(spark, folder))
+    result = rows_of(ask(monitoring.stage_lag_stream, spark, folder))
     assert len(result) == len(groups)
     for row in result:
         every = groups.pop((row["source_topic"], row["hour_start"], row["stage"]))
@@ -233,7 +233,7 @@ def test_lags_by_stage(spark, folder, plain):
 
 
 def test_compaction_keeps_all_rows_in_one_file_per_hour(spark, folder, sql):
-    result = storage.compact_hour_partitions(spark, folder)
+    result = ask(storage.compact_hour_partitions, spark, folder)
     figures = "count(*) AS record_count, count(DISTINCT mmsi) AS mmsi_count, min(seq) AS min_seq, max(seq) AS max_seq"
     expected = sql(f"SELECT hour_path, {figures}, 1 AS files_after FROM ({storage_sql.RECORD_FOLDERS}) GROUP BY 1")
     assert_rows(result.drop("files_before"), expected)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.plain import sentences
-from tests.support import assert_rows
+from tests.support import ask, assert_rows
 from wakeline.plans import monitoring, parsing
 
 LINE_QUERIES = (
@@ -34,26 +34,26 @@ def topic_hour(row):
 
 @pytest.mark.parametrize("query", LINE_QUERIES)
 def test_lines(spark, folder, plain, query):
-    assert_rows(query(spark, folder), plain.lines)
+    assert_rows(ask(query, spark, folder), plain.lines)
 
 
 @pytest.mark.parametrize(
     "query", [parsing.assemble_fragments, parsing.assemble_fragments_stream, parsing.screen_messages]
 )
 def test_messages(spark, folder, plain, query):
-    assert_rows(query(spark, folder), plain.messages)
+    assert_rows(ask(query, spark, folder), plain.messages)
 
 
 @pytest.mark.parametrize("query", DECODERS)
 def test_decoded_fields(spark, folder, plain, query):
-    assert_rows(query(spark, folder), [record for record in plain.decoded if record["message_id"] in DECODERS[query]])
+    assert_rows(ask(query, spark, folder), [record for record in plain.decoded if record["message_id"] in DECODERS[query]])
 
 
 def test_assembly_by_station(spark, folder, plain):
     messages, _ = sentences.assemble(plain.lines, key=lambda row: (row["assembly_key"], row["source_station"]))
     default = {message["line_seqs"] for message in plain.messages}
     expected = [row | {"same_as_default": row["line_seqs"] in default} for row in messages if row["needs_assembly"]]
-    assert_rows(parsing.assemble_fragments_by_station(spark, folder), expected)
+    assert_rows(ask(parsing.assemble_fragments_by_station, spark, folder), expected)
 
 
 def test_expired_fragments(spark, folder, plain):
@@ -71,7 +71,7 @@ def test_expired_fragments(spark, folder, plain):
         }
         for buffer in sentences.assemble(plain.lines)[1]
     ]
-    assert_rows(parsing.expired_fragments(spark, folder), expected)
+    assert_rows(ask(parsing.expired_fragments, spark, folder), expected)
 
 
 def test_reconciliation_accounts_for_every_line(spark, folder, plain):
@@ -83,7 +83,7 @@ def test_reconciliation_accounts_for_every_line(spark, folder, plain):
         counts[topic_hour(message)][f"{outcome}_messages"] += 1
     for row in plain["raw_lines"]:
         counts[topic_hour(row)].update(["line_count", f"{fate.get(row['seq'], 'blank')}_lines"])
-    result = monitoring.ingest_reconciliation(spark, folder)
+    result = ask(monitoring.ingest_reconciliation, spark, folder)
     zeros = dict.fromkeys(result.columns, 0)
     assert_rows(result, [zeros | tally | {"topic": key[0], "hour_start": key[1]} for key, tally in counts.items()])
 
@@ -105,4 +105,4 @@ def test_dead_letter_alarm(spark, folder, plain):
                 "top_reason": max(reasons, key=reasons.count, default=None),
             }
         )
-    assert_rows(monitoring.dead_letter_rate_alarm_stream(spark, folder), expected)
+    assert_rows(ask(monitoring.dead_letter_rate_alarm_stream, spark, folder), expected)

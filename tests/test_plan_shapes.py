@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import ask
 from wakeline.plans import parsing, records, vessels
 
 
@@ -12,7 +13,7 @@ def executed_plan(spark, folder, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
     def run(query):
-        result = query(spark, folder)
+        result = ask(query, spark, folder)
         result.collect()
         result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -44,5 +45,11 @@ def test_track_queries_scan_once_and_reduce_copies_before_shuffling(executed_pla
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_pairing_needs_no_python_and_shuffles_its_halves_once_by_vessel_and_block(executed_plan):
+    plan = executed_plan(records.pair_type24)
+    assert not re.search("Python|Arrow|ExistingRDD", plan)
+    assert re.search(r"ReusedExchange.*hashpartitioning\(vessel#\w+, block#", plan)
+
+
 def test_costly_parsing_is_not_copied_into_filters(executed_plan):
     assert executed_plan(records.gold_quality_filter).count("from_json(") == 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import ask, assert_rows
 from wakeline.plans import (
     models,
     models_sql,
@@ -67,6 +67,6 @@ STATED = {
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, folder, sql, query):
-    expected, result = sql(STATED[query]), query(spark, folder)
+    expected, result = sql(STATED[query]), ask(query, spark, folder)
     assert_rows(result, expected)
     assert all(list(row) == result.columns for row in expected[:1])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from tests.plain import records as plain_records
-from tests.support import assert_rows, instant, rows_of
+from tests.support import ask, assert_rows, instant, rows_of
 from wakeline.plans import monitoring, records
 
 
@@ -20,7 +20,7 @@ def position_reports(rows):
 
 def test_application_payloads(spark, folder, plain):
     expected = [row | plain_records.application(row) for row in plain["ais_records"]]
-    assert_rows(records.decode_application_payloads(spark, folder), expected)
+    assert_rows(ask(records.decode_application_payloads, spark, folder), expected)
 
 
 def test_published_json_parses_back_to_the_records(spark, folder, plain):
@@ -33,24 +33,24 @@ def test_published_json_parses_back_to_the_records(spark, folder, plain):
         key = None if row["mmsi"] is None else str(row["mmsi"])
         message = {"body": body, "json_keys": ",".join(sorted(body)), "message_key": key}
         expected[row["seq"], row["type24_joined"]] = row | message
-    result = records.publish_json_records(spark, folder)
+    result = ask(records.publish_json_records, spark, folder)
     assert_rows(result.drop("body"), list(expected.values()))
     for message in rows_of(result):
         assert json.loads(message["body"]) == expected[message["seq"], message["type24_joined"]]["body"]
 
 
 def test_typed_json_records(spark, folder, plain):
-    assert_rows(records.read_ingest_json(spark, folder), plain.feed)
+    assert_rows(ask(records.read_ingest_json, spark, folder), plain.feed)
 
 
 def test_quality_verdicts(spark, folder, plain):
     expected = [row | plain_records.judge(row) for row in position_reports(plain.feed)]
-    assert_rows(records.gold_quality_filter(spark, folder), expected)
+    assert_rows(ask(records.gold_quality_filter, spark, folder), expected)
 
 
 def test_repeats_are_suppressed_on_a_stream(spark, folder, plain):
     expected = plain_records.suppress_repeats(position_reports(plain["ais_records"]))
-    assert_rows(records.dedup_reports_stream(spark, folder), expected)
+    assert_rows(ask(records.dedup_reports_stream, spark, folder), expected)
 
 
 def test_range_rules(spark, folder, plain):
@@ -69,7 +69,7 @@ def test_range_rules(spark, folder, plain):
             covered = rule["message_ids"] is None or row["message_id"] in set(rule["message_ids"]) - {None}
             if covered and (found := failure(rule, value := row[rule["field_name"]])):
                 expected.append(rule | {"seq": row["seq"], "field_value": value, "failure": found})
-    assert_rows(records.validate_range_rules(spark, folder), expected)
+    assert_rows(ask(records.validate_range_rules, spark, folder), expected)
 
 
 def test_vessel_estimates_are_within_five_percent(spark, folder, plain):
@@ -79,7 +79,7 @@ def test_vessel_estimates_are_within_five_percent(spark, folder, plain):
             hour = hour_of(row)
             for period in (("hour", hour), ("day", hour.replace(hour=0)), ("all", first_hour.setdefault(topic, hour))):
                 periods[topic, period].append(row["mmsi"])
-    result = rows_of(monitoring.approx_distinct_vessels(spark, folder))
+    result = rows_of(ask(monitoring.approx_distinct_vessels, spark, folder))
     assert len(result) == len(periods)
     for row in result:
         heard = periods[row["source_topic"], (row["grain"], row["period_start"])]
@@ -94,7 +94,7 @@ def test_lag_quantiles_are_near_their_rank(spark, folder, plain):
         if row["source_topic"] is not None and has_time:
             lag = (row["ingest_ts"] - instant(row["received_timestamp"])) // timedelta(milliseconds=1)
             hours[row["source_topic"], hour_of(row)].append(lag)
-    result = rows_of(monitoring.ingest_lag_percentiles(spark, folder))
+    result = rows_of(ask(monitoring.ingest_lag_percentiles, spark, folder))
     assert len(result) == len(hours)
     for row in result:
         lags = sorted(hours[row["source_topic"], row["hour_start"]])
@@ -108,7 +108,7 @@ def test_lag_quantiles_are_near_their_rank(spark, folder, plain):
 def test_heavy_transmitters_are_found_and_light_ones_are_not(spark, folder, plain):
     heard = [key for row in plain["ais_records"] if None not in (key := (row["source_topic"], row["mmsi"]))]
     counts, totals = Counter(heard), Counter(topic for topic, _ in heard)
-    found = rows_of(monitoring.heavy_transmitters_stream(spark, folder))
+    found = rows_of(ask(monitoring.heavy_transmitters_stream, spark, folder))
     result = {(row["source_topic"], row["mmsi"]): row for row in found}
     assert result.keys() >= {key for key, count in counts.items() if count > 0.01 * totals[key[0]]}
     for key, row in result.items():

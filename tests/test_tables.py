@@ -4,11 +4,12 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, column, frame, log, rows_of
 from wakeline.files import Files
 from wakeline.schemas import ARRIVAL
-from wakeline.sinks import keyed_table
+from wakeline.sinks import hourly, keyed_table
 from wakeline.sinks.hourly import HourlyTable, hour_path, in_time_range
 from wakeline.sinks.keyed_table import KeyedTable
 
@@ -26,25 +27,6 @@ def data_files(path):
     return sorted(path.glob("year=*/month=*/day=*/hour=*/*.parquet"))
 
 
-@pytest.fixture
-def crash(monkeypatch):
-    """Run an action whose n-th rename fails, as if the process had died there."""
-
-    def run(action, at_move):
-        real, moves = Files.move, iter(range(1, 1000))
-
-        def move(*arguments):
-            if next(moves) == at_move:
-                raise OSError("crash")
-            real(*arguments)
-
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-            patch.setattr(Files, "move", move)
-            action()
-
-    return run
-
-
 def test_rows_are_filed_by_utc_hour_in_any_year(spark, tmp_path):
     table = HourlyTable(spark, str(tmp_path), RECORD)
     table.append(records(spark, [-1, -62135596800, 253402300799, -12219724800, None, 253402300800, -(2**63)]))
@@ -77,6 +59,14 @@ def test_only_missing_records_are_added(spark, tmp_path):
     assert column(table.read(), "seq") == [1, 2, 3]
 
 
+def test_adding_missing_records_opens_no_other_hour(spark, tmp_path):
+    table = HourlyTable(spark, str(tmp_path), RECORD)
+    table.append(records(spark, [START, START + 3600]))
+    data_files(tmp_path)[1].write_bytes(b"deliberately not Parquet")
+    table.append_missing(records(spark, [START]))
+    assert len(data_files(tmp_path)) == 2
+
+
 def test_range_across_new_year_opens_no_other_hour(spark, tmp_path):
     table = HourlyTable(spark, str(tmp_path), RECORD)
     table.append(records(spark, [START + offset for offset in (-3601, -601, -600, 0, 3599, 3600)]))
@@ -87,19 +77,52 @@ def test_range_across_new_year_opens_no_other_hour(spark, tmp_path):
         assert column(in_time_range(source, at(-600), at(3600)), "seq") == [3, 4, 5]
 
 
-@pytest.mark.parametrize("at_move", [1, 3, 4])
-def test_interrupted_compaction_can_be_run_again(spark, tmp_path, crash, at_move):
+@pytest.mark.parametrize("at_move", range(1, 7))
+def test_interrupted_compaction_hides_no_row_and_can_be_run_again(spark, tmp_path, crash, at_move):
     table = HourlyTable(spark, str(tmp_path), RECORD)
     table.append(records(spark, [0, START]))
     table.append(records(spark, [START], first_seq=3))
     untouched = data_files(tmp_path)[0]
     crash(table.compact, at_move)
+    assert column(HourlyTable(spark, str(tmp_path), RECORD).read(), "seq") == [1, 2, 3]
     table.compact()
     assert column(table.read(), "seq") == [1, 2, 3]
     assert len(data_files(tmp_path)) == 2
     assert untouched.exists()
 
 
+def test_compaction_fetches_the_file_names_of_one_commit_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hourly, "HOURS_PER_COMMIT", 2)
+    table, hours = HourlyTable(spark, str(tmp_path), RECORD), [START + 3600 * hour for hour in range(5)]
+    table.append(records(spark, hours))
+    table.append(records(spark, hours, first_seq=6))
+    table.compact()
+    replaced = [len(list(commit.glob("*.parquet"))) for commit in tmp_path.glob("_replaced/*")]
+    assert (sorted(replaced), column(table.read(), "seq")) == ([2, 4, 4], list(range(1, 11)))
+
+
+@pytest.mark.parametrize("at_move", [1, 2, 4, 7])
+def test_replacing_records_leaves_others_alone_and_can_be_run_again(spark, tmp_path, crash, at_move):
+    table = HourlyTable(spark, str(tmp_path), RECORD)
+    table.append(records(spark, [0, START, START + 1, START + 2]))
+    untouched, new = data_files(tmp_path)[0], records(spark, [START + 9, START + 7200], first_seq=4)
+    crash(lambda: table.replace_where(F.col("seq") > 2, new), at_move)
+    for _ in range(2):
+        table.replace_where(F.col("seq") > 2, new)
+        assert column(table.read(), "received_timestamp") == [0, START, START + 9, START + 7200]
+    assert untouched.exists()
+
+
+def test_archived_records_are_not_added_again(spark, tmp_path):
+    cold = HourlyTable(spark, f"{tmp_path}/cold", RECORD)
+    for _ in range(2):
+        live = HourlyTable(spark, f"{tmp_path}/live", RECORD)
+        live.append_missing(records(spark, [0, 1, START]))
+        live.replace_where(F.col("seq") < 3, records(spark, [0, 1]))
+        live.archive(cold, at(0))
+    assert (column(cold.read(), "seq"), column(live.read(), "seq")) == ([1, 2], [3])
+
+
 def test_large_hour_is_compacted_into_several_files(spark, tmp_path):
     table, target = HourlyTable(spark, str(tmp_path), RECORD), 20_000
     table.write(table.arrange(records(spark, [START] * 12_000)).repartition(40))

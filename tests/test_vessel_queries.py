@@ -8,9 +8,11 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.plain import tracks
-from tests.support import assert_rows, rows_of
+from tests.support import ask, assert_rows, rows_of
+from wakeline.learning import movement
 from wakeline.plans import models, vessels, vessels_sql
 
 
@@ -25,11 +27,11 @@ def legs(sql):
 
 
 def test_simplified_tracks(spark, folder, fixes):
-    assert_rows(vessels.simplify_tracks(spark, folder), tracks.simplify(fixes))
+    assert_rows(ask(vessels.simplify_tracks, spark, folder), tracks.simplify(fixes))
 
 
 def test_split_tracks(spark, folder, fixes):
-    assert_rows(vessels.split_shared_mmsi_tracks(spark, folder), tracks.split_tracks(fixes))
+    assert_rows(ask(vessels.split_shared_mmsi_tracks, spark, folder), tracks.split_tracks(fixes))
 
 
 def test_identity_clusters(spark, folder, plain):
@@ -46,7 +48,7 @@ def test_identity_clusters(spark, folder, plain):
     least = tracks.components(edges)
     sizes = Counter(least.values())
     expected = [{"mmsi": mmsi, "cluster_mmsi": root, "cluster_size": sizes[root]} for mmsi, root in least.items()]
-    assert_rows(vessels.vessel_identity_clusters(spark, folder), expected)
+    assert_rows(ask(vessels.vessel_identity_clusters, spark, folder), expected)
 
 
 def test_anchorages(spark, folder, plain, fixes):
@@ -66,7 +68,7 @@ def test_anchorages(spark, folder, plain, fixes):
         heard = [mmsi for cell in members for mmsi in cell]
         sizes = {"cell_count": len(members), "fix_count": len(heard), "vessel_count": len(set(heard))}
         expected.append({"cell_y": y, "cell_x": x} | sizes)
-    assert_rows(vessels.anchorage_clusters(spark, folder), expected)
+    assert_rows(ask(vessels.anchorage_clusters, spark, folder), expected)
 
 
 def test_harbour_rank(spark, folder, plain, legs):
@@ -76,11 +78,11 @@ def test_harbour_rank(spark, folder, plain, legs):
         {"harbour_id": node, "legs_in": arriving[node], "legs_out": leaving[node], "score": score}
         for node, score in tracks.page_rank([harbour["harbour_id"] for harbour in plain["harbours"]], links).items()
     ]
-    assert_rows(vessels.harbour_rank(spark, folder), expected)
+    assert_rows(ask(vessels.harbour_rank, spark, folder), expected)
 
 
 def test_ship_classes_beat_the_commonest_label(spark, folder, fixes):
-    result = rows_of(models.ship_class_model(spark, folder))
+    result = rows_of(ask(models.ship_class_model, spark, folder))
     well_heard = [mmsi for mmsi, count in Counter(fix["mmsi"] for fix in fixes).items() if count >= 20]
     assert sorted(row["mmsi"] for row in result) == sorted(well_heard)
     labels = Counter(row["ship_class"] for row in result if row["data_split"] == "train")
@@ -93,7 +95,7 @@ def test_ship_classes_beat_the_commonest_label(spark, folder, fixes):
 
 
 def test_arrival_times_beat_the_median(spark, folder, sql):
-    result = models.arrival_time_model(spark, folder)
+    result = ask(models.arrival_time_model, spark, folder)
     under_way = f"""
         SELECT mmsi, event_ts, to_harbour_id, if(mmsi % 4 = 0, 'test', 'train') AS data_split,
                (epoch_ms(arrival_ts) - epoch_ms(event_ts)) // 1000 AS remaining_seconds
@@ -108,8 +110,17 @@ def test_arrival_times_beat_the_median(spark, folder, sql):
     assert error <= 0.5 * median(abs(true - usual) for true, _ in held_out)
 
 
-def test_movement_clusters_are_tight_and_settled(spark, folder):
-    rows = rows_of(models.movement_clusters(spark, folder))
+def test_movement_clusters_are_tight_and_settled(spark, folder, sql, tmp_path):
+    result = ask(models.movement_clusters, spark, folder, model_folder=str(tmp_path))
+    features = f"""
+        SELECT mmsi, segment_no, mean_sog, max_sog, avg(CAST(sog < 0.5 AS INT)) AS stopped_share
+        FROM ({vessels_sql.SEGMENTS}) JOIN ({vessels_sql.FIXES}) USING (mmsi)
+        WHERE event_ts BETWEEN start_ts AND end_ts GROUP BY ALL HAVING count(sog) >= 10"""
+    assert_rows(result.drop("cluster_id"), sql(features))
+    rows = rows_of(result)
+    assert_rows(movement.assign(result.drop("cluster_id"), str(tmp_path)), rows)
+    scaled = PipelineModel.load(f"{tmp_path}/model").transform(result.drop("cluster_id")).collect()
+    assert np.var([row.features.toArray() for row in scaled], axis=0) == pytest.approx(1)
     points = np.array([[row["mean_sog"], row["max_sog"], row["stopped_share"]] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     used, own = np.unique([row["cluster_id"] for row in rows], return_inverse=True)
@@ -123,7 +134,7 @@ def test_movement_clusters_are_tight_and_settled(spark, folder):
 def test_lanes_run_between_harbours_that_passages_link(spark, folder, plain, legs):
     harbours = {harbour["harbour_id"]: harbour for harbour in plain["harbours"]}
     sailed = Counter((leg["from_harbour_id"], leg["to_harbour_id"]) for leg in legs)
-    points = rows_of(models.shipping_lane_extraction(spark, folder))
+    points = rows_of(ask(models.shipping_lane_extraction, spark, folder))
     assert points
     for point in points:
         ends = point["from_harbour_id"], point["to_harbour_id"]

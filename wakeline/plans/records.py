@@ -135,15 +135,15 @@ def publish_json_records(spark: SparkSession, folder: str) -> DataFrame:
     return published.select("seq", merged, "ingest_ts", "message_key", joined("json_keys"), "body")
 
 
-def read_ingest_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a quarantine.
+def read_ingest_json(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The JSON topic as typed records. Corrupt messages are also copied, unchanged, to a ``quarantine`` folder.
 
     One row per message. A body that is not exactly one object, or has a value of the wrong type, is ``corrupt`` and
     gives no fields at all, so that half a record never passes for a whole one.
     """
     parsed = json_records.from_messages(read_spread(spark, folder, "ingest_feed"))
     parsed = checkpoint(parsed.withColumn("body", F.when(F.col("corrupt"), F.col("body"))))
-    FolderTopic(spark, work_folder(spark, "quarantine")).append(parsed.where("corrupt"))
+    FolderTopic(spark, quarantine or work_folder(spark, "quarantine")).append(parsed.where("corrupt"))
     return parsed.drop("message_key", "body").withColumn("violations", joined("violations"))
 
 

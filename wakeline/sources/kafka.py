@@ -54,13 +54,13 @@ def as_topic_messages(delivered: DataFrame, topics: Sequence[str], with_details:
     """
 
     def header(name: str) -> Column:
-        return _text(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"]).try_cast("bigint")
+        return _text(F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"])
 
     vessel = F.from_json(header("vessel"), ddl(DETAIL_COLUMNS))
     details = [*(vessel[name].alias(name) for name in DETAIL_COLUMNS), F.col("topic").alias("route")]
     return delivered.select(
-        F.coalesce(header("seq"), _sequence_number(topics)).alias("seq"),
-        F.coalesce(F.timestamp_micros(header("ingest_micros")), "timestamp").alias("ingest_ts"),
+        F.coalesce(header("seq").try_cast("bigint"), _sequence_number(topics)).alias("seq"),
+        F.coalesce(F.timestamp_micros(header("ingest_micros").try_cast("bigint")), "timestamp").alias("ingest_ts"),
         _text("key").alias("message_key"),
         _text("value").alias("body"),
         *(details if with_details else []),
