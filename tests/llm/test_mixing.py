@@ -62,6 +62,14 @@ def test_a_budget_of_trillions_is_met_to_the_word_and_keeps_the_mix_of_lengths()
     assert np.abs(taken - counts / 3).max() < 100
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_documents_of_billions_of_words_need_no_larger_table(seed):
+    lengths, counts = np.array([3, 7, 10**10, 10**12]), np.array([1000, 1000, 3, 1])
+    assert fit_budget(lengths, counts, 10**12 + 3 * 10**10 + 500, seed) @ lengths == 10**12 + 3 * 10**10 + 500
+    assert fit_budget(lengths, counts, 2 * 10**10 + 17, seed).tolist() == [1, 2, 2, 0]
+    assert fit_budget(lengths[3:], counts[3:], 6 * 10**11, seed).tolist() == [1]
+
+
 def test_excess_is_shared_again_until_no_target_is_too_high(spark):
     sizes = {"a": 1, "b": 10, "c": 200, None: 89}
     docs = documents(spark, [(key, "w " * size, source) for key, (source, size) in enumerate(sizes.items())])

@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import offsets_of
 from wakeline.llm.frames import attach, numbered, row_key
 from wakeline.llm.words import NOT_BLANK
 from wakeline.runtime import checkpoint, lookup_table
 
-# The part of a budget that is left to the knapsack, whose table has about twice as many cells.
+# The least part of a budget that is left to the knapsack, and the longest document that it handles. Together they
+# bound its table, at about a million cells.
 KNAPSACK_WORDS = 20_000
+LONGEST_ITEM = 150_000
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -75,9 +78,7 @@ def nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, order:
     return taken
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many documents of each of the ascending ``lengths`` to take so that their words meet ``budget``."""
-    random = np.random.default_rng(seed)
+def _fit_items(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
     order = random.permutation(len(lengths))
     bulk = max(0, budget - max(KNAPSACK_WORDS, 2 * int(lengths[-1])))
     # Rounding the running count gives rare lengths their fair chance, which rounding each count would not.
@@ -86,6 +87,22 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     return taken + nearest_subset(lengths, counts - taken, max(0, budget - int(taken @ lengths)), order)
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """How many documents of each of the ascending ``lengths`` to take so that their words meet ``budget``."""
+    random, taken = np.random.default_rng(seed), np.zeros_like(counts)
+    items, shorter = np.searchsorted(lengths, LONGEST_ITEM, "right"), offsets_of(lengths * counts)
+    # Longer documents get their share first, rounded in a way that the shorter ones can make up for.
+    for kind in reversed(range(items, len(lengths))):
+        share = min(budget / shorter[kind + 1], 1) * counts[kind]
+        roundings = np.array([share + random.random(), share, np.ceil(share)]).astype(np.int64)
+        rests = budget - roundings * lengths[kind]
+        taken[kind] = roundings[np.argmin(np.abs(rests - np.clip(rests, 0, shorter[kind])))]
+        budget = max(0, budget - taken[kind] * lengths[kind])
+    if items:
+        taken[:items] = _fit_items(lengths[:items], counts[:items], min(budget, shorter[items]), random)
+    return taken
+
+
 def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
     """The ``quota`` of each source and length. A source of n words has fewer than sqrt(2n) distinct lengths."""
 
@@ -102,12 +119,15 @@ def _pool() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("pool")
 
 
-def _plan(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(f"{NOT_BLANK}+")), F.lit(0)).cast("bigint")
+    return docs.select(row_key(_pool(), "text").alias("key"), "source", _pool(), size.alias("size"))
+
+
+def _plan(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
     """One row per distinct input row, with its ``key``, the number of such ``rows`` and the ``copies`` of each."""
     if share < 0 or max_repeats < 1:
         raise ValueError("The share must not be negative, and max_repeats must be at least 1.")
-    size = F.coalesce(F.regexp_count("text", F.lit(f"{NOT_BLANK}+")), F.lit(0)).cast("bigint")
-    sizes = docs.select(row_key("source", "text").alias("key"), "source", _pool(), size.alias("size"))
     units = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows"))
     units = checkpoint(units.withColumn("length", F.expr("size * rows")))
 
@@ -135,7 +155,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeat
     Null is a source like any other. A source without a positive weight and a document without words are not
     taken. Repeated rows all count and are taken or left together; rows without an id take part as well.
     """
-    plan = _plan(docs, weights, share, max_repeats, seed).withColumn("row", F.explode(F.expr("sequence(1, rows)")))
+    sizes = checkpoint(_sizes(docs))
+    plan = sizes.select("key").join(_plan(sizes, weights, share, max_repeats, seed), "key")
     return plan.selectExpr("key.doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 
@@ -146,6 +167,6 @@ def mix_sources(
 
     ``copy_number`` counts a row's copies from 1, and replaces any column of that name.
     """
-    taken = lookup_table(_plan(docs, weights, share, max_repeats, seed).where("copies > 0").select("key", "copies"))
-    joined, plan = attach(docs, row_key("source", "text"), taken, "inner")
+    taken = _plan(_sizes(docs), weights, share, max_repeats, seed).where("copies > 0").select("key", "copies")
+    joined, plan = attach(docs, row_key(_pool(), "text"), lookup_table(taken), "inner")
     return joined.withColumn("copy_number", F.explode(F.sequence(F.lit(1), F.col(plan)["copies"]))).drop(plan)
