@@ -1,8 +1,8 @@
 """Replace personal data by pseudonyms of the same format, so that equal values stay linked across documents.
 
 Each value is validated, taken apart into bounded integers, permuted under a key and written back in its own
-layout. A pseudonym is a valid value of its kind and has the length of the original, and different values never
-share one. This is a single projection of built-in Spark functions: there is no lookup table and no shuffle.
+layout. A pseudonym is a valid value of its kind, and different values never share one. But for dates in words, it
+also has the length of the original. This is one projection of built-in Spark functions: no lookup table, no shuffle.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,7 @@ from wakeline.runtime import with_column_once
 # Dates are permuted among the 270 * 270 days from here on, which end in August 2099.
 FIRST_DATE = "1900-01-01"
 _DAYS_ROOT = 270
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 # 26^12 is below 2^63, so this many letters make one number.
 _CHUNK_CHARACTERS = 12
@@ -103,21 +104,29 @@ def _ip_address(value: Column, shuffle: Shuffle) -> Column:
     return F.when(F.array_max(_numbers(value)) <= 255, F.concat_ws(".", shuffle(F.transform(_numbers(value), part))))
 
 
-def _date(value: Column, shuffle: Shuffle, layout: str) -> Column:
-    """A day of the calendar has the same pseudonym in every layout."""
+def _moved(parts: list[Column], shuffle: Shuffle, write: Callable[[Column, Column, Column], Column]) -> Column:
+    """Permute the day with this year, month and day, if there is one; it has the same pseudonym in every layout."""
     first = F.lit(FIRST_DATE).cast("date")
 
     def move(day: Column) -> Column:
         fields = F.array(field(F.floor(day / _DAYS_ROOT), 0, _DAYS_ROOT), field(day % _DAYS_ROOT, 0, _DAYS_ROOT))
-        new = let(shuffle(fields), lambda parts: (parts[0] * _DAYS_ROOT + parts[1]).cast("int"))
-        return F.when(day.between(0, _DAYS_ROOT**2 - 1), let(F.date_add(first, new), write))
+        new = F.date_add(first, let(shuffle(fields), lambda moved: (moved[0] * _DAYS_ROOT + moved[1]).cast("int")))
+        written = let(new, lambda date: write(F.year(date), F.month(date), F.day(date)))
+        return F.when(day.between(0, _DAYS_ROOT**2 - 1), written)
+
+    return let(F.date_diff(F.concat_ws("-", *parts).try_cast("date"), first), move)
 
-    def write(date: Column) -> Column:
-        template = layout.replace("yyyy", "%1$04d").replace("MM", "%2$02d").replace("dd", "%3$02d")
-        return F.format_string(template, F.year(date), F.month(date), F.day(date))
 
+def _date(value: Column, shuffle: Shuffle, layout: str) -> Column:
     parts = [F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
-    return let(F.date_diff(F.concat_ws("-", *parts).try_cast("date"), first), move)
+    template = layout.replace("yyyy", "%1$04d").replace("MM", "%2$02d").replace("dd", "%3$02d")
+    return _moved(parts, shuffle, partial(F.format_string, template))
+
+
+def _date_in_words(value: Column, shuffle: Shuffle, template: str) -> Column:
+    months, numbers = F.lit(_MONTHS.split("|")), _numbers(value)
+    parts = [numbers[1], F.array_position(months, F.regexp_substr(value, F.lit(_MONTHS))), numbers[0]]
+    return _moved(parts, shuffle, lambda year, month, day: F.format_string(template, year, months[month - 1], day))
 
 
 def _email(value: Column, shuffle: Shuffle) -> Column:
@@ -150,11 +159,18 @@ class Format:
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
-_EMAIL = Format("email", r"[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _email)
+# Of the formats that fit a value, the first applies.
+_WORDED = (
+    Format("email", r"(?<![_.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _email),
+    Format("date", rf"(?:{_MONTHS}) \d\d?, \d{{4}}\b", partial(_date_in_words, template="%2$s %3$d, %1$d")),
+)
 _NUMERIC = (
     Format("date", r"\d{4}-\d\d-\d\d", partial(_date, layout="yyyy-MM-dd")),
     Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, layout="dd.MM.yyyy")),
     Format("date", r"(?:0\d|1[0-2])/\d\d/\d{4}", partial(_date, layout="MM/dd/yyyy")),
+    Format("date", r"\d\d/\d\d/\d{4}", partial(_date, layout="dd/MM/yyyy")),
+    Format("date", r"\d{4}/\d\d/\d\d", partial(_date, layout="yyyy/MM/dd")),
+    Format("date", rf"\d\d? (?:{_MONTHS}) \d{{4}}", partial(_date_in_words, template="%3$d %2$s %1$d")),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
@@ -163,12 +179,12 @@ _NUMERIC = (
     Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
 )
-FORMATS = (_EMAIL, *_NUMERIC)
+FORMATS = _WORDED + _NUMERIC
 
 # A number stands alone: it is no part of a word, nor of a longer number with dots or dashes. A date may lead a time.
-_ANY_NUMBER = "|".join(known.pattern for known in _NUMERIC)
+_ANY_WORDED, _ANY_NUMBER = ("|".join(known.pattern for known in formats) for formats in (_WORDED, _NUMERIC))
 _CANDIDATE = (
-    rf"(?<![0-9A-Za-z])(?:(?<![_.%+-]){_EMAIL.pattern}"
+    rf"(?<![0-9A-Za-z])(?:{_ANY_WORDED}"
     rf"|(?=[\d+(])(?<!\d[.-])(?:{_ANY_NUMBER})(?:(?=T\d\d:)|(?![0-9A-Za-z]|[.-]\d)))"
 )
 
