@@ -4,8 +4,6 @@ Rows are dealt into shards by id, so copies of one code spread evenly, and queri
 each shard in one task of bounded size, which returns its exact k nearest; the best of those are the answer.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +17,7 @@ from wakeline.runtime import checkpoint, task_count
 SHARD_ROWS = 2_000_000
 BLOCK_QUERIES = 100_000
 
+_ROWS_WORTH_A_SHARD, _QUERIES_WORTH_A_BLOCK = 10_000, 1000
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
 
 
@@ -63,8 +62,8 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1.")
     corpus, queries = _distinct_codes(corpus), _distinct_codes(queries)
-    shards = max(1, math.ceil(corpus.count() / shard_rows))
-    blocks = task_count(corpus.sparkSession, queries.count(), min(500, block_queries), block_queries)
+    shards = task_count(corpus.sparkSession, corpus.count(), _ROWS_WORTH_A_SHARD, shard_rows)
+    blocks = task_count(corpus.sparkSession, queries.count(), _QUERIES_WORTH_A_BLOCK, block_queries)
 
     def dealt(rows: DataFrame, own: str, count: int, other: str, other_count: int):
         everywhere = F.explode(F.sequence(F.expr("0L"), F.lit(other_count - 1))).alias(other)

@@ -125,15 +125,16 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     """Put ``mask`` for each sorted span. One that starts within the ``reach`` of those before it only widens that."""
 
-    def rebuild(characters: Column) -> Column:
+    def rebuild(code_points: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
+            return F.decode(F.substring(code_points, 4 * start + 1, 4 * (end - start)), "UTF-32")
 
         leads = F.filter(spans, lambda span: span["start"] >= span["reach"])
         kept = F.transform(leads, lambda span: between(span["reach"], span["start"]))
-        return F.array_join(F.array_append(kept, between(F.array_max(spans["end"]), F.size(characters))), mask)
+        return F.array_join(F.array_append(kept, between(F.array_max(spans["end"]), F.length(text))), mask)
 
-    return let(F.split(text, ""), rebuild)
+    # With a fixed width per character, each cut takes constant time rather than a walk from the start.
+    return let(F.encode(text, "UTF-32"), rebuild)
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>") -> DataFrame:
