@@ -17,7 +17,8 @@ VESSEL = 211_000_001
 FIX = dict.fromkeys(["mmsi", "second", "seq"], "bigint")
 FIX |= dict.fromkeys(["latitude", "longitude", "sog", "cog"], "double")
 
-QUERY_COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
+_DECLARED = Path(__file__).with_name("query_columns.txt")
+QUERY_COLUMNS = dict(line.split(": ") for line in _DECLARED.read_text().splitlines())
 
 
 def ask(query, spark, folder: str, **options) -> DataFrame:

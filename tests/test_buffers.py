@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain.sentences import arrival, fill
-from tests.support import assert_tuples, at, frame, rows_of
+from tests.support import assert_tuples, at, frame
 from wakeline.operators import pairing
 from wakeline.operators.buffers import BufferRule, fill_buffers, seams
 from wakeline.schemas import ARRIVAL
@@ -28,6 +28,11 @@ def random_rows(seed, totals=(2,), parts=(0, 1), pauses=(0, 0, 1, 1, 2, 29.99999
     return sorted(rows, key=arrival)
 
 
+def alternating(rows):
+    """The rows as one vessel's halves, which take turns but for every 202nd."""
+    return [row | {"mmsi": 1, "part_number": n % 2 if n % 202 else 1} for n, row in enumerate(rows)]
+
+
 def assert_buffers(buffers, rows):
     complete, unfinished = fill(rows, lambda row: row["mmsi"], lambda row: row["total"], 30)
     assert_tuples(buffers.complete.select("rows.seq"), [([row["seq"] for row in buffer],) for buffer in complete])
@@ -71,10 +76,7 @@ def test_a_buffer_that_never_fills_stays_flat_and_costs_no_further_pass(spark, m
     [
         pytest.param(random_rows(6, parts=(0, 0, 1, 3)), id="random halves"),
         pytest.param(random_rows(7, pauses=[0]), id="one instant"),
-        pytest.param(
-            [row | {"mmsi": 1, "part_number": n % 2 if n % 101 else 1} for n, row in enumerate(random_rows(8, pauses=[3]))],
-            id="chains over many blocks",
-        ),
+        pytest.param(alternating(random_rows(8, pauses=[3])), id="chains over many blocks"),
     ],
 )
 def test_windows_pair_the_same_halves_as_one_pass(spark, rows):

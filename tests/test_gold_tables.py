@@ -63,7 +63,8 @@ def test_another_session_finds_the_table_by_name_and_sees_each_commit(spark, tmp
     table.add_columns({"flag": "string"})
     table.upsert(positions(spark, {0: None}, flag="new"))
     table.upsert(positions(spark, {1: None}, deleted=True))
-    assert_tuples(reader.sql("SELECT event_ts, sog, flag FROM shared_positions"), [(at(0), None, "new"), (at(DAY), 1, None)])
+    seen = reader.sql("SELECT event_ts, sog, flag FROM shared_positions")
+    assert_tuples(seen, [(at(0), None, "new"), (at(DAY), 1, None)])
     assert_rows(reader.table("shared_positions"), rows_of(table.read()))
 
 

@@ -53,7 +53,8 @@ def test_configured_parser(spark, folder, plain):
 
 
 def test_chain_from_raw_lines_to_gold(spark, folder, plain):
-    assert_rows(ask(ingest.raw_to_gold_end_to_end, spark, folder), list(records.upsert_positions([], plain.bronze).values()))
+    expected = records.upsert_positions([], plain.bronze)
+    assert_rows(ask(ingest.raw_to_gold_end_to_end, spark, folder), list(expected.values()))
 
 
 def test_published_dead_letters(spark, folder, plain):
@@ -186,8 +187,9 @@ def test_dashboard_from_another_session(spark, folder, plain):
             days[mmsi, time.date()].append(row)
         for (mmsi, day), (*earlier, last) in days.items():
             known = [{}, *(row for row in reports if row["mmsi"] == mmsi and row["event_ts"] <= last["event_ts"])][-1]
-            figures = {"load_no": load, "event_date": day, "position_count": len(earlier) + 1, "last_ts": last["event_ts"]}
-            expected.append(last | figures | {name: known.get(name) for name in ("vessel_name", "ship_type", "destination")})
+            figures = {"load_no": load, "event_date": day, "position_count": len(earlier) + 1}
+            details = {name: known.get(name) for name in ("vessel_name", "ship_type", "destination")}
+            expected.append(last | {"last_ts": last["event_ts"]} | figures | details)
     assert_rows(ask(storage.gold_catalog_report, spark, folder), expected)
 
 

@@ -46,7 +46,8 @@ def test_messages(spark, folder, plain, query):
 
 @pytest.mark.parametrize("query", DECODERS)
 def test_decoded_fields(spark, folder, plain, query):
-    assert_rows(ask(query, spark, folder), [record for record in plain.decoded if record["message_id"] in DECODERS[query]])
+    expected = [record for record in plain.decoded if record["message_id"] in DECODERS[query]]
+    assert_rows(ask(query, spark, folder), expected)
 
 
 def test_assembly_by_station(spark, folder, plain):

@@ -77,7 +77,8 @@ def test_scorecard_takes_the_lower_median_and_the_first_of_tied_violations(answe
 
 
 def test_reception_range_counts_the_first_copy_of_surveyed_stations(answer):
-    rows = [report(second, "A", longitude=east) for second, east in [(1, 1.0), (1, 50.0), (2, -2.0), (3, 2.0), (4, 9.0)]]
+    heard = [(1, 1.0), (1, 50.0), (2, -2.0), (3, 2.0), (4, 9.0)]
+    rows = [report(second, "A", longitude=east) for second, east in heard]
     rows += [report(5, "A", latitude=None), report(6, "B")]
     expected = [("A", 4, 1, 2 * KM_PER_DEGREE, 9 * KM_PER_DEGREE, 9 * KM_PER_DEGREE)]
     assert_tuples(answer(monitoring.station_reception_range, rows), expected)
@@ -141,5 +142,6 @@ def test_unpaired_halves_with_a_null_mmsi_and_at_the_time_limit(answer):
     sent = [(0, None, 0), (0, 0, 0), (300, None, 1), (0, VESSEL, 1), (299.999, VESSEL, 0), (301, OTHER, 0)]
     rows = [{"ingest_ts": at(second), "mmsi": mmsi, "part_number": part} for second, mmsi, part in sent]
     lone = answer(records.unpaired_type24_halves, [*rows, {"ingest_ts": at(600)}])
-    expected = [(1, None, "REPLACED", 2), (2, 0, "EXPIRED", None), (3, None, "EXPIRED", None), (6, OTHER, "PENDING", None)]
+    expected = [(1, None, "REPLACED", 2), (2, 0, "EXPIRED", None), (3, None, "EXPIRED", None)]
+    expected += [(6, OTHER, "PENDING", None)]
     assert_tuples(lone.select("seq", "mmsi", "fate", "replaced_by"), expected)

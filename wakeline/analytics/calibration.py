@@ -74,7 +74,7 @@ def locate_stations(records: DataFrame, stations: DataFrame) -> DataFrame:
     axes = [F.col("quartiles")[axis] for axis in range(3)]
     spread = F.sqrt(sum((axis[2] - axis[0]) ** 2 for axis in axes)) * EARTH_RADIUS_KM
     reliable = (F.col("vote_count") >= RELIABLE_VOTES) & (spread <= RELIABLE_SPREAD_KM)
-    listed = lookup_table(stations.select("station_id", "station_kind", here().alias("surveyed")))
+    listed = stations.select("station_id", "station_kind", here().alias("surveyed"))
     return (
         votes.groupBy("station_id")
         .agg(F.count("*").alias("vote_count"), F.array(*quartiles).alias("quartiles"))

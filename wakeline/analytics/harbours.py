@@ -149,7 +149,7 @@ def _trip_fixes(fixes: DataFrame, harbours: DataFrame, wanted: str) -> DataFrame
     stint_fixes = checkpoint(_with_stints(fixes.select(*TRACK, "sog"), harbours))
     trips = checkpoint(_with_trips(stint_fixes))
     trip = ["departure", "arrival", "from_harbour_id", "to_harbour_id", "sailed_km"]
-    centres = lookup_table(harbours.select("harbour_id", F.struct(*POSITION).alias("centre")))
+    centres = harbours.select("harbour_id", F.struct(*POSITION).alias("centre"))
     stints = (
         trips.select("mmsi", "trip", "stint", "is_call")
         .join(_summarise_trips(trips, wanted).select("mmsi", "trip", *trip), ["mmsi", "trip"])

@@ -13,11 +13,11 @@ from wakeline.operators.lines import with_tags
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.screening import DROP_REASONS, screen
 from wakeline.operators.validation import STANDARD_CHECKS
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import checkpoint
 
 
 def _providers(stations: DataFrame) -> DataFrame:
-    return lookup_table(stations.selectExpr("station_id AS source_station", "provider"))
+    return stations.selectExpr("station_id AS source_station", "provider")
 
 
 def scorecard(validated: DataFrame, stations: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def reception_ranges(records: DataFrame, stations: DataFrame) -> DataFrame:
     reports = (
         records.where(is_usable_position())
         .withColumnRenamed("source_station", "station_id")
-        .join(lookup_table(surveyed.select("station_id", here().alias("antenna"))), "station_id")
+        .join(surveyed.select("station_id", here().alias("antenna")), "station_id")
         .withColumn("km", distance_km(F.col("antenna"), here()))
     )
     firsts = first_per_key(reports, ["station_id", *REPORT], ARRIVAL_ORDER)

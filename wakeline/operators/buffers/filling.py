@@ -71,6 +71,6 @@ def unfinished_rows(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[p
     """The rows of the other buffers, each with the ``place`` of its buffer's first row and the time of its last."""
     for batch in _whole_buffers(batches, limit):
         lasts, sizes, complete = _outcomes(batch)
-        ends = {"buffer": batch["place"].to_numpy()[lasts - sizes + 1], "last_micros": batch["micros"].to_numpy()[lasts]}
-        labels = {name: values.repeat(sizes) for name, values in ends.items()}
+        firsts, lasts = (lasts - sizes + 1).repeat(sizes), lasts.repeat(sizes)
+        labels = {"buffer": batch["place"].take(firsts), "last_micros": batch["micros"].take(lasts)}
         yield pa.record_batch({"row": batch["row"]} | labels).filter(~complete.repeat(sizes))

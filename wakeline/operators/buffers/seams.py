@@ -41,7 +41,8 @@ def _summarise_slice(batches: Iterable[pa.RecordBatch], limit: int, counts: Sequ
     summary = None
     for batch, links in linked_batches(batches, limit):
         summary, quotas = summary or _new_summary(batch, counts), batch["quota"].to_numpy()
-        filled = {count: fill_levels(quotas, links, count) for count in {each["leaves"] for each in summary["outcomes"]}}
+        waiting = {outcome["leaves"] for outcome in summary["outcomes"]}
+        filled = {count: fill_levels(quotas, links, count) for count in waiting}
         for outcome in summary["outcomes"]:
             levels, outcome["leaves"] = filled[outcome["leaves"]]
             joining = int(np.argmax(np.append(levels, 1) == 1))

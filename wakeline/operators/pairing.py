@@ -60,7 +60,7 @@ def _seams(inside: DataFrame, limit_seconds: int) -> DataFrame:
 
 
 def chained_halves(halves: DataFrame, limit_seconds: int = PAIR_LIMIT_SECONDS) -> DataFrame:
-    """Each ``half`` with the vessel's ``previous`` and ``next``, and whether it ``completes`` a pair or is ``alone``."""
+    """Each ``half`` with its ``previous`` and ``next``, and whether it ``completes`` a pair or is ``alone``."""
     # Packed rows and keys that cannot be null let the windows and the summaries share one shuffle.
     blocked = halves.selectExpr(
         "coalesce(mmsi, 0) AS vessel",

@@ -1,6 +1,7 @@
 """Whole runs of the parser and router jobs on stored input, each returning what it wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -20,7 +21,7 @@ from wakeline.settings import Settings
 from wakeline.sinks.hourly import HourlyTable, hour_path, with_hour
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sources.archive import read_archive, write_archive
-from wakeline.sources.replay import lay_out, replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_spread, read_table, stream_table
 from wakeline.streaming import parser
 from wakeline.streaming.gold import enriched_table, position_table
@@ -28,19 +29,19 @@ from wakeline.streaming.router import RouteFolders, RouterJob, StoredRegistry
 from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
 
 
-def _replay_settings(spark: SparkSession, folder: str, purpose: str) -> Settings:
+@contextmanager
+def _replay_settings(spark: SparkSession, folder: str, purpose: str) -> Iterator[Settings]:
     """Default settings for a run that drains all stored raw lines, in arrival order, into a new folder."""
-    work = work_folder(spark, purpose)
-    feed = lay_out(read_table(spark, folder, "raw_lines"), f"{work}/feed")
-    return Settings(
-        output_folder=work,
-        input_folder=feed.pattern,
-        files_per_batch=feed.files_per_batch,
-        commits_per_batch=1,
-        source_topics=(),
-        rules=f"{folder}/rule_enums.parquet",
-        drain=True,
-    )
+    with staged(read_table(spark, folder, "raw_lines")) as feed:
+        yield Settings(
+            output_folder=work_folder(spark, purpose),
+            input_folder=feed.pattern,
+            files_per_batch=feed.files_per_batch,
+            commits_per_batch=1,
+            source_topics=(),
+            rules=f"{folder}/rule_enums.parquet",
+            drain=True,
+        )
 
 
 def _flat_records(hourly: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     The main job. One pass over the stream of raw lines assembles, decodes, pairs and validates them, and writes
     hourly Parquet, JSON records and dead letters. No record is dropped for being late, repeated or invalid.
     """
-    settings = _replay_settings(spark, folder, "parser")
-    jobs.parse(spark, settings)
+    with _replay_settings(spark, folder, "parser") as settings:
+        jobs.parse(spark, settings)
     return _flat_records(jobs.record_table(spark, settings).read())
 
 
@@ -88,14 +89,14 @@ def bronze_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     still have exactly one copy, including those whose fragments or halves were waiting at the time.
     """
     work = work_folder(spark, "recovery")
-    feed = lay_out(read_table(spark, folder, "raw_lines"), f"{work}/feed")
     table = HourlyTable(spark, f"{work}/records")
     outputs = FolderTopic(spark, f"{work}/json"), FolderTopic(spark, f"{work}/dead_letters")
     job = parser.ParserJob(parser.ParserRules(stored_code_lists(spark, folder)), table, *outputs)
 
-    first_batch = replace(feed, pattern=f"{work}/feed/batch=0")
-    run_batches(first_batch.stream(spark), job, f"{work}/checkpoint")
-    run_batches(feed.stream(spark), _FailOnce(job), f"{work}/checkpoint", Schedule(restart_delay_seconds=0))
+    with staged(read_table(spark, folder, "raw_lines")) as feed:
+        first_batch = replace(feed, pattern=feed.pattern.removesuffix("*") + "0")
+        run_batches(first_batch.stream(spark), job, f"{work}/checkpoint")
+        run_batches(feed.stream(spark), _FailOnce(job), f"{work}/checkpoint", Schedule(restart_delay_seconds=0))
     record = ["seq", "type24_joined", "message_id", "mmsi", "record_quality", hour_path()]
     return table.read().groupBy(*record).agg(F.count("*").alias("copies"))
 
@@ -129,19 +130,19 @@ def bronze_configured_run(spark: SparkSession, folder: str) -> DataFrame:
     All settings go through environment variables, as in a deployment. The result counts the stored records by
     topic, message type, merging and quality.
     """
-    stored = _replay_settings(spark, folder, "configured")
-    environment = {
-        "WAKELINE_INPUT_FOLDER": stored.input_folder,
-        "WAKELINE_FILES_PER_BATCH": str(stored.files_per_batch),
-        "WAKELINE_OUTPUT_FOLDER": stored.output_folder,
-        "WAKELINE_RULES": stored.rules,
-        "WAKELINE_DRAIN": "true",
-        "WAKELINE_SOURCE_TOPICS": "ais-terrestrial,ais-satellite",
-        "WAKELINE_FRAGMENT_LIMIT_SECONDS": "60",
-        "WAKELINE_PAIR_LIMIT_SECONDS": "600",
-        "WAKELINE_MESSAGE_OUTPUTS": "false",
-    }
-    jobs.main(["parse"], environment, spark)
+    with _replay_settings(spark, folder, "configured") as stored:
+        environment = {
+            "WAKELINE_INPUT_FOLDER": stored.input_folder,
+            "WAKELINE_FILES_PER_BATCH": str(stored.files_per_batch),
+            "WAKELINE_OUTPUT_FOLDER": stored.output_folder,
+            "WAKELINE_RULES": stored.rules,
+            "WAKELINE_DRAIN": "true",
+            "WAKELINE_SOURCE_TOPICS": "ais-terrestrial,ais-satellite",
+            "WAKELINE_FRAGMENT_LIMIT_SECONDS": "60",
+            "WAKELINE_PAIR_LIMIT_SECONDS": "600",
+            "WAKELINE_MESSAGE_OUTPUTS": "false",
+        }
+        jobs.main(["parse"], environment, spark)
     kind = ["source_topic", "message_id", "type24_joined", "record_quality"]
     return jobs.record_table(spark, stored).read().groupBy(*kind).agg(F.count("*").alias("record_count"))
 
@@ -225,9 +226,9 @@ def raw_to_gold_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     The jobs share nothing but their outputs, and each has its own checkpoint, just as when deployed apart. The
     later ones follow the earlier commit by commit.
     """
-    settings = _replay_settings(spark, folder, "chain")
-    for job in (jobs.parse, jobs.route, jobs.upsert_positions):
-        job(spark, settings)
+    with _replay_settings(spark, folder, "chain") as settings:
+        for job in (jobs.parse, jobs.route, jobs.upsert_positions):
+            job(spark, settings)
     return position_table(spark, settings.output("gold_positions")).read()
 
 
@@ -251,7 +252,7 @@ def enriched_gold_chain_stream(
             registry.where(is_later).write.mode("ignore").parquet(f"{path}/edition=2")
         lookup(batch)
 
-    feed = replay(read_table(spark, folder, "ingest_feed"), settings.output("feed"), cut=update)
-    run_batches(feed, publish_and_look_up, settings.checkpoint("enrich"))
+    with staged(read_table(spark, folder, "ingest_feed"), cut=update) as feed:
+        run_batches(feed.stream(spark), publish_and_look_up, settings.checkpoint("enrich"))
     jobs.upsert_enriched(spark, settings)
     return enriched_table(spark, settings.output("gold_enriched")).read()

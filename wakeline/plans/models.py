@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.fixes import clean_fixes
 from wakeline.analytics.harbours import passage_fixes
-from wakeline.learning import anomalies, arrival, lanes, movement, ship_class
+from wakeline.learning import anomalies, arrival, lanes, movement, routes, ship_class
 from wakeline.runtime import work_folder
 from wakeline.sources.tables import read_table
 
@@ -28,8 +28,13 @@ def _fixes(spark: SparkSession, folder: str) -> DataFrame:
     return clean_fixes(read_table(spark, folder, "ais_records"))
 
 
-def _passages(spark: SparkSession, folder: str) -> DataFrame:
-    return passage_fixes(_fixes(spark, folder), read_table(spark, folder, "harbours"))
+def _passages(spark: SparkSession, folder: str, table: str = "ais_records") -> DataFrame:
+    return passage_fixes(clean_fixes(read_table(spark, folder, table)), read_table(spark, folder, "harbours"))
+
+
+def _save(points: DataFrame, model_folder: str) -> DataFrame:
+    points.write.parquet(model_folder)
+    return points.sparkSession.read.schema(points.schema).parquet(model_folder)
 
 
 def ship_class_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
@@ -82,6 +87,22 @@ def shipping_lane_extraction(spark: SparkSession, folder: str, model_folder: str
     One row per point along a lane, in each direction, placed at the median of the passages that went by. Points
     that few passages support are flagged as such. The saved model is this table, as Parquet.
     """
-    points, saved = lanes.extract_lanes(_passages(spark, folder)), _saved_in(spark, model_folder, "lanes")
-    points.write.parquet(saved)
-    return spark.read.schema(points.schema).parquet(saved)
+    return _save(lanes.extract_lanes(_passages(spark, folder)), _saved_in(spark, model_folder, "lanes"))
+
+
+def coastal_route_extraction(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """The centre lines and widths of coastal routes, which wind round land; two harbours may have several.
+
+    One row per point along a route, in each direction. The saved model is this table, as Parquet.
+    """
+    points = routes.extract_routes(_passages(spark, folder, "coastal_records"))
+    return _save(points, _saved_in(spark, model_folder, "routes"))
+
+
+def coastal_route_deviations(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """How far each coastal passage strayed from the nearest customary route between its harbours.
+
+    A vessel far off every route has made a detour, which may mean bad weather, an unreported stop or smuggling.
+    """
+    passages = _passages(spark, folder, "coastal_records")
+    return routes.deviations(passages, _save(routes.extract_routes(passages), _saved_in(spark, model_folder, "routes")))

@@ -6,7 +6,7 @@ from wakeline.analytics import audits, calibration, feed_health, stations, tunin
 from wakeline.operators.validation import validate
 from wakeline.plans.shapes import stored_code_lists
 from wakeline.runtime import work_folder
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_spread, read_table, stream_table
 from wakeline.streaming.lag import track_stage_lags
 from wakeline.streaming.monitors import DeadLetterMonitor, FloodMonitor, ThroughputMonitor
@@ -36,7 +36,8 @@ def dead_letter_rate_alarm_stream(spark: SparkSession, folder: str) -> DataFrame
     """
     work = work_folder(spark, "alarm")
     monitor = DeadLetterMonitor(spark, f"{work}/hours")
-    run_batches(replay(read_table(spark, folder, "raw_lines"), f"{work}/feed"), monitor, f"{work}/checkpoint")
+    with staged(read_table(spark, folder, "raw_lines")) as feed:
+        run_batches(feed.stream(spark), monitor, f"{work}/checkpoint")
     return monitor.figures()
 
 

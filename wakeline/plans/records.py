@@ -12,7 +12,7 @@ from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import DIMENSIONS, columns_of
 from wakeline.sinks.append_table import AppendTable
 from wakeline.sinks.topics import FolderTopic
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming.gold import RepeatFilterJob
 from wakeline.streaming.parser import pair_batch
@@ -178,7 +178,8 @@ def dedup_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work, reports = work_folder(spark, "repeats"), _position_reports(spark, folder)
     output = AppendTable(spark, f"{work}/reports", columns_of(reports))
-    run_batches(replay(reports, f"{work}/feed"), RepeatFilterJob(output), f"{work}/checkpoint")
+    with staged(reports) as feed:
+        run_batches(feed.stream(spark), RepeatFilterJob(output), f"{work}/checkpoint")
     return output.read()
 
 

@@ -9,7 +9,7 @@ from wakeline.operators.code_lists import CURRENT, CodeLists
 from wakeline.runtime import work_folder
 from wakeline.schemas import Columns
 from wakeline.sinks.append_table import AppendTable
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_table
 from wakeline.streaming.runner import MicroBatch, run_batches
 
@@ -26,7 +26,9 @@ def stored_code_lists(spark: SparkSession, folder: str, rule_set: str = CURRENT)
 
 def streamed(log: DataFrame, step: Callable[[MicroBatch], DataFrame], columns: Columns) -> DataFrame:
     """Replay a log in arrival order, append what ``step`` makes of each batch to a new output, and return that."""
-    work = work_folder(log.sparkSession, "streamed")
-    output = AppendTable(log.sparkSession, f"{work}/output", columns)
-    run_batches(replay(log, f"{work}/feed"), lambda batch: batch.append(output, step(batch)), f"{work}/checkpoint")
+    spark = log.sparkSession
+    work = work_folder(spark, "streamed")
+    output = AppendTable(spark, f"{work}/output", columns)
+    with staged(log) as feed:
+        run_batches(feed.stream(spark), lambda batch: batch.append(output, step(batch)), f"{work}/checkpoint")
     return output.read()

@@ -13,7 +13,7 @@ from wakeline.runtime import checkpoint, work_folder
 from wakeline.schemas import ARRIVAL, RECORD_FIELDS
 from wakeline.sinks.hourly import RETENTION, HourlyTable, hour_path, in_time_range
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_spread, read_table
 from wakeline.streaming import gold
 from wakeline.streaming.runner import run_batches
@@ -145,7 +145,8 @@ def gold_position_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "gold")
     job = _position_job(spark, folder, work)
-    run_batches(replay(read_table(spark, folder, "ingest_feed"), f"{work}/feed"), job, f"{work}/checkpoint")
+    with staged(read_table(spark, folder, "ingest_feed")) as feed:
+        run_batches(feed.stream(spark), job, f"{work}/checkpoint")
     job.table.register("wakeline_gold_positions")
     return spark.table("wakeline_gold_positions")
 

@@ -18,7 +18,7 @@ from wakeline.analytics import (
     untangle,
 )
 from wakeline.runtime import work_folder
-from wakeline.sources.replay import replay
+from wakeline.sources.replay import staged
 from wakeline.sources.tables import read_table
 from wakeline.streaming.fleet import STATE_FIELDS, DarkGapJob, track_vessel_states
 from wakeline.streaming.runner import run_batches
@@ -132,7 +132,8 @@ def latest_vessel_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "fleet")
     log = _records(spark, folder).select(*_REPORT, "sog", "cog", *STATE_FIELDS)
-    return track_vessel_states(replay(log, f"{work}/feed"), f"{work}/vessels", f"{work}/checkpoint").read()
+    with staged(log) as feed:
+        return track_vessel_states(feed.stream(spark), f"{work}/vessels", f"{work}/checkpoint").read()
 
 
 def dark_gaps_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +144,8 @@ def dark_gaps_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = work_folder(spark, "dark-gaps")
     job = DarkGapJob(spark, f"{work}/gaps")
-    run_batches(replay(_records(spark, folder).select(*_REPORT), f"{work}/feed"), job, f"{work}/checkpoint")
+    with staged(_records(spark, folder).select(*_REPORT)) as feed:
+        run_batches(feed.stream(spark), job, f"{work}/checkpoint")
     return job.gaps()
 
 

@@ -263,7 +263,8 @@ hours AS (
     SELECT *, unnest(list_distinct([came, went] || range(greatest(came, first_hour), least(went, last_hour) + 1))) AS h
     FROM stays, observed)
 SELECT harbour_id, to_timestamp(h * 3600) AS hour_start,
-       count(*) FILTER (h = came AND NOT from_start) AS arrivals, count(*) FILTER (h = went AND NOT to_end) AS departures,
+       count(*) FILTER (h = came AND NOT from_start) AS arrivals,
+       count(*) FILTER (h = went AND NOT to_end) AS departures,
        count(*) FILTER (h = came AND from_start) AS first_heard, count(*) FILTER (h = went AND to_end) AS last_heard,
        count(*) FILTER (h > came) AS vessels_before,
        greatest(vessels_before, max(present) FILTER (h = came)) AS peak_vessels
@@ -285,7 +286,8 @@ under_way AS (
     LEFT JOIN harbours AS origin ON origin.harbour_id = left_id),
 waits AS (
     SELECT mmsi, arrival_ts,
-           sum(if(sog < 0.5 AND seconds < 1800 AND km_to_go <= least(30, km_gone) AND t > last_away, seconds, 0)) AS waited
+           sum(if(sog < 0.5 AND seconds < 1800 AND km_to_go <= least(30, km_gone) AND t > last_away,
+                  seconds, 0)) AS waited
     FROM under_way GROUP BY ALL)
 SELECT harbour_id, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS arrival_date,
        count(*) AS call_count, count(waited) AS passage_count, count(*) FILTER (waited > 0) AS waiting_count,

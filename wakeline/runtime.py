@@ -95,7 +95,8 @@ def cache(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute the small side of a join once, and broadcast it if it measures at most ``limit_bytes``.
 
-    A larger side is joined by shuffle, where adaptive execution splits the hot keys of the other side.
+    A larger side is joined by shuffle, where adaptive execution splits the hot keys of the other side. A stored
+    table needs none of this, since Spark goes by the size of its files.
     """
     stored = checkpoint(rows)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

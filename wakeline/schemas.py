@@ -93,9 +93,12 @@ GOLD_POSITION: Columns = {
     "updated_ts": "timestamp",
 }
 
+_COASTAL_FIELDS = ("message_id", "mmsi", "latitude", "longitude", "sog", "cog", "received_timestamp")
+
 TABLES: dict[str, Columns] = {
     "raw_lines": RAW_LINE,
     "ais_records": ARRIVAL | RECORD_FIELDS | EXTRA_FIELDS,
+    "coastal_records": ARRIVAL | {name: RECORD_FIELDS[name] for name in _COASTAL_FIELDS},
     "ingest_feed": TOPIC_MESSAGE,
     "gold_positions": GOLD_POSITION,
     "dead_letters": ARRIVAL | {"body": "string"},

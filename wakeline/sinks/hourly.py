@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +87,8 @@ class HourlyTable(AppendTable):
             # Spark prunes folders by the values of a join only if it sees a filter on the side that supplies them.
             hours = lookup_table(with_hour(records).select(*LEVELS).distinct()).where(hour_path() != "")
             for tier in tiers:
-                records = records.join(tier.read().join(hours, list(LEVELS), "left_semi"), _RECORD_IDENTITY, "left_anti")
+                stored = tier.read().join(hours, list(LEVELS), "left_semi")
+                records = records.join(stored, _RECORD_IDENTITY, "left_anti")
         self.append(records)
 
     def replace_where(self, condition: Column, records: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
-from wakeline.functions.clock import DAY, period_number
+from wakeline.functions.clock import DAY
 from wakeline.operators.dedup import last_per_key
 from wakeline.runtime import lookup_table, small_tasks
 from wakeline.schemas import Columns, conform, ddl, no_rows, typed
@@ -39,8 +39,8 @@ def _day_of(second: int) -> int:
     return min(max(second // DAY, _FIRST_DAY), _LAST_DAY)
 
 
-def _group_of(mmsi: Column, version: Version) -> Column:
-    return F.pmod(F.hash(mmsi.cast("bigint")), F.lit(version.mmsi_groups))
+def _group_of(mmsi: int | str, version: Version) -> str:
+    return f"pmod(hash(bigint({mmsi})), {version.mmsi_groups})"
 
 
 class KeyedTable:
@@ -89,7 +89,7 @@ class KeyedTable:
         version = self.version()
         rows = self._current(version).where(F.col("mmsi") == mmsi)
         if version.mmsi_groups:
-            rows = rows.where(F.col(GROUP) == _group_of(F.lit(mmsi), version))
+            rows = rows.where(f"{GROUP} = {_group_of(int(mmsi), version)}")
         return rows.where(_PRESENT).select(*version.columns)
 
     def read_matching(self, wanted: DataFrame, on: Column, since: int) -> DataFrame:
@@ -163,7 +163,8 @@ class KeyedTable:
         Earlier days are just dropped. Only that second's own day and the days of several layers are rewritten.
         """
         version, edge, stays = self.version(), _day_of(second), F.expr(self._second) >= second
-        if version.shared_days() or not self._current(version.with_days(lambda day: day <= edge)).where(~stays).isEmpty():
+        too_old = self._current(version.with_days(lambda day: day <= edge)).where(~stays)
+        if version.shared_days() or not too_old.isEmpty():
             rewritten, untouched = version.with_days(lambda day: day >= edge).split(version.shared_days() | {edge})
             self._commit(self._with_layer(untouched, self._current(rewritten).where(_PRESENT).where(stays)), "delete")
 
@@ -206,17 +207,12 @@ class KeyedTable:
         order = ", ".join(f"{name} DESC" for name in [*self._newest_by, "layer"])
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
         rows = f"SELECT *, {place} AS place FROM ({stacked(shared)}) UNION ALL SELECT *, 1 FROM ({stacked(alone)})"
-        return f"SELECT {', '.join(f'`{name}`' for name in version.columns)} FROM ({rows}) WHERE place = 1 AND {_PRESENT}"
-
-    def _partitions(self, version: Version) -> dict[str, Column]:
-        """The columns that name a layer's subfolders."""
-        columns = {}
-        if self._second:
-            day = period_number(F.expr(self._second), DAY)
-            columns[EPOCH_DAY] = F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)).cast("int")
-        if version.mmsi_groups:
-            columns[GROUP] = _group_of(F.col("mmsi"), version)
-        return columns
+        return f"SELECT * EXCEPT (deleted, layer, place) FROM ({rows}) WHERE place = 1 AND {_PRESENT}"
+
+    def _partitions(self, version: Version) -> dict[str, str]:
+        """The columns that name a layer's subfolders, with their SQL."""
+        day = {EPOCH_DAY: f"int(least(greatest(floor(({self._second}) / {DAY}), {_FIRST_DAY}), {_LAST_DAY}))"}
+        return (day if self._second else {}) | ({GROUP: _group_of("mmsi", version)} if version.mmsi_groups else {})
 
     def _stored_layers(self) -> list[str]:
         return [f"layers/{name}" for name in self.files.names("layers")]
@@ -228,7 +224,8 @@ class KeyedTable:
     def _with_layer(self, version: Version, rows: DataFrame) -> Version:
         """Write rows with distinct keys, and put them on top of a version unless there are none."""
         folder, partitions = self.files.scratch_name("layers/"), self._partitions(version)
-        stored = conform(rows, version.columns | _DELETED).withColumns(partitions).hint("rebalance", *partitions)
+        folders = (f"{value} AS {name}" for name, value in partitions.items())
+        stored = conform(rows, version.columns | _DELETED).selectExpr("*", *folders).hint("rebalance", *partitions)
         writer = stored.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(*partitions)
         with small_tasks(rows.sparkSession) if partitions else nullcontext():
             writer.parquet(self.files.url(folder), compression="snappy")
@@ -237,24 +234,25 @@ class KeyedTable:
             self.files.discard(folder)
         return replace(version, layers=version.layers | {folder: layer}) if layer.days else version
 
+    def _stored_columns(self, version: Version) -> Columns:
+        return version.columns | _DELETED | dict.fromkeys(self._partitions(version), "int")
+
     def _scan(self, version: Version, folder: str) -> DataFrame:
-        columns = version.columns | _DELETED | dict.fromkeys(self._partitions(version), "int")
-        rows = self.spark.read.schema(ddl(columns)).parquet(self.files.url(folder))
+        rows = self.spark.read.schema(ddl(self._stored_columns(version))).parquet(self.files.url(folder))
         return rows.where(F.col(EPOCH_DAY).isin(version.layers[folder].days)) if self._second else rows
 
     def _winners(self, version: Version, layers: list[DataFrame]) -> DataFrame:
         """The winning row of each key in some layers. A layer holds a key once, so no key has many rows."""
         stacked = reduce(DataFrame.union, (rows.withColumn("layer", F.lit(n)) for n, rows in enumerate(layers)))
-        return last_per_key(stacked, [*self.keys, *self._partitions(version)], [*self._newest_by, "layer"]).drop("layer")
+        keys = [*self.keys, *self._partitions(version)]
+        return last_per_key(stacked, keys, [*self._newest_by, "layer"]).drop("layer")
 
     def _current(self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Each key's winning row or deletion. ``narrow`` may leave out keys as each layer is scanned."""
-        shared, alone = (
-            [narrow(self._scan(part, folder)) for folder in part.layers] for part in version.split(version.shared_days())
-        )
+        halves = version.split(version.shared_days())
+        shared, alone = ([narrow(self._scan(half, folder)) for folder in half.layers] for half in halves)
         parts = alone + ([self._winners(version, shared)] if shared else [])
-        columns = version.columns | _DELETED | dict.fromkeys(self._partitions(version), "int")
-        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self._stored_columns(version))
 
     def _matching(self, version: Version, wanted: DataFrame, on: Column | list[str]) -> DataFrame:
         rows = self._current(version, lambda layer: layer.join(wanted, on, "left_semi"))

@@ -2,6 +2,8 @@
 
 import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
-from wakeline.runtime import task_count
+from wakeline.runtime import shared_folder, task_count
 from wakeline.schemas import Columns, columns_of, ddl
 
 LEAST_BATCHES = 3
@@ -55,9 +57,20 @@ def lay_out(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, cut
     return FileFeed(f"{folder}/batch=*", columns_of(log), width)
 
 
-def replay(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES, cut: datetime | None = None) -> DataFrame:
+def replay(log: DataFrame, folder: str, least_batches: int = LEAST_BATCHES) -> DataFrame:
     """A stream of all rows of ``log``, staged in the new ``folder``."""
-    return lay_out(log, folder, least_batches, cut).stream(log.sparkSession)
+    return lay_out(log, folder, least_batches).stream(log.sparkSession)
+
+
+@contextmanager
+def staged(log: DataFrame, cut: datetime | None = None) -> Iterator[FileFeed]:
+    """Lay out a log in the shared folder for as long as the block runs, and then remove that copy."""
+    scratch = Files(log.sparkSession, shared_folder(log.sparkSession))
+    folder = scratch.scratch_name("wakeline/feed-")
+    try:
+        yield lay_out(log, scratch.url(folder), cut=cut)
+    finally:
+        scratch.discard(folder)
 
 
 def _date_in_order(files: Files, batches: int) -> None:

@@ -25,7 +25,8 @@ def stage_lags(messages: DataFrame) -> DataFrame:
     A record that lacks one of a stage's two times is unmeasured there. Negative lags stay, since they reveal wrong
     clocks. Each group's state is a sketch of bounded size, merged across tasks and batches.
     """
-    received, processed, arrived = _millis("received_timestamp"), _millis("processed_timestamp"), F.unix_millis("ingest_ts")
+    received, processed = _millis("received_timestamp"), _millis("processed_timestamp")
+    arrived = F.unix_millis("ingest_ts")
     lags = {"parse": processed - received, "deliver": arrived - processed, "total": arrived - received}
     stages = F.array(*(F.struct(F.lit(name).alias("stage"), lag.alias("lag")) for name, lag in lags.items()))
     percentiles = F.percentile_approx("lag", [0.5, 0.95], RANK_ACCURACY)

@@ -128,7 +128,9 @@ def run_batches(
     run_query(stream.writeStream.outputMode(output_mode).foreachBatch(run_one), checkpoint, schedule)
 
 
-def run_into_table(totals: DataFrame, table: KeyedTable, checkpoint: str, schedule: Schedule = Schedule()) -> KeyedTable:
+def run_into_table(
+    totals: DataFrame, table: KeyedTable, checkpoint: str, schedule: Schedule = Schedule()
+) -> KeyedTable:
     """Keep a table up to date from a streaming aggregation; each batch upserts only the groups that it changed."""
 
     def store(batch: MicroBatch) -> None:
