@@ -68,6 +68,14 @@ def test_a_window_is_fifty_words_and_the_first_document_keeps_its_own_repeats(sp
     assert cleaned[1]["text"] == texts[1]
 
 
+def test_texts_are_shuffled_once(spark, folder, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    cleaned = remove_repeated_passages(queries.read_corpus_table(spark, folder))
+    cleaned.collect()
+    cleaned.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_very_long_texts(spark):
     long = prose(0, 200_000)
     assert_cleaned(spark, {1: " ".join(long[-80:]), 2: " ".join(long), 3: " ".join(["new", *long[1000:]])}, 50)

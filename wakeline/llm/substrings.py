@@ -19,7 +19,7 @@ from wakeline.llm.arrays import combine, covered, lists_of, offsets_of, run_star
 from wakeline.llm.frames import Arrays, map_pieces, texts_of
 from wakeline.llm.recompression import window_anchors
 from wakeline.llm.words import BETWEEN_BLANKS, Words
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import checkpoint
 
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 
@@ -39,7 +39,8 @@ def _candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
     named, schema = texts.where("doc_id IS NOT NULL"), "anchor bigint, doc_id bigint, stretch bigint"
     anchored = checkpoint(map_pieces(named, partial(_anchor_stretches, window=window), schema))
     users = anchored.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    candidates = anchored.join(lookup_table(users.where("first < last").select("anchor")), "anchor", "left_semi")
+    # With both sides stored, adaptive execution is free to split the partition of a common anchor.
+    candidates = anchored.join(checkpoint(users.where("first < last").select("anchor")), "anchor", "left_semi")
     return candidates.groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
 
 
@@ -63,6 +64,7 @@ def _candidate_windows(piece: pa.RecordBatch, words: Words, window: int) -> tupl
 
 
 def _fingerprint(piece: pa.RecordBatch, window: int) -> Arrays:
+    piece = piece.filter(piece["stretches"].is_valid())
     words = Words.of(piece["text"], BETWEEN_BLANKS)
     places, long, short = _candidate_windows(piece, words, window)
     owners = words.owners()[places]
@@ -126,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
     texts = texts_of(docs)
-    stretches = lookup_table(_candidate_stretches(texts, window))
-    firsts = _first_occurrences(texts.join(stretches, "doc_id"), window)
-    findings = lookup_table(stretches.join(firsts, "doc_id", "left"))
-    return map_pieces(texts.join(findings, "doc_id", "left"), partial(_cut, window=window), _RESULT)
+    # Verifying and cutting both read this very join, so that Spark shuffles the texts once for the two.
+    suspects = texts.join(_candidate_stretches(texts, window), "doc_id", "left")
+    judged = suspects.join(_first_occurrences(suspects, window), "doc_id", "left")
+    return map_pieces(judged, partial(_cut, window=window), _RESULT)
