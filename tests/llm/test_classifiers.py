@@ -63,7 +63,8 @@ def test_both_language_models_are_distributions_in_every_context(spark):
     pairs = counts.grams.get_indexer(counts.grams.to_numpy()[firsts] << 32 | counts.grams.to_numpy()[seconds])
     for level in (0.0, 16.0, np.inf):
         logs = counts.smooth(level).log_probabilities(firsts, seconds, pairs - counts.size)
-        assert np.exp(logs * NATS_PER_UNIT).reshape(counts.size, counts.size, 2).sum(axis=1) == pytest.approx(1, abs=1e-4)
+        probabilities = np.exp(logs * NATS_PER_UNIT).reshape(counts.size, counts.size, 2)
+        assert probabilities.sum(axis=1) == pytest.approx(1, abs=1e-4)
     assert np.array_equal(logs[:, 0], logs[:, 1]), "Without evidence, both models have only shared counts."
 
 

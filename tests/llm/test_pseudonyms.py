@@ -83,7 +83,8 @@ def test_equal_values_stay_linked_across_layouts_and_differ_by_key(spark):
 
 
 def test_dates_in_words_and_day_first_dates_are_the_same_days(spark):
-    new = rewritten(spark, ["1985-03-25", "25 March 1985", "March 25, 1985", "25/03/1985", "1985/03/25", "31 June 1985"])
+    texts = ["1985-03-25", "25 March 1985", "March 25, 1985", "25/03/1985", "1985/03/25", "31 June 1985"]
+    new = rewritten(spark, texts)
     day = date.fromisoformat(new[0])
     in_words = [f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}"]
     assert new[1:] == [*in_words, f"{day:%d/%m/%Y}", f"{day:%Y/%m/%d}", "31 June 1985"]

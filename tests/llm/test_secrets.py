@@ -31,6 +31,7 @@ def test_places_count_code_points_and_failed_matches_still_consume_text(spark):
         f'\U0001f600 é TOKEN" : "{HEX}" {ACCESS}x{ACCESS[:-1]} {HEX[:-1]}',
         "token=token: abcdefg api_key=12345 ApiKey=123456 ſecret=abcdefg",
         "word " * 100_000 + f"{HEX} " * 5000,
+        "password=" + "aB3" * 500_000,
         *ODD_TEXTS,
     ]
     found = by_id(scan_secrets(documents(spark, dict(enumerate(cases)))))

@@ -112,7 +112,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     """``key``, ``n_words`` and ``matches`` of every row. Each block of the benchmark costs one scan."""
     if window < 1:
         raise ValueError("A window has at least one word.")
-    texts = docs.select(row_key("text").alias("key"), "text")
+    texts = docs.select(row_key("text").alias("key"), F.col("text").cast("string"))
     schema = f"key struct<doc_id: bigint, content: bigint>, n_words bigint, matches {_MATCHES}"
     shared_blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, window, block_bytes))
     scans = (map_pieces(texts, partial(_search_shard, shared_block=b), schema, SHARD_BYTES) for b in shared_blocks)

@@ -5,6 +5,7 @@ owners: a value that many owners hold comes from some manual, while a random-loo
 is likely to be real. Everything here is built-in Spark functions, and only hashes of candidates are shuffled.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,11 +42,14 @@ RULES = (
     Rule("opaque", _OPAQUE),
 )
 
+# A live value has at least this many different characters, and none of these stand-ins.
+_LEAST_VARIETY = 6
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your|xxxx|123456|abcdef"
 
 
 def _looks_live(value: Column) -> Column:
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= 6
+    unused = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
+    varied = len(string.printable) - F.length(unused) >= _LEAST_VARIETY
     return varied & value.rlike(r"\d|[a-z][A-Z]") & ~value.rlike(_PLACEHOLDER)
 
 

@@ -64,12 +64,15 @@ def _candidate_windows(piece: pa.RecordBatch, words: Words, window: int) -> tupl
 
 
 def _fingerprint(piece: pa.RecordBatch, window: int) -> Arrays:
-    piece = piece.filter(piece["stretches"].is_valid())
+    """The first occurrence of each candidate window in a piece; so a document never offers two, also on a retry."""
+    piece = piece.filter(piece["stretches"].is_valid()).sort_by("doc_id")
     words = Words.of(piece["text"], BETWEEN_BLANKS)
     places, long, short = _candidate_windows(piece, words, window)
-    owners = words.owners()[places]
-    starts = places - words.offsets[owners]
-    return {"long": long, "short": short, "doc_id": piece["doc_id"].take(owners), "start": starts}
+    order = np.lexsort((short, long))
+    firsts = np.sort(order[run_starts(long[order], short[order])])
+    owners = words.owners()[places[firsts]]
+    starts = places[firsts] - words.offsets[owners]
+    return {"long": long[firsts], "short": short[firsts], "doc_id": piece["doc_id"].take(owners), "start": starts}
 
 
 def _first_occurrences(suspects: DataFrame, window: int) -> DataFrame:
