@@ -106,11 +106,9 @@ def _describe(texts: pa.Array) -> Arrays:
     return {"family": family.view(np.int64), "n_words": words.counts()}
 
 
-def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
     """One labelled id of each family, lest every word of a much copied text pass for typical of its class."""
-    described = texts.join(lookup_table(labels), "doc_id").select(
-        "doc_id", "label", map_text("text", _describe, "family bigint, n_words bigint").alias("text")
-    )
+    described = labelled.withColumn("text", map_text("text", _describe, "family bigint, n_words bigint"))
     firsts = described.groupBy("text.family", "label").agg(F.min(F.struct("doc_id", "text.n_words")).alias("first"))
     return checkpoint(firsts.select("first.*", "label"))
 
@@ -149,8 +147,8 @@ def fit_toxicity(
     near copies counted once. ``max_grams`` bounds the broadcast model: an expression rarer than one in so many
     words of both classes is left to the back-off. Without any label, every text scores near 0.
     """
-    texts = texts_of(docs)
-    examples = _distinct_examples(texts, usable_labels(labels, label_column))
+    labelled = checkpoint(texts_of(docs).join(lookup_table(usable_labels(labels, label_column)), "doc_id"))
+    texts, examples = labelled.drop("label"), _distinct_examples(labelled)
     total = examples.count()
     set_aside = lookup_table(seeded_sample(examples, total, min(total // 5, max_calibration_rows), seed))
     counted = lookup_table(examples.join(set_aside.select("doc_id"), "doc_id", "left_anti"))
