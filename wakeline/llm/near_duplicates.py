@@ -22,11 +22,13 @@ from wakeline.operators.graphs import connected_components, least_reachable
 from wakeline.operators.groups import map_sorted_groups
 from wakeline.runtime import checkpoint, lookup_table
 
+# The most documents in a block; a longer document takes the places of several.
 BLOCK_DOCUMENTS = 500
-
-# A longer document takes the room of several in a block.
 _SHINGLES_PER_PLACE = 2000
 
+# Blocks stay this small until a neighbourhood has enough of them to occupy many tasks.
+_SMALL_BLOCK, _ENOUGH_BLOCKS = 64, 32
+
 
 def _describe(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     def describe_piece(piece: pa.RecordBatch) -> Arrays:
@@ -49,7 +51,7 @@ def _confirm(texts: DataFrame, seats: DataFrame, shingle_words: int, percent: in
         roots = ids[least_reachable(len(ids), *np.hstack(pairs))]
         return pa.record_batch({"source": ids, "target": roots}).filter(ids != roots)
 
-    seated = texts.join(lookup_table(seats), "doc_id").selectExpr("area", "explode(tiles) AS tile", "doc_id", "text")
+    seated = texts.join(seats, "doc_id").selectExpr("area", "explode(tiles) AS tile", "doc_id", "text")
     links = map_sorted_groups(seated, ["area", "tile"], ["doc_id"], link_tiles, "source bigint, target bigint")
     return checkpoint(links)
 
@@ -58,14 +60,11 @@ def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
 
-def _block_count(places: Column | str, block_documents: int) -> Column:
-    return F.ceil(F.sum(places) / block_documents)
-
-
 def _first_seats(members: DataFrame, block_documents: int) -> DataFrame:
     """Every member in one block of its ``area``, and the area's most central one in all of them."""
+    small, full = (F.ceil(F.sum("places") / size) for size in (_SMALL_BLOCK, block_documents))
     areas = members.groupBy("area").agg(
-        _block_count("places", block_documents).alias("blocks"),
+        F.greatest(full, F.least(small, F.lit(_ENOUGH_BLOCKS))).alias("blocks"),
         F.max(F.struct("closeness", "doc_id"))["doc_id"].alias("centre"),
     )
     tiles = F.when(F.expr("doc_id = centre"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_block("blocks")))
@@ -101,9 +100,11 @@ def _components(
         .join(candidates.groupBy("doc_id").agg(F.sum("closeness").alias("closeness")), "doc_id")
         .join(distinct.select("doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")), "doc_id")
     )
+    member_texts = texts.join(lookup_table(members.select("doc_id")), "doc_id", "left_semi")
+    member_texts = checkpoint(member_texts.dropDuplicates(["doc_id"]))
 
     def confirm(seats: DataFrame) -> DataFrame:
-        return _confirm(texts, seats.select("doc_id", "area", "tiles"), shingle_words, percent)
+        return _confirm(member_texts, seats.select("doc_id", "area", "tiles"), shingle_words, percent)
 
     seats = _first_seats(members, block_documents)
     links = confirm(seats)
