@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_leading_columns, documents, prose, tuples, with_clashes
-from wakeline.llm import queries
+from wakeline.llm import near_duplicates, queries
 from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wakeline.llm.shingles import ShingleSets
@@ -51,6 +51,14 @@ def test_a_crowd_around_the_threshold_is_resolved_exactly_across_blocks(spark, c
     assert_leading_columns(found, brute_force.near_duplicates(texts, 2), COLUMNS)
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    rounds, confirm = [], near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda *arguments: rounds.append(1) or confirm(*arguments))
+    pages = {key: " ".join(prose(0, 100) + prose(key, 16)) for key in range(1, 3000)}
+    assert find_near_duplicates(documents(spark, pages)).where("kept").count() == len(pages)
+    assert len(rounds) == 1
+
+
 def test_neighbours_meet_across_the_seams_of_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(key, bytes([7, key]), bytes(32)) for key in range(16)]

@@ -4,7 +4,8 @@ Documents with equal sets are first reduced to one. Chains of forest candidates
 the texts in those are shuffled. Within a neighbourhood the result is exact, however large it is:
 
 1. It is cut into blocks of bounded size. Each block also gets the most central document, and is solved by itself.
-2. Whatever that leaves outside the neighbourhood's largest component is compared with all its blocks.
+2. What that leaves outside the neighbourhood's largest component is compared with all its blocks, unless it has
+   too many shingles of its own to link with anything. That spares, for one, the many pages of a shared template.
 
 Tasks report one link per document, never the pairs of a group.
 """
@@ -68,7 +69,28 @@ def _first_seats(members: DataFrame, block_documents: int) -> DataFrame:
         F.max(F.struct("closeness", "doc_id"))["doc_id"].alias("centre"),
     )
     tiles = F.when(F.expr("doc_id = centre"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_block("blocks")))
-    return members.join(lookup_table(areas), "area").withColumn("tiles", tiles)
+    return members.join(checkpoint(areas), "area").withColumn("tiles", tiles)
+
+
+def _linkable(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The members that a link is not ruled out for by the shingles which nothing else in their area has.
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of their summed sizes. Each one's part of that
+    allowance, less its own shingles, is its ``slack``, and the two slacks cannot sum to less than zero.
+    """
+
+    def list_shingles(piece: pa.RecordBatch) -> Arrays:
+        sets = ShingleSets.of(piece["text"], shingle_words)
+        holders = {name: piece[name].to_numpy().repeat(sets.sizes()) for name in ("area", "doc_id")}
+        return holders | {"shingle": sets.values.view(np.int64)}
+
+    placed = texts.join(members.select("doc_id", "area"), "doc_id")
+    shingles = map_pieces(placed, list_shingles, "area long, doc_id long, shingle long").groupBy("area", "shingle")
+    own = shingles.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+    slack = F.expr(f"{100 - percent} * n_shingles - {100 + percent} * coalesce(count, 0)")
+    judged = checkpoint(members.join(own.groupBy("doc_id").count(), "doc_id", "left").withColumn("slack", slack))
+    most = checkpoint(judged.groupBy("area").agg(F.max("slack").alias("most_slack")))
+    return judged.join(most, "area").where("slack + most_slack >= 0")
 
 
 def _second_seats(members: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
@@ -84,7 +106,7 @@ def _second_seats(members: DataFrame, components: DataFrame, block_documents: in
     as_member = F.transform(F.expr("sequence(0, stray_blocks - 1)"), lambda row: row * blocks + _block("blocks"))
     as_stray = F.transform(F.expr("sequence(0, blocks - 1)"), lambda column: _block("stray_blocks") * blocks + column)
     tiles = F.when(F.expr("component = largest"), as_member).otherwise(F.array_union(as_member, as_stray))
-    return members.join(lookup_table(areas.where("stray_blocks > 0")), "area").withColumn("tiles", tiles)
+    return members.join(checkpoint(areas.where("stray_blocks > 0")), "area").withColumn("tiles", tiles)
 
 
 def _components(
@@ -98,7 +120,8 @@ def _components(
         connected_components(edges)
         .selectExpr("node AS doc_id", "component AS area")
         .join(candidates.groupBy("doc_id").agg(F.sum("closeness").alias("closeness")), "doc_id")
-        .join(distinct.select("doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")), "doc_id")
+        .join(distinct.select("doc_id", "n_shingles"), "doc_id")
+        .withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     )
     member_texts = texts.join(lookup_table(members.select("doc_id")), "doc_id", "left_semi")
     member_texts = checkpoint(member_texts.dropDuplicates(["doc_id"]))
@@ -109,7 +132,8 @@ def _components(
     seats = _first_seats(members, block_documents)
     links = confirm(seats)
     components = connected_components(links)
-    rest = checkpoint(_second_seats(seats.where("blocks > 1"), components, block_documents))
+    unsettled = _linkable(member_texts, seats.where("blocks > 1").drop("tiles"), shingle_words, percent)
+    rest = checkpoint(_second_seats(unsettled, components, block_documents))
     return components if rest.isEmpty() else connected_components(links.union(confirm(rest)))
 
 
@@ -139,9 +163,9 @@ def find_near_duplicates(
 
     components = _components(texts, sets, shingle_words, percent, forest, block_documents)
     originals = sets.where("copies > 1").selectExpr("content", "doc_id AS original")
-    rows = described.select("doc_id", "n_shingles", "content").join(lookup_table(originals), "content", "left")
+    rows = described.select("doc_id", "n_shingles", "content").join(originals, "content", "left")
     rows = rows.withColumn("node", F.coalesce(F.when(comparable, F.col("original")), "doc_id"))
-    rows = rows.join(lookup_table(components), "node", "left")
+    rows = rows.join(checkpoint(components), "node", "left")
     rows = rows.withColumn("component_id", F.coalesce("component", "node"))
     return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
