@@ -4,7 +4,6 @@ Each stage takes a session, the documents that the stage before it kept, and the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.llm.decontamination import drop_contaminated
 from wakeline.llm.mixing import cyclic_weights, mix_sources
@@ -31,8 +30,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples, and count the characters again."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask all credentials but widely copied examples; no document is dropped."""
+    return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

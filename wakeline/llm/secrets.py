@@ -141,10 +141,13 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     return let(F.encode(text, "UTF-32"), rebuild)
 
 
-def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>", length_column: str = "n_chars"
+) -> DataFrame:
     """All rows, with ``mask`` in place of every finding but the widely copied examples.
 
-    Overlapping findings get one mask. Other texts, null ones included, are unchanged.
+    Overlapping findings get one mask, and the ``length_column``, if there is one, gets the new number of characters.
+    Other rows, those with a null text included, are unchanged.
     """
     spans = _findings(docs, ownership).select("key", F.inline("findings")).where("verdict != 'example'")
     before = Window.partitionBy("key").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
@@ -153,4 +156,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
 
     joined, found = attach(docs, row_key("text"), lookup_table(spans), "left")
     masked = _masked(F.col("text"), F.col(found)["spans"], mask)
-    return joined.withColumn("text", F.when(F.col(found).isNotNull(), masked).otherwise(F.col("text"))).drop(found)
+    changed = F.col(found).isNotNull()
+    redacted = joined.withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    if length_column in docs.columns:
+        redacted = redacted.withColumn(length_column, F.when(changed, F.length("text")).otherwise(F.col(length_column)))
+    return redacted.drop(found)
