@@ -24,9 +24,12 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     """Start a session for these jobs. Without ``master`` the one given to ``spark-submit`` applies."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Else every stream has its own class loader and Python workers, and compiles all generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -68,6 +71,11 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return _session_setting(spark, *_METHOD_LIMIT)
 
 
+def short_plan_texts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut off the text of plans, which Spark renders for its listeners at every stage of every action."""
+    return _session_setting(spark, "spark.sql.maxPlanStringLength", "2000")
+
+
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a write into many folders use all cores even for few bytes, since its cost is then per file."""
     return _session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

@@ -194,20 +194,25 @@ class KeyedTable:
     def _as_sql(self, version: Version) -> str:
         """What ``read`` does, as a query that needs nothing but Spark."""
         columns, root = version.columns | _DELETED, self.files.qualified_root().replace("`", "``")
+        names, scans = {folder: f"layer_{number}" for number, folder in enumerate(version.layers)}, []
+        for number, (folder, layer) in enumerate(version.layers.items()):
+            stored = [*list(columns)[: layer.width], *_DELETED]
+            values = ", ".join(typed(columns, {name: f"`{name}`" for name in stored}))
+            place = f"{number} AS layer, {EPOCH_DAY if self._second else 0} AS {EPOCH_DAY}"
+            scans.append(f"{names[folder]} AS (SELECT {values}, {place} FROM parquet.`{root}/{folder}`)")
+        scans.append(f"no_layer AS (SELECT {', '.join(typed(columns, {}))}, 0 AS layer, 0 AS {EPOCH_DAY} WHERE false)")
 
         def stacked(part: Version) -> str:
-            scans = [f"SELECT {', '.join(typed(columns, {}))}, 0 AS layer WHERE false"]
-            for number, (folder, layer) in enumerate(part.layers.items()):
-                values = typed(columns, {name: f"`{name}`" for name in [*list(columns)[: layer.width], *_DELETED]})
-                days = f" WHERE {EPOCH_DAY} IN ({', '.join(map(str, layer.days))})" if self._second else ""
-                scans.append(f"SELECT {', '.join(values)}, {number} AS layer FROM parquet.`{root}/{folder}`{days}")
-            return " UNION ALL ".join(scans)
+            days = {names[folder]: ", ".join(map(str, layer.days)) for folder, layer in part.layers.items()}
+            selects = (f"SELECT * FROM {name} WHERE {EPOCH_DAY} IN ({listed})" for name, listed in days.items())
+            return " UNION ALL ".join(["SELECT * FROM no_layer", *selects])
 
         shared, alone = version.split(version.shared_days())
         order = ", ".join(f"{name} DESC" for name in [*self._newest_by, "layer"])
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
         rows = f"SELECT *, {place} AS place FROM ({stacked(shared)}) UNION ALL SELECT *, 1 FROM ({stacked(alone)})"
-        return f"SELECT * EXCEPT (deleted, layer, place) FROM ({rows}) WHERE place = 1 AND {_PRESENT}"
+        shown = f"* EXCEPT (deleted, layer, {EPOCH_DAY}, place)"
+        return f"WITH {', '.join(scans)} SELECT {shown} FROM ({rows}) WHERE place = 1 AND {_PRESENT}"
 
     def _partitions(self, version: Version) -> dict[str, str]:
         """The columns that name a layer's subfolders, with their SQL."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.files import Files
-from wakeline.runtime import adaptive_execution, cache, short_methods
+from wakeline.runtime import adaptive_execution, cache, short_methods, short_plan_texts
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.topics import Topic
 from wakeline.sources.commits import CommitFeed
@@ -116,7 +116,7 @@ def run_batches(
 
     def run_one(rows: DataFrame, number: int) -> None:
         started = time.monotonic()
-        with short_methods(rows.sparkSession), ThreadPoolExecutor() as writers:
+        with short_methods(rows.sparkSession), short_plan_texts(rows.sparkSession), ThreadPoolExecutor() as writers:
             batch = MicroBatch(rows if stream is source else source.rows_of(rows), number, files, writers)
             try:
                 handle(batch)
