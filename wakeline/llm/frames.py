@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from wakeline.runtime import checkpoint
 # The text that an array function sees at once. Its working arrays are some tens of times as large.
 PIECE_BYTES = 1024 * 1024
 
+# Spark would hand over 64 MB of text at a time, which the JVM and each worker then hold several times over.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 * PIECE_BYTES)
+
 Arrays = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -39,6 +42,12 @@ def text_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[sli
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), piece_bytes)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless its owner has chosen one."""
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+
+
 def map_pieces(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Arrays], schema: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -50,6 +59,7 @@ def map_pieces(
             for piece in text_slices(batch["text"], piece_bytes):
                 yield pa.record_batch(dict(function(batch[piece])), arrow_schema)
 
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(map_partition, schema)
 
 
@@ -62,6 +72,7 @@ def map_text(text: Column | str, function: Callable[[pa.Array], Arrays], schema:
         pieces = [pa.record_batch(dict(function(texts[piece])), arrow_schema) for piece in text_slices(texts)]
         return pa.concat_batches(pieces).to_struct_array()
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(map_batch, fields)(text)
 
 
