@@ -2,13 +2,17 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.plain.sentences import arrival, fill
 from tests.support import assert_tuples, at, frame
 from wakeline.operators import pairing
 from wakeline.operators.buffers import BufferRule, fill_buffers, seams
+from wakeline.operators.buffers.filling import fill_levels
 from wakeline.schemas import ARRIVAL
 
 COLUMNS = ARRIVAL | {"mmsi": "bigint", "total": "int", "part_number": "int"}
@@ -56,6 +60,16 @@ def test_slices_agree_with_one_pass(spark, configure, rows, slices):
     assert_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), slices), rows)
 
 
+@given(st.lists(st.tuples(st.integers(-1, 6), st.booleans()), min_size=1, max_size=40), st.integers(0, 7))
+@settings(deadline=None, database=None, max_examples=500)
+def test_levels_are_those_of_counting_row_by_row(rows, waiting):
+    levels, left = fill_levels(*map(np.array, zip(*rows)), waiting)
+    for level, (quota, linked) in zip(levels, rows, strict=True):
+        assert level == (waiting + 1 if linked else 1)
+        waiting = level if level < quota else 0
+    assert left == waiting
+
+
 def test_more_slices_than_rows(spark):
     rows = random_rows(5)[:3]
     assert_buffers(fill_buffers(frame(spark, COLUMNS, rows), rule(), 8), rows)

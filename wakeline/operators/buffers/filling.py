@@ -18,24 +18,37 @@ def row_at(batch: pa.RecordBatch, place: int) -> dict:
     return {name: batch[name][place].as_py() for name in ("key", "micros")}
 
 
-def linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+def linked_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each batch, and whether its rows may join the buffer of the row before; the slice's first row may."""
     tail = None
     for batch in batches:
-        keys, micros = batch["key"].to_numpy(zero_copy_only=False), batch["micros"].to_numpy()
+        keys, micros = batch["key"].dictionary_encode().indices.to_numpy(), batch["micros"].to_numpy()
         links = continues({"key": keys[:-1], "micros": micros[:-1]}, {"key": keys[1:], "micros": micros[1:]}, limit)
-        yield batch, [tail is None or continues(tail, row_at(batch, 0), limit), *links.tolist()]
+        yield batch, np.append(tail is None or continues(tail, row_at(batch, 0), limit), links)
         tail = row_at(batch, -1)
 
 
-def fill_levels(quotas: np.ndarray, links: list[bool], waiting: int) -> tuple[np.ndarray, int]:
-    """How full each row makes its buffer, and how many rows wait after the last."""
-    levels = []
-    for quota, linked in zip(quotas.tolist(), links):
-        level = waiting + 1 if linked else 1
-        waiting = level if level < quota else 0
-        levels.append(level)
-    return np.array(levels, dtype=np.int64), waiting
+def fill_levels(quotas: np.ndarray, links: np.ndarray, waiting: int) -> tuple[np.ndarray, int]:
+    """How full each row makes its buffer, and how many rows wait after the last.
+
+    For every row, a search finds where the next buffer would start if one started there. The true starts are the
+    chain of those pointers, which is followed by doubling.
+    """
+    size, places = len(quotas), np.arange(len(quotas))
+    # A row completes any buffer that started here or earlier.
+    latest_start = np.maximum.accumulate(places + 1 - np.maximum(quotas, 1))
+    unlinked = np.append(np.flatnonzero(~links), size)
+
+    def next_start(starts: np.ndarray | int) -> np.ndarray:
+        gap = unlinked[np.searchsorted(unlinked[:-1], starts, "right")]
+        return np.minimum(np.searchsorted(latest_start, starts) + 1, gap)
+
+    starts, jump = np.array([next_start(-waiting)]), next_start(np.arange(size + 1))
+    while starts[-1] < size:
+        starts, jump = np.append(starts, jump[starts]), jump[jump]
+    starts = np.append(-waiting, starts)
+    levels = places + 1 - starts[np.searchsorted(starts, places, "right") - 1]
+    return levels, int(levels[-1]) if levels[-1] < quotas[-1] else 0
 
 
 def _whole_buffers(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

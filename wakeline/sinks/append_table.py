@@ -92,7 +92,15 @@ class AppendTable:
             self._place(commit, entry)
 
     def _entries(self, step: str) -> dict[str, dict]:
-        return {commit: json.loads(self.files.read_text(f"{step}/{commit}")) for commit in self.files.names(step)}
+        """The commits at a step, without any that a running writer moves on while they are being read."""
+        entries = {}
+        for commit in self.files.names(step):
+            try:
+                entries[commit] = json.loads(self.files.read_text(f"{step}/{commit}"))
+            except OSError:
+                if self.files.exists(f"{step}/{commit}"):
+                    raise
+        return entries
 
     def _place(self, commit: str, entry: dict) -> None:
         self.files.merge(entry["staging"], "")

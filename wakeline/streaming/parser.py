@@ -109,7 +109,8 @@ def restate(raw: DataFrame, rules: ParserRules, table: HourlyTable, start: datet
     """Replace the stored records that arrived from ``start`` up to ``end`` by what ``rules`` make of the log.
 
     What waits at ``start`` can depend on any earlier line. So all earlier fragments are assembled, but of the
-    earlier messages only the type 24 halves are decoded.
+    earlier messages only the type 24 halves are decoded. Records that came from a replay of dead letters in that
+    range go too; replay those again afterwards.
     """
     arrival = F.col("ingest_ts")
     in_range = (arrival >= F.lit(start)) & (arrival < F.lit(end))
