@@ -1,12 +1,15 @@
 """Cutting and hashing words, and the shared DataFrame helpers."""
 
+import subprocess
+import sys
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import tuples
-from wakeline.llm.frames import numbered
+from wakeline.llm.frames import numbered, share
 from wakeline.llm.words import ALPHANUMERIC, BETWEEN_BLANKS, WITH_PUNCTUATION, Words
 
 TEXTS = st.lists(st.none() | st.text("aAbZ9 \t\n\x0b\x1c\0_-é \U0001f600", max_size=40), max_size=6)
@@ -36,6 +39,12 @@ def test_punctuation_and_line_breaks_can_be_words():
     assert spelled(Words.of(pa.array(["Buy!! now |\nok"]), WITH_PUNCTUATION)) == [["Buy", "!!", "now", "|", "\n", "ok"]]
 
 
+def test_a_shared_object_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share(spark, Words.of(pa.array(["two words"]), BETWEEN_BLANKS))
+    script = f"import pickle; print(*pickle.load(open({shared._path!r}, 'rb')).counts())"
+    assert subprocess.check_output([sys.executable, "-E", "-c", script], cwd=tmp_path, timeout=60) == b"2\n"
+
+
 def test_numbering_runs_through_a_group_that_spans_many_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(3000).selectExpr("id", "IF(id < 2500, 0, id % 2 + 1) AS kind")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, lists_of, run_starts, spread
-from wakeline.llm.frames import Arrays, attach, map_pieces, row_key
+from wakeline.llm.frames import Arrays, attach, map_pieces, row_key, share
 from wakeline.llm.suffix_array import STOP, SuffixArray
 from wakeline.llm.words import ALPHANUMERIC, Words
 from wakeline.runtime import checkpoint, lookup_table
@@ -114,7 +114,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
         raise ValueError("A window has at least one word.")
     texts = docs.select(row_key("text").alias("key"), F.col("text").cast("string"))
     schema = f"key struct<doc_id: bigint, content: bigint>, n_words bigint, matches {_MATCHES}"
-    shared_blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, window, block_bytes))
+    shared_blocks = (share(docs.sparkSession, block) for block in _blocks(benchmark, window, block_bytes))
     scans = (map_pieces(texts, partial(_search_shard, shared_block=b), schema, SHARD_BYTES) for b in shared_blocks)
     found = next(scans)
     if further := [checkpoint(scan.select("key", F.explode("matches").alias("match"))) for scan in scans]:

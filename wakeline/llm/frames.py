@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,6 +77,21 @@ def map_text(text: Column | str, function: Callable[[pa.Array], Arrays], schema:
     return F.arrow_udf(map_batch, fields)(text)
 
 
+class _ByValue:
+    """Pickles as its content together with that content's classes."""
+
+    def __init__(self, content: object) -> None:
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._content),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size. A plain broadcast would need this package installed on the executors."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join ``facts`` by their column ``key``, as one struct under a name that ``docs`` lacks; also give that name."""
     name = "facts" + "_" * max(map(len, docs.columns))

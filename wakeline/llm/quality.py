@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import combine, mix
-from wakeline.llm.frames import PIECE_BYTES, Arrays, map_pieces, map_text, text_slices, texts_of
+from wakeline.llm.frames import PIECE_BYTES, Arrays, map_pieces, map_text, share, text_slices, texts_of
 from wakeline.llm.labels import seeded_sample, usable_labels
 from wakeline.llm.network import Network, fit_network
 from wakeline.llm.words import WITH_PUNCTUATION, Words
@@ -147,7 +147,7 @@ def fit_quality(
     sample of at most ``max_training_rows`` labelled ones. Without any label, every text scores 0.5.
     """
     texts, word_vectors = texts_of(docs), word_vectors or learn_word_vectors(docs, seed=seed)
-    shared = docs.sparkSession.sparkContext.broadcast(word_vectors)
+    shared = share(docs.sparkSession, word_vectors)
     labelled = checkpoint(usable_labels(labels, label_column).join(texts.select("doc_id"), "doc_id", "left_semi"))
     sample = F.broadcast(seeded_sample(labelled, labelled.count(), max_training_rows, seed))
 

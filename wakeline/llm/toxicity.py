@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import combine, offsets_of, sigmoid, sums_between
-from wakeline.llm.frames import Arrays, map_text, texts_of
+from wakeline.llm.frames import Arrays, map_text, share, texts_of
 from wakeline.llm.kneser_ney import NATS_PER_UNIT, Counts, split_words
 from wakeline.llm.labels import seeded_sample, usable_labels
 from wakeline.llm.words import ALPHANUMERIC, Words
@@ -116,7 +116,7 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
 def _calibrate(examples: DataFrame, counts: Counts) -> tuple[float, np.ndarray]:
     """The evidence level under which a logistic curve explains the examples best, and that curve's weights."""
     levels = [factor * np.log(len(counts.grams)) for factor in EVIDENCE_FACTORS]
-    tables = examples.sparkSession.sparkContext.broadcast((counts, [counts.smooth(level) for level in levels]))
+    tables = share(examples.sparkSession, (counts, [counts.smooth(level) for level in levels]))
 
     def measure(texts: pa.Array) -> Arrays:
         words, symbols = split_words(texts)
@@ -158,7 +158,7 @@ def fit_toxicity(
         sizes[:, label] = size
     counts = Counts.gather(texts.join(counted, "doc_id"), *sizes, max_grams)
     level, weights = _calibrate(texts.join(set_aside, "doc_id"), counts)
-    return ToxicityModel(docs.sparkSession.sparkContext.broadcast((counts, counts.smooth(level))), weights, level)
+    return ToxicityModel(share(docs.sparkSession, (counts, counts.smooth(level))), weights, level)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
