@@ -90,6 +90,15 @@ def test_dates_in_words_and_day_first_dates_are_the_same_days(spark):
     assert new[1:] == [*in_words, f"{day:%d/%m/%Y}", f"{day:%Y/%m/%d}", "31 June 1985"]
 
 
+def test_bank_accounts_keep_their_country_and_pass_their_check(spark):
+    accounts = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "FR1420041010050500013M02606"]
+    *new, mistyped = rewritten(spark, [*accounts, "GB83WEST12345698765432"])
+    assert (new[0].replace(" ", ""), mistyped) == (new[1], "GB83WEST12345698765432")
+    for before, after in zip(accounts, new):
+        assert (shape(after), after[:2]) == (shape(before), before[:2]) and after != before
+        assert int("".join(str(int(character, 36)) for character in (after[4:] + after[:4]).replace(" ", ""))) % 97 == 1
+
+
 def test_different_values_never_share_a_pseudonym(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     assert sorted(rewritten(spark, [" ".join(addresses)])[0].split()) == addresses

@@ -63,6 +63,28 @@ def _card(value: Column, shuffle: Shuffle) -> Column:
     return let(_digits(value), renumber)
 
 
+def _iban_remainder(value: Column) -> Column:
+    """The number modulo 97, with its first four characters moved to the end and A to Z read as 10 to 35."""
+    characters = F.regexp_extract_all(F.concat(F.substring(value, 5, 99), F.substring(value, 1, 4)), F.lit(r"\w"), 0)
+    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10))
+    return F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest.cast("string"), number).cast("int") % 97)
+
+
+def _iban(value: Column, shuffle: Shuffle) -> Column:
+    """A bank account that passes its check has its last 18 digits permuted, and gets the check digits that fit."""
+
+    def renumber(digits: Column) -> Column:
+        kept = F.slice(digits, 1, F.greatest(F.size(digits) - 18, F.lit(0)))
+        fields = F.transform(F.slice(digits, F.size(kept) + 1, 18), lambda digit: field(digit, 0, 10))
+        return _with_digits(account, F.concat(kept, shuffle(fields, country, kept)))
+
+    def with_check_digits(new: Column) -> Column:
+        return F.format_string("%s%02d%s", country, 98 - _iban_remainder(F.concat(country, F.lit("00"), new)), new)
+
+    country, account = F.substring(value, 1, 2), F.substring(value, 5, 99)
+    return F.when(_iban_remainder(value) == 1, let(let(_digits(account), renumber), with_check_digits))
+
+
 def _north_american_phone(value: Column, shuffle: Shuffle) -> Column:
     """An area code or exchange that starts with 2 to 9, as valid ones do, still does. The country code stays."""
 
@@ -163,6 +185,7 @@ _OCTET = r"(?:0|[1-9]\d{0,2})"
 _WORDED = (
     Format("email", r"(?<![_.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _email),
     Format("date", rf"(?:{_MONTHS}) \d\d?, \d{{4}}\b", partial(_date_in_words, template="%2$s %3$d, %1$d")),
+    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", _iban),
 )
 _NUMERIC = (
     Format("date", r"\d{4}-\d\d-\d\d", partial(_date, layout="yyyy-MM-dd")),
@@ -174,8 +197,8 @@ _NUMERIC = (
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
-    # The country code marks a phone number even if a digit is mistyped.
+    Format("phone", r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _north_american_phone),
+    Format("phone", r"(?:1 )?[2-9]\d\d [2-9]\d\d[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
 )
@@ -222,8 +245,8 @@ def pseudonymised(text: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, new ``text``, ``n_replaced`` and ``replacements`` (kind and pseudonym) of every row.
 
-    It covers e-mail addresses, phone numbers, payment cards, US social security numbers, IPv4 addresses and
-    dates. What fails its check, such as a card with a wrong check digit or 30 February, stays as it is. A null
+    It covers e-mail addresses, phone numbers, payment cards, IBANs, US social security numbers, IPv4 addresses
+    and dates. What fails its check, such as a card with a wrong check digit or 30 February, stays as it is. A null
     text stays null, and rows without an id are treated like all others.
 
     Whoever knows ``key`` can undo the pseudonyms. It is part of the query plan, so guard Spark's logs as well.
