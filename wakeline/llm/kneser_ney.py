@@ -141,8 +141,8 @@ class Counts:
     def smooth(self, least_evidence: float) -> Models:
         """Estimate both models. An expression with less evidence has the pooled count of both classes in each.
 
-        The others keep their class's own count, scaled to the size of the pool. Pairs back off to the class's
-        continuation counts, and those to the pooled ones.
+        The others keep their class's own count, scaled to the size of the pool. Pairs back off to continuation
+        counts, which are pooled or kept apart by the same rule, and those to a uniform distribution.
         """
         size, pairs = self.size, self.grams.to_numpy()[self.size :]
         firsts, seconds = self.grams.get_indexer(pairs >> 32), self.grams.get_indexer(pairs & _WORD_MASK)
@@ -151,7 +151,7 @@ class Counts:
         own, pooled = self.predecessors[:, :2], self.predecessors[:, 2:] + 1
         continuations = np.where(telling[:size], own * (pooled.sum() / np.maximum(own.sum(axis=0), 1)), pooled)
         discounts = np.minimum(continuations, DISCOUNT)
-        words = (continuations - discounts + discounts.sum(axis=0) * pooled / pooled.sum()) / continuations.sum(axis=0)
+        words = (continuations - discounts + discounts.mean(axis=0)) / continuations.sum(axis=0)
 
         class_words, pooled = self.uses[1:size].sum(axis=0), self.uses.sum(axis=1, keepdims=True)
         # What follows a telling word only repeats that word's evidence.
