@@ -71,6 +71,11 @@ def test_a_tag_reaches_to_the_end_of_its_line_or_document(spark):
     assert found[0]["restriction"] == terms.PERMISSIVE
 
 
+def test_many_tags_on_one_line(spark):
+    found = scan_licenses(documents(spark, {1: "spdx license identifier: mit " * 50_000}))
+    assert tuples(found.selectExpr("size(findings) AS tags", "labels"), "tags", "labels") == [(50_000, ["mit"])]
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (8, "w " * 600_000 + "cc by nc"), *[(None, "All rights reserved")] * 2]
     expected = [*[(key, 0.0) for key in range(len(ODD_TEXTS))], (8, terms.NON_COMMERCIAL), (None, 1.0), (None, 1.0)]

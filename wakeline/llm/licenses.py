@@ -44,7 +44,9 @@ NOTICES = {
 }
 
 _FINDINGS = "findings array<struct<word: bigint, phrase: string, labels: array<string>, restriction: double>>"
-_TAG_VALUE = re.compile(rb"[ \t]*:((?:(?!spdx-license-identifier)[\w \t().:+-])*)")
+
+# A value ends at the next tag, so that a line with many is still read only once.
+_TAG_VALUE = re.compile(rb"[ \t]*:((?:(?!spdx[\W_]+license)[\w \t().:+-])*)")
 
 
 def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:

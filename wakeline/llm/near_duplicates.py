@@ -23,7 +23,7 @@ from wakeline.operators.graphs import connected_components, least_reachable
 from wakeline.operators.groups import map_sorted_groups
 from wakeline.runtime import checkpoint, lookup_table
 
-# The most documents in a block; a longer document takes the places of several.
+# The documents in a full block, on average; a longer document takes the places of several.
 BLOCK_DOCUMENTS = 500
 _SHINGLES_PER_PLACE = 2000
 
@@ -150,8 +150,8 @@ def find_near_duplicates(
     more. A component is named after its smallest id, and that document is kept. A text without words has no
     shingles and no link. A row without an id has no component and is kept.
 
-    The forest can miss a link, which is least unlikely at the threshold itself (below one in ten thousand with
-    the default forest). A false link is never made.
+    The default forest misses fewer than one in ten thousand links at 80 %, and far fewer of closer ones. A false
+    link is never made.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle has at least one word, and the similarity is a percentage above 0.")
