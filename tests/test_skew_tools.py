@@ -12,7 +12,7 @@ from wakeline.operators.graphs import EDGES_PER_TASK, connected_components, page
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.registry import RegistryLookup, reception_time
 from wakeline.operators.timeline import number_runs, with_previous
-from wakeline.runtime import lookup_table
+from wakeline.runtime import gathered, lookup_table
 
 EDGE = {"source": "bigint", "target": "bigint", "weight": "bigint"}
 
@@ -117,3 +117,9 @@ def test_lookup_tables_are_broadcast_only_below_the_limit(spark, configure, caps
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     spark.range(1000).join(lookup_table(spark.range(100), limit_bytes), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
+def test_gathered_rows_are_split_again_if_they_are_many(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    few, many = (gathered(spark.range(0, size, 1, 8)).rdd.getNumPartitions() for size in (100, 400_000))
+    assert few == 1 and many >= 8

@@ -9,6 +9,7 @@ from wakeline.functions.clock import has_event_time
 from wakeline.functions.geo import on_globe
 from wakeline.functions.identifiers import has_valid_mmsi
 from wakeline.operators.validation import outside
+from wakeline.runtime import gathered
 
 SCORE_THRESHOLD = 0.7
 
@@ -74,4 +75,4 @@ def kept_rows(judged: DataFrame) -> DataFrame:
 
 def skipped_rows(judged: DataFrame) -> DataFrame:
     """The few records that stay out, gathered so that logging them does not leave a tiny file per task."""
-    return judged.where("verdict != 'KEEP'").hint("rebalance")
+    return gathered(judged.where("verdict != 'KEEP'"))

@@ -111,6 +111,11 @@ def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> D
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows that are usually few in one partition, to give one file; adaptive execution splits it if they are many."""
+    return rows.withColumn("everything", F.lit(0)).hint("rebalance", "everything").drop("everything")
+
+
 def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """How many tasks ``rows`` need: enough to fill the cluster, within the given rows per task."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))

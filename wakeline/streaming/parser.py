@@ -13,7 +13,7 @@ from wakeline.operators.decoding import decode, read_fields
 from wakeline.operators.payloads import with_application_data
 from wakeline.operators.screening import may_be_of_type, screen
 from wakeline.operators.validation import validate
-from wakeline.runtime import checkpoint
+from wakeline.runtime import checkpoint, gathered
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, Topic
 from wakeline.streaming.memory import Memory
@@ -78,7 +78,7 @@ class ParserJob:
         rules = self.rules
         unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:
-            batch.append(self.dead_letter_output, letters.hint("rebalance"))
+            batch.append(self.dead_letter_output, gathered(letters))
         merged = _merge_halves(batch, unmerged, rules.pair_limit_seconds)
         records = pairing.with_merged(unmerged, validate(merged, rules.code_lists))
         batch.append(self.table, records)
