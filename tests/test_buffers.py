@@ -85,6 +85,14 @@ def test_a_buffer_that_never_fills_stays_flat_and_costs_no_further_pass(spark, m
     assert len(passes) == 1
 
 
+def test_the_halves_of_one_busy_vessel_are_shared_among_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    halves = spark.range(80_000).selectExpr("id seq", "timestamp_seconds(id) ingest_ts", "1 mmsi", "id % 2 part_number")
+    per_task = pairing.chained_halves(halves).where("completes").groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in per_task.collect()]
+    assert sum(pairs) == 40_000 and max(pairs) < 6000
+
+
 @pytest.mark.parametrize(
     "rows",
     [

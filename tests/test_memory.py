@@ -81,6 +81,17 @@ def test_a_line_dated_a_day_ahead_erases_nothing_in_the_parser(spark, tmp_path,
     assert_tuples(table.read().select("seq", "type24_joined"), [(2, False), (6, False), (6, True)])
 
 
+def test_a_parser_batch_takes_two_checkpoints_and_leaves_nothing_cached(spark, tmp_path, deliver, monkeypatch):
+    frames, stored = type(spark.range(0)), []
+    store = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: stored.append(rows) or store(rows))
+    job = parser.ParserJob(parser.ParserRules(CodeLists.standard(spark)), HourlyTable(spark, f"{tmp_path}/records"))
+    spark.catalog.clearCache()
+    deliver("raw_lines", [[fragment(0, 1), fragment(1, 2), line(2, *encode(HALF_B))]], job)
+    assert len(stored) == 2
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_expired_fragments_are_freed_despite_a_clock_that_stands_still(deliver, remembered):
     def later(second):
         return [line(-START, "noise"), line(second, "noise"), line(second, "noise")]

@@ -107,3 +107,8 @@ def test_dead_letter_alarm(spark, folder, plain):
             }
         )
     assert_rows(ask(monitoring.dead_letter_rate_alarm_stream, spark, folder), expected)
+
+
+def test_a_stream_whose_batches_are_cut_into_several_slices(spark, folder, plain, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_rows(ask(parsing.assemble_fragments_stream, spark, folder), plain.messages)
