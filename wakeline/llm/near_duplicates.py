@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import byte_strings
-from wakeline.llm.frames import Arrays, attach, doc_id, map_pieces, text_slices, texts_of
+from wakeline.llm.frames import Arrays, map_pieces, text_slices, texts_of
+from wakeline.llm.id_sets import among, not_among
 from wakeline.llm.lsh_forest import Forest
 from wakeline.llm.shingles import ShingleSets, similar_pairs
 from wakeline.operators.graphs import connected_components, least_reachable
 from wakeline.operators.groups import map_sorted_groups
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import checkpoint
 
 # The documents in a full block, on average; a longer document takes the places of several.
 BLOCK_DOCUMENTS = 500
@@ -123,8 +124,7 @@ def _components(
         .join(distinct.select("doc_id", "n_shingles"), "doc_id")
         .withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     )
-    member_texts = texts.join(lookup_table(members.select("doc_id")), "doc_id", "left_semi")
-    member_texts = checkpoint(member_texts.dropDuplicates(["doc_id"]))
+    member_texts = checkpoint(among(texts, members).dropDuplicates(["doc_id"]))
 
     def confirm(seats: DataFrame) -> DataFrame:
         return _confirm(member_texts, seats.select("doc_id", "area", "tiles"), shingle_words, percent)
@@ -174,5 +174,4 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, forest: Forest = Forest()
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps: one document of each group."""
-    copies = find_near_duplicates(docs, shingle_words, percent, forest).where("NOT kept").selectExpr("doc_id AS key")
-    return attach(docs, doc_id(), lookup_table(copies), "left_anti")[0]
+    return not_among(docs, find_near_duplicates(docs, shingle_words, percent, forest).where("NOT kept"))
