@@ -12,7 +12,7 @@ from tests.llm.corpus import LABEL, ODD_TEXTS, by_id, documents, prose, tuples,
 from tests.support import frame, rows_of
 from wakeline.llm import queries
 from wakeline.llm.arrays import sigmoid
-from wakeline.llm.kneser_ney import NATS_PER_UNIT, Counts
+from wakeline.llm.kneser_ney import NATS_PER_UNIT, count_expressions, grams_of, split_words
 from wakeline.llm.network import best_temperature, fit_network
 from wakeline.llm.quality import fit_quality, learn_word_vectors, score_quality
 from wakeline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -58,7 +58,7 @@ def test_held_out_accuracy_on_the_corpus(spark, large_folder, query, column, thr
 def test_both_language_models_are_distributions_in_every_context(spark):
     rows = [(insulting(key), int(key % 4 == 0)) for key in range(200)]
     examples = spark.createDataFrame(rows, "text string, label int")
-    counts = Counts.gather(examples, np.array([150, 50]), np.array([150 * 63, 50 * 62]), max_grams=5000)
+    counts, _ = count_expressions(examples, [150, 50], [150 * 63, 50 * 62], max_grams=5000)
     firsts, seconds = np.divmod(np.arange(counts.size**2), counts.size)
     pairs = counts.grams.get_indexer(counts.grams.to_numpy()[firsts] << 32 | counts.grams.to_numpy()[seconds])
     for level in (0.0, 16.0, np.inf):
@@ -78,6 +78,28 @@ def test_toxicity_sees_word_order_also_at_the_end_of_a_very_long_text(spark):
     assert tuples(kept, "doc_id") == [(key,) for key in range(300, 402) if key % 4]
 
 
+def test_insults_too_rare_for_the_broadcast_model_are_still_caught(spark):
+    insults = ["nitwort", "dunderpate", "soggy turnip", "limp radish"]
+
+    def text(key: int) -> str:
+        words = [*prose(key, 60, vocabulary=40), "turnip or soggy", "radish or limp"]
+        random.Random(key).shuffle(words)
+        words.insert(key % 59, insults[key // 4 % 4] if key % 4 == 0 else "")
+        return " ".join(words)
+
+    marks = labels(spark, [(key, int(key % 4 == 0)) for key in range(800)])
+    model = fit_toxicity(documents(spark, {key: text(key) for key in range(800)}), marks, max_grams=150)
+    grams = {grams_of(*split_words(pa.array([insult])))[-1 if " " in insult else 0] for insult in insults}
+    assert grams <= {row["gram"] for row in rows_of(model.rare)} - set(model.tables.value[0].grams)
+
+    unseen = [(key, text(key)) for key in [*range(800, 864), 800, 801]] + [(None, text(900)), *enumerate(ODD_TEXTS)]
+    docs = with_clashes(documents(spark, unseen))
+    kept = drop_toxic(docs, model)
+    assert kept.columns == docs.columns
+    clean = [(key,) for key, _ in unseen if key is not None and (key < 800 or key % 4)]
+    assert tuples(kept, "doc_id") == sorted(clean, key=repr)
+
+
 def test_words_that_are_used_alike_get_like_vectors(spark):
     texts = [f"the {pet} eats food" for pet in ("cat", "dog")] + ["we sail ships at dawn"]
     vectors = learn_word_vectors(documents(spark, dict(enumerate(texts * 5))))

@@ -64,17 +64,20 @@ def map_pieces(
     return rows.mapInArrow(map_partition, schema)
 
 
-def map_text(text: Column | str, function: Callable[[pa.Array], Arrays], schema: str) -> Column:
-    """A struct column from a ``function`` that returns one value of each field for each text of a piece."""
+def map_text(text: Column | str, function: Callable[..., Arrays], schema: str, *further: Column) -> Column:
+    """A struct column from a ``function`` that returns one value of each field for each text of a piece.
+
+    It gets the texts, and then the same rows of any ``further`` columns.
+    """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def map_batch(texts: pa.Array) -> pa.Array:
-        pieces = [pa.record_batch(dict(function(texts[piece])), arrow_schema) for piece in text_slices(texts)]
-        return pa.concat_batches(pieces).to_struct_array()
+    def map_batch(*columns: pa.Array) -> pa.Array:
+        pieces = (function(*[column[piece] for column in columns]) for piece in text_slices(columns[0]))
+        return pa.concat_batches([pa.record_batch(dict(piece), arrow_schema) for piece in pieces]).to_struct_array()
 
     _keep_batches_small(SparkSession.active())
-    return F.arrow_udf(map_batch, fields)(text)
+    return F.arrow_udf(map_batch, fields)(text, *further)
 
 
 class _ByValue:

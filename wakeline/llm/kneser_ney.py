@@ -1,23 +1,29 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that share the counts of rare expressions.
 
-Spark counts all words and word pairs of the training texts. The frequent ones become the model's entries; the
-mass of the others goes to the back-off, as in any pruned language model. Arrays have one column per class.
+Spark counts all words and word pairs of the training texts. The frequent ones become the entries of a model of
+bounded size. Rarer ones that tell the classes apart stay in a table, which grows with the corpus; the mass of all
+others goes to the back-off that both classes share. Arrays have one column per class.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import run_starts
 from wakeline.llm.frames import PIECE_BYTES, Arrays, map_pieces
 from wakeline.llm.words import ALPHANUMERIC, Words
+from wakeline.runtime import checkpoint
 
 DISCOUNT = 0.75
 
+# Among n expressions, chance alone gives some a G statistic of up to about this many times the logarithm of n.
+CHANCE_EVIDENCE = 1.3
+
 # Log-probabilities are whole multiples of this, so that their sums do not depend on how rows are batched.
 NATS_PER_UNIT = 2.0**-20
 
@@ -42,9 +48,14 @@ def _preceding(values: np.ndarray, words: Words, first: int) -> np.ndarray:
     return before
 
 
+def grams_of(words: Words, symbols: np.ndarray) -> np.ndarray:
+    """The symbols of all words, followed by those of the pairs that end in them."""
+    return np.concatenate([symbols, _preceding(symbols, words, START) << 32 | symbols])
+
+
 def _count_piece(piece: pa.RecordBatch) -> Arrays:
     words, symbols = split_words(piece["text"])
-    grams = np.concatenate([symbols, _preceding(symbols, words, START) << 32 | symbols])
+    grams = grams_of(words, symbols)
     order = np.argsort(grams, kind="stable")
     grams, texts = grams[order], np.tile(words.owners(), 2)[order]
     firsts = run_starts(grams)
@@ -54,17 +65,21 @@ def _count_piece(piece: pa.RecordBatch) -> Arrays:
     return {"gram": grams[firsts]} | dict(zip(_USES + _TEXTS, [uses[::2], uses[1::2], users[::2], users[1::2]]))
 
 
-def _frequent_grams(examples: DataFrame, least_uses: list[float]) -> DataFrame:
-    """The counts of frequent words and pairs, with those of all other words under ``UNKNOWN``."""
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("gram").agg(*[F.sum(name).alias(name) for name in rows.columns if name != "gram"])
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("gram").agg(*[F.sum(name).alias(name) for name in rows.columns if name != "gram"])
 
+def _pooled(entries: DataFrame, kept: Column) -> DataFrame:
+    """The ``kept`` entries, with all other words under ``UNKNOWN``."""
+    gram = F.col("gram")
+    return _totals(entries.where(kept | (gram <= _WORD_MASK)).withColumn("gram", F.when(kept, gram).otherwise(UNKNOWN)))
+
+
+def _count_grams(examples: DataFrame, kept: Column) -> DataFrame:
+    """The counts of the ``kept`` words and pairs, with those of all other words under ``UNKNOWN``."""
     schema = ", ".join(f"{name} bigint" for name in ["gram", *_USES, *_TEXTS])
-    grams = totals(map_pieces(examples.select("text", "label"), _count_piece, schema, 2 * PIECE_BYTES))
+    grams = _totals(map_pieces(examples.select("text", "label"), _count_piece, schema, 2 * PIECE_BYTES))
     gram, uses = F.col("gram"), [F.col(name) for name in _USES]
-    is_pair = gram > _WORD_MASK
-    frequent = ((uses[0] > least_uses[0]) | (uses[1] > least_uses[1])) & (uses[0] + uses[1] >= _LEAST_USES)
 
     # Every distinct pair, however rare, is one more predecessor of its second word.
     nothing = F.lit(0).cast("bigint")
@@ -74,22 +89,66 @@ def _frequent_grams(examples: DataFrame, least_uses: list[float]) -> DataFrame:
         F.struct(*[value.alias(name) for name, value in zip(grams.columns + _PREDECESSORS, values)])
         for values in (own, passed_on)
     )
-    shares = F.when(~is_pair, F.array(own)).when(frequent, F.array(own, passed_on)).otherwise(F.array(passed_on))
-    entries = totals(grams.select(F.inline(shares)))
-    return totals(entries.withColumn("gram", F.when(frequent, gram).otherwise(UNKNOWN)))
+    of_pair = F.when(kept, F.array(own, passed_on)).otherwise(F.array(passed_on))
+    shares = F.when(gram <= _WORD_MASK, F.array(own)).otherwise(of_pair)
+    return _pooled(_totals(grams.select(F.inline(shares))), kept)
 
 
-def _evidence(texts: np.ndarray, class_texts: np.ndarray) -> np.ndarray:
+def _evidence(class_texts: list[int]) -> Column:
     """The G statistic against the idea that the texts which use an expression come from both classes alike."""
-    observed = np.stack([texts, np.maximum(class_texts - texts, 0)])
-    expected = observed.sum(axis=2, keepdims=True) * (class_texts / max(class_texts.sum(), 1))
-    return 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 2))
+    users = [F.col(name) for name in _TEXTS]
+    others = [F.greatest(size - using, F.lit(0)) for size, using in zip(class_texts, users)]
+    parts = [size / max(sum(class_texts), 1) for size in class_texts]
+    cells = [(observed, (row[0] + row[1]) * part) for row in (users, others) for observed, part in zip(row, parts)]
+    return 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / F.greatest(expected, F.lit(1e-9))) for n, expected in cells)
+
+
+def _in_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.rint(np.log(probabilities) / NATS_PER_UNIT), np.int32)
 
 
 def _sums_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, size) for column in values.T])
 
 
+@dataclass(frozen=True)
+class RareUses:
+    """The words at which rare expressions end, with their evidence and counts: a pair's uses, a word's predecessors."""
+
+    places: np.ndarray
+    is_pair: np.ndarray
+    evidence: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """What it takes to smooth a rare expression's counts just like those of the entries."""
+
+    least_evidence: float
+    telling_words: np.ndarray
+    word_scales: np.ndarray
+    uniform_counts: np.ndarray
+    word_totals: np.ndarray
+    pair_scales: np.ndarray
+    context_totals: np.ndarray
+
+    def put_in(self, rare: RareUses, contexts: np.ndarray, back_offs: np.ndarray, logs: np.ndarray) -> None:
+        """Correct ``logs``, which took all rare expressions for unknown ones."""
+        telling = rare.evidence >= self.least_evidence
+        words = telling & ~rare.is_pair
+        places = rare.places[words]
+        continuations = np.maximum(rare.counts[words] * self.word_scales - DISCOUNT, 0) + self.uniform_counts
+        logs[places] = back_offs[contexts[places]] + _in_units(continuations / self.word_totals)
+
+        firsts = contexts[rare.places]
+        repeats_evidence = self.telling_words[firsts] | ((firsts > 0) & np.isin(rare.places - 1, places))
+        pairs = telling & rare.is_pair & ~repeats_evidence
+        places, totals = rare.places[pairs], self.context_totals[firsts[pairs]]
+        uses = np.maximum(rare.counts[pairs] * self.pair_scales - DISCOUNT, 0)
+        logs[places] = _in_units((uses + totals * np.exp(logs[places] * NATS_PER_UNIT)) / (uses + totals))
+
+
 @dataclass(frozen=True)
 class Models:
     """Both classes' log-probabilities of words and pairs, and the log-weight of each word's back-off."""
@@ -97,12 +156,17 @@ class Models:
     words: np.ndarray
     back_offs: np.ndarray
     pairs: np.ndarray
+    smoothing: Smoothing
 
-    def log_probabilities(self, contexts: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, contexts: np.ndarray, words: np.ndarray, pairs: np.ndarray, rare: RareUses | None = None
+    ) -> np.ndarray:
         """The log-probability of each word after its context, given the entries from ``Counts.look_up``."""
         logs = self.back_offs.take(contexts, axis=0) + self.words.take(words, axis=0)
         known = np.flatnonzero(pairs >= 0)
         logs[known] = self.pairs.take(pairs[known], axis=0)
+        if rare is not None:
+            self.smoothing.put_in(rare, contexts, self.back_offs, logs)
         return logs
 
 
@@ -117,20 +181,15 @@ class Counts:
     predecessors: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame, class_texts: np.ndarray, class_words: np.ndarray, max_grams: int) -> "Counts":
-        """Count (``text``, ``label``) rows, given each class's number of texts and words.
-
-        An entry makes up more than one ``max_grams``-th of some class, so at most four times ``max_grams`` rows
-        leave the cluster, however many were counted.
-        """
-        frequent = _frequent_grams(examples, [float(words / max_grams) for words in class_words])
-        table = frequent.toArrow().to_pandas().set_index("gram")
+    def of(cls, entries: DataFrame, class_texts: list[int]) -> "Counts":
+        """Fetch a bounded number of counted entries."""
+        table = entries.withColumn("evidence", _evidence(class_texts)).toArrow().to_pandas().set_index("gram")
         table = table.reindex(np.union1d(table.index, [START, UNKNOWN]), fill_value=0)
         table.loc[START, _USES] = class_texts
+        table.loc[[START, UNKNOWN], "evidence"] = 0
         size = int(np.searchsorted(table.index, _WORD_MASK))
-        evidence = _evidence(table[_TEXTS].to_numpy(), class_texts)
-        evidence[:2] = 0
-        return cls(table.index, size, table[_USES].to_numpy(), evidence, table[_PREDECESSORS].to_numpy()[:size])
+        uses, evidence, predecessors = (table[names].to_numpy() for names in (_USES, "evidence", _PREDECESSORS))
+        return cls(table.index, size, uses, evidence, predecessors[:size])
 
     def look_up(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word the entry of its predecessor, its own, and that of the pair (negative if none)."""
@@ -149,18 +208,43 @@ class Counts:
         telling = (self.evidence >= least_evidence)[:, None]
 
         own, pooled = self.predecessors[:, :2], self.predecessors[:, 2:] + 1
-        continuations = np.where(telling[:size], own * (pooled.sum() / np.maximum(own.sum(axis=0), 1)), pooled)
+        word_scales = pooled.sum() / np.maximum(own.sum(axis=0), 1)
+        continuations = np.where(telling[:size], own * word_scales, pooled)
         discounts = np.minimum(continuations, DISCOUNT)
-        words = (continuations - discounts + discounts.mean(axis=0)) / continuations.sum(axis=0)
+        uniform, word_totals = discounts.mean(axis=0), continuations.sum(axis=0)
+        words = (continuations - discounts + uniform) / word_totals
 
         class_words, pooled = self.uses[1:size].sum(axis=0), self.uses.sum(axis=1, keepdims=True)
         # What follows a telling word only repeats that word's evidence.
         separate = telling[seconds] | (telling[size:] & ~telling[firsts])
-        uses = np.where(separate, self.uses[size:] * (class_words.sum() / np.maximum(class_words, 1)), pooled[size:])
+        pair_scales = class_words.sum() / np.maximum(class_words, 1)
+        uses = np.where(separate, self.uses[size:] * pair_scales, pooled[size:])
         discounts = np.minimum(uses, DISCOUNT)
         pruned = np.maximum(pooled[:size] - _sums_by(firsts, pooled[size:], size), 1)
         totals = pruned + _sums_by(firsts, uses, size)
         back_offs = (pruned + _sums_by(firsts, discounts, size)) / totals
         pairs = (uses - discounts) / totals[firsts] + back_offs[firsts] * words[seconds]
-        logs = [np.rint(np.log(values) / NATS_PER_UNIT) for values in (words, back_offs, pairs)]
-        return Models(*[np.ascontiguousarray(values, np.int32) for values in logs])
+        smoothing = Smoothing(least_evidence, telling[:size, 0], word_scales, uniform, word_totals, pair_scales, totals)
+        return Models(*map(_in_units, (words, back_offs, pairs)), smoothing)
+
+
+def count_expressions(
+    examples: DataFrame, class_texts: list[int], class_words: list[int], max_grams: int
+) -> tuple[Counts, DataFrame]:
+    """Count (``text``, ``label``) rows, given each class's number of texts and words.
+
+    An entry makes up more than one ``max_grams``-th of some class, so at most four times ``max_grams`` rows leave
+    the cluster, however many were counted. The second result has all rarer expressions that differ between the
+    classes by more than chance: ``gram``, ``is_pair``, ``evidence`` and ``counts``.
+    """
+    gram, uses, evidence = F.col("gram"), [F.col(name) for name in _USES], _evidence(class_texts)
+    repeated = uses[0] + uses[1] >= _LEAST_USES
+    frequent = repeated & ((uses[0] > class_words[0] / max_grams) | (uses[1] > class_words[1] / max_grams))
+    telling = repeated & (evidence >= CHANCE_EVIDENCE * math.log(2 + sum(class_words)))
+    kept = checkpoint(_count_grams(examples, frequent | telling))
+
+    is_pair = gram > _WORD_MASK
+    counts = F.when(is_pair, F.array(*_USES)).otherwise(F.array(*_PREDECESSORS[:2]))
+    rare = kept.where(~frequent & (gram != UNKNOWN))
+    rare = rare.select(gram, is_pair.alias("is_pair"), evidence.alias("evidence"), counts.alias("counts"))
+    return Counts.of(_pooled(kept, frequent), class_texts), rare

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import combine, offsets_of, sigmoid, sums_between
 from wakeline.llm.frames import Arrays, map_text, share, texts_of
-from wakeline.llm.kneser_ney import NATS_PER_UNIT, Counts, split_words
+from wakeline.llm.id_sets import labelled_texts, not_among
+from wakeline.llm.kneser_ney import CHANCE_EVIDENCE, NATS_PER_UNIT, Counts, count_expressions, split_words
 from wakeline.llm.labels import seeded_sample, usable_labels
+from wakeline.llm.rare_expressions import join_rare_uses, read_uses
 from wakeline.llm.words import ALPHANUMERIC, Words
-from wakeline.runtime import checkpoint, lookup_table
+from wakeline.runtime import checkpoint
 
 PASSAGE_WORDS = 32
 
 # An expression keeps its class's own counts if its G statistic is one of these multiples of the logarithm of the
-# number of expressions; below about the least of them, chance would set many apart. The first of equals wins.
-EVIDENCE_FACTORS = (1.3, 2, 3, 5, 10, 30, 150)
+# number of expressions. The first of equals wins.
+EVIDENCE_FACTORS = (CHANCE_EVIDENCE, 2, 3, 5, 10, 30, 150)
 
 # Without data to say otherwise, a passage must be e^4 times likelier as toxic writing to tip the score.
 _PRIOR_WEIGHTS = np.array([-4.0, 1.0, PASSAGE_WORDS])
@@ -68,20 +70,25 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast counts and models, the weights of the logistic curve, and the evidence level chosen."""
+    """The broadcast counts and models, the rare expressions, the logistic curve, and the evidence level chosen."""
 
     tables: Broadcast
+    rare: DataFrame
     weights: np.ndarray
     least_evidence: float
 
-    def judge(self, text: Column | str) -> Column:
-        """A struct of ``score``, both log-likelihoods per word, and their difference in the worst passage."""
+    def judge(self, docs: DataFrame) -> tuple[DataFrame, Column]:
+        """``docs``, perhaps with a further column, and the verdict on each of those rows.
+
+        It is a struct of ``score``, both log-likelihoods per word, and their difference in the worst passage.
+        """
         tables, weights = self.tables, self.weights
 
-        def judge_piece(texts: pa.Array) -> Arrays:
+        def judge_piece(texts: pa.Array, uses: pa.Array) -> Arrays:
             counts, models = tables.value
             words, symbols = split_words(texts)
-            ordinary, toxic, worst = _compare(words, models.log_probabilities(*counts.look_up(words, symbols)))
+            logs = models.log_probabilities(*counts.look_up(words, symbols), read_uses(uses, words))
+            ordinary, toxic, worst = _compare(words, logs)
             return {
                 "score": sigmoid((_features(ordinary, toxic, worst) * weights).sum(axis=1)),
                 "toxic_log_likelihood": toxic,
@@ -90,7 +97,8 @@ class ToxicityModel:
             }
 
         schema = "score double, toxic_log_likelihood double, ordinary_log_likelihood double, passage_difference double"
-        return map_text(text, judge_piece, schema)
+        joined, rare_uses = join_rare_uses(docs, self.rare)
+        return joined, map_text("text", judge_piece, schema, rare_uses)
 
 
 def _describe(texts: pa.Array) -> Arrays:
@@ -113,18 +121,19 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return checkpoint(firsts.select("first.*", "label"))
 
 
-def _calibrate(examples: DataFrame, counts: Counts) -> tuple[float, np.ndarray]:
+def _calibrate(examples: DataFrame, counts: Counts, rare: DataFrame) -> tuple[float, np.ndarray]:
     """The evidence level under which a logistic curve explains the examples best, and that curve's weights."""
     levels = [factor * np.log(len(counts.grams)) for factor in EVIDENCE_FACTORS]
     tables = share(examples.sparkSession, (counts, [counts.smooth(level) for level in levels]))
 
-    def measure(texts: pa.Array) -> Arrays:
+    def measure(texts: pa.Array, uses: pa.Array) -> Arrays:
         words, symbols = split_words(texts)
-        entries = tables.value[0].look_up(words, symbols)
+        entries = *tables.value[0].look_up(words, symbols), read_uses(uses, words)
         features = [_features(*_compare(words, models.log_probabilities(*entries))) for models in tables.value[1]]
         return {"features": list(np.hstack(features))}
 
-    features = map_text("text", measure, "features array<double>")["features"].alias("features")
+    examples, rare_uses = join_rare_uses(examples, rare)
+    features = map_text("text", measure, "features array<double>", rare_uses)["features"].alias("features")
     table = examples.select("doc_id", "label", features).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     tables.destroy()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(levels), 3)
@@ -145,30 +154,33 @@ def fit_toxicity(
 
     A fifth of them, and at most ``max_calibration_rows``, calibrate the score. All others are counted, with
     near copies counted once. ``max_grams`` bounds the broadcast model: an expression rarer than one in so many
-    words of both classes is left to the back-off. Without any label, every text scores near 0.
+    words of both classes is looked up by a join instead. Without any label, every text scores near 0.
     """
-    labelled = checkpoint(texts_of(docs).join(lookup_table(usable_labels(labels, label_column)), "doc_id"))
+    labelled = checkpoint(labelled_texts(texts_of(docs), usable_labels(labels, label_column)))
     texts, examples = labelled.drop("label"), _distinct_examples(labelled)
     total = examples.count()
-    set_aside = lookup_table(seeded_sample(examples, total, min(total // 5, max_calibration_rows), seed))
-    counted = lookup_table(examples.join(set_aside.select("doc_id"), "doc_id", "left_anti"))
+    set_aside = checkpoint(seeded_sample(examples, total, min(total // 5, max_calibration_rows), seed))
+    counted = not_among(examples, set_aside)
 
     sizes = np.zeros((2, 2), np.int64)
     for label, *size in counted.groupBy("label").agg(F.count("*"), F.sum("n_words")).collect():
         sizes[:, label] = size
-    counts = Counts.gather(texts.join(counted, "doc_id"), *sizes, max_grams)
-    level, weights = _calibrate(texts.join(set_aside, "doc_id"), counts)
-    return ToxicityModel(share(docs.sparkSession, (counts, counts.smooth(level))), weights, level)
+    counts, rare = count_expressions(labelled_texts(texts, counted), *sizes.tolist(), max_grams)
+    level, weights = _calibrate(labelled_texts(texts, set_aside), counts, rare)
+    tables = share(docs.sparkSession, (counts, counts.smooth(level)))
+    return ToxicityModel(tables, rare.where(F.col("evidence") >= float(level)), weights, level)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and the fields of ``ToxicityModel.judge`` for every row, also one without an id; no shuffle.
+    """``doc_id`` and the fields of ``ToxicityModel.judge`` for every row, also one without an id.
 
     A text without words has log-likelihoods of 0, and the score of a text that gives no sign either way.
     """
-    return texts_of(docs).select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
+    judged, verdict = model.judge(texts_of(docs))
+    return judged.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``."""
-    return docs.where(model.judge("text")["score"] < threshold)
+    judged, verdict = model.judge(docs)
+    return judged.where(verdict["score"] < threshold).drop(*judged.columns[len(docs.columns) :])
