@@ -19,6 +19,19 @@ _METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 # Without this, a cached result keeps all its shuffle partitions, however small they are.
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_SINGLE_MACHINE = {
+    # Without Hadoop's native library, the default manager starts several processes for each entry of a stream's log.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # One JVM runs all tasks here, so it needs throughput rather than short pauses, and room for generated classes.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"
+
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -34,6 +47,8 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    if _is_local(master):
+        defaults |= _SINGLE_MACHINE
     builder = SparkSession.builder.appName(name).config(*_METHOD_LIMIT).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -43,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wakeline-")
     if not context.getCheckpointDir():
