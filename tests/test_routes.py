@@ -43,6 +43,28 @@ def test_two_routes_are_told_apart_and_a_detour_shapes_neither(spark):
     assert [off_route[mmsi] for mmsi in (0, 2, 6, 8)] == [(1, 1), (1, 0), (2, 0), (1, 44)]
 
 
+def sailed(spark, reaches):
+    fixes = [fix for mmsi, north in enumerate(reaches) for fix in round_the_cape(mmsi, north)]
+    ends = frame(spark, "harbours", [square(1, 0.0, 179.9), square(2, 0.0, -179.9)])
+    return passage_fixes(frame(spark, FIX, fixes), ends)
+
+
+def test_deviations_are_exact_without_an_interpreted_step_per_stretch(spark, capsys):
+    reaches = [0.3 + 0.01 * number for number in range(70)]
+    under_way = sailed(spark, reaches)
+    # Along the equator, with every other stretch of length 0.
+    line = [(1, 2, 1, number, 0.0, (number // 2 * 0.05 - 0.5) % 360 - 180, True) for number in range(41)]
+    names = ["from_harbour_id", "to_harbour_id", "route_no", "point_no", "latitude", "longitude", "well_supported"]
+    route = spark.createDataFrame(line, names)
+    scored = deviations(under_way, route)
+    off_route = [row["off_route_km"] for row in rows_of(scored.orderBy("mmsi"))]
+    assert off_route == pytest.approx([6371 * math.radians(north) for north in reaches], abs=0.02)
+    unrouted = rows_of(deviations(under_way, route.where("from_harbour_id = 2")))
+    assert [(row["route_no"], row["off_route_km"]) for row in unrouted] == [(None, None)] * len(reaches)
+    scored.explain()
+    assert not [step for step in capsys.readouterr().out.splitlines() if "line#" in step and "lambda" in step]
+
+
 def test_held_out_vessels_sail_on_the_learned_routes(spark, folder):
     records, harbours = (read_table(spark, folder, name) for name in ("coastal_records", "harbours"))
     under_way = passage_fixes(clean_fixes(records), harbours)

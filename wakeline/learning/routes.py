@@ -8,6 +8,9 @@ a grouped count or a join with one row per harbour pair, so passages are never c
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ LIKENESS = 0.06
 SUPPORTING_PASSAGES = 3
 
 _CELL_KM = 4
+_ROWS_AT_ONCE = 32
 _PAIR = ["from_harbour_id", "to_harbour_id"]
 _PASSAGE = [*_PAIR, "mmsi", "departure"]
 _ROUTE = [*_PAIR, "route_no"]
@@ -109,13 +113,41 @@ def centre_lines(routed: DataFrame) -> DataFrame:
     return middles.groupBy(*_ROUTE).agg(F.max("passages").alias("passage_count"), line)
 
 
-def _distance_to_line(place: Column, line: Column) -> Column:
-    def to_stretch(a: Column, b: Column) -> Column:
-        along, offset = _minus(b, a), _minus(place, a)
-        share = F.least(F.greatest(F.try_divide(_dot(offset, along), _dot(along, along)), F.lit(0.0)), F.lit(1.0))
-        return F.sqrt(sum((offset[axis] - share * along[axis]) ** 2 for axis in range(3)))
+def _coordinates(lines: pa.Array) -> np.ndarray:
+    """Lists of places as an array by axis, row and point. A list that is shorter than a shape is filled with NaN."""
+    sizes = pc.list_value_length(lines).fill_null(0).to_numpy()
+    present = np.arange(sizes.max(initial=SHAPE_STEPS + 1)) < sizes[:, None]
+    filled = np.full((3, *present.shape), np.nan)
+    filled[:, present] = lines.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 3).T
+    return filled
 
-    return F.array_min(F.zip_with(F.slice(line, 1, SHAPE_STEPS), F.slice(line, 2, SHAPE_STEPS), to_stretch))
+
+def _to_nearest_stretch(places: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """By row and point, the distance to the nearest of the stretches between the row's ``corners``."""
+    along, offset = np.diff(corners)[:, :, None, :], places[:, :, :, None] - corners[:, :, None, :-1]
+    squared_length = (along * along).sum(axis=0)
+    share = ((offset * along).sum(axis=0) / np.where(squared_length == 0, 1, squared_length)).clip(0, 1)
+    offset -= share * along
+    return np.sqrt(np.fmin.reduce((offset * offset).sum(axis=0), axis=-1))
+
+
+def _distances_to_line(shape: str, line: str) -> Column:
+    """How far each point of a shape is from a line; null without a line.
+
+    That is 1,640 distances a row. They are taken on arrays, since Spark would interpret a lambda for each of them.
+    """
+
+    @F.arrow_udf("array<double>")
+    def distances(shapes: pa.Array, lines: pa.Array) -> pa.Array:
+        km = np.empty((len(shapes), SHAPE_STEPS + 1))
+        for start in range(0, len(shapes), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            km[rows] = _to_nearest_stretch(_coordinates(shapes[rows]), _coordinates(lines[rows]))
+        sizes = pc.list_value_length(shapes).to_numpy()
+        present = np.arange(SHAPE_STEPS + 1) < sizes[:, None]
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), km[present], mask=lines.is_null())
+
+    return distances(shape, line)
 
 
 def extract_routes(passage_fixes: DataFrame) -> DataFrame:
@@ -125,7 +157,7 @@ def extract_routes(passage_fixes: DataFrame) -> DataFrame:
     """
     routed = with_routes(shapes(passage_fixes))
     unrouted = routed.groupBy(*_PAIR).agg(F.count_if(F.isnull("route_no")).alias("unrouted_count"))
-    asides = F.transform("shape", lambda place: _distance_to_line(place, F.col("line")))
+    asides = _distances_to_line("shape", "line")
     return (
         routed.join(lookup_table(centre_lines(routed)), _ROUTE)
         .select(*_ROUTE, "passage_count", "line", F.posexplode(asides).alias("point_no", "aside"))
@@ -141,11 +173,11 @@ def deviations(passage_fixes: DataFrame, route_points: DataFrame) -> DataFrame:
     """For each passage, the well supported route that it kept nearest to and how far off it got; null without one."""
     line = F.sort_array(F.collect_list(F.struct("point_no", _in_space(here()).alias("place"))))["place"].alias("line")
     lines = route_points.where("well_supported").groupBy(*_ROUTE).agg(line)
-    furthest = F.array_max(F.transform("shape", lambda place: _distance_to_line(place, F.col("line"))))
     return (
         shapes(passage_fixes)
         .join(lookup_table(lines), _PAIR, "left")
+        .withColumn("off_route_km", F.array_max(_distances_to_line("shape", "line")))
         .groupBy(*_PASSAGE, "length_km")
-        .agg(F.min(F.struct(furthest.alias("off_route_km"), "route_no")).alias("nearest"))
+        .agg(F.min(F.struct("off_route_km", "route_no")).alias("nearest"))
         .selectExpr("mmsi", "timestamp_seconds(departure) AS departure_ts", *_PAIR, "length_km", "nearest.*")
     )
