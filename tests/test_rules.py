@@ -4,11 +4,13 @@ import logging
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain import records as plain
 from tests.support import VESSEL, assert_rows, column, frame, log, rows_of
 from wakeline.operators.code_lists import INLINE_ENTRIES, CodeLists, expand, label_codes, read_rule_file
-from wakeline.operators.json_records import PARSED_FIELDS, from_messages
+from wakeline.operators.json_records import PARSED_FIELDS, fields_from_messages, from_messages
+from wakeline.operators.plain_json import plain_values
 from wakeline.operators.validation import range_failures, validate
 from wakeline.plans.shapes import joined
 
@@ -129,3 +131,27 @@ def test_json_is_read_strictly(spark):
     rows = log([{"body": body} for body in shapes + typed])
     parsed = from_messages(frame(spark, "ingest_feed", rows)).withColumn("violations", joined("violations"))
     assert_rows(parsed, [row | plain.parse_record(row["body"], PARSED_FIELDS) for row in rows])
+
+
+def test_only_plain_bodies_are_spared_the_strict_reading(spark):
+    # Made-up bodies, some of them damaged on purpose.
+    bodies = ['{"a":1,"b":"x"}', '{"a":1,"b":2}', None, '{"b":null}', '{"a":1}x', '{"a":1,"c":1}', '{"a": -5}']
+    messages = frame(spark, "ingest_feed", log([{"body": body} for body in bodies])).coalesce(1)
+    found = messages.select(F.to_json(plain_values(F.col("body"), {"a": "int", "b": "string"}, ["a"]))).collect()
+    assert [row[0] for row in found] == ['{"a":1}', None, None, "{}", None, None, '{"a":-5}']
+
+
+@pytest.mark.parametrize("last", ['{"mmsi":1}', '{"mmsi":1,"mmsi":2}', '{"mmsi":1,"mmsi":null}'])
+def test_a_few_fields_are_read_as_strictly_as_all(spark, last):
+    # Made-up bodies, most of them damaged on purpose.
+    shapes = [None, "", "{}", "[]", '{"mmsi":7,}', '{"mmsi":7}{"mmsi":8}', '{"mmsi":7}\n', '{"cog":"x","cog":1}']
+    values = ["1", "-0", "-0.0", "1.0", "1.5E-4", "0.30000000000000004", "01", "1.", "2147483648", "9" * 19, "1e999"]
+    values += ["null", "true", "NaN", '"1"', '""', '"é"', '"a\\"b"', '"a\tb"', '"2025-12-31"']
+    values += ["[]", '["a","b"]', '["a",null]', "[1]", "{}", '{"asm_type":"meteo"}', '{"asm_type":1}']
+    keys = ["messageId", "mmsi", "sog", "raimFlag", "vesselName", "violations", "asmData"]
+    keys += ["shipType", "imoNumber", "draught", "dteFlag", "callSign", "unknownKey"]
+    bodies = [*shapes, *(f'{{"{key}":{value},"latitude":3}}' for key in keys for value in values), last]
+    messages = frame(spark, "ingest_feed", log([{"body": body} for body in bodies])).coalesce(1)
+    fields = ["message_id", "mmsi", "sog", "latitude", "raim_flag", "vessel_name", "violations", "asm_type"]
+    picked = fields_from_messages(messages, fields)
+    assert list(map(repr, picked.collect())) == list(map(repr, from_messages(messages)[picked.columns].collect()))

@@ -12,6 +12,7 @@ from wakeline.schemas import ARRIVAL
 from wakeline.sinks import hourly, keyed_table
 from wakeline.sinks.hourly import HourlyTable, hour_path, in_time_range
 from wakeline.sinks.keyed_table import KeyedTable
+from wakeline.sinks.topics import FolderTopic
 
 RECORD = ARRIVAL | {"received_timestamp": "bigint", "type24_joined": "boolean"}
 STATE = {"mmsi": "bigint", "rank": "int", "name": "string"}
@@ -219,3 +220,12 @@ def test_only_own_scratch_folders_are_deleted(spark, tmp_path):
         files.make_folder(name)
         files.discard(name)
     assert files.names() == ["given"]
+
+
+def test_a_large_message_file_can_be_shared_among_tasks(spark, tmp_path):
+    body = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS body"
+    messages = spark.range(60_000, numPartitions=1).selectExpr("id AS seq", "timestamp_seconds(id) AS ingest_ts", body)
+    FolderTopic(spark, str(tmp_path)).append(messages)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("*.parquet"))
+    assert stored.num_rows == 60_000
+    assert stored.num_row_groups >= 3

@@ -1,5 +1,7 @@
 """Records as JSON messages keyed by vessel: the form in which the jobs hand them to each other."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from wakeline.operators.strict_json import StrictObject
@@ -70,3 +72,8 @@ def from_messages(messages: DataFrame) -> DataFrame:
     """Add the typed record of each message's ``body``. If it is ``corrupt``, all record columns are null."""
     fields = (f"{_RECORD.value(json_key(name))} AS {name}" for name in PARSED_FIELDS)
     return _RECORD.parse(messages).selectExpr(*messages.columns, "parsed IS NULL AS corrupt", *fields)
+
+
+def fields_from_messages(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Like ``from_messages``, and faster, for a few ``fields``. A misfit in any other still makes a body corrupt."""
+    return _RECORD.pick(messages, {name: json_key(name) for name in fields})

@@ -4,9 +4,12 @@ Left to itself, ``from_json`` ignores whatever follows the first value and turns
 string column. Either would let a damaged message pass as sound.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.plain_json import plain_values
 from wakeline.runtime import with_column_once
 from wakeline.schemas import Columns, ddl
 
@@ -24,11 +27,27 @@ class StrictObject:
     def __init__(self, keys: Columns) -> None:
         self._keys = keys
 
-    def parse(self, messages: DataFrame) -> DataFrame:
-        """Add ``parsed``, which is null unless ``body`` is exactly one object whose keys fit their types."""
+    def pick(self, messages: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
+        """Add whether ``body`` is ``corrupt``, going by all declared keys, and the ``wanted`` columns from theirs.
+
+        Only the bodies that are not plain need ``parse``, which costs several times as much.
+        """
+        flat = {key: kind for key, kind in self._keys.items() if "." not in key}
+        plain = plain_values(F.col("body"), flat, [key for key in wanted.values() if key in flat] or list(flat))
+        parsed = self.parse(with_column_once(messages, "plain", plain), only=F.isnull("plain"))
+        values = {key: f"IF(plain IS NULL, {self.value(key)}, plain.`{key}`)" for key in flat}
+        columns = (f"{values.get(key, self.value(key))} AS {name}" for name, key in wanted.items())
+        return parsed.selectExpr(*messages.columns, "plain IS NULL AND parsed IS NULL AS corrupt", *columns)
+
+    def parse(self, messages: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add ``parsed``, which is null unless ``body`` is exactly one object whose keys fit their types.
+
+        It is also null for rows that fail the optional condition ``only``.
+        """
+        body = F.col("body") if only is None else F.when(only, F.col("body"))
         # The body is parsed in a list with an end mark, which comes second only if the body is a single value.
-        mark = F.crc32(F.col("body").cast("binary"))
-        enclosed = F.concat(F.lit('{"enclosed values":['), "body", F.lit(',{"end mark":'), mark, F.lit("}]}"))
+        mark = F.crc32(body.cast("binary"))
+        enclosed = F.concat(F.lit('{"enclosed values":['), body, F.lit(',{"end mark":'), mark, F.lit("}]}"))
         schema = f"`enclosed values` array<struct<{ddl(self._read_types())}, `end mark` variant>>, unparsed string"
         values = F.col("envelope")["enclosed values"]
         found_mark = F.try_variant_get(F.get(values, 1)["end mark"], "$", "bigint")

@@ -23,6 +23,12 @@ from wakeline.schemas import Columns, conform, ddl, no_rows
 _PLACING, _RETIRING, JOURNAL = "_commits/pending", "_commits/retiring", "_commits/done"
 _STAGING, _REPLACED = "_staging", "_replaced"
 
+# These columns hardly repeat, so Parquet would build a dictionary for each file only to give it up.
+_NO_DICTIONARIES = {f"parquet.enable.dictionary#{name}": "false" for name in ("seq", "ingest_ts", "body")}
+
+# A task reads whole row groups. Small ones let a job that follows the table share a commit evenly among its cores.
+_FOLLOWED_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class AppendTable:
     """Snappy Parquet with declared ``columns``, in Hive-style folders by the ``partition_by`` among them."""
@@ -76,8 +82,11 @@ class AppendTable:
         if self.files.exists(f"{JOURNAL}/{commit}"):
             return
         staging = self.files.scratch_name(f"{_STAGING}/")
+        writer = arranged.write.options(**_NO_DICTIONARIES).partitionBy(*self.partition_by)
+        if self.lists_files:
+            writer = writer.option("parquet.block.size", _FOLLOWED_ROW_GROUP_BYTES)
         with short_methods(arranged.sparkSession):
-            arranged.write.partitionBy(*self.partition_by).parquet(self.files.url(staging), compression="snappy")
+            writer.parquet(self.files.url(staging), compression="snappy")
         adding = list(self.files.data_files(staging)) if replacing or self.lists_files else []
         entry = {"staging": staging, "adding": adding, "replacing": list(replacing)}
         self.files.create_text(f"{_PLACING}/{commit}", json.dumps(entry))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import MICROS
 from wakeline.functions.identifiers import is_position_report
 from wakeline.operators import dedup, gold
-from wakeline.operators.json_records import PARSED_FIELDS, from_messages
+from wakeline.operators.json_records import PARSED_FIELDS, fields_from_messages, from_messages
 from wakeline.operators.registry import DETAIL_COLUMNS
 from wakeline.runtime import checkpoint
 from wakeline.schemas import ARRIVAL, DIMENSIONS, GOLD_POSITION, RECORD_FIELDS
@@ -66,7 +66,8 @@ def _position_reports(messages: DataFrame, table: KeyedTable) -> DataFrame:
     needed = {*ARRIVAL, "message_id", "record_quality", "source_topic", *dedup.REPORT, *gold.SCORED_FIELDS}
     present = PARSED_FIELDS.keys() | set(messages.columns)
     columns = sorted(needed | (table.version().columns.keys() & present))
-    return from_messages(messages.drop("mmsi")).where(is_position_report()).select(*columns)
+    fields = [name for name in columns if name in PARSED_FIELDS]
+    return fields_from_messages(messages.drop("mmsi"), fields).where(is_position_report()).select(*columns)
 
 
 def _first_hearings(batch: MicroBatch, reports: DataFrame, memory_seconds: int) -> DataFrame:

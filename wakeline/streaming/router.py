@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
-from wakeline.operators.json_records import from_messages
+from wakeline.operators.json_records import fields_from_messages
 from wakeline.operators.registry import DETAIL_COLUMNS, RegistryLookup
 from wakeline.operators.routing import Routes, with_route
 from wakeline.schemas import TABLES, TOPIC_MESSAGE, conform, ddl
@@ -64,7 +64,7 @@ class RouterJob:
     registry: RegistryLookup | StoredRegistry | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
-        routed = with_route(from_messages(batch.rows), self.routes)
+        routed = with_route(fields_from_messages(batch.rows, ["message_id", "mmsi"]), self.routes)
         if self.registry:
             routed = self.registry.enrich(routed, F.when(F.isnull("reason"), F.unix_micros("ingest_ts")))
         batch.append(self.output, routed)
