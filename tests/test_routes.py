@@ -65,6 +65,15 @@ def test_deviations_are_exact_without_an_interpreted_step_per_stretch(spark, cap
     assert not [step for step in capsys.readouterr().out.splitlines() if "line#" in step and "lambda" in step]
 
 
+def test_widths_are_gathered_by_route_and_point_alone(spark, capsys):
+    routes = extract_routes(sailed(spark, [0.49, 0.495, 0.5, 0.505, 0.51] * 14))
+    (halfway,) = rows_of(routes.where("point_no = 20"))
+    assert (halfway["passage_count"], halfway["width_km"]) == (70, pytest.approx(2.2, abs=0.1))
+    routes.explain()
+    gathering = [step for step in capsys.readouterr().out.splitlines() if "percentile_approx" in step]
+    assert gathering and not any("latitude" in step for step in gathering)
+
+
 def test_held_out_vessels_sail_on_the_learned_routes(spark, folder):
     records, harbours = (read_table(spark, folder, name) for name in ("coastal_records", "harbours"))
     under_way = passage_fixes(clean_fixes(records), harbours)

@@ -157,13 +157,17 @@ def extract_routes(passage_fixes: DataFrame) -> DataFrame:
     """
     routed = with_routes(shapes(passage_fixes))
     unrouted = routed.groupBy(*_PAIR).agg(F.count_if(F.isnull("route_no")).alias("unrouted_count"))
-    asides = _distances_to_line("shape", "line")
+    lines = lookup_table(centre_lines(routed))
+    widths = (
+        routed.join(lines, _ROUTE)
+        .select(*_ROUTE, F.posexplode(_distances_to_line("shape", "line")).alias("point_no", "aside"))
+        .groupBy(*_ROUTE, "point_no")
+        .agg((2 * F.percentile_approx("aside", 0.8)).alias("width_km"))
+    )
     return (
-        routed.join(lookup_table(centre_lines(routed)), _ROUTE)
-        .select(*_ROUTE, "passage_count", "line", F.posexplode(asides).alias("point_no", "aside"))
+        widths.join(lines, _ROUTE)
         .withColumn("centre", point_toward(*(F.col("line")[F.col("point_no")][axis] for axis in range(3))))
-        .groupBy(*_ROUTE, "point_no", "centre.latitude", "centre.longitude", "passage_count")
-        .agg((2 * F.percentile_approx("aside", 0.8)).alias("width_km"))
+        .select(*_ROUTE, "point_no", "centre.latitude", "centre.longitude", "passage_count", "width_km")
         .join(unrouted, _PAIR)
         .withColumn("well_supported", F.col("passage_count") >= SUPPORTING_PASSAGES)
     )
