@@ -10,7 +10,7 @@ from tests.plain.tracks import km
 from tests.support import FIX, START, ask, frame, rows_of, square
 from wakeline.analytics.fixes import clean_fixes
 from wakeline.analytics.harbours import passage_fixes
-from wakeline.learning.routes import deviations, extract_routes
+from wakeline.learning.routes import deviations, extract_routes, shapes
 from wakeline.plans import models
 from wakeline.sources.tables import read_table
 
@@ -71,7 +71,16 @@ def test_widths_are_gathered_by_route_and_point_alone(spark, capsys):
     assert (halfway["passage_count"], halfway["width_km"]) == (70, pytest.approx(2.2, abs=0.1))
     routes.explain()
     gathering = [step for step in capsys.readouterr().out.splitlines() if "percentile_approx" in step]
-    assert gathering and not any("latitude" in step for step in gathering)
+    assert gathering and not any("latitude" in step or "passage_count" in step for step in gathering)
+
+
+def test_shapes_take_equal_steps_without_an_interpreted_step_per_point(spark, capsys):
+    shaped = shapes(sailed(spark, [0.5]))
+    (passage,) = shaped.collect()
+    steps = [math.dist(a, b) for a, b in zip(passage.shape, passage.shape[1:])]
+    assert steps == pytest.approx([passage.length_km / 40] * 40, rel=0.01)
+    shaped.explain()
+    assert "lambda" not in capsys.readouterr().out
 
 
 def test_held_out_vessels_sail_on_the_learned_routes(spark, folder):

@@ -36,12 +36,8 @@ def _in_space(point: Column) -> Column:
     return F.array(*(axis * EARTH_RADIUS_KM for axis in unit_vector(point)))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
-
-
-def _minus(a: Column, b: Column) -> Column:
-    return F.array(*(a[axis] - b[axis] for axis in range(3)))
+def _part_way(a: Column, b: Column, share: Column) -> Column:
+    return F.array(*(a[axis] + (b[axis] - a[axis]) * share for axis in range(3)))
 
 
 def _apart(a: Column, b: Column) -> Column:
@@ -74,7 +70,7 @@ def shapes(passage_fixes: DataFrame) -> DataFrame:
     return (
         steps.where("first <= last")
         .withColumn("number", F.explode(F.sequence("first", "last")))
-        .withColumn("place", F.zip_with("a", "b", lambda a, b: b + (a - b) * back))
+        .withColumn("place", _part_way(F.col("b"), F.col("a"), back))
         .groupBy(*_PASSAGE, "length_km")
         .agg(F.sort_array(F.collect_list(F.struct("number", "place")))["place"].alias("shape"))
     )
@@ -82,7 +78,7 @@ def shapes(passage_fixes: DataFrame) -> DataFrame:
 
 def _most_usual(passages: DataFrame) -> DataFrame:
     """Per harbour pair, the passage whose points share their cells with the most others."""
-    cell = F.transform("place", lambda km: F.floor(km / _CELL_KM)).alias("cell")
+    cell = F.array(*(F.floor(F.col("place")[axis] / _CELL_KM) for axis in range(3))).alias("cell")
     points = passages.select(*_PASSAGE, F.posexplode("shape").alias("number", "place"))
     points = points.select(*_PASSAGE, "number", cell)
     crowds = checkpoint(points.groupBy(*_PAIR, "number", "cell").count())
