bronze_backfill_from_files: find missing records by their keys alone

Symptom: Repeating a backfill shuffled every whole record only to find that all were stored already.
Evidence: On 785,522 lines the second run shuffled 66 MB of whole records, paired the type 24 halves twice, and scanned the record table twice, because Spark copied the anti join into both sides of the union of plain and merged records.
Fix: HourlyTable.append_missing computes the records' keys once and compares those. Whole records are joined only if some are stored and others are not. Null and repeated keys behave as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1532 -> 1563 s, shuffle 2.03 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.98 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 461 -> 352 MB; at 6 GB of input CPU 5404 -> 5693 s, shuffle 12.36 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 36.28 -> 24.05 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1567 -> 1531 s, shuffle 2.03 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.98 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 461 -> 352 MB.

@@ -65,6 +65,16 @@ def _file_names(hours: list[Row]) -> list[str]:
     return [name for hour in hours for name in hour.names]
 
 
+def _missing_keys(keys: DataFrame, tiers: list[AppendTable]) -> DataFrame:
+    """The record keys that none of the tables has in any of those records' hours."""
+    # Spark prunes folders by the values of a join only if it sees a filter on the side that supplies them.
+    hours = lookup_table(with_hour(keys).select(*LEVELS).distinct()).where(hour_path() != "")
+    missing = keys.select(*_RECORD_IDENTITY)
+    for tier in tiers:
+        missing = missing.join(tier.read().join(hours, list(LEVELS), "left_semi"), _RECORD_IDENTITY, "left_anti")
+    return missing
+
+
 class HourlyTable(AppendTable):
     """Records in hour folders, with range reads, compaction and archiving. A late row goes to its own hour."""
 
@@ -81,14 +91,20 @@ class HourlyTable(AppendTable):
         return super().arrange(with_hour(rows))
 
     def append_missing(self, records: DataFrame) -> None:
-        """Add the records that neither the table nor its archives have, reading only the keys of their hours."""
+        """Add the records that neither the table nor its archives have, reading only the keys of their hours.
+
+        Keys are compared first, so whole records are joined only if some of them are stored and others are not.
+        """
         self.recover()
         if tiers := [tier for tier in self._tiers() if tier.files.names()]:
-            # Spark prunes folders by the values of a join only if it sees a filter on the side that supplies them.
-            hours = lookup_table(with_hour(records).select(*LEVELS).distinct()).where(hour_path() != "")
-            for tier in tiers:
-                stored = tier.read().join(hours, list(LEVELS), "left_semi")
-                records = records.join(stored, _RECORD_IDENTITY, "left_anti")
+            keys = checkpoint(records.select(*_RECORD_IDENTITY, "received_timestamp"))
+            missing = checkpoint(_missing_keys(keys, tiers))
+            if not (missing_count := missing.count()):
+                return
+            if missing_count < keys.count():
+                # A key with a null never counts as stored. As structs such keys are equal, so their records stay.
+                wanted = missing.select(F.struct(*_RECORD_IDENTITY).alias("missing_key"))
+                records = records.join(wanted, F.struct(*_RECORD_IDENTITY) == F.col("missing_key"), "left_semi")
         self.append(records)
 
     def replace_where(self, condition: Column, records: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
