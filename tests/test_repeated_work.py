@@ -3,15 +3,27 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, VESSEL, assert_tuples, at, frame
-from wakeline.schemas import ARRIVAL
+from tests.plain.sentences import encode
+from tests.support import START, VESSEL, assert_tuples, at, column, frame, log
+from wakeline.operators.code_lists import CodeLists
+from wakeline.schemas import ARRIVAL, RAW_LINE
 from wakeline.sinks.hourly import HourlyTable
+from wakeline.sinks.topics import FolderTopic
+from wakeline.streaming import parser
 
 RECORD = ARRIVAL | {"received_timestamp": "bigint", "type24_joined": "boolean", "mmsi": "bigint"}
 
+HALF_A, HALF_B = (f"{24:06b}00{VESSEL:030b}{part:02b}".ljust(168, "0") for part in (0, 1))
+TEXTS = [*encode(HALF_A, per_line=14), "noise", None, " ", *encode(HALF_B)]
+LINES = log([{"topic": "coast", "raw_text": text} for text in TEXTS])
 STORED = [(2, False), (6, False), (6, True)]
 
 
+@pytest.fixture
+def rules(spark):
+    return parser.ParserRules(CodeLists.standard(spark))
+
+
 def watched(rows, name):
     """The rows, and a counter of how many values of a bigint column have been computed."""
     reads = rows.sparkSession.sparkContext.accumulator(0)
@@ -29,6 +41,17 @@ def records(spark, keys):
     return frame(spark, RECORD, [shared | {"seq": seq, "type24_joined": joined} for seq, joined in keys])
 
 
+def test_a_backfill_reads_each_line_once_and_leaves_nothing_cached(spark, tmp_path, rules):
+    table, letters = HourlyTable(spark, f"{tmp_path}/records"), FolderTopic(spark, f"{tmp_path}/letters")
+    raw, reads = watched(frame(spark, RAW_LINE, LINES), "seq")
+    spark.catalog.clearCache()
+    parser.backfill(raw, rules, table, letters)
+    assert_tuples(table.read().select("seq", "type24_joined"), STORED)
+    assert column(letters.read(), "seq") == [3]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert reads.value == len(LINES)
+
+
 def test_stored_records_are_told_by_their_keys_alone(spark, tmp_path, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     table = HourlyTable(spark, str(tmp_path), RECORD)

bronze_backfill_from_files: parse the raw archive once per run

Symptom: Every backfill read and parsed all JSON files of the archive twice.
Evidence: Assembly makes one pass for fragments and one for single lines, so two runs over 785,522 lines had four stages that each read the whole archive.
Fix: backfill keeps the parsed lines on the executors' disks, not in memory, for those two passes, and frees them before the records are shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1532 -> 1563 s, shuffle 2.03 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.98 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 461 -> 352 MB; at 6 GB of input CPU 5404 -> 5693 s, shuffle 12.36 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 36.28 -> 24.05 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1567 -> 1531 s, shuffle 2.03 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.98 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 461 -> 352 MB.

@@ -4,6 +4,7 @@ import time
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from wakeline.operators.payloads import with_application_data
 from wakeline.operators.screening import may_be_of_type, screen
 from wakeline.operators.validation import validate
 from wakeline.runtime import checkpoint, gathered
+from wakeline.schemas import RAW_LINE
 from wakeline.sinks.hourly import HourlyTable
 from wakeline.sinks.topics import FolderTopic, Topic
 from wakeline.streaming.memory import Memory
@@ -100,7 +102,12 @@ def parse_lines(raw: DataFrame, rules: ParserRules) -> tuple[DataFrame, DataFram
 
 def backfill(raw: DataFrame, rules: ParserRules, table: HourlyTable, dead_letter_output: FolderTopic) -> None:
     """Parse stored lines in one batch and add what the outputs lack, so that a second run changes nothing."""
-    records, letters = parse_lines(raw, rules)
+    # Assembly passes over the lines twice. A copy saves parsing the archive again, and on disk it may be of any size.
+    lines = raw.select(*RAW_LINE).persist(StorageLevel.DISK_ONLY)
+    try:
+        records, letters = parse_lines(lines, rules)
+    finally:
+        lines.unpersist()
     table.append_missing(records)
     dead_letter_output.append_missing(letters)
 
