@@ -8,8 +8,10 @@ from tests.support import START, VESSEL, assert_tuples, at, column, frame, log
 from wakeline.operators.code_lists import CodeLists
 from wakeline.schemas import ARRIVAL, RAW_LINE
 from wakeline.sinks.hourly import HourlyTable
-from wakeline.sinks.topics import FolderTopic
+from wakeline.sinks.topics import FolderTopic, KafkaTopic
+from wakeline.sources.replay import FileFeed
 from wakeline.streaming import parser
+from wakeline.streaming.runner import MicroBatch, Schedule, run_batches
 
 RECORD = ARRIVAL | {"received_timestamp": "bigint", "type24_joined": "boolean", "mmsi": "bigint"}
 
@@ -24,6 +26,33 @@ def rules(spark):
     return parser.ParserRules(CodeLists.standard(spark))
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Stream further lines through a handler as one batch, which is tried again if it fails."""
+
+    def run(lines, handle):
+        frame(spark, RAW_LINE, lines).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        schedule = Schedule(restart_attempts=1, restart_delay_seconds=0)
+        run_batches(FileFeed(f"{tmp_path}/feed", RAW_LINE).stream(spark), handle, f"{tmp_path}/checkpoint", schedule)
+
+    return run
+
+
+def failing_once(job):
+    """A handler that fails after the job's first batch is written, and how many lines each attempt has read."""
+    lines_read = []
+
+    def handle(batch):
+        batch.rows, reads = watched(batch.rows, "seq")
+        job(batch)
+        batch.finish()
+        lines_read.append(reads.value)
+        if len(lines_read) == 1:
+            raise RuntimeError("deliberate")
+
+    return handle, lines_read
+
+
 def watched(rows, name):
     """The rows, and a counter of how many values of a bigint column have been computed."""
     reads = rows.sparkSession.sparkContext.accumulator(0)
@@ -77,3 +106,41 @@ def test_missing_records_are_added_as_often_as_they_come(spark, tmp_path, offere
     table.append(records(spark, stored))
     table.append_missing(records(spark, offered))
     assert_tuples(table.read().select("seq", "type24_joined"), stored + added)
+
+
+def test_a_replayed_batch_that_is_wholly_stored_is_not_read_again(spark, tmp_path, rules, deliver):
+    table, letters = HourlyTable(spark, f"{tmp_path}/records"), FolderTopic(spark, f"{tmp_path}/letters")
+    job = parser.ParserJob(rules, table, dead_letter_output=letters)
+    handle, lines_read = failing_once(job)
+    first_fragment, last_fragment, noise, *others = LINES
+    deliver([first_fragment, noise, noise, *others], handle)
+    deliver([last_fragment | {"seq": 7, "ingest_ts": at(7)}], job)
+    assert_tuples(table.read().select("seq", "type24_joined"), [(6, False), (7, False), (7, True)])
+    assert column(letters.read(), "seq") == [3, 3]
+    assert lines_read == [6, 0]
+
+
+@pytest.mark.parametrize("lost", ["records", "letters", "fragments", "halves"])
+def test_a_replayed_batch_writes_what_the_first_attempt_did_not(spark, tmp_path, rules, deliver, monkeypatch, lost):
+    table, letters = HourlyTable(spark, f"{tmp_path}/records"), FolderTopic(spark, f"{tmp_path}/letters")
+    handle, attempts = failing_once(parser.ParserJob(rules, table, dead_letter_output=letters))
+    method, target = {"records": ("append", table), "letters": ("append", letters)}.get(lost, ("carry", lost))
+    write = getattr(MicroBatch, method)
+
+    def write_unless_lost(batch, to, rows):
+        if attempts or to != target:
+            write(batch, to, rows)
+
+    monkeypatch.setattr(MicroBatch, method, write_unless_lost)
+    deliver(LINES, handle)
+    assert_tuples(table.read().select("seq", "type24_joined"), STORED)
+    assert column(letters.read(), "seq") == [3]
+    assert len(list(tmp_path.glob("checkpoint/carried/*/0-*/_SUCCESS"))) == 2
+
+
+def test_a_replayed_batch_is_sent_to_kafka_again(spark, tmp_path, rules, deliver, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "append", lambda topic, rows, commit: sent.append(column(rows, "seq")))
+    job = parser.ParserJob(rules, HourlyTable(spark, f"{tmp_path}/records"), KafkaTopic({}, "records"))
+    deliver(LINES, failing_once(job)[0])
+    assert sent == [[2, 6, 6]] * 2

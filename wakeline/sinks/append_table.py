@@ -70,6 +70,10 @@ class AppendTable:
         """Add rows, unless a commit of this name has been made before."""
         self.write(self.arrange(rows), commit)
 
+    def has_commit(self, commit: str) -> bool:
+        """Whether a commit of this name is complete, with all its files in place."""
+        return self.files.exists(f"{JOURNAL}/{commit}")
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns, spread over tasks so that files come out neither tiny nor huge."""
         conformed = conform(rows, self.columns)

@@ -27,6 +27,9 @@ class Topic(Protocol):
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
         """Deliver the messages of one commit at least once."""
 
+    def has_commit(self, commit: str) -> bool:
+        """Whether all messages of a commit are known to be delivered."""
+
 
 class FolderTopic(AppendTable):
     """Messages as Parquet rows, each stored exactly once and readable as a table or a stream."""
@@ -72,3 +75,7 @@ class KafkaTopic:
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
         """Send the messages; Kafka keeps no record of commits."""
         kafka_rows(rows).write.format("kafka").options(**self.options).save()
+
+    def has_commit(self, commit: str) -> bool:
+        """Always false, since Kafka cannot tell."""
+        return False

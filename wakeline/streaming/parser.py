@@ -21,6 +21,9 @@ from wakeline.sinks.topics import FolderTopic, Topic
 from wakeline.streaming.memory import Memory
 from wakeline.streaming.runner import MicroBatch
 
+# The names of the states that pass from batch to batch.
+_FRAGMENTS, _HALVES = "fragments", "halves"
+
 
 @dataclass(frozen=True)
 class ParserRules:
@@ -34,14 +37,14 @@ class ParserRules:
 
 def assemble_batch(batch: MicroBatch, limit_seconds: int = assembly.FRAGMENT_LIMIT_SECONDS) -> DataFrame:
     """The messages that a batch of raw lines completes. The source is read once."""
-    lines, waiting = batch.hold(assembly.sorted_out(batch.rows)), Memory(batch, "fragments", limit_seconds, "topic")
+    lines, waiting = batch.hold(assembly.sorted_out(batch.rows)), Memory(batch, _FRAGMENTS, limit_seconds, "topic")
     buffers = assembly.fragment_buffers(waiting.together_with(assembly.fragments_of(lines)), limit_seconds)
     waiting.keep(buffers.unfinished, arrived=lines, since="last_ts")
     return assembly.all_messages(lines, buffers)
 
 
 def _merge_halves(batch: MicroBatch, records: DataFrame, limit_seconds: int) -> DataFrame:
-    waiting = Memory(batch, "halves", limit_seconds, "source_topic")
+    waiting = Memory(batch, _HALVES, limit_seconds, "source_topic")
     chained = batch.hold(pairing.chained_halves(waiting.together_with(pairing.halves_of(records)), limit_seconds))
     waiting.keep(pairing.waiting_halves(chained), arrived=records)
     return pairing.merged_records(chained)
@@ -77,6 +80,10 @@ class ParserJob:
     stamps_time: bool = False
 
     def __call__(self, batch: MicroBatch) -> None:
+        outputs = [output for output in (self.table, self.json_output, self.dead_letter_output) if output]
+        # A stream that died before saving its progress replays the batch, even if nothing is left to write.
+        if batch.is_stored(outputs, [_FRAGMENTS, _HALVES]):
+            return
         rules = self.rules
         unmerged, letters = _parse(assemble_batch(batch, rules.fragment_limit_seconds), rules)
         if self.dead_letter_output:

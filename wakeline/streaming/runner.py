@@ -7,7 +7,7 @@ batch operators apply unchanged, so a hot key is split across tasks and no row i
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -58,7 +58,12 @@ class MicroBatch:
 
     def append(self, output: Topic, rows: DataFrame) -> None:
         """Start writing to an output, beside the batch's other work, under a commit name that a retry repeats."""
-        self._start(output.append, rows, "{}-{}".format(*self.identity))
+        self._start(output.append, rows, self._commit_name())
+
+    def is_stored(self, outputs: Iterable[Topic], states: Iterable[str]) -> bool:
+        """Whether an earlier attempt at this batch has saved all these states and committed to all these outputs."""
+        is_saved = all(self._snapshot(name, self.number) for name in states)
+        return is_saved and all(output.has_commit(self._commit_name()) for output in outputs)
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Start saving the whole state ``name`` for the next batch. A retry still finds the state before."""
@@ -83,6 +88,9 @@ class MicroBatch:
         while self._held:
             self._held.pop().unpersist()
 
+    def _commit_name(self) -> str:
+        return "{}-{}".format(*self.identity)
+
     def _start(self, write: Callable[..., None], *arguments) -> None:
         # The thread joins the stream's job group, so that stopping the stream cancels its jobs too.
         self._writes.append(self._writers.submit(inheritable_thread_target(self.rows.sparkSession)(write), *arguments))
