@@ -144,3 +144,20 @@ def test_a_replayed_batch_is_sent_to_kafka_again(spark, tmp_path, rules, deliver
     job = parser.ParserJob(rules, HourlyTable(spark, f"{tmp_path}/records"), KafkaTopic({}, "records"))
     deliver(LINES, failing_once(job)[0])
     assert sent == [[2, 6, 6]] * 2
+
+
+def test_halves_are_paired_before_the_outputs_ask_for_them(spark, tmp_path, rules, deliver, monkeypatch):
+    table, published = HourlyTable(spark, f"{tmp_path}/records"), FolderTopic(spark, f"{tmp_path}/json")
+    append, caches_filled = MicroBatch.append, []
+
+    def note_and_append(batch, output, rows):
+        leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        caches = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "InMemoryRelation")
+        caches_filled.extend(cache.cacheBuilder().isCachedColumnBuffersLoaded() for cache in caches)
+        append(batch, output, rows)
+
+    monkeypatch.setattr(MicroBatch, "append", note_and_append)
+    deliver(LINES, parser.ParserJob(rules, table, published))
+    assert_tuples(table.read().select("seq", "type24_joined"), STORED)
+    assert column(published.read(), "seq") == [2, 6, 6]
+    assert caches_filled == [True, True]

@@ -47,6 +47,8 @@ def _merge_halves(batch: MicroBatch, records: DataFrame, limit_seconds: int) ->
     waiting = Memory(batch, _HALVES, limit_seconds, "source_topic")
     chained = batch.hold(pairing.chained_halves(waiting.together_with(pairing.halves_of(records)), limit_seconds))
     waiting.keep(pairing.waiting_halves(chained), arrived=records)
+    # Saving the state fills the cache. Outputs that began before that would each start a stage of their own to fill it.
+    batch.finish()
     return pairing.merged_records(chained)
 
 
